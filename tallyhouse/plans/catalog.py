@@ -1,0 +1,22 @@
+"""Finding the batch jobs by name."""
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from tallyhouse import plans
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Give the public functions of every domain's ``jobs`` module."""
+    domains = [found.name for found in pkgutil.iter_modules(plans.__path__) if found.ispkg]
+    modules = [importlib.import_module(f"{plans.__name__}.{domain}.jobs") for domain in domains]
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }

@@ -1,0 +1,30 @@
+"""The plain SQL statement of what a job returns.
+
+Each ``sql/<name>.sql`` beside a job says in DuckDB's dialect, and with no regard for scale, what the
+job computes. The tests hold the jobs to them. A first line ``-- uses: a, b`` lets a statement read
+the results of the statements ``a`` and ``b`` as tables.
+"""
+
+import re
+from pathlib import Path
+
+_USES = re.compile(r"-- uses: (.+)")
+
+
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def defined_names() -> list[str]:
+    """Name all the statements."""
+    return sorted(_files())
+
+
+def sql_definition(name: str) -> str:
+    """Give one self-contained query over views named after the input tables."""
+    statement = _files()[name].read_text(encoding="utf-8")
+    uses = _USES.match(statement)
+    if uses is None:
+        return statement
+    tables = ",\n".join(f"{used} AS (\n{sql_definition(used)})" for used in uses[1].split(", "))
+    return f"WITH {tables}\nSELECT * FROM (\n{statement})\n"

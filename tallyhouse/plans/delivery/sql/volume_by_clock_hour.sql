@@ -1,0 +1,3 @@
+SELECT date_trunc('hour', order_time) AS hour_start, count(pizza_id) AS total_count
+FROM customer_orders
+GROUP BY ALL

@@ -1,0 +1,18 @@
+"""Every job that plain SQL can state returns exactly what that SQL returns."""
+
+import pytest
+
+from tallyhouse.plans.catalog import all_jobs
+from tallyhouse.plans.definitions import defined_names
+from tests.support import assert_same_rows, defined_result
+
+JOBS = all_jobs()
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name in defined_names()])
+def test_job_matches_its_sql(spark, request, name, folder):
+    data_dir = request.getfixturevalue(folder)
+    expected = defined_result(data_dir, name)
+    assert expected.num_rows > 0
+    assert_same_rows(JOBS[name](spark, data_dir), expected)
