@@ -5,4 +5,5 @@ import sys
 from pyspark import cloudpickle
 
 # The few helpers that run inside tasks travel with the task, so executors need no installed copy.
+# They must name the functions they call directly: naming a module would ship all of it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,6 +10,7 @@ import re
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -20,12 +21,14 @@ from tallyhouse.functions.text import strip
 MAX_SAME_TAG_NESTING = 6
 
 _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
-_TAG_END = rf"(?:[^>=]++|=\s*+{_QUOTED}?+)*+(?:>|\z)"
-_TAG = rf"(?:</?[a-zA-Z]{_TAG_END}|<[!?][^>]*+>?)"
+_TAG_END = rf"(?:[^>=]++|=\s*+{_QUOTED}?+)*+>?"
 _OTHER_ATTRIBUTES = (
     rf"(?:[\s/]++|(?!(?i:class)\s*=)[^\s/>=]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+)*+"
 )
 
+# A start tag, end tag or declaration. One that is never closed runs to the end of the page.
+TAG = rf"(?:</?[a-zA-Z]{_TAG_END}|<[!?][^>]*+>?)"
+
 
 @dataclass(frozen=True)
 class Selector:
@@ -34,17 +37,13 @@ class Selector:
     tag: str
     css_class: str | None = None
 
-    def matches(self, tag: str, classes: list[str]) -> bool:
-        """Tell whether an element with this lower-case tag name and these classes is selected."""
-        return tag == self.tag.lower() and (self.css_class is None or self.css_class in classes)
-
 
 def _name(tag: str) -> str:
     return rf"(?i:{re.escape(tag)})(?=[\s/>])"
 
 
-def _start_tag(selector: Selector) -> str:
-    """Pattern for a selected element's start tag, up to where ``_TAG_END`` takes over."""
+def start_tag(selector: Selector) -> str:
+    """Give a pattern, for Java or Python, that matches how a selected element's tag begins."""
     if selector.css_class is None:
         return f"<{_name(selector.tag)}"
     word = re.escape(selector.css_class)
@@ -55,7 +54,7 @@ def _start_tag(selector: Selector) -> str:
 
 def _everything_before(stop: str, *also: str) -> str:
     """Pattern for text and whole tags, up to a tag that matches ``stop``."""
-    return rf"(?:[^<]++|(?!{stop})(?:{'|'.join([*also, _TAG])}|<))*+"
+    return rf"(?:[^<]++|(?!{stop})(?:{'|'.join([*also, TAG])}|<))*+"
 
 
 def _next_element(selector: Selector) -> str:
@@ -63,7 +62,7 @@ def _next_element(selector: Selector) -> str:
 
     The content ends at the element's own end tag or, if that is missing, at the next such element.
     """
-    start, name = _start_tag(selector), _name(selector.tag)
+    start, name = start_tag(selector), _name(selector.tag)
     stop = f"</{name}|{start}"
     content = _everything_before(stop)
     for _ in range(MAX_SAME_TAG_NESTING):
@@ -89,15 +88,26 @@ def first_element(markup: Column, selector: Selector) -> Column:
     return F.regexp_extract(markup, r"\A" + _next_element(selector), 1)
 
 
+def decode_entities(text: str) -> str:
+    """Replace the likes of '&amp;' and '&#8364;' by their characters."""
+    try:
+        return html.unescape(text)
+    except ValueError:
+        # Python refuses a number of thousands of digits; eight already name no character.
+        return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
+
+
 @F.arrow_udf(StringType())
-def _decode_character_references(texts: pa.Array) -> pa.Array:
-    return pa.array([text and html.unescape(text) for text in texts.to_pylist()], pa.string())
+def _decoded(texts: pa.Array) -> pa.Array:
+    has_entity = pc.match_substring(texts, "&").fill_null(False)
+    decoded = map(decode_entities, texts.filter(has_entity).to_pylist())
+    return pc.replace_with_mask(texts, has_entity, pa.array(decoded, texts.type))
 
 
 def shown_text(markup: Column) -> Column:
-    """Drop the tags, decode character references and remove outer white space.
+    """Drop the tags, decode entities and remove outer white space.
 
-    Spark has no function for character references, so that step alone runs in Python, on Arrow
-    batches of the remaining text.
+    Spark has no function for entities, so that step alone runs in Python, on Arrow batches of the
+    remaining text.
     """
-    return strip(_decode_character_references(F.regexp_replace(markup, _TAG, "")))
+    return strip(_decoded(F.regexp_replace(markup, TAG, "")))

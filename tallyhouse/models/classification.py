@@ -21,6 +21,9 @@ from tallyhouse.operators.sampling import uniform_draw
 # The deepest tree that MLlib can grow.
 _MAX_TREE_DEPTH = 30
 
+# Tells MLlib that there are two classes, even if the training rows show only one.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 
 def fit_logistic(train: TrainingSet, c: float = 1.0) -> LogisticRegressionModel:
     """Minimise ``c`` times the summed log loss plus half the squared weights."""
@@ -89,7 +92,8 @@ def fit_kernel_svm(
 
     mapped = array_to_vector(_kernel_times(landmarks, gamma, whitening))
     solver = LinearSVC(regParam=1 / (c * train.size), standardization=False, tol=1e-4)
-    with cached(train.rows.select("label", mapped.alias("features"))) as linear_rows:
+    label = train.rows["label"].alias("label", metadata=_TWO_CLASSES)
+    with cached(train.rows.select(label, mapped.alias("features"))) as linear_rows:
         linear = solver.fit(linear_rows)
     weights = whitening @ linear.coefficients.toArray()
     return KernelClassifier(landmarks, gamma, weights, linear.intercept)

@@ -5,19 +5,24 @@
 nested records and missing or stray end tags.
 """
 
+import re
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping, Sequence, Set
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import markup
-from tallyhouse.functions.markup import Selector
+from tallyhouse.functions.markup import Selector, decode_entities
 from tallyhouse.functions.text import WHITE_SPACE
 
+_TAGS = re.compile(f"({markup.TAG})", re.ASCII)
+_TAG_NAME = re.compile(r"<(/?)([^\s/>]+)", re.ASCII)
+
 # HTML elements that have no content and no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
@@ -77,66 +82,65 @@ def extract_records(
     return texts.select(*passed, number, *_field_columns(fields, [texts[name] for name in fields]))
 
 
-class _RecordReader(HTMLParser):
-    """Gathers the field texts of one page's records while following its open elements."""
+@dataclass
+class _Element:
+    """An element's start tag, and the places in the page's pieces of its first and last text."""
 
-    def __init__(self, container: Selector, fields: Sequence[Selector]) -> None:
-        super().__init__()
-        self.container, self.fields = container, fields
-        self.records: list[list[list[str] | None]] = []
-        self.open_records: list[list[list[str] | None]] = []
-        self.open_texts: list[list[str]] = []
-        # Each open element, with how many records and texts were open before it began.
-        self.open_elements: list[tuple[str, int, int]] = []
-        self.open_tags: Counter[str] = Counter()
+    name: str
+    tag: str
+    first: int
+    last: int
 
-    def _end(self, tags: set[str], shields: set[str] = frozenset()) -> None:
-        """End the innermost open element among ``tags``, with everything opened inside it."""
-        if not any(self.open_tags[tag] for tag in tags):
-            return
-        for depth in reversed(range(len(self.open_elements))):
-            tag, records_before, texts_before = self.open_elements[depth]
-            if tag in tags:
-                self.open_tags.subtract(element[0] for element in self.open_elements[depth:])
-                del self.open_elements[depth:]
-                del self.open_records[records_before:], self.open_texts[texts_before:]
-            if tag in tags or tag in shields:
-                return
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _ENDS_PARAGRAPH:
-            self._end({"p"})
-        if tag in _ENDED_BY:
-            self._end(*_ENDED_BY[tag])
-        if tag in _VOID:
+def _elements(pieces: Sequence[str]) -> list[_Element]:
+    """List the elements of a page that is split into text, tag, text, ..., in page order."""
+    elements, still_open, open_names = [], [], Counter()
+
+    def end(place: int, names: Set[str], shields: Set[str] = frozenset()) -> None:
+        """End the innermost open element with one of the names, and all that is open within it."""
+        if not any(open_names[name] for name in names):
             return
-        self.open_elements.append((tag, len(self.open_records), len(self.open_texts)))
-        self.open_tags[tag] += 1
-
-        classes = next((value or "" for name, value in attrs if name == "class"), "").split()
-        for place, field in enumerate(self.fields):
-            if field.matches(tag, classes):
-                self.open_texts.append([])
-                for record in self.open_records:
-                    if record[place] is None:
-                        record[place] = self.open_texts[-1]
-        if self.container.matches(tag, classes):
-            self.records.append([None] * len(self.fields))
-            self.open_records.append(self.records[-1])
-
-    def handle_endtag(self, tag: str) -> None:
-        self._end({tag})
-
-    def handle_data(self, data: str) -> None:
-        if not (self.open_tags["script"] or self.open_tags["style"]):
-            for text in self.open_texts:
-                text.append(data)
-
-    def read(self, page: str) -> list[list[str]]:
-        """Return the stripped field texts of each record."""
-        self.feed(page)
-        self.close()
-        return [["".join(text or ()).strip(WHITE_SPACE) for text in each] for each in self.records]
+        for depth in reversed(range(len(still_open))):
+            if still_open[depth].name in shields:
+                return
+            if still_open[depth].name in names:
+                break
+        for element in still_open[depth:]:
+            element.last = place - 1
+            open_names[element.name] -= 1
+        del still_open[depth:]
+
+    for place in range(1, len(pieces), 2):
+        slash, name = _TAG_NAME.match(pieces[place].lower()).groups()
+        if slash:
+            end(place, {name})
+            continue
+        if name in _ENDS_PARAGRAPH:
+            end(place, {"p"})
+        if name in _ENDED_BY:
+            end(place, *_ENDED_BY[name])
+        if name[0].isalpha() and name not in _VOID:
+            elements.append(_Element(name, pieces[place], place + 1, len(pieces) - 1))
+            still_open.append(elements[-1])
+            open_names[name] += 1
+    return elements
+
+
+def _read_records(page: str, container: re.Pattern, fields: Sequence[re.Pattern]) -> list[list[str]]:
+    """Give the field texts of each container in a page without comments and scripts."""
+    pieces = _TAGS.split(page)
+    elements = _elements(pieces)
+    selected = [[element for element in elements if field.match(element.tag)] for field in fields]
+
+    def first_text(record: _Element, candidates: Sequence[_Element]) -> str:
+        after = bisect_right(candidates, record.first, key=attrgetter("first"))
+        if after == len(candidates) or candidates[after].first > record.last:
+            return ""
+        texts = pieces[candidates[after].first : candidates[after].last + 1 : 2]
+        return decode_entities("".join(texts)).strip(WHITE_SPACE)
+
+    records = (element for element in elements if container.match(element.tag))
+    return [[first_text(record, candidates) for candidates in selected] for record in records]
 
 
 def extract_records_leniently(
@@ -147,15 +151,17 @@ def extract_records_leniently(
     An unclosed element ends with its parent, or where the next paragraph, item or cell begins.
     A record inside another gets a row of its own and also counts as part of the outer one.
     """
-    selectors = [field.selector for field in fields.values()]
+    selectors = [container, *(field.selector for field in fields.values())]
+    outer, *inner = [re.compile(markup.start_tag(selector), re.ASCII) for selector in selectors]
 
     @F.arrow_udf("array<array<string>>")
     def read_records(htmls: pa.Array) -> pa.Array:
-        records = [_RecordReader(container, selectors).read(page.as_py() or "") for page in htmls]
+        records = [_read_records(page.as_py() or "", outer, inner) for page in htmls]
         return pa.array(records, pa.list_(pa.list_(pa.string())))
 
     passed = [name for name in pages.columns if name != "html"]
-    records = pages.select(*passed, F.posexplode(read_records("html")).alias("_place", "_texts"))
+    found = read_records(markup.without_hidden_parts(pages["html"]))
+    records = pages.select(*passed, F.posexplode(found).alias("_place", "_texts"))
     texts = [F.get("_texts", place) for place in range(len(fields))]
     return records.select(
         *passed, (records["_place"] + 1).alias(number), *_field_columns(fields, texts)

@@ -1,5 +1,5 @@
--- Covers the site's own template and the character references that it uses. The tests hold the
--- extraction of other markup to an HTML parser instead.
+-- Covers the site's own template and the entities that it uses. The tests also hold the
+-- extraction to an HTML parser and to hand-made cases of other markup.
 WITH sections AS (
     SELECT page_id,
            regexp_extract_all(

@@ -6,6 +6,8 @@ from pyspark.sql.types import StructType
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset this is the NUL character, which the writer then drops from fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -18,10 +20,11 @@ _UNUSED_NULL_MARKER = "\uffff\x00\uffff"
 def write_csv(rows: DataFrame, path: str, *, header: bool = True, append: bool = False) -> None:
     """Write a folder of CSV files, replacing earlier ones unless ``append`` is set.
 
-    Null is written as a bare empty field and empty text as a quoted one.
+    Null is written as a bare empty field and empty text as a quoted one. Without a header the
+    first column should not be free text: a U+FEFF that starts a file reads as a byte order mark.
     """
     writer = rows.write.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", **_DIALECT)
-    writer.csv(path, mode="append" if append else "overwrite", header=header)
+    writer.csv(path, mode="append" if append else "overwrite", header=header, lineSep="\n")
 
 
 def read_csv(
@@ -43,6 +46,9 @@ def read_csv(
         schema=schema,
         header=header,
         multiLine=line_breaks,
+        # The line ending is guessed from the first one in a file. Without a header that may lie
+        # inside a field, so such files must use the ending that ``write_csv`` gives them.
+        lineSep=None if header else "\n",
         nullValue=_UNUSED_NULL_MARKER if keep_empty_text else "",
     )
 

@@ -53,5 +53,11 @@ def upsert_totals(
 ) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into a stored table and return the table."""
     table = KeyedTable(output.spark, output.path(name), totals.schema.toDDL(), keys)
-    _catch_up(totals.writeStream.outputMode("update").foreachBatch(table.upsert), output, name)
+
+    def store(changes: DataFrame, batch_id: int) -> None:
+        if not table.upsert(changes, f"batch-{batch_id}"):
+            # A batch that is replayed after a crash must still run, for Spark to save its state.
+            changes.write.format("noop").mode("overwrite").save()
+
+    _catch_up(totals.writeStream.outputMode("update").foreachBatch(store), output, name)
     return table.read()
