@@ -13,20 +13,21 @@ _CANDIDATE = "geometry struct<location: struct<lat: variant, lng: variant>>"
 _END_MARK = "end of the geocoder reply"
 
 
-def best_candidate(reply: Column) -> Column:
-    """Give the JSON text of the object that starts a complete, valid JSON array, else null.
+def parse_reply(reply: Column) -> Column:
+    """Parse a reply that starts like a JSON array of objects, for ``best_location``.
 
     Spark's parser stops after the first value and ignores what follows it. Placing the reply in an
-    outer array, ahead of a known element, makes it read the reply to its very end.
+    outer array, ahead of an end mark, makes it read the reply to its very end.
     """
     wrapped = F.concat(F.lit("["), reply, F.lit(f',["{_END_MARK}"]]'))
     parsed = F.from_json(wrapped, "array<array<string>>", _STRICT_JSON)
-    is_complete = F.get(F.get(parsed, 1), 0) == _END_MARK
-    return F.when(is_complete & reply.rlike(r"\A\s*\[\s*\{"), F.get(F.get(parsed, 0), 0))
+    return F.when(reply.rlike(r"\A\s*\[\s*\{"), parsed)
 
 
-def candidate_location(candidate: Column) -> Column:
-    """Give a candidate's ``geometry.location`` as a struct of the variants ``lat`` and ``lng``."""
+def best_location(parsed: Column) -> Column:
+    """Give the variants ``lat`` and ``lng`` of the first candidate, if the whole reply is valid."""
+    is_complete = F.get(F.get(parsed, 1), 0) == _END_MARK
+    candidate = F.when(is_complete, F.get(F.get(parsed, 0), 0))
     return F.from_json(candidate, _CANDIDATE, _STRICT_JSON)["geometry"]["location"]
 
 

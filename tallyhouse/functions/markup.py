@@ -1,12 +1,13 @@
 """Finding elements in HTML with regular expressions that run in the JVM.
 
-The patterns step through a page tag by tag, so markup inside an attribute value is never taken for
-an element. The steps are possessive: matching never goes back over a page and does not deepen the
-stack, however long the page is.
+The patterns step through a page tag by tag, so markup inside a comment, a script or an attribute
+value is never taken for an element. The steps are possessive: matching never goes back over a page
+and does not deepen the stack, however long the page is.
 """
 
 import html
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -18,16 +19,14 @@ from pyspark.sql.types import StringType
 from tallyhouse.functions.text import strip
 
 # How deep elements can nest inside a selected element of the same tag name.
-MAX_SAME_TAG_NESTING = 6
+MAX_SAME_TAG_NESTING = 5
 
-_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
-_TAG_END = rf"(?:[^>=]++|=\s*+{_QUOTED}?+)*+>?"
-_OTHER_ATTRIBUTES = (
-    rf"(?:[\s/]++|(?!(?i:class)\s*=)[^\s/>=]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+)*+"
-)
+_QUOTED = r"""(?:"[^"]*"|'[^']*')"""
+_TAG_END = rf"(?>[^>=]*(?:=\s*{_QUOTED}?[^>=]*)*+>?)"
+_UP_TO_CLASS = rf"(?:[\s/]+|(?!(?i:class)\s*=)[^\s/>=]+(?:\s*=\s*(?:{_QUOTED}|[^\s>]*))?)*+"
 
-# A start tag, end tag or declaration. One that is never closed runs to the end of the page.
-TAG = rf"(?:</?[a-zA-Z]{_TAG_END}|<[!?][^>]*+>?)"
+# Browsers drop this character from a page, so it is free to separate the parts of a result.
+_SEPARATOR = "\x00"
 
 
 @dataclass(frozen=True)
@@ -42,50 +41,67 @@ def _name(tag: str) -> str:
     return rf"(?i:{re.escape(tag)})(?=[\s/>])"
 
 
+def _whole_element(tag: str) -> str:
+    return rf"{_name(tag)}(?:.*?</{_name(tag)}[^>]*>?|.*)"
+
+
+# Markup that shows no text: a tag, a declaration, or a whole comment, script or style sheet. One
+# that is never closed runs to the end of the page.
+TAG = (
+    rf"<(?s:!--(?:.*?-->|.*)|{_whole_element('script')}|{_whole_element('style')}"
+    rf"|/?[a-zA-Z]{_TAG_END}|[!?][^>]*>?)"
+)
+
+
 def start_tag(selector: Selector) -> str:
     """Give a pattern, for Java or Python, that matches how a selected element's tag begins."""
     if selector.css_class is None:
         return f"<{_name(selector.tag)}"
     word = re.escape(selector.css_class)
-    values = [rf"{quote}(?:[^{quote}]*\s)?{word}(?:\s[^{quote}]*+)?{quote}" for quote in "\"'"]
-    value = "|".join([*values, rf"{word}(?=[\s>])"])
-    return rf"<{_name(selector.tag)}{_OTHER_ATTRIBUTES}(?i:class)\s*+=\s*+(?:{value})"
+    values = [rf"{word}(?=[\s>])"]
+    for quote in "\"'":
+        other_words = rf"(?:(?!{word}[\s{quote}])[^\s{quote}]*\s)*+"
+        values.append(rf"{quote}{other_words}{word}(?:\s[^{quote}]*)?{quote}")
+    return rf"<{_name(selector.tag)}{_UP_TO_CLASS}(?i:class)\s*=\s*(?:{'|'.join(values)})"
 
 
-def _everything_before(stop: str, *also: str) -> str:
-    """Pattern for text and whole tags, up to a tag that matches ``stop``."""
-    return rf"(?:[^<]++|(?!{stop})(?:{'|'.join([*also, TAG])}|<))*+"
+def _steps(at_each_tag: str, step: str = TAG) -> str:
+    """Pattern that passes over text and tags for as long as ``at_each_tag`` matches."""
+    return rf"(?>[^<]*(?:{at_each_tag}(?:{step}|<)[^<]*)*+)"
 
 
-def _next_element(selector: Selector) -> str:
-    """Pattern that skips to the next selected element and captures its content.
-
-    The content ends at the element's own end tag or, if that is missing, at the next such element.
-    """
-    start, name = start_tag(selector), _name(selector.tag)
-    stop = f"</{name}|{start}"
-    content = _everything_before(stop)
+def _content(tag: str, stop: str | None = None) -> str:
+    """Pattern for an element's content: up to its own end tag, or to a tag that matches ``stop``."""
+    name = _name(tag)
+    goes_on = f"(?!</{name})" + (f"(?!{stop})" if stop else "")
+    content = _steps(goes_on)
     for _ in range(MAX_SAME_TAG_NESTING):
-        content = _everything_before(stop, f"<{name}{_TAG_END}{content}(?:</{name}{_TAG_END})?+")
-    return rf"\G{_everything_before(start)}{start}{_TAG_END}({content})"
-
-
-def without_hidden_parts(markup: Column) -> Column:
-    """Remove comments, scripts and style sheets, whose content is not part of the page."""
-    raw_text = r"(?i:script|style)(?=[\s/>])"
-    hidden = rf"<!--.*?(?:-->|\z)|<({raw_text}).*?(?:</(?i:\2)(?=[\s/>])[^>]*+>|\z)"
-    shown = _everything_before(f"<!--|<{raw_text}")
-    return F.regexp_replace(markup, rf"(?s)\G({shown})(?:{hidden}|\z)", "$1")
+        content = _steps(goes_on, f"<{name}{_TAG_END}{content}(?:</{name}{_TAG_END})?|{TAG}")
+    return content
 
 
 def all_elements(markup: Column, selector: Selector) -> Column:
-    """Give the inner markup of every selected element, in page order."""
-    return F.regexp_extract_all(markup, F.lit(_next_element(selector)), 1)
+    """Give the inner markup of every selected element. An unclosed one ends at the next."""
+    start = start_tag(selector)
+    pattern = rf"\G{_steps(f'(?!{start})')}{start}{_TAG_END}({_content(selector.tag, start)})"
+    return F.regexp_extract_all(markup, F.lit(pattern), 1)
+
 
+def first_elements(markup: Column, selectors: Sequence[Selector]) -> Column:
+    """Give the inner markup of each selector's first element, or '' if it has none.
 
-def first_element(markup: Column, selector: Selector) -> Column:
-    """Give the inner markup of the first selected element, or '' if there is none."""
-    return F.regexp_extract(markup, r"\A" + _next_element(selector), 1)
+    A single scan looks for all of them, which takes half the time of a scan for each.
+    """
+    captures = []
+    for number, selector in enumerate(selectors):
+        element = f"{start_tag(selector)}{_TAG_END}(?<content{number}>{_content(selector.tag)})"
+        # An empty group that rules out its own back-reference can match only once.
+        captures.append(rf"(?=(?<seen{number}>(?!\k<seen{number}>)(?={element}))|)")
+    names = "|".join(sorted({_name(selector.tag) for selector in selectors}))
+    scan = r"\A" + _steps(f"(?>(?=<(?:{names})){''.join(captures)}|)")
+    contents = _SEPARATOR.join(f"${{content{number}}}" for number in range(len(selectors)))
+    joined = F.regexp_replace(F.replace(markup, F.lit(_SEPARATOR)), scan, contents)
+    return F.split(joined, _SEPARATOR)
 
 
 def decode_entities(text: str) -> str:

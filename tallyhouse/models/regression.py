@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.literals import double_sql, literal_array, quoted
 from tallyhouse.models.training import TrainingSet
 from tallyhouse.operators.encoding import Vocabulary, look_up_levels
-from tallyhouse.sources.storage import replace_table
+from tallyhouse.sources.storage import checkpoint, replace_table
 from tallyhouse.sources.tables import small_table
 
 # With up to 4096 features MLlib reads the rows once and iterates on their moments alone, which
@@ -47,7 +47,8 @@ def fit_boosted_trees(
     """Fit boosted trees, of which each later one corrects ``learning_rate`` of the error left."""
     # MLlib fits a tree to twice the residuals, so its step size counts double.
     booster = GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=learning_rate / 2, seed=seed)
-    return booster.fit(train.rows)
+    # Each of the hundreds of passes ships the lineage of its rows, so that is cut first.
+    return booster.fit(checkpoint(train.rows))
 
 
 @dataclass(frozen=True)

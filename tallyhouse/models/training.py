@@ -7,8 +7,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.storage import shared_folder
-
 # Below the first size a task costs more to schedule than to run; above the second it grows slow.
 MIN_TASK_ROWS = 8_000
 MAX_TASK_ROWS = 500_000
@@ -21,7 +19,7 @@ class TrainingSet(NamedTuple):
     size: int
 
 
-def task_count(spark: SparkSession, size: int) -> int:
+def _task_count(spark: SparkSession, size: int) -> int:
     """Choose how many tasks share each pass over this many rows."""
     cores = spark.sparkContext.defaultParallelism
     return max(1, min(math.ceil(size / MIN_TASK_ROWS), cores), math.ceil(size / MAX_TASK_ROWS))
@@ -44,10 +42,7 @@ def training_set(rows: DataFrame, keys: Sequence[str]) -> Iterator[TrainingSet]:
     The layout follows from the keys alone, so a seeded fit gives the same model however the input
     files were ordered or split, and again after a task is retried.
     """
-    spark = rows.sparkSession
-    # MLlib cuts the lineage of long fits only when the session has a checkpoint folder.
-    shared_folder(spark)
     size = rows.count()
-    spread = rows.repartition(task_count(spark, size), *keys).sortWithinPartitions(*keys)
-    with cached(spread):
+    tasks = _task_count(rows.sparkSession, size)
+    with cached(rows.repartition(tasks, *keys).sortWithinPartitions(*keys)) as spread:
         yield TrainingSet(spread, size)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.sources.storage import materialize
 
 
@@ -38,4 +39,4 @@ def enrich(
     tasks = rows.sparkSession.sparkContext.defaultParallelism
     distinct_keys = rows.select(key).dropna().distinct().repartition(tasks, key)
     answered = materialize(distinct_keys.mapInArrow(answer_batches, answer_schema))
-    return rows.join(answered, key, "left")
+    return join_lookup(rows, answered, [key])

@@ -3,9 +3,52 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.tables import small_table
+
+# A key with this many rows is hot. Beyond the hottest thousand, none can hold over 0.1% of rows.
+HOT_KEY_ROWS = 100_000
+MAX_HOT_KEYS = 1_000
+
+_SAMPLED_SHARE = 0.001
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
+    """Estimate the hot keys from a sample. A wrong guess costs time but never changes a result."""
+    counts = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).groupBy(*keys).count()
+    hot = counts.where(f"count >= {HOT_KEY_ROWS * _SAMPLED_SHARE}")
+    return hot.orderBy(F.desc("count")).drop("count").head(MAX_HOT_KEYS)
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Literal["left", "inner"] = "left"
+) -> DataFrame:
+    """Join rows to a lookup table that may be too large to broadcast, salting the hot keys.
+
+    A hot key's rows stay as spread out as they were read, and its lookup row is copied to meet
+    them. Adaptive execution cannot be left to do this: it does not split a join with an aggregate,
+    and it overlooks a flood of equal rows because they compress so well. The keys of ``rows`` are
+    read twice, so rows that are costly to compute should be stored first.
+    """
+    hot_keys = _hot_keys(rows, keys)
+    if not hot_keys:
+        return rows.join(lookup, list(keys), how)
+
+    spark = rows.sparkSession
+    salts = 4 * spark.sparkContext.defaultParallelism
+    key = F.struct(*keys)
+    hot = small_table(spark, hot_keys, rows.select(*keys).schema.toDDL()).select(key.alias("_hot"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(F.broadcast(hot), key == F.col("_hot"), "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_hot")
+
+    spread = salted(rows, f"if(_hot IS NULL, 0, spark_partition_id() % {salts})")
+    copied = salted(lookup, f"explode(sequence(0, if(_hot IS NULL, 0, {salts - 1})))")
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep each key's row with the lowest ``order`` values. Null keys are equal; nulls sort first.

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.sources.storage import materialize
 from tallyhouse.sources.tables import small_table
 
@@ -59,6 +60,6 @@ def number_within_groups(
 
     numbered = number_rows(rows, [*keys, *order], "_number").withColumn("_group", F.struct(*keys))
     starts = numbered.groupBy("_group").agg(F.min("_number").alias("_start"))
-    return numbered.join(starts, "_group").select(
+    return join_lookup(numbered, starts, ["_group"]).select(
         *rows.columns, F.expr("_number - _start + 1").alias(name)
     )

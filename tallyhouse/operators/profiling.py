@@ -134,33 +134,30 @@ def _bin_range(summary: ColumnSummary) -> tuple[float, float]:
     return summary.low - margin, summary.high + margin
 
 
-def _bin_sql(name: str, summary: ColumnSummary, bins: int) -> str:
-    """SQL text for the bin of a column's value, with the last bin closed; null unless finite."""
-    low, high = _bin_range(summary)
-    place = f"try_divide(({quoted(name)} - {double_sql(low)}) * {bins}, {double_sql(high - low)})"
-    return f"if({finite_sql(name)} IS NULL, null, int(least(floor({place}), {bins - 1})))"
+def _bin_sql(value: str, low: str, high: str, bins: int) -> str:
+    """SQL text for the bin of a value, counted from 0, with the last bin closed."""
+    place = f"try_divide(({value} - {low}) * {bins}, {high} - {low})"
+    return f"if({value} IS NULL, null, int(least(floor({place}), {bins - 1})))"
 
 
 def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
     """Count each column's finite values in bins of equal width, empty bins included."""
-    summaries = {name: of for name, of in summarize(rows, columns).items() if of.size}
-    grid = small_table(
+    summaries = enumerate(summarize(rows, columns).items())
+    ranges = small_table(
         rows.sparkSession,
-        [
-            (column, name, number, *_bin_range(summary))
-            for column, (name, summary) in enumerate(summaries.items())
-            for number in range(bins)
-        ],
-        "column int, column_name string, bin int, low double, high double",
+        [(column, name, *_bin_range(of)) for column, (name, of) in summaries if of.size],
+        "column int, column_name string, low double, high double",
     )
-    binned = ", ".join(_bin_sql(name, summary, bins) for name, summary in summaries.items())
     counts = (
-        rows.selectExpr(f"posexplode(CAST(array({binned}) AS array<int>)) AS (column, bin)")
-        .groupBy("column", "bin")
+        finite_values(rows, columns)
+        .join(ranges, "column")
+        .groupBy("column", F.expr(_bin_sql("value", "low", "high", bins)).alias("bin"))
         .count()
     )
-    return grid.join(counts, ["column", "bin"], "left").selectExpr(
-        "column_name", "bin", "low", "high", "coalesce(count, 0) AS value_count"
+    return (
+        ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin")
+        .join(counts, ["column", "bin"], "left")
+        .selectExpr("column_name", "bin", "low", "high", "coalesce(count, 0) AS value_count")
     )
 
 
@@ -244,9 +241,9 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def scatter_matrix(rows: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
     """Count the rows per occupied cell of a grid over every two columns, binned as histograms."""
-    cells = {
-        name: _bin_sql(name, summary, bins) if summary.size else "int(null)"
-        for name, summary in summarize(rows, columns).items()
-    }
+    cells = dict.fromkeys(columns, "int(null)")
+    for name, summary in summarize(rows, columns).items():
+        if summary.size:
+            cells[name] = _bin_sql(finite_sql(name), *map(double_sql, _bin_range(summary)), bins)
     counts = _measure_column_pairs(rows, cells, ["a", "b"], [F.expr("count(*) AS row_count")])
     return counts.dropna().withColumnsRenamed({"a": "bin_a", "b": "bin_b"})

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import finite_sql
+from tallyhouse.functions.literals import quoted
 from tallyhouse.operators.cleaning import clip
 from tallyhouse.sources.tables import small_table
 
@@ -51,10 +51,9 @@ class ColumnSummary(NamedTuple):
 
 def finite_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Stack numeric columns as ``column`` (the place in ``columns``) and a finite ``value``."""
-    cells = ", ".join(f"double({finite_sql(name)})" for name in columns)
-    return rows.selectExpr(f"posexplode(array({cells})) AS (column, value)").where(
-        "value IS NOT NULL"
-    )
+    cells = ", ".join(f"double({quoted(name)})" for name in columns)
+    stacked = rows.selectExpr(f"posexplode(CAST(array({cells}) AS array<double>)) (column, value)")
+    return stacked.where("abs(value) < double('inf')")
 
 
 def summarize(rows: DataFrame, columns: Sequence[str]) -> dict[str, ColumnSummary]:

@@ -8,7 +8,7 @@ nested records and missing or stray end tags.
 import re
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Mapping, Sequence, Set
+from collections.abc import Callable, Mapping, Sequence, Set
 from dataclasses import dataclass
 from operator import attrgetter
 
@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import markup
 from tallyhouse.functions.markup import Selector, decode_entities
-from tallyhouse.functions.text import WHITE_SPACE
+from tallyhouse.functions.text import strip
 
 _TAGS = re.compile(f"({markup.TAG})", re.ASCII)
 _TAG_NAME = re.compile(r"<(/?)([^\s/>]+)", re.ASCII)
 
-# HTML elements that have no content and no end tag.
-_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# HTML elements that hold no text to show, and so are never left open.
+_TEXTLESS = frozenset(
+    "area base br col embed hr img input link meta script source style track wbr".split()
+)
 
 # For a start tag: the open elements that it ends, and the elements that shield those from it.
 _ENDED_BY = {
@@ -54,11 +56,23 @@ class Field:
     default: str | None = None
 
 
-def _field_columns(fields: Mapping[str, Field], texts: Sequence[Column]) -> list[Column]:
-    return [
-        F.when(text != "", text).otherwise(field.default).alias(name)
-        for (name, field), text in zip(fields.items(), texts)
-    ]
+def _record_rows(
+    pages: DataFrame,
+    records: Column,
+    fields: Mapping[str, Field],
+    number: str,
+    text_of: Callable[[Column], Column],
+) -> DataFrame:
+    """Unpack ``records``, each page's array of arrays of field contents, into rows and columns."""
+    passed = [name for name in pages.columns if name != "html"]
+    rows = pages.select(*passed, F.posexplode(records).alias("_place", "_contents"))
+    texts = rows.select(
+        *passed,
+        F.expr("_place + 1").alias(number),
+        *(text_of(F.get("_contents", place)).alias(name) for place, name in enumerate(fields)),
+    )
+    defaults = {name: field.default for name, field in fields.items() if field.default is not None}
+    return texts.replace("", None, subset=list(fields)).fillna(defaults)
 
 
 def extract_records(
@@ -68,18 +82,10 @@ def extract_records(
 
     The other columns of ``pages`` pass through. Comments and scripts are ignored.
     """
-    passed = [name for name in pages.columns if name != "html"]
-    containers = markup.all_elements(markup.without_hidden_parts(pages["html"]), container)
-    records = pages.select(*passed, F.posexplode(containers).alias("_place", "_record"))
-    texts = records.select(
-        *passed,
-        (records["_place"] + 1).alias(number),
-        *(
-            markup.shown_text(markup.first_element(records["_record"], field.selector)).alias(name)
-            for name, field in fields.items()
-        ),
-    )
-    return texts.select(*passed, number, *_field_columns(fields, [texts[name] for name in fields]))
+    containers = markup.all_elements(pages["html"], container)
+    selectors = [field.selector for field in fields.values()]
+    found = F.transform(containers, lambda record: markup.first_elements(record, selectors))
+    return _record_rows(pages, found, fields, number, markup.shown_text)
 
 
 @dataclass
@@ -119,15 +125,15 @@ def _elements(pieces: Sequence[str]) -> list[_Element]:
             end(place, {"p"})
         if name in _ENDED_BY:
             end(place, *_ENDED_BY[name])
-        if name[0].isalpha() and name not in _VOID:
+        if name[0].isalpha() and name not in _TEXTLESS:
             elements.append(_Element(name, pieces[place], place + 1, len(pieces) - 1))
             still_open.append(elements[-1])
             open_names[name] += 1
     return elements
 
 
-def _read_records(page: str, container: re.Pattern, fields: Sequence[re.Pattern]) -> list[list[str]]:
-    """Give the field texts of each container in a page without comments and scripts."""
+def _read_records(page: str, container: re.Pattern, fields: list[re.Pattern]) -> list[list[str]]:
+    """Give the field texts of each container in a page."""
     pieces = _TAGS.split(page)
     elements = _elements(pieces)
     selected = [[element for element in elements if field.match(element.tag)] for field in fields]
@@ -137,7 +143,7 @@ def _read_records(page: str, container: re.Pattern, fields: Sequence[re.Pattern]
         if after == len(candidates) or candidates[after].first > record.last:
             return ""
         texts = pieces[candidates[after].first : candidates[after].last + 1 : 2]
-        return decode_entities("".join(texts)).strip(WHITE_SPACE)
+        return decode_entities("".join(texts))
 
     records = (element for element in elements if container.match(element.tag))
     return [[first_text(record, candidates) for candidates in selected] for record in records]
@@ -159,10 +165,4 @@ def extract_records_leniently(
         records = [_read_records(page.as_py() or "", outer, inner) for page in htmls]
         return pa.array(records, pa.list_(pa.list_(pa.string())))
 
-    passed = [name for name in pages.columns if name != "html"]
-    found = read_records(markup.without_hidden_parts(pages["html"]))
-    records = pages.select(*passed, F.posexplode(found).alias("_place", "_texts"))
-    texts = [F.get("_texts", place) for place in range(len(fields))]
-    return records.select(
-        *passed, (records["_place"] + 1).alias(number), *_field_columns(fields, texts)
-    )
+    return _record_rows(pages, read_records("html"), fields, number, strip)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import minutes_between, start_of_hour, weekday_name
 from tallyhouse.functions.numbers import sum_or_zero
-from tallyhouse.operators.joins import join_children
+from tallyhouse.operators.joins import join_children, join_lookup
 from tallyhouse.plans.delivery.cleaning import delivered
 from tallyhouse.plans.delivery.couriers import speed_km_per_hour
 from tallyhouse.plans.delivery.kitchen import with_pizza_name
@@ -111,14 +111,11 @@ def volume_by_hour_and_weekday(lines: DataFrame) -> DataFrame:
 def delivered_pizzas(runs: DataFrame, lines: DataFrame, ratings: DataFrame) -> DataFrame:
     """Give every delivered pizza with its order's courier, rating, times, size and speed."""
     sizes = lines.groupBy("order_id").agg(F.count("*").alias("total_number_pizza"))
-    orders = (
-        delivered(runs)
-        .join(ratings, "order_id", "left")
-        .join(sizes, "order_id", "left")
-        .fillna({"total_number_pizza": 0})
-    )
+    orders = delivered(runs).join(ratings, "order_id", "left").join(sizes, "order_id", "left")
+    empty_orders = orders.where("total_number_pizza IS NULL").fillna({"total_number_pizza": 0})
+    pizzas = join_lookup(lines, orders, ["order_id"], "inner")
     wait = minutes_between(F.col("order_time"), F.col("pickup_time"))
-    return join_children(orders, lines, "order_id").select(
+    return pizzas.unionByName(empty_orders, allowMissingColumns=True).select(
         "customer_id",
         "order_id",
         "runner_id",

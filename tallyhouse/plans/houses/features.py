@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.encoding import Vocabulary, encode_grades
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.quantiles import winsorize
 
 KEY = "house_id"
@@ -91,6 +92,19 @@ def capped(houses: DataFrame) -> DataFrame:
     return winsorize(clipped, PRICE, upper=PRICE_CAP_QUANTILE)
 
 
+def with_baseline(houses: DataFrame) -> DataFrame:
+    """Price each sale with a living area by its neighbourhood's price per square foot."""
+    sales = houses.where(cleaning.all_finite([PRICE])).where("living_area > 0")
+    # Inside a struct the null neighbourhood joins like any other.
+    sales = sales.select(KEY, PRICE, "living_area", F.struct("neighborhood").alias("area"))
+    totals = sales.groupBy("area").agg(
+        F.sum(PRICE).alias("area_price"), F.sum("living_area").alias("area_size")
+    )
+    return join_lookup(sales, totals, ["area"]).selectExpr(
+        KEY, PRICE, "living_area * area_price / area_size AS baseline"
+    )
+
+
 def model_input(houses: DataFrame, grades: Mapping[str, Mapping[str, int]] = GRADES) -> DataFrame:
     """Give the key, capped price and ``features`` of each house that has all its numbers."""
     prepared = encode_grades(capped(filled(houses)), grades)

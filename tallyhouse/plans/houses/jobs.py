@@ -111,12 +111,6 @@ def house_train_test_split(
 
 def house_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the baseline that prices a house by its neighbourhood's price per square foot."""
-    sales = _houses(spark, data_dir).where(cleaning.all_finite([PRICE])).where("living_area > 0")
-    rates = sales.groupBy(F.col("neighborhood").alias("area")).agg(
-        F.sum(PRICE).alias("area_price"), F.sum("living_area").alias("area_size")
-    )
-    priced = sales.join(rates, F.expr("neighborhood <=> area")).selectExpr(
-        PRICE, "living_area * area_price / area_size AS baseline"
-    )
+    priced = features.with_baseline(_houses(spark, data_dir))
     metrics = regression_metrics(priced, PRICE, ["baseline"])
     return metrics.drop("model").withColumnRenamed("row_count", "house_count")

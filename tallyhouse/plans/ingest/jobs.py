@@ -10,7 +10,7 @@ from tallyhouse.operators.cleaning import nullify_non_finite
 from tallyhouse.operators.records import Field, extract_records_leniently
 from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.storage import OutputFolder
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import read_pages, read_table
 
 MODELLING_INPUTS = ("purchases", "loyalty_members", "houses", "card_transactions")
 
@@ -33,7 +33,7 @@ def extract_records_any_markup(
     fields: Mapping[str, Field] = PAGE_OUTLINE,
 ) -> DataFrame:
     """Extract records from stored web pages, however broken their markup, by chosen selectors."""
-    return extract_records_leniently(read_table(spark, data_dir, "pages"), container, fields)
+    return extract_records_leniently(read_pages(spark, data_dir, "pages"), container, fields)
 
 
 def csv_typed_round_trip(

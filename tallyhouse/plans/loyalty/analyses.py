@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import week_number
 from tallyhouse.functions.numbers import sum_or_zero
-from tallyhouse.operators.joins import first_per_key, nearest_event
+from tallyhouse.operators.joins import first_per_key, join_lookup, nearest_event
 from tallyhouse.operators.numbering import number_rows
 
 # The scheme's rules: points per dollar, and the product that always earns the bonus rate.
@@ -186,7 +186,7 @@ def numbered_purchases(purchases: DataFrame, menu: DataFrame, members: DataFrame
     """Number all purchases in date order and mark those made on or after the join date."""
     numbered = number_rows(purchases, ["order_date", "customer_id", "product_id"], "transaction_id")
     member = _yes_or_no(F.expr("order_date >= join_date")).alias("member")
-    return with_join_date(with_menu(numbered, menu), members).select(
+    return with_menu(join_lookup(numbered, members, ["customer_id"]), menu).select(
         "transaction_id", "customer_id", "order_date", "product_name", "price", member
     )
 
@@ -205,7 +205,7 @@ def ranked_member_purchases(purchases: DataFrame, menu: DataFrame, members: Data
         .select(*day, (running_count - F.col("count") + 1).alias("ranking"))
     )
     member = _yes_or_no(F.isnotnull("ranking")).alias("member")
-    return with_menu(purchases.join(ranks, day, "left"), menu).select(
+    return with_menu(join_lookup(purchases, ranks, day), menu).select(
         *day, "product_name", "price", member, "ranking"
     )
 

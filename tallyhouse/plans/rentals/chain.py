@@ -16,7 +16,7 @@ from tallyhouse.session import concurrently
 from tallyhouse.sources.code_lists import read_neighborhoods
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.storage import OutputFolder, is_finished
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import read_pages, read_table
 
 _CHECKED_SCHEMA = f"{SCHEMAS['rent_requests']}, violations array<string>, is_valid boolean"
 _ANSWER_SCHEMA = "request_id bigint, neighborhood string, predicted_rent bigint"
@@ -93,7 +93,7 @@ def _summary(
 
 def run(spark: SparkSession, data_dir: str, output: OutputFolder, seed: int) -> DataFrame:
     """Run the stages that are not finished yet, and sum the results up per neighbourhood."""
-    pages = read_table(spark, data_dir, "listing_pages").select("page_id", "html")
+    pages = read_pages(spark, data_dir, "listing_pages").select("page_id", "html")
     replies = read_table(spark, data_dir, "geocoder_replies")
     requests = read_table(spark, data_dir, "rent_requests")
     neighborhoods = read_neighborhoods(spark, data_dir)

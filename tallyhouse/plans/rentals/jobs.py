@@ -15,13 +15,13 @@ from tallyhouse.plans.rentals.rents import BOOSTED, LASSO, LINEAR, RENT
 from tallyhouse.sources.code_lists import read_neighborhoods
 from tallyhouse.sources.csv_files import read_csv, replace_csv, write_csv
 from tallyhouse.sources.storage import OutputFolder, materialize
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import read_pages, read_table
 
 MODEL_TABLE = "rent_model"
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "listing_pages").select("page_id", "html")
+    return read_pages(spark, data_dir, "listing_pages").select("page_id", "html")
 
 
 def _refined(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def _refined(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _located(spark: SparkSession, data_dir: str) -> DataFrame:
     replies = read_table(spark, data_dir, "geocoder_replies")
-    return locations.locate(_refined(spark, data_dir), replies)
+    return locations.locate(materialize(_refined(spark, data_dir)), replies)
 
 
 def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def listings_incremental_merge(
 ) -> DataFrame:
     """Keep ``current_listings`` up to date by merging in each day's crawl that it still lacks."""
     path = OutputFolder(spark, output_dir).path("current_listings")
-    return daily_merge.merge_new_days(read_table(spark, data_dir, "listing_pages"), path)
+    return daily_merge.merge_new_days(read_pages(spark, data_dir, "listing_pages"), path)
 
 
 def search_page_towns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import geo
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.plans.rentals.listings import CARD_KEY, REFINED_SCHEMA
 
 LOCATED_SCHEMA = f"{REFINED_SCHEMA}, lat double, lng double"
@@ -14,8 +15,8 @@ HAS_LOCATION = "lat IS NOT NULL AND lng IS NOT NULL"
 
 def reply_locations(replies: DataFrame) -> DataFrame:
     """Give the ``lat`` and ``lng`` of each reply's best candidate; null where it lacks one."""
-    location = geo.candidate_location(geo.best_candidate(replies["reply"]))
-    return replies.withColumn("location", location).select(
+    parsed = replies.withColumn("parsed", geo.parse_reply(replies["reply"]))
+    return parsed.withColumn("location", geo.best_location(parsed["parsed"])).select(
         "reply_id",
         "zipcode",
         *(geo.json_number(F.col(f"location.{name}")).alias(name) for name in ("lat", "lng")),
@@ -34,8 +35,8 @@ def postcode_locations(replies: DataFrame) -> DataFrame:
 
 
 def locate(listings: DataFrame, replies: DataFrame) -> DataFrame:
-    """Add the coordinates of each listing's postcode, which are null without a usable reply."""
-    located = listings.join(postcode_locations(replies), "zipcode", "left")
+    """Add to stored listings the coordinates of their postcode; null without a usable reply."""
+    located = join_lookup(listings, postcode_locations(replies), ["zipcode"])
     return located.select(*listings.columns, "lat", "lng")
 
 

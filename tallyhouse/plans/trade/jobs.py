@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.trade import analyses
 from tallyhouse.session import concurrently
 from tallyhouse.sources.code_lists import read_sectors
+from tallyhouse.sources.schemas import SECTOR_COLUMNS
 from tallyhouse.sources.sharded_table import replace_sharded
 from tallyhouse.sources.storage import OutputFolder, materialize
 from tallyhouse.sources.tables import read_table
@@ -52,7 +53,7 @@ def trade_dependency_report(
 def supply_to_long(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reshape the wide tables into one flow per row, stored as ``flows`` sharded by economy."""
     path = OutputFolder(spark, output_dir).path("flows")
-    return replace_sharded(analyses.flows(_supply(spark, data_dir)), path, "home")
+    return replace_sharded(_supply(spark, data_dir), path, "home", expand=analyses.flows)
 
 
 def import_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +74,9 @@ def sector_hierarchy(
     return analyses.sector_hierarchy(sector_dependency(spark, data_dir), excluded_sectors)
 
 
-def import_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_origins(
+    spark: SparkSession, data_dir: str, *, sectors: Sequence[str] = SECTOR_COLUMNS
+) -> DataFrame:
     """Rank the countries that supply each sector of each economy by the value of imports."""
-    return analyses.import_origins(_supply(spark, data_dir))
+    supply = _supply(spark, data_dir).select(*analyses.LABEL_COLUMNS, *sectors)
+    return analyses.import_origins(supply)

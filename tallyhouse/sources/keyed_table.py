@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import first_per_key
 from tallyhouse.sources.storage import finished_subfolders
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
@@ -55,7 +54,9 @@ class KeyedTable:
         return self.spark.read.schema(f"{self.schema}, _version int").parquet(*folders)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self.keys, [F.negate("_version")])
+        others = [name for name in rows.columns if name not in self.keys]
+        newest = [F.max_by(name, "_version").alias(name) for name in others]
+        return rows.groupBy(*self.keys).agg(*newest).select(*rows.columns)
 
     def labels(self) -> set[str]:
         """Give the labels of the batches that have been applied."""

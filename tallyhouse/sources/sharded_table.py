@@ -5,6 +5,8 @@ into a fixed number of shard folders instead and sorted within the files, so a r
 and skips most of it by Parquet statistics.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,19 +20,29 @@ def _shard_of(key: Column) -> Column:
     return F.pmod(F.hash(key), "shard_count")
 
 
-def replace_sharded(rows: DataFrame, path: str, key: str, shards: int | None = None) -> DataFrame:
+def replace_sharded(
+    rows: DataFrame,
+    path: str,
+    key: str,
+    shards: int | None = None,
+    expand: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Store rows by a text key in place of an earlier table and return what was written.
 
     By default there are as many shards as cores. A shard that holds a hot key is split between
-    several tasks and files.
+    several tasks and files. A step that multiplies rows is best passed as ``expand``, which runs
+    after the shuffle.
     """
     count = shards or rows.sparkSession.sparkContext.defaultParallelism
-    arranged = (
-        rows.withColumn("shard_count", F.lit(count))
-        .withColumn("shard", _shard_of(F.col(key)))
-        .hint("rebalance", "shard")
-        .sortWithinPartitions(*_FOLDER_COLUMNS, key)
-    )
+
+    def with_shard(table: DataFrame) -> DataFrame:
+        counted = table.withColumn("shard_count", F.lit(count))
+        return counted.withColumn("shard", _shard_of(F.col(key)))
+
+    order = (*_FOLDER_COLUMNS, key)
+    arranged = with_shard(rows).hint("rebalance", "shard").sortWithinPartitions(*order)
+    if expand:
+        arranged = with_shard(expand(arranged.drop(*_FOLDER_COLUMNS))).sortWithinPartitions(*order)
     return replace_table(arranged, path, _FOLDER_COLUMNS).drop(*_FOLDER_COLUMNS)
 
 

@@ -72,6 +72,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return replace_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of rows in shared storage, keeping their partitions and order as they are."""
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return rows.checkpoint()
+
+
 class OutputFolder:
     """The folder in which a job stores its tables, one subfolder each.
 

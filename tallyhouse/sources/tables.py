@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.csv_files import read_csv
@@ -21,8 +22,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     raise FileNotFoundError(f"Found neither {stem}.parquet nor {stem}.csv")
 
 
+def read_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of stored web pages so that every core gets some of them.
+
+    HTML is small on disk and slow to parse. A table with fewer file splits than there are cores is
+    therefore shuffled first; a large one is read as it lies.
+    """
+    pages, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return pages if pages.rdd.getNumPartitions() >= cores else pages.repartition(cores, "page_id")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few literal rows into a table whose exact size the optimizer knows."""
     fields = StructType.fromDDL(schema)
-    columns = list(zip(*rows)) or [()] * len(fields)
-    return spark.createDataFrame(pa.table(list(map(list, columns)), names=fields.names), fields)
+    records = pa.array(map(tuple, rows), pa.struct(to_arrow_schema(fields)))
+    return spark.createDataFrame(pa.Table.from_struct_array(records), fields)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import cleaning, encoding, numbering, profiling, quantiles
 from tallyhouse.operators.enrichment import enrich
-from tallyhouse.operators.joins import first_per_key, join_children
+from tallyhouse.operators.joins import first_per_key, join_children, join_lookup
 from tallyhouse.operators.scaling import Scaler
 from tallyhouse.sources.storage import replace_table
 from tallyhouse.sources.tables import small_table
@@ -93,6 +93,20 @@ def test_join_children_equals_a_left_join(spark):
     assert_same_rows(join_children(parents, children, "key"), parents.join(children, "key", "left"))
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("key", ["key", "struct(key) AS key"])
+def test_join_lookup_spreads_hot_keys_and_equals_a_plain_join(spark, how, key):
+    thirds = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
+    rows = spark.range(0, 600_000, 1, 16).selectExpr(thirds).selectExpr(key)
+    lookup = spark.range(500).selectExpr("nullif(id, 0) AS key", "id").selectExpr(key, "id")
+    with session_settings(spark, MANY_PARTITIONS | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_lookup(rows, lookup, ["key"], how)
+        per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(joined["id"] == 7))
+        assert max(hot for _, hot in per_task.collect()) <= 200_000 / 3
+    plain = rows.join(lookup, "key", how)
+    assert_same_rows(joined.groupBy("id").count(), plain.groupBy("id").count())
+
+
 def test_enrich_calls_once_per_key_and_survives_failures(spark, tmp_path):
     def look_up(key):
         with open(Path(tmp_path, key), "a") as calls:
