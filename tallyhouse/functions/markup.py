@@ -71,7 +71,7 @@ def _steps(at_each_tag: str, step: str = TAG) -> str:
 
 
 def _content(tag: str, stop: str | None = None) -> str:
-    """Pattern for an element's content: up to its own end tag, or to a tag that matches ``stop``."""
+    """Pattern for an element's content: up to its end tag, or to a tag that matches ``stop``."""
     name = _name(tag)
     goes_on = f"(?!</{name})" + (f"(?!{stop})" if stop else "")
     content = _steps(goes_on)
@@ -113,8 +113,7 @@ def decode_entities(text: str) -> str:
         return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
 
 
-@F.arrow_udf(StringType())
-def _decoded(texts: pa.Array) -> pa.Array:
+def _decode_batch(texts: pa.Array) -> pa.Array:
     has_entity = pc.match_substring(texts, "&").fill_null(False)
     decoded = map(decode_entities, texts.filter(has_entity).to_pylist())
     return pc.replace_with_mask(texts, has_entity, pa.array(decoded, texts.type))
@@ -126,4 +125,5 @@ def shown_text(markup: Column) -> Column:
     Spark has no function for entities, so that step alone runs in Python, on Arrow batches of the
     remaining text.
     """
-    return strip(_decoded(F.regexp_replace(markup, TAG, "")))
+    decode = F.arrow_udf(_decode_batch, StringType())
+    return strip(decode(F.regexp_replace(markup, TAG, "")))

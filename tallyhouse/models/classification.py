@@ -1,5 +1,6 @@
 """Classifiers for labels 0 and 1: logistic regression, a decision tree and a kernel SVM."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.training import TrainingSet, cached
-from tallyhouse.operators.sampling import uniform_draw
+from tallyhouse.operators.sampling import sample_exactly
+from tallyhouse.sources.storage import checkpoint
 
 # The deepest tree that MLlib can grow.
 _MAX_TREE_DEPTH = 30
@@ -36,9 +38,41 @@ def fit_logistic(train: TrainingSet, c: float = 1.0) -> LogisticRegressionModel:
     ).fit(train.rows)
 
 
-def fit_tree(train: TrainingSet, seed: int = 0, bins: int = 128) -> DecisionTreeClassificationModel:
-    """Grow an unpruned Gini tree that tries ``bins`` thresholds per feature."""
-    return DecisionTreeClassifier(maxDepth=_MAX_TREE_DEPTH, maxBins=bins, seed=seed).fit(train.rows)
+def _in_pure_leaf() -> Column:
+    return F.array_max(vector_to_array("probability")) == 1
+
+
+@dataclass(frozen=True)
+class DeepTree:
+    """A decision tree in tiers: a row that reaches a mixed leaf of one goes on to the next."""
+
+    tiers: Sequence[DecisionTreeClassificationModel]
+
+    def transform(self, dataset: DataFrame) -> DataFrame:
+        """Add the predicted class as ``prediction``."""
+        rows = dataset.withColumn("_class", F.lit(None))
+        for tier in self.tiers:
+            is_final = F.lit(True) if tier is self.tiers[-1] else _in_pure_leaf()
+            decided = F.coalesce("_class", F.when(is_final, F.col("prediction")))
+            rows = tier.transform(rows).select(*dataset.columns, decided.alias("_class"))
+        return rows.withColumnRenamed("_class", "prediction")
+
+
+def fit_tree(train: TrainingSet, seed: int = 0, tier_depth: int = _MAX_TREE_DEPTH) -> DeepTree:
+    """Grow an unpruned Gini tree of unlimited depth.
+
+    MLlib stops at 30 levels, which leaves mixed leaves on large or noisy data. The rows in those
+    leaves are split further by another tier, until none are left or none can be told apart.
+    """
+    grower = DecisionTreeClassifier(maxDepth=tier_depth, seed=seed)
+    rows, size, tiers = train.rows, train.size, []
+    while True:
+        tiers.append(grower.fit(rows))
+        mixed = tiers[-1].transform(rows).where(~_in_pure_leaf()).select(*rows.columns)
+        rows, size_before = checkpoint(mixed), size
+        size = rows.count()
+        if size in (0, size_before):
+            return DeepTree(tiers)
 
 
 def _radial_kernel(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
@@ -83,15 +117,14 @@ def fit_kernel_svm(
     2001) compares each with a fixed number of random landmark rows instead, which turns the problem
     into a linear one that MLlib solves over all the training rows.
     """
-    points = train.rows.select(vector_to_array("features").alias("point"))
-    drawn = points.orderBy(uniform_draw(["point"], seed, "landmarks")).head(landmark_count)
-    landmarks = np.array([row.point for row in drawn])
+    drawn = sample_exactly(train.rows, train.keys, landmark_count, f"landmarks {seed}")
+    landmarks = np.array(sorted(row.features.toArray().tolist() for row in drawn.collect()))
     strengths, directions = np.linalg.eigh(_radial_kernel(landmarks, landmarks, gamma))
     distinct = strengths > 1e-10 * strengths.max()
     whitening = directions[:, distinct] / np.sqrt(strengths[distinct])
 
     mapped = array_to_vector(_kernel_times(landmarks, gamma, whitening))
-    solver = LinearSVC(regParam=1 / (c * train.size), standardization=False, tol=1e-4)
+    solver = LinearSVC(regParam=1 / (c * train.size), standardization=False, maxIter=40)
     label = train.rows["label"].alias("label", metadata=_TWO_CLASSES)
     with cached(train.rows.select(label, mapped.alias("features"))) as linear_rows:
         linear = solver.fit(linear_rows)

@@ -1,89 +1,169 @@
-"""Seeded k-means with restarts, and the figures that describe its clusters."""
+"""Seeded k-means for several numbers of clusters at once.
 
-from collections.abc import Sequence
-from functools import partial
+One k-means run often ends far from the optimum, and restarting MLlib for every k of an elbow curve
+would read the data a thousand times. Instead MLlib condenses the rows once into a few hundred
+weighted points, on which restarts cost nothing. The best start for each k is then refined on all
+the rows, every k in the same passes.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import double_sql, quoted
 from tallyhouse.models.training import TrainingSet
-from tallyhouse.session import concurrently
-
-Point = Sequence[float]
 
+_CONDENSED_POINTS_PER_CLUSTER = 12
+_RESTARTS = 20
+_MAX_PASSES = 300
 
-class Clustering(NamedTuple):
-    """Cluster centres, and the sum of squared distances from the rows to their nearest centre."""
+# What a task reports per cluster. ``sums`` holds its rows' count, squared distances and offsets;
+# ``farthest`` holds the largest squared distance under that k, followed by its point.
+_PARTIAL_SUMS = "k long, cluster long, sums array<double>, farthest array<double>"
 
-    centres: list[Point]
-    cost: float
 
-
-def _few_distinct_points(train: TrainingSet, at_most: int) -> list[Point] | None:
-    """Give the distinct points, unless there are more than ``at_most``."""
-    points = train.rows.select(vector_to_array("features").alias("point"))
-    (estimate,) = points.agg(F.approx_count_distinct("point")).first()
-    if estimate > 2 * at_most:
-        return None
-    distinct = [row.point for row in points.distinct().head(at_most + 1)]
-    return sorted(distinct) if len(distinct) <= at_most else None
-
-
-def _single_cluster(train: TrainingSet) -> Clustering:
-    """Solve the case of one cluster, which MLlib refuses."""
-    moments = Summarizer.metrics("mean", "variance").summary(train.rows["features"])
-    mean, variance = train.rows.select(moments).first()[0]
-    return Clustering([mean.tolist()], float(variance.sum()) * (train.size - 1))
-
-
-def _one_run(train: TrainingSet, k: int, seed: int, tolerance: float) -> Clustering:
-    """Run k-means once on rows that have more than ``k`` distinct points."""
-    if k == 1:
-        return _single_cluster(train)
-    # When a few outliers dominate, a short seeding finds fewer than k centres and is lengthened.
-    for seeding_steps in (2, 4 * k):
-        solver = KMeans(k=k, seed=seed, tol=tolerance, maxIter=300, initSteps=seeding_steps)
-        model = solver.fit(train.rows)
-        centres = sorted(centre.tolist() for centre in model.clusterCenters())
-        if len(centres) == k:
-            break
-    return Clustering(centres, model.summary.trainingCost)
+class Clustering(NamedTuple):
+    """The clusters that form when every row goes to the nearest of the ``centres``."""
+
+    centres: np.ndarray
+    means: np.ndarray
+    sizes: np.ndarray
+    cost_to_centres: float
+    farthest_point: np.ndarray
+
+    @property
+    def gain(self) -> float:
+        """How much the squared distances shrink when the centres move to the means."""
+        return float(self.sizes @ ((self.means - self.centres) ** 2).sum(axis=1))
+
+    @property
+    def cost(self) -> float:
+        """The sum of squared distances from the rows to the mean of their own cluster."""
+        return max(self.cost_to_centres - self.gain, 0.0)
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the number of each point's nearest centre, and the point's offset from it."""
+    numbers = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+    return numbers, points - centres[numbers]
+
+
+def _cluster_sums(numbers: np.ndarray, values: np.ndarray, clusters: int) -> np.ndarray:
+    return np.column_stack([np.bincount(numbers, column, clusters) for column in values.T])
+
+
+def _assign(points: DataFrame, centres_by_k: Mapping[int, np.ndarray]) -> dict[int, Clustering]:
+    """Assign all rows under each set of centres in one pass. Tasks shuffle only their sums."""
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, farthest = {}, {}
+        for batch in batches:
+            block = batch["point"].flatten().to_numpy().reshape(batch.num_rows, -1)
+            for k, centres in centres_by_k.items():
+                numbers, offsets = _nearest(block, centres)
+                costs = (offsets**2).sum(axis=1)
+                terms = np.column_stack([np.ones(len(block)), costs, offsets])
+                sums[k] = sums.get(k, 0) + _cluster_sums(numbers, terms, len(centres))
+                farthest[k] = max(farthest.get(k, []), [costs.max(), *block[costs.argmax()]])
+        if sums:
+            yield pa.RecordBatch.from_pylist(
+                [
+                    {"k": k, "cluster": cluster, "sums": own, "farthest": farthest[k]}
+                    for k in sums
+                    for cluster, own in enumerate(sums[k])
+                ]
+            )
+
+    width = 2 + next(iter(centres_by_k.values())).shape[1]
+    added = ", ".join(f"sum(sums[{place}])" for place in range(width))
+    clusters = sorted(
+        points.mapInArrow(sum_up, _PARTIAL_SUMS)
+        .groupBy("k", "cluster")
+        .agg(F.expr(f"array({added}) AS sums"), F.expr("max(farthest) AS farthest"))
+        .collect()
+    )
+
+    def clustering(k: int) -> Clustering:
+        used = [row for row in clusters if row.k == k and row.sums[0] > 0]
+        centres = centres_by_k[k][[row.cluster for row in used]]
+        sizes, costs, offsets = np.hsplit(np.array([row.sums for row in used]), [1, 2])
+        means, farthest_point = centres + offsets / sizes, np.array(used[0].farthest[1:])
+        return Clustering(centres, means, sizes[:, 0].astype(int), costs.sum(), farthest_point)
+
+    return {k: clustering(k) for k in centres_by_k}
+
+
+def _best_start(condensed: Clustering, k: int, seed: int) -> np.ndarray:
+    """Cluster the condensed points from several k-means++ seedings and give the best centres."""
+    points, weights = condensed.means, condensed.sizes
+    if len(points) <= k:
+        return points
+    draws = np.random.default_rng([abs(seed), k])
+    weighted = np.column_stack([weights, points * weights[:, np.newaxis]])
+
+    def costs(centres: np.ndarray) -> np.ndarray:
+        return weights * (_nearest(points, centres)[1] ** 2).sum(axis=1)
+
+    def one_run() -> np.ndarray:
+        centres, chances = points[:0], weights
+        for _ in range(k):
+            centres = np.vstack([centres, draws.choice(points, p=chances / chances.sum())])
+            chances = costs(centres)
+        for _ in range(10):
+            sums = _cluster_sums(_nearest(points, centres)[0], weighted, k)
+            np.divide(sums[:, 1:], sums[:, :1], out=centres, where=sums[:, :1] > 0)
+        return centres
+
+    return min((one_run() for _ in range(_RESTARTS)), key=lambda centres: costs(centres).sum())
 
 
 def fit_kmeans(
-    train: TrainingSet, ks: Sequence[int], seed: int = 0, restarts: int = 3, tolerance: float = 5e-3
+    train: TrainingSet, ks: Sequence[int], seed: int = 0, tolerance: float = 1e-5
 ) -> dict[int, Clustering]:
-    """Find the cheapest of several runs for each number of clusters; the runs share the cluster.
+    """Group the rows into each number of clusters, or into as many as they have distinct points.
 
-    A run ends when no centre moves further than ``tolerance``. Centres are returned in sorted
-    order, so their numbering does not depend on which run found them.
+    A clustering is finished when another pass would gain less than ``tolerance`` of its cost.
     """
-    points = _few_distinct_points(train, max(ks))
-    best = {k: Clustering(points, 0.0) for k in ks if points is not None and len(points) <= k}
-    runs = [(k, seed * restarts + run) for k in ks if k not in best for run in range(restarts)]
-    fits = [partial(_one_run, train, k, run_seed, tolerance) for k, run_seed in runs]
-    for (k, _), found in zip(runs, concurrently(train.rows.sparkSession, fits)):
-        if k not in best or found.cost < best[k].cost:
-            best[k] = found
-    return {k: best[k] for k in ks}
+    if not train.size:
+        nothing = np.empty((0, 0))
+        return dict.fromkeys(ks, Clustering(nothing, nothing, np.empty(0, int), 0.0, np.empty(0)))
+    points = train.rows.select(vector_to_array("features").alias("point"))
+    many = _CONDENSED_POINTS_PER_CLUSTER * max(ks)
+    # MLlib's block solver fails when the rows have fewer distinct points than it is asked for.
+    rough = KMeans(k=many, maxIter=2, seed=seed, solver="row").fit(train.rows).clusterCenters()
+    condensed = _assign(points, {many: np.array(rough)})[many]
+
+    unfinished, found = {k: _best_start(condensed, k, seed) for k in ks}, {}
+    for _ in range(_MAX_PASSES):
+        latest, unfinished = _assign(points, unfinished), {}
+        for k, clustering in latest.items():
+            if clustering.gain > tolerance * clustering.cost_to_centres:
+                unfinished[k] = clustering.means
+            elif len(clustering.centres) < k and clustering.cost > 0:
+                unfinished[k] = np.vstack([clustering.means, clustering.farthest_point])
+        found |= latest
+        if not unfinished:
+            break
+    return found
 
 
-def squared_distances(columns: Sequence[str], centres: Sequence[Point]) -> Column:
+def squared_distances(columns: Sequence[str], centres: np.ndarray) -> Column:
     """Give the squared distance from the point in ``columns`` to each of the centres."""
 
-    def to_centre(centre: Point) -> str:
+    def to_centre(centre: np.ndarray) -> str:
         gaps = (f"{quoted(name)} - {double_sql(value)}" for name, value in zip(columns, centre))
         return " + ".join(f"pow({gap}, 2)" for gap in gaps)
 
     return F.expr(f"CAST(array({', '.join(map(to_centre, centres))}) AS array<double>)")
 
 
-def nearest_centre(columns: Sequence[str], centres: Sequence[Point]) -> Column:
+def nearest_centre(columns: Sequence[str], centres: np.ndarray) -> Column:
     """Give the number, from 0, of the centre nearest to the point in ``columns``."""
     distances = squared_distances(columns, centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -19,9 +19,15 @@ from tallyhouse.operators.encoding import Vocabulary, look_up_levels
 from tallyhouse.sources.storage import checkpoint, replace_table
 from tallyhouse.sources.tables import small_table
 
-# With up to 4096 features MLlib reads the rows once and iterates on their moments alone, which
-# makes a very tight solution cheap.
-_TIGHT_SOLUTION = {"maxIter": 10_000, "tol": 1e-15}
+# With up to this many features MLlib reads the rows once and iterates on their moments alone.
+_MAX_FEATURES_FOR_ONE_PASS = 4096
+
+
+def _fit_linear(train: TrainingSet, **penalty: float) -> LinearRegressionModel:
+    """Solve as tightly as floating point allows, unless every iteration costs a pass."""
+    is_narrow = len(train.rows.first().features) <= _MAX_FEATURES_FOR_ONE_PASS
+    effort = {"maxIter": 10_000, "tol": 1e-15} if is_narrow else {"maxIter": 300, "tol": 1e-9}
+    return LinearRegression(**penalty, **effort).fit(train.rows)
 
 
 def fit_least_squares(train: TrainingSet) -> LinearRegressionModel:
@@ -31,14 +37,12 @@ def fit_least_squares(train: TrainingSet) -> LinearRegressionModel:
     with small weights among the equally good ones, which keeps predictions for new rows sane.
     """
     (label_deviation,) = train.rows.agg(F.stddev_pop("label")).first()
-    return LinearRegression(regParam=1e-9 * label_deviation, **_TIGHT_SOLUTION).fit(train.rows)
+    return _fit_linear(train, regParam=1e-9 * label_deviation)
 
 
 def fit_lasso(train: TrainingSet, alpha: float = 1.0) -> LinearRegressionModel:
     """Minimise half the mean squared error plus ``alpha`` times the unscaled absolute weights."""
-    return LinearRegression(
-        regParam=alpha, elasticNetParam=1.0, standardization=False, **_TIGHT_SOLUTION
-    ).fit(train.rows)
+    return _fit_linear(train, regParam=alpha, elasticNetParam=1.0, standardization=False)
 
 
 def fit_boosted_trees(

@@ -13,9 +13,10 @@ MAX_TASK_ROWS = 500_000
 
 
 class TrainingSet(NamedTuple):
-    """Cached rows with a ``features`` vector and, where the model needs one, a ``label``."""
+    """Cached rows with unique ``keys``, a ``features`` vector and, if needed, a ``label``."""
 
     rows: DataFrame
+    keys: Sequence[str]
     size: int
 
 
@@ -45,4 +46,4 @@ def training_set(rows: DataFrame, keys: Sequence[str]) -> Iterator[TrainingSet]:
     size = rows.count()
     tasks = _task_count(rows.sparkSession, size)
     with cached(rows.repartition(tasks, *keys).sortWithinPartitions(*keys)) as spread:
-        yield TrainingSet(spread, size)
+        yield TrainingSet(spread, keys, size)

@@ -91,6 +91,21 @@ def infer_kinds(texts: DataFrame) -> DataFrame:
     )
 
 
+def with_inferred_types(texts: DataFrame) -> DataFrame:
+    """Cast the text columns that ``infer_kinds`` finds to hold numbers.
+
+    A whole number too large for a bigint fails the cast rather than being lost.
+    """
+    types = {"integer": "bigint", "floating": "double"}
+    return texts.withColumns(
+        {
+            name: F.expr(f"CAST(nullif({quoted(name)}, '') AS {types[kind]})")
+            for name, _, kind, _ in infer_kinds(texts).collect()
+            if kind in types
+        }
+    )
+
+
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give the count, mean, sample deviation, extremes and exact quartiles of finite values."""
     summaries = summarize(rows, columns)
@@ -170,10 +185,11 @@ def box_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         "column int, column_name string, q1 double, median double, q3 double",
     )
     reach = f"{double_sql(FENCE_DISTANCE)} * (q3 - q1)"
+    kept = f"if(value BETWEEN q1 - {reach} AND q3 + {reach}, value, null) AS kept"
     whiskers = (
         finite_values(rows, columns)
         .join(boxes, "column")
-        .selectExpr("column", f"if(value BETWEEN q1 - {reach} AND q3 + {reach}, value, null) AS kept")
+        .selectExpr("column", kept)
         .groupBy("column")
         .agg(
             F.expr("min(kept) AS whisker_low"),

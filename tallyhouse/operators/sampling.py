@@ -4,6 +4,8 @@ Every draw is a seeded hash of the row's key. It does not depend on row order, f
 retries, as ``sample`` and ``randomSplit`` do.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,32 +13,34 @@ from tallyhouse.operators.quantiles import ValueRange, locate_ranks
 
 TRAIN, TEST = "train", "test"
 
-# Samples up to this size are a top-n, in which one task merges the n best rows of every other.
-MAX_TOP_N = 2_000
+# In a top-n one task merges the n best rows of every other. It is given at most this many.
+MAX_MERGED_ROWS = 200_000
 
 _DRAW_BITS = 53
 
 
-def uniform_draw(keys: list[str], seed: int, purpose: str) -> Column:
+def uniform_draw(keys: Sequence[str], seed: int | str, purpose: str) -> Column:
     """Give each key a number from 0 to below 1; draws for different purposes are independent."""
     hashed = F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys)
     return F.shiftrightunsigned(hashed, 64 - _DRAW_BITS) / float(2**_DRAW_BITS)
 
 
-def split_label(keys: list[str], test_share: float = 0.2, seed: int = 0) -> Column:
+def split_label(keys: Sequence[str], test_share: float = 0.2, seed: int = 0) -> Column:
     """Label a row 'test' with the given chance, else 'train'."""
     return F.when(uniform_draw(keys, seed, "split") < test_share, TEST).otherwise(TRAIN)
 
 
-def sample_exactly(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
+def sample_exactly(
+    rows: DataFrame, keys: Sequence[str], size: int, seed: int | str = 0
+) -> DataFrame:
     """Draw exactly ``size`` rows without replacement, or all if there are fewer.
 
-    The sample is the rows with the lowest draws, and ``key`` must be unique. For a large sample
-    the cut-off draw is searched for, so the rows are only filtered and never sorted.
+    The sample is the rows with the lowest draws, and ``keys`` must be unique. For a large sample or
+    a large table the cut-off draw is searched for, so the rows are only filtered and never sorted.
     """
-    draw = uniform_draw([key], seed, "sample")
-    if size <= MAX_TOP_N:
-        return rows.orderBy(draw, key).limit(size)
+    draw = uniform_draw(keys, seed, "sample")
+    if size * max(rows.rdd.getNumPartitions(), 1) <= MAX_MERGED_ROWS:
+        return rows.orderBy(draw, *keys).limit(size)
 
     available = rows.count()
     if available <= size:
@@ -45,14 +49,14 @@ def sample_exactly(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataF
     (cut,) = locate_ranks(draws, {ValueRange(0, 0.0, 1.0, available): [size - 1]}).values()
     if cut.values_below + cut.size == size:
         return rows.where(draw <= cut.low)
-    tied = rows.where(draw == cut.low).orderBy(key).limit(size - cut.values_below)
+    tied = rows.where(draw == cut.low).orderBy(*keys).limit(size - cut.values_below)
     return rows.where(draw < cut.low).union(tied)
 
 
-def balance_classes(rows: DataFrame, key: str, label: str, seed: int = 0) -> DataFrame:
+def balance_classes(rows: DataFrame, keys: Sequence[str], label: str, seed: int = 0) -> DataFrame:
     """Keep the rarer of the classes 0 and 1 whole and sample the other down to its size."""
     classes = rows[label]
     counts = dict(rows.where(classes.isin(0, 1)).groupBy(label).count().collect())
     rare, common = sorted((0, 1), key=lambda value: counts.get(value, 0))
-    drawn = sample_exactly(rows.where(classes == common), key, counts.get(rare, 0), seed)
+    drawn = sample_exactly(rows.where(classes == common), keys, counts.get(rare, 0), seed)
     return rows.where(classes == rare).union(drawn)

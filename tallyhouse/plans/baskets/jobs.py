@@ -16,9 +16,11 @@ from tallyhouse.sources.storage import OutputFolder
 from tallyhouse.sources.tables import read_table
 
 BASKET_KEY = ("customer_id",)
+NAME_SEPARATOR = "|"
+
+# The share of baskets that makes a set frequent, and the confidence that a rule needs.
 MIN_SUPPORT = 0.03
 MIN_CONFIDENCE = 0.3
-NAME_SEPARATOR = "|"
 
 
 def _named_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

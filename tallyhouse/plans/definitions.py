@@ -1,8 +1,8 @@
 """The plain SQL statement of what a job returns.
 
-Each ``sql/<name>.sql`` beside a job says in DuckDB's dialect, and with no regard for scale, what the
-job computes. The tests hold the jobs to them. A first line ``-- uses: a, b`` lets a statement read
-the results of the statements ``a`` and ``b`` as tables.
+Each ``sql/<name>.sql`` beside a job says what the job computes, in DuckDB's dialect and with no
+regard for scale. The tests hold the jobs to them. A first line ``-- uses: a, b`` lets a statement
+read the results of the statements ``a`` and ``b`` as tables.
 """
 
 import re

@@ -1,4 +1,4 @@
-"""Entry points for the delivery service. They read customer_orders, runner_orders and code_lists."""
+"""Entry points for deliveries. They read customer_orders, runner_orders and code_lists."""
 
 from collections.abc import Sequence
 

@@ -31,7 +31,7 @@ def compare_on_balanced_classes(payments: DataFrame, seed: int = 0) -> DataFrame
 
     The scaling, like the models, is learned from the training rows only.
     """
-    balanced = balance_classes(payments.where(all_finite(FEATURES)), KEY, LABEL, seed)
+    balanced = balance_classes(payments.where(all_finite(FEATURES)), [KEY], LABEL, seed)
     rows = materialize(balanced.withColumn("split", split_label([KEY], seed=seed)))
     is_training = F.col("split") == TRAIN
     rows = _model_input(rows, Scaler.learn(rows.where(is_training), FEATURES))

@@ -14,7 +14,10 @@ from tallyhouse.sources.storage import OutputFolder
 from tallyhouse.sources.tables import read_table
 
 PROFILED_COLUMNS = (*FEATURES, LABEL)
+
+# How many payments a preview and a random sample hold.
 PREVIEW_ROWS = 5
+SAMPLE_ROWS = 492
 
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,12 +89,13 @@ def card_histograms(spark: SparkSession, data_dir: str, *, bins: int = 10) -> Da
 
 
 def card_random_sample(
-    spark: SparkSession, data_dir: str, *, size: int = 492, seed: int = 0
+    spark: SparkSession, data_dir: str, *, size: int = SAMPLE_ROWS, seed: int = 0
 ) -> DataFrame:
     """Draw a repeatable random sample of an exact size, without replacement."""
-    return sample_exactly(_payments(spark, data_dir).select(KEY, "amount", LABEL), KEY, size, seed)
+    payments = _payments(spark, data_dir).select(KEY, "amount", LABEL)
+    return sample_exactly(payments, [KEY], size, seed)
 
 
 def card_balance_classes(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
     """Keep the rarer of fraud and honest payments whole and sample the other to its size."""
-    return balance_classes(_payments(spark, data_dir).select(KEY, LABEL), KEY, LABEL, seed)
+    return balance_classes(_payments(spark, data_dir).select(KEY, LABEL), [KEY], LABEL, seed)

@@ -66,6 +66,7 @@ GRADES = {
     "bsmt_exposure": _scale("NB", "No", "Mn", "Av", "Gd"),
 }
 
+# The text columns whose levels have no order.
 CATEGORIES = (
     "alley",
     "bldg_type",

@@ -1,6 +1,8 @@
 WITH cells AS (
     SELECT column_name, if(isfinite(cell), cell, NULL) AS value
-    FROM (SELECT *, if(total_bsmt_sf > 2500, 2500, total_bsmt_sf) AS total_bsmt_sf_capped FROM houses)
+    FROM (
+        SELECT *, if(total_bsmt_sf > 2500, 2500, total_bsmt_sf) AS total_bsmt_sf_capped FROM houses
+    )
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (
         sale_price, year_built, lot_frontage, lot_area, total_bsmt_sf, total_bsmt_sf_capped
     ))

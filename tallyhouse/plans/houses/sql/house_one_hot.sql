@@ -1,7 +1,9 @@
 -- uses: house_fill_missing
 WITH cells AS (
     SELECT house_id, column_name, level
-    FROM (SELECT f.*, bldg_type, neighborhood FROM house_fill_missing f JOIN houses USING (house_id))
+    FROM (
+        SELECT f.*, bldg_type, neighborhood FROM house_fill_missing f JOIN houses USING (house_id)
+    )
     UNPIVOT (level FOR column_name IN (
         alley, bldg_type, bsmt_fin_type1, bsmt_fin_type2, electrical, fence, garage_finish,
         garage_type, mas_vnr_type, misc_feature, neighborhood

@@ -52,15 +52,20 @@ def csv_typed_round_trip(
 
 
 def csv_type_inference(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    csv_path: str | None = None,
 ) -> DataFrame:
-    """Export the house sales as CSV and work out each column's type from the files alone.
+    """Work out each column's type from all the values of CSV files that come without a schema.
 
-    Stores the CSV folder ``house_export``.
+    Without a ``csv_path`` it judges the house sales, exported as the CSV folder ``house_export``.
     """
-    path = OutputFolder(spark, output_dir).path("house_export")
-    write_csv(nullify_non_finite(read_table(spark, data_dir, "houses")), path)
-    return profiling.infer_kinds(read_csv(spark, path))
+    if csv_path is None:
+        csv_path = OutputFolder(spark, output_dir).path("house_export")
+        write_csv(nullify_non_finite(read_table(spark, data_dir, "houses")), csv_path)
+    return profiling.infer_kinds(read_csv(spark, csv_path))
 
 
 def missing_cell_summary(

@@ -6,7 +6,8 @@ WITH cells AS (
     UNION ALL
     SELECT 'houses', [*COLUMNS(*)]
     FROM (
-        SELECT COLUMNS(*) IS NULL OR typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::VARCHAR LIKE '%nan'
+        SELECT COLUMNS(*) IS NULL
+            OR typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::VARCHAR LIKE '%nan'
         FROM houses
     )
     UNION ALL

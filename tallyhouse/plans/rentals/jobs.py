@@ -1,4 +1,8 @@
-"""Entry points for rentals. They read listing_pages, geocoder_replies, rent_requests, code_lists."""
+"""Entry points for rentals.
+
+They read listing_pages, geocoder_replies, rent_requests and code_lists. Each starts from the stored
+pages; ``rentals_end_to_end`` runs the whole chain on a single extraction.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +23,8 @@ from tallyhouse.sources.tables import read_pages, read_table
 
 MODEL_TABLE = "rent_model"
 
+_NUMBERS = (*rents.NUMBERS, RENT)
+
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_pages(spark, data_dir, "listing_pages").select("page_id", "html")
@@ -37,6 +43,13 @@ def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
     return rents.priced_listings(_refined(spark, data_dir), read_neighborhoods(spark, data_dir))
 
 
+def _save_served_model(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Fit the lasso to all usable listings, save it and return those listings."""
+    table = rents.feature_table(_priced(spark, data_dir))
+    rents.train(table, test_share=0).lasso.save(path)
+    return table.rows
+
+
 def listings_extract(
     spark: SparkSession,
     data_dir: str,
@@ -118,6 +131,20 @@ def listings_map_clusters(
     return locations.marker_clusters(_located(spark, data_dir), min_zoom, max_zoom)
 
 
+def listings_column_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how many listings lack each field, which shows when the site changes its markup."""
+    neighborhoods = read_neighborhoods(spark, data_dir)
+    refined = _refined(spark, data_dir)
+    placed = rents.with_neighborhood(refined, neighborhoods)
+    return profiling.column_overview(placed.select(*refined.columns, "neighborhood"))
+
+
+def listings_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise area, rooms and rent by count, mean, deviation, extremes and exact quartiles."""
+    numbers = materialize(_refined(spark, data_dir).select(*_NUMBERS))
+    return profiling.describe(numbers, _NUMBERS)
+
+
 def rent_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often each level of a listing feature occurs and how rent varies with it."""
     return rents.rent_by_level(_priced(spark, data_dir))
@@ -125,9 +152,8 @@ def rent_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rent_letter_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the tails of area, rent and rooms by pairs of ever more extreme quantiles."""
-    columns = ["area_square_meter", RENT, "room"]
-    modelled = materialize(rents.without_outliers(_priced(spark, data_dir)).select(*columns))
-    return profiling.letter_values(modelled, columns)
+    modelled = materialize(rents.without_outliers(_priced(spark, data_dir)).select(*_NUMBERS))
+    return profiling.letter_values(modelled, _NUMBERS)
 
 
 def rent_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,16 +175,16 @@ def rent_model_training(
     training.lasso.save(output.path(MODEL_TABLE))
     predictions = output.replace("rent_predictions", training.predictions)
     held_out = predictions.where(predictions["split"] == TEST)
-    output.replace("rent_model_scores", regression_metrics(held_out, RENT, (LINEAR, LASSO, BOOSTED)))
+    scores = regression_metrics(held_out, RENT, (LINEAR, LASSO, BOOSTED))
+    output.replace("rent_model_scores", scores)
     return predictions
 
 
 def rent_lasso_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the served lasso to all usable listings, save it as ``rent_model`` and give its fit."""
     path = OutputFolder(spark, output_dir).path(MODEL_TABLE)
-    table = rents.feature_table(_priced(spark, data_dir))
-    rents.train(table, test_share=0).lasso.save(path)
-    fitted = WeightTable.load(spark, path).predict(table.rows, "fitted_rent")
+    modelled = _save_served_model(spark, data_dir, path)
+    fitted = WeightTable.load(spark, path).predict(modelled, "fitted_rent")
     return fitted.select(*CARD_KEY, RENT, "fitted_rent")
 
 
@@ -184,12 +210,11 @@ def rent_request_scoring(
 ) -> DataFrame:
     """Answer every rent request in whole euros with a saved model; stores ``rent_answers``.
 
-    Without a ``model_path``, ``rent_lasso_fit`` saves a model first.
+    Without a ``model_path``, the model of ``rent_lasso_fit`` is fitted and saved first.
     """
     if model_path is None:
-        scratch = OutputFolder(spark)
-        rent_lasso_fit(spark, data_dir, scratch.root)
-        model_path = scratch.path(MODEL_TABLE)
+        model_path = OutputFolder(spark).path(MODEL_TABLE)
+        _save_served_model(spark, data_dir, model_path)
     requests = read_table(spark, data_dir, "rent_requests")
     answers = rents.answers(requests, WeightTable.load(spark, model_path))
     return OutputFolder(spark, output_dir).replace("rent_answers", answers)

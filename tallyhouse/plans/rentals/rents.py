@@ -94,8 +94,9 @@ def rent_by_level(priced: DataFrame, area_step: int = 10) -> DataFrame:
     plain = ("property_type", "interior", "room", "zipcode_num", "neighborhood")
     levels = [f"'{name}', string({name}), null" for name in plain]
     levels.append(f"'area', string(area_square_meter div {area_step} * {area_step}), property_type")
+    stacked = f"stack({len(levels)}, {', '.join(levels)}) AS (feature, level, hue)"
     return (
-        priced.selectExpr(RENT, f"stack({len(levels)}, {', '.join(levels)}) AS (feature, level, hue)")
+        priced.selectExpr(RENT, stacked)
         .where("level IS NOT NULL")
         .groupBy("feature", "level", "hue")
         .agg(

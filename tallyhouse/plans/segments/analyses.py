@@ -16,7 +16,7 @@ from tallyhouse.sources.tables import small_table
 KEY = "customer_id"
 
 # The curve is read by eye, so its runs can stop while the centres still move a little.
-_ELBOW_TOLERANCE = 0.05
+_ELBOW_TOLERANCE = 1e-3
 
 
 class Segmentation(NamedTuple):
@@ -34,46 +34,36 @@ def scaled_members(members: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def _cluster(
     scaled: DataFrame, features: Sequence[str], ks: Sequence[int], **options: float
-) -> tuple[dict[int, Clustering], int]:
-    """Give the best clustering found for each k, and the number of members clustered."""
+) -> dict[int, Clustering]:
     points = scaled.select(KEY, array_to_vector(F.array(*features)).alias("features"))
     with training_set(points, [KEY]) as train:
-        return fit_kmeans(train, ks, **options), train.size
+        return fit_kmeans(train, ks, **options)
 
 
 def segment(members: DataFrame, features: Sequence[str], k: int, seed: int) -> Segmentation:
     """Group the members who have every feature into ``k`` segments."""
     scaled = scaled_members(members, features)
-    clusterings, member_count = _cluster(scaled, features, [k], seed=seed)
-    centres = clusterings[k].centres
-    assigned = scaled.withColumn("segment", nearest_centre(features, centres))
-
-    means = F.array(*map(F.avg, features))
-    found = sorted(assigned.groupBy("segment").agg(F.count("*"), means).collect())
+    found = _cluster(scaled, features, [k], seed=seed)[k]
+    assigned = scaled.withColumn("segment", nearest_centre(features, found.centres))
+    distance = F.get(squared_distances(features, found.means), "segment").alias("squared_distance")
     profiles = small_table(
         members.sparkSession,
         [
-            (number, feature, mean, size, size / member_count)
-            for number, size, segment_means in found
-            for feature, mean in zip(features, segment_means)
+            (number, feature, mean, size, size / found.sizes.sum())
+            for number, size in enumerate(found.sizes)
+            for feature, mean in zip(features, found.means[number])
         ],
         "segment int, feature string, mean_z double, member_count bigint, share double",
     )
-    # A centre can lag slightly behind the mean of its segment, which the distances refer to.
-    for number, _, segment_means in found:
-        centres[number] = segment_means
-    distance = F.get(squared_distances(features, centres), "segment").alias("squared_distance")
     return Segmentation(assigned.select(KEY, "segment", distance), profiles)
 
 
 def elbow_curve(members: DataFrame, features: Sequence[str], max_k: int, seed: int) -> DataFrame:
     """Give the within-cluster sum of squares for 1 to ``max_k`` clusters."""
     scaled = scaled_members(members, features)
-    clusterings, member_count = _cluster(
-        scaled, features, range(1, max_k + 1), seed=seed, tolerance=_ELBOW_TOLERANCE
-    )
+    curve = _cluster(scaled, features, range(1, max_k + 1), seed=seed, tolerance=_ELBOW_TOLERANCE)
     return small_table(
         members.sparkSession,
-        [(k, member_count, clustering.cost) for k, clustering in clusterings.items()],
+        [(k, found.sizes.sum(), found.cost) for k, found in curve.items()],
         "k int, member_count bigint, wcss double",
     )

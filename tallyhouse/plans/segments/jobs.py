@@ -10,6 +10,7 @@ from tallyhouse.plans.segments import analyses
 from tallyhouse.sources.storage import OutputFolder
 from tallyhouse.sources.tables import read_table
 
+# A customer's sales channel and region, and their yearly spend in each product group.
 FEATURES = (
     "channel_code",
     "region_code",

@@ -39,7 +39,8 @@ class KeyedTable:
         self.snapshot_interval = snapshot_interval
 
     def _versions(self) -> list[_Version]:
-        return [_Version(*name.split("-", 2)) for name in finished_subfolders(self.spark, self.path)]
+        names = finished_subfolders(self.spark, self.path)
+        return [_Version(*name.split("-", 2)) for name in names]
 
     def _folder(self, version: _Version) -> str:
         return f"{self.path}/{'-'.join(version)}"

@@ -47,5 +47,6 @@ def update_loyalty_balances(
 
 def update_hourly_volume(lines: DataFrame, output_dir: str) -> DataFrame:
     """Keep the number of pizzas ordered in each clock hour current; late lines correct it."""
+    volume = orders.volume_by_clock_hour(lines)
     output = OutputFolder(lines.sparkSession, output_dir)
-    return upsert_totals(orders.volume_by_clock_hour(lines), ["hour_start"], output, "hourly_volume")
+    return upsert_totals(volume, ["hour_start"], output, "hourly_volume")

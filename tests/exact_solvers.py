@@ -72,3 +72,24 @@ def lowest_kmeans_cost(points: np.ndarray, k: int, restarts: int = 30) -> float:
             centres = members.T @ points / np.maximum(members.sum(axis=0), 1)[:, np.newaxis]
         costs.append(squared_distances(points, centres).min(axis=1).sum())
     return min(costs)
+
+
+def kernel_svm_classes(
+    train: np.ndarray, labels: np.ndarray, scored: np.ndarray, gamma: float
+) -> np.ndarray:
+    """Solve the dual of the exact radial-kernel SVM with C = 1, one violating pair at a time."""
+    kernel = np.exp(-gamma * squared_distances(train, train))
+    signs = 2.0 * labels - 1
+    lowest, highest = np.minimum(signs, 0), np.maximum(signs, 0)
+    weights, errors = np.zeros(len(train)), signs.copy()
+    while True:
+        up = np.where(weights < highest, errors, -np.inf).argmax()
+        down = np.where(weights > lowest, errors, np.inf).argmin()
+        if errors[up] - errors[down] < 1e-4:
+            break
+        step = (errors[up] - errors[down]) / max(2 - 2 * kernel[up, down], 1e-12)
+        step = min(step, highest[up] - weights[up], weights[down] - lowest[down])
+        weights[[up, down]] += step, -step
+        errors -= step * (kernel[up] - kernel[down])
+    intercept = (errors[up] + errors[down]) / 2
+    return np.exp(-gamma * squared_distances(scored, train)) @ weights + intercept > 0

@@ -41,6 +41,16 @@ def test_tree_and_svm_learn_a_circle_that_no_line_can(spark):
     assert accuracy.logistic < 0.7
 
 
+def test_the_tree_grows_past_its_depth_limit_until_its_leaves_are_pure(spark):
+    draws = np.random.default_rng(0)
+    points = np.vstack([draws.normal(size=(400, 3)), np.zeros((2, 3))])
+    rows = labelled_points(spark, points, np.append(draws.random(400) < 0.3, [0, 1]))
+    models = fit_models(rows, ["id"], {"tree": partial(fit_tree, tier_depth=8)})
+    assert len(models["tree"].tiers) > 1
+    # Only one of the two equal rows with opposite labels can be wrong.
+    assert with_predictions(rows, models).where("NOT tree <=> label").count() == 1
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_single_class_is_predicted_everywhere(spark, label):
     rows = labelled_points(spark, np.zeros((1, 2)), np.array([label]))
@@ -79,6 +89,8 @@ def test_fraud_model_comparison(spark, small_dir, tmp_path):
     labels = rows.is_fraud.to_numpy()
     chances = exact_solvers.logistic_probabilities(scaled[train], labels[train], scaled)
     assert (rows.logistic_class == (chances > 0.5))[abs(chances - 0.5) > 0.01].all()
+    exact_svm = exact_solvers.kernel_svm_classes(scaled[train], labels[train], scaled, 1 / 30)
+    assert (rows.svm_class == exact_svm).mean() >= 0.98
     right = rows[list(MODELS)].eq(rows.is_fraud, axis=0)
     assert right.tree_class[train].mean() >= 0.98
     held_out = right[~train].mean()

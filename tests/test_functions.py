@@ -2,7 +2,6 @@
 
 import datetime as dt
 import json
-import re
 
 import pytest
 from hypothesis import given
@@ -86,9 +85,8 @@ def test_week_number_rejects_an_unknown_day(spark):
         dates.week_number(F.current_date(), 0)
 
 
-_json_leaves = st.one_of(
-    st.none(), st.booleans(), st.integers(-200, 200), st.floats(-200, 200), st.text('1.a"\\', max_size=3)
-)
+_json_numbers = st.integers(-200, 200) | st.floats(-200, 200)
+_json_leaves = st.none() | st.booleans() | _json_numbers | st.text('1.a"\\', max_size=3)
 _json_junk = st.one_of(_json_leaves, st.lists(_json_leaves, max_size=2), st.just({"lat": 1}))
 _locations = st.fixed_dictionaries({}, optional=dict.fromkeys(["lat", "lng", "Lat"], _json_junk))
 _candidates = st.fixed_dictionaries(
@@ -96,7 +94,11 @@ _candidates = st.fixed_dictionaries(
 )
 _replies = st.builds(
     lambda value, indent, cut, tail: json.dumps(value, indent=indent)[:cut] + tail,
-    st.lists(_candidates | _json_junk, max_size=3) | st.lists(_candidates, max_size=1) | _candidates,
+    st.one_of(
+        st.lists(_candidates, max_size=1),
+        st.lists(_candidates | _json_junk, max_size=3),
+        _candidates,
+    ),
     st.sampled_from([None, 1]),
     st.sampled_from([None, None, None, -1, 30]),
     st.sampled_from(["", "", "", " ", "]", ",[]", "x", "]]"]),

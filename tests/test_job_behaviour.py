@@ -22,6 +22,8 @@ ROWS_WITHOUT_INPUT = {
     "revenue_with_extras": 1,
     "net_income": 1,
     "pizza_menu_extend": 1,
+    "listings_column_overview": 13,
+    "listings_describe": 3,
     "house_column_overview": 34,
     "house_describe": 11,
     "house_box_stats": 6,

@@ -61,6 +61,13 @@ def test_histogram_closes_its_last_bin(spark):
     assert [count for *_, count in sorted(rows_of(counts))] == [1] * 9 + [2]
 
 
+def test_types_are_inferred_from_every_value(spark):
+    cells = [("-1", "1", "1", None)] * 500 + [("", "2e3", "None", "")]
+    texts = small_table(spark, cells, "whole string, real string, mixed string, blank string")
+    typed = profiling.with_inferred_types(texts)
+    assert_same_rows(typed.distinct(), [(-1, 1.0, "1", None), (None, 2000.0, "None", "")])
+
+
 def test_number_rows_spreads_equal_rows_and_leaves_no_gaps(spark):
     rows = spark.range(0, 9000, 1, 12).selectExpr("if(id % 10 < 9, 5, nullif(id, 9)) AS value")
     with session_settings(spark, MANY_PARTITIONS):

@@ -39,7 +39,13 @@ def test_only_the_needed_columns_are_read(spark, tiny_dir, name, columns):
 
 @pytest.mark.parametrize(
     "name",
-    ["customer_spend_ranked", "membership_flag", "member_ranking", "import_origins", "house_one_hot"],
+    [
+        "customer_spend_ranked",
+        "membership_flag",
+        "member_ranking",
+        "import_origins",
+        "house_one_hot",
+    ],
 )
 def test_numbering_never_gathers_rows_in_one_task(spark, tiny_dir, name):
     assert "SinglePartition" not in physical_plan(JOBS[name](spark, tiny_dir))

@@ -71,7 +71,8 @@ def test_long_pages_are_read_whole(spark, extract):
 def test_random_tag_soup_never_fails(spark, extract):
     draws = random.Random(0)
     pieces = [*"<>\"'=& ", "<!--", "-->", "<![", "<?", "</", "<script>", "</script>", "&#xD800;"]
-    pieces += ["&#99999999999;", "<div class=item>", "</div>", "<span class=name>", "</span>", "<p>"]
+    pieces += ["&#99999999999;", "<p>"]
+    pieces += ["<div class=item>", "</div>", "<span class=name>", "</span>"]
     soups = [("".join(draws.choices(pieces, k=30)),) for _ in range(2000)]
     soups.append((item(name("&#" + "9" * 5000 + ";")),))
     assert rows_of(extract(small_table(spark, soups, "html string"), ITEM, FIELDS))
@@ -99,7 +100,8 @@ def test_lenient_extraction_of_broken_markup(spark):
 def test_lenient_extraction_ends_items_and_cells_like_a_browser(spark):
     fields = {"first": Field(Selector("td")), "price": Field(Selector("td", "price"))}
     table = "<table><tr><td>a<td class=price>1<tr><td>b</table>after"
-    check(spark, extract_records_leniently, {table: [("a", "1"), ("b", None)]}, Selector("tr"), fields)
+    rows = [("a", "1"), ("b", None)]
+    check(spark, extract_records_leniently, {table: rows}, Selector("tr"), fields)
     lists = "<nav><ul><li>a<ul><li>b</ul>c<li>d</ul></nav>"
     first = {"first": Field(Selector("li"))}
     check(spark, extract_records_leniently, {lists: [("abc",)]}, Selector("nav"), first)

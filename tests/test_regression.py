@@ -86,11 +86,8 @@ def test_requests_are_answered_from_the_weights(spark, tmp_path):
         small_table(spark, requests, "request_id int, interior string, room int"),
         WeightTable.load(spark, str(tmp_path / "model")),
     )
-    expected = {1: 52, 2: 104, 3: 1000}
-    assert_same_rows(
-        answers,
-        [*((key, rent, f"{rent} Euro per month") for key, rent in expected.items()), (4, None, None)],
-    )
+    priced = [(key, rent, f"{rent} Euro per month") for key, rent in enumerate([52, 104, 1000], 1)]
+    assert_same_rows(answers, [*priced, (4, None, None)])
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])

@@ -25,24 +25,25 @@ def assert_evenly_spread(drawn, population):
         assert abs(tenth.sum() - len(drawn) * share) <= 5 * error
 
 
-@pytest.mark.parametrize("size", [0, 7, sampling.MAX_TOP_N + 1, 149_999, 150_000, 10**12])
+@pytest.mark.parametrize("size", [0, 7, 70_000, 149_999, 150_000, 10**12])
 def test_a_sample_is_the_rows_with_the_lowest_draws(spark, size):
     rows = spark.range(150_000)
     in_draw_order = rows_of(rows.orderBy(sampling.uniform_draw(["id"], 3, "sample")))
-    sample = sampling.sample_exactly(rows.repartition(3), "id", size, seed=3)
+    sample = sampling.sample_exactly(rows.repartition(3), ["id"], size, seed=3)
     assert ids(sample) == sorted(key for (key,) in in_draw_order[:size])
 
 
 def test_a_large_sample_is_exact_when_draws_tie(spark, monkeypatch):
     monkeypatch.setattr(sampling, "uniform_draw", lambda *_: F.col("id") % 4 / 4)
-    assert len(set(ids(sampling.sample_exactly(spark.range(10_000), "id", 3_000)))) == 3_000
+    monkeypatch.setattr(sampling, "MAX_MERGED_ROWS", 0)
+    assert len(set(ids(sampling.sample_exactly(spark.range(10_000), ["id"], 3_000)))) == 3_000
 
 
-@pytest.mark.parametrize(("zeros", "ones"), [(30, 4), (4, 30), (5, 5), (9, 0), (20_000, 3_000)])
+@pytest.mark.parametrize(("zeros", "ones"), [(30, 4), (4, 30), (5, 5), (9, 0), (200_000, 30_000)])
 def test_balancing_keeps_the_rare_class_whole(spark, zeros, ones):
-    label = f"CASE WHEN id < {zeros} THEN 0 WHEN id < {zeros + ones} THEN 1 WHEN id % 2 = 0 THEN 2 END"
-    rows = spark.range(zeros + ones + 6).selectExpr("id", f"{label} AS label")
-    balanced = rows_of(sampling.balance_classes(rows, "id", "label"))
+    label = f"if(id < 0, nullif(id, -1), int(id >= {zeros})) AS label"
+    rows = spark.range(-3, zeros + ones, numPartitions=8).selectExpr("id", label)
+    balanced = rows_of(sampling.balance_classes(rows, ["id"], "label"))
     assert len(set(balanced)) == len(balanced)
     assert sorted(label for _, label in balanced) == sorted([0, 1] * min(zeros, ones))
 

@@ -114,7 +114,7 @@ def test_keyed_table_ignores_repeated_and_unfinished_batches(spark, tmp_path):
     table = _keyed_table(spark, tmp_path)
     table.upsert(small_table(spark, [("a", 1)], table.schema), "first")
     table.upsert(small_table(spark, [("a", 2)], table.schema), "first")
-    failing = spark.range(8).selectExpr("'a' AS name", "if(id = 7, raise_error('lost'), 3) AS total")
+    failing = spark.range(8).selectExpr("'a' name", "if(id = 7, raise_error('lost'), 3) total")
     with pytest.raises(Exception, match="lost"):
         table.upsert(failing, "second")
     assert (rows_of(table.read()), table.labels()) == ([("a", 1)], {"first"})

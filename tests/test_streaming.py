@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse import cli
 from tallyhouse.plans.rentals import jobs as rentals
 from tallyhouse.plans.rentals.listings import HOME_COLUMNS, HOME_KEY
 from tallyhouse.sources.code_lists import read_menu
@@ -76,3 +77,12 @@ def test_late_lines_correct_their_hour(spark, data_dir, tmp_path):
         spark, data_dir, "customer_orders", tmp_path, jobs.update_hourly_volume
     )
     assert_same_rows(volume, defined_result(data_dir, "volume_by_clock_hour"))
+
+
+def test_the_command_line_runs_a_stream(spark, awkward_dir, tmp_path, capsys):
+    write_rows(tmp_path / "inbox" / "a.parquet", "purchases", [(77, None, "P1")])
+    command = ["stream", "loyalty_balances", str(tmp_path / "inbox"), "--output", str(tmp_path)]
+    with pytest.raises(SystemExit):
+        cli.main(command)
+    cli.main([*command, "--data-dir", awkward_dir])
+    assert "|77|1|200|" in capsys.readouterr().out.replace(" ", "")
