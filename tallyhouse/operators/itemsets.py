@@ -18,6 +18,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.encoding import Vocabulary
 from tallyhouse.sources.storage import materialize
 from tallyhouse.sources.tables import small_table
 
@@ -39,6 +40,24 @@ def build_baskets(rows: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
     return rows.dropna(subset=[*keys, item]).groupBy(*keys).agg(items)
 
 
+def basket_flags(rows: DataFrame, keys: Sequence[str], vocabulary: Vocabulary) -> DataFrame:
+    """Give each basket's sorted ``items``, and ``flags`` with a '0' or '1' per known item."""
+    (item,) = vocabulary.columns
+    slots = vocabulary.table.select(F.col("level").alias(item), "slot")
+    baskets = (
+        rows.join(slots, item)
+        .groupBy(*keys)
+        .agg(
+            F.sort_array(F.collect_set(item)).alias("items"),
+            F.sort_array(F.collect_set("slot")).alias("ones"),
+        )
+    )
+    # Each 1 is padded with the 0s since the previous one, so the work follows the basket's size.
+    runs = "transform(ones, (one, n) -> lpad('1', one - coalesce(get(ones, n - 1), -1), '0'))"
+    flags = F.rpad(F.array_join(F.expr(runs), ""), vocabulary.width, "0")
+    return baskets.select(*keys, "items", flags.alias("flags"))
+
+
 def _next_candidates(frequent: Sequence[Itemset]) -> Iterator[Itemset]:
     """Yield the sets one item larger than ``frequent`` of which every subset is frequent."""
     known = set(frequent)

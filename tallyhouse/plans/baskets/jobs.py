@@ -108,16 +108,5 @@ def basket_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = N
     products = Vocabulary.learn(purchases, ["product_name"])
     columns = products.table.selectExpr("slot + 1 AS column_position", "level AS product_name")
     OutputFolder(spark, output_dir).replace("basket_columns", columns)
-
-    baskets = (
-        purchases.join(columns, "product_name")
-        .groupBy("customer_id")
-        .agg(
-            F.expr("sort_array(collect_set(product_name)) AS products"),
-            F.expr("sort_array(collect_set(column_position)) AS ones"),
-        )
-    )
-    # Each 1 is padded with the 0s since the previous one, so the work follows the basket's size.
-    runs = "transform(ones, (one, n) -> lpad('1', one - coalesce(get(ones, n - 1), 0), '0'))"
-    flags = f"rpad(array_join({runs}, ''), {products.width}, '0') AS flags"
-    return baskets.selectExpr("customer_id", "products", flags)
+    matrix = itemsets.basket_flags(purchases, BASKET_KEY, products)
+    return matrix.withColumnRenamed("items", "products")
