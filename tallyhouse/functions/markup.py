@@ -1,5 +1,8 @@
 """Finding elements in HTML with regular expressions that run in the JVM.
 
+A selector is a tag name, as in ``li``, or a tag name and one of the element's classes, as in
+``div.price``. Tag names match in any case, classes as whole words in the same case.
+
 The patterns step through a page tag by tag, so markup inside a comment, a script or an attribute
 value is never taken for an element. The steps are possessive: matching never goes back over a page
 and does not deepen the stack, however long the page is.
@@ -8,7 +11,6 @@ and does not deepen the stack, however long the page is.
 import html
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +23,7 @@ from tallyhouse.functions.text import strip
 # How deep elements can nest inside a selected element of the same tag name.
 MAX_SAME_TAG_NESTING = 5
 
+_SELECTOR = re.compile(r"[a-zA-Z][\w:-]*(\.[^\s.]+)?")
 _QUOTED = r"""(?:"[^"]*"|'[^']*')"""
 _TAG_END = rf"(?>[^>=]*(?:=\s*{_QUOTED}?[^>=]*)*+>?)"
 _UP_TO_CLASS = rf"(?:[\s/]+|(?!(?i:class)\s*=)[^\s/>=]+(?:\s*=\s*(?:{_QUOTED}|[^\s>]*))?)*+"
@@ -29,14 +32,6 @@ _UP_TO_CLASS = rf"(?:[\s/]+|(?!(?i:class)\s*=)[^\s/>=]+(?:\s*=\s*(?:{_QUOTED}|[^
 _SEPARATOR = "\x00"
 
 
-@dataclass(frozen=True)
-class Selector:
-    """Elements with this tag name and, if given, this word among their classes."""
-
-    tag: str
-    css_class: str | None = None
-
-
 def _name(tag: str) -> str:
     return rf"(?i:{re.escape(tag)})(?=[\s/>])"
 
@@ -53,16 +48,22 @@ TAG = (
 )
 
 
-def start_tag(selector: Selector) -> str:
+def _tag_of(selector: str) -> str:
+    if not _SELECTOR.fullmatch(selector):
+        raise ValueError(f"A selector is 'tag' or 'tag.class', not {selector!r}")
+    return selector.partition(".")[0]
+
+
+def start_tag(selector: str) -> str:
     """Give a pattern, for Java or Python, that matches how a selected element's tag begins."""
-    if selector.css_class is None:
-        return f"<{_name(selector.tag)}"
-    word = re.escape(selector.css_class)
+    opening, word = f"<{_name(_tag_of(selector))}", re.escape(selector.partition(".")[2])
+    if not word:
+        return opening
     values = [rf"{word}(?=[\s>])"]
     for quote in "\"'":
         other_words = rf"(?:(?!{word}[\s{quote}])[^\s{quote}]*\s)*+"
         values.append(rf"{quote}{other_words}{word}(?:\s[^{quote}]*)?{quote}")
-    return rf"<{_name(selector.tag)}{_UP_TO_CLASS}(?i:class)\s*=\s*(?:{'|'.join(values)})"
+    return rf"{opening}{_UP_TO_CLASS}(?i:class)\s*=\s*(?:{'|'.join(values)})"
 
 
 def _steps(at_each_tag: str, step: str = TAG) -> str:
@@ -80,24 +81,25 @@ def _content(tag: str, stop: str | None = None) -> str:
     return content
 
 
-def all_elements(markup: Column, selector: Selector) -> Column:
+def all_elements(markup: Column, selector: str) -> Column:
     """Give the inner markup of every selected element. An unclosed one ends at the next."""
     start = start_tag(selector)
-    pattern = rf"\G{_steps(f'(?!{start})')}{start}{_TAG_END}({_content(selector.tag, start)})"
+    pattern = rf"\G{_steps(f'(?!{start})')}{start}{_TAG_END}({_content(_tag_of(selector), start)})"
     return F.regexp_extract_all(markup, F.lit(pattern), 1)
 
 
-def first_elements(markup: Column, selectors: Sequence[Selector]) -> Column:
+def first_elements(markup: Column, selectors: Sequence[str]) -> Column:
     """Give the inner markup of each selector's first element, or '' if it has none.
 
     A single scan looks for all of them, which takes half the time of a scan for each.
     """
     captures = []
     for number, selector in enumerate(selectors):
-        element = f"{start_tag(selector)}{_TAG_END}(?<content{number}>{_content(selector.tag)})"
+        content = _content(_tag_of(selector))
+        element = f"{start_tag(selector)}{_TAG_END}(?<content{number}>{content})"
         # An empty group that rules out its own back-reference can match only once.
         captures.append(rf"(?=(?<seen{number}>(?!\k<seen{number}>)(?={element}))|)")
-    names = "|".join(sorted({_name(selector.tag) for selector in selectors}))
+    names = "|".join(sorted({_name(_tag_of(selector)) for selector in selectors}))
     scan = r"\A" + _steps(f"(?>(?=<(?:{names})){''.join(captures)}|)")
     contents = _SEPARATOR.join(f"${{content{number}}}" for number in range(len(selectors)))
     joined = F.regexp_replace(F.replace(markup, F.lit(_SEPARATOR)), scan, contents)

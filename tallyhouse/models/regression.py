@@ -81,7 +81,8 @@ class WeightTable:
             return cls(small_table(spark, [], cls.SCHEMA))
         weights = model.coefficients.toArray().tolist()
         level_weight = F.get(literal_array(weights, "double"), "slot").alias("weight")
-        others = [(name, None, of) for name, of in zip(numeric, weights[vocabulary.width :])]
+        numeric_weights = zip(numeric, weights[vocabulary.width :], strict=True)
+        others = [(name, None, weight) for name, weight in numeric_weights]
         return cls(
             vocabulary.table.select("column_name", "level", level_weight).union(
                 small_table(spark, [*others, (None, None, model.intercept)], cls.SCHEMA)

@@ -113,8 +113,8 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return small_table(
         rows.sparkSession,
         [
-            (name, of.size, of.mean, of.sample_deviation, of.low, *quartiles[name], of.high)
-            for name, of in summaries.items()
+            (name, own.size, own.mean, own.sample_deviation, own.low, *quartiles[name], own.high)
+            for name, own in summaries.items()
         ],
         """column_name string, value_count bigint, mean double, std double, min_value double,
            q25 double, q50 double, q75 double, max_value double""",
@@ -160,7 +160,7 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 10) -> DataF
     summaries = enumerate(summarize(rows, columns).items())
     ranges = small_table(
         rows.sparkSession,
-        [(column, name, *_bin_range(of)) for column, (name, of) in summaries if of.size],
+        [(column, name, *_bin_range(own)) for column, (name, own) in summaries if own.size],
         "column int, column_name string, low double, high double",
     )
     counts = (
@@ -204,7 +204,11 @@ def letter_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give exact quantile pairs at 1/4, 1/8, 1/16 and so on, as deep as the count supports."""
     summaries = summarize(rows, columns)
     # Tukey's rule: stop three halvings short of a single value.
-    depths = {name: max(of.size.bit_length() - 4, 1) for name, of in summaries.items() if of.size}
+    depths = {
+        name: max(summary.size.bit_length() - 4, 1)
+        for name, summary in summaries.items()
+        if summary.size
+    }
     tails = [0.5 ** (depth + 1) for depth in range(1, max(depths.values(), default=0) + 1)]
     quantiles = exact_quantiles(rows, summaries, tails + [1 - tail for tail in tails])
     return small_table(

@@ -1,5 +1,7 @@
 """Turning stored web pages into one row per repeated element. Nothing here shuffles.
 
+Containers and fields are chosen by selectors such as ``li`` or ``div.price``.
+
 ``extract_records`` is the fast way, for pages from a template that closes its records and fields.
 ``extract_records_leniently`` tracks the open elements as a browser does, and so also copes with
 nested records and missing or stray end tags.
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import markup
-from tallyhouse.functions.markup import Selector, decode_entities
+from tallyhouse.functions.markup import decode_entities
 from tallyhouse.functions.text import strip
 
 _TAGS = re.compile(f"({markup.TAG})", re.ASCII)
@@ -48,18 +50,10 @@ _ENDS_PARAGRAPH = frozenset(
 )
 
 
-@dataclass(frozen=True)
-class Field:
-    """The text of a record's first selected element; ``default`` if that is missing or empty."""
-
-    selector: Selector
-    default: str | None = None
-
-
 def _record_rows(
     pages: DataFrame,
     records: Column,
-    fields: Mapping[str, Field],
+    fields: Mapping[str, str],
     number: str,
     text_of: Callable[[Column], Column],
 ) -> DataFrame:
@@ -71,20 +65,23 @@ def _record_rows(
         F.expr("_place + 1").alias(number),
         *(text_of(F.get("_contents", place)).alias(name) for place, name in enumerate(fields)),
     )
-    defaults = {name: field.default for name, field in fields.items() if field.default is not None}
-    return texts.replace("", None, subset=list(fields)).fillna(defaults)
+    return texts.replace("", None, subset=list(fields))
 
 
 def extract_records(
-    pages: DataFrame, container: Selector, fields: Mapping[str, Field], number: str = "record_no"
+    pages: DataFrame, container: str, fields: Mapping[str, str], number: str = "record_no"
 ) -> DataFrame:
     """Give one row per container in the ``html`` column, numbered from 1 within its page.
 
-    The other columns of ``pages`` pass through. Comments and scripts are ignored.
+    Each field is the text of the container's first element that fits its selector, or null if that
+    is missing or empty. The other columns of ``pages`` pass through. Comments and scripts are
+    ignored.
     """
-    containers = markup.all_elements(pages["html"], container)
-    selectors = [field.selector for field in fields.values()]
-    found = F.transform(containers, lambda record: markup.first_elements(record, selectors))
+    selectors = list(fields.values())
+    found = F.transform(
+        markup.all_elements(pages["html"], container),
+        lambda record: markup.first_elements(record, selectors),
+    )
     return _record_rows(pages, found, fields, number, markup.shown_text)
 
 
@@ -150,14 +147,14 @@ def _read_records(page: str, container: re.Pattern, fields: list[re.Pattern]) ->
 
 
 def extract_records_leniently(
-    pages: DataFrame, container: Selector, fields: Mapping[str, Field], number: str = "record_no"
+    pages: DataFrame, container: str, fields: Mapping[str, str], number: str = "record_no"
 ) -> DataFrame:
     """Do what ``extract_records`` does, on markup that may be broken in any way.
 
     An unclosed element ends with its parent, or where the next paragraph, item or cell begins.
     A record inside another gets a row of its own and also counts as part of the outer one.
     """
-    selectors = [container, *(field.selector for field in fields.values())]
+    selectors = [container, *fields.values()]
     outer, *inner = [re.compile(markup.start_tag(selector), re.ASCII) for selector in selectors]
 
     @F.arrow_udf("array<array<string>>")

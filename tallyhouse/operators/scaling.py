@@ -21,8 +21,8 @@ class Scaler:
     @classmethod
     def learn(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
         """Measure each column over its own finite values, all in one pass."""
-        summaries = summarize(rows, columns)
-        return cls({name: (of.mean or 0.0, of.deviation or 0.0) for name, of in summaries.items()})
+        summaries = summarize(rows, columns).items()
+        return cls({name: (own.mean or 0.0, own.deviation or 0.0) for name, own in summaries})
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:

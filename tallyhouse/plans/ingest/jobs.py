@@ -4,10 +4,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.markup import Selector
 from tallyhouse.operators import profiling
 from tallyhouse.operators.cleaning import nullify_non_finite
-from tallyhouse.operators.records import Field, extract_records_leniently
+from tallyhouse.operators.records import extract_records_leniently
 from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.storage import OutputFolder
 from tallyhouse.sources.tables import read_pages, read_table
@@ -15,13 +14,13 @@ from tallyhouse.sources.tables import read_pages, read_table
 MODELLING_INPUTS = ("purchases", "loyalty_members", "houses", "card_transactions")
 
 # What is taken from a page unless the caller chooses otherwise: its outline.
-PAGE_BODY = Selector("body")
+PAGE_BODY = "body"
 PAGE_OUTLINE = {
-    "heading": Field(Selector("h1")),
-    "lead_paragraph": Field(Selector("p")),
-    "first_menu_entry": Field(Selector("li")),
-    "advert": Field(Selector("div", "ad")),
-    "footer": Field(Selector("footer")),
+    "heading": "h1",
+    "lead_paragraph": "p",
+    "first_menu_entry": "li",
+    "advert": "div.ad",
+    "footer": "footer",
 }
 
 
@@ -29,8 +28,8 @@ def extract_records_any_markup(
     spark: SparkSession,
     data_dir: str,
     *,
-    container: Selector = PAGE_BODY,
-    fields: Mapping[str, Field] = PAGE_OUTLINE,
+    container: str = PAGE_BODY,
+    fields: Mapping[str, str] = PAGE_OUTLINE,
 ) -> DataFrame:
     """Extract records from stored web pages, however broken their markup, by chosen selectors."""
     return extract_records_leniently(read_pages(spark, data_dir, "pages"), container, fields)

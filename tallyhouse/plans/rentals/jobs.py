@@ -4,14 +4,14 @@ They read listing_pages, geocoder_replies, rent_requests and code_lists. Each st
 pages; ``rentals_end_to_end`` runs the whole chain on a single extraction.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.markup import Selector
 from tallyhouse.models.metrics import regression_metrics
 from tallyhouse.models.regression import WeightTable
 from tallyhouse.operators import profiling
 from tallyhouse.operators.enrichment import enrich
-from tallyhouse.operators.records import Field
 from tallyhouse.operators.sampling import TEST
 from tallyhouse.plans.rentals import chain, daily_merge, listings, locations, rents
 from tallyhouse.plans.rentals.listings import CARD_KEY, HOME_KEY
@@ -55,12 +55,13 @@ def listings_extract(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    card: Selector = listings.CARD,
-    fields: dict[str, Field] = listings.CARD_FIELDS,
+    card: str = listings.CARD,
+    fields: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Turn stored search pages into raw listing records.
 
-    Appends them to the headerless CSV folder ``raw_listings`` and returns all that it holds.
+    Appends them to the headerless CSV folder ``raw_listings`` and returns all that it holds. When
+    the site changes its markup, ``card`` and ``fields`` take the new selectors.
     """
     cards = listings.extract_cards(_pages(spark, data_dir), card, fields)
     path = OutputFolder(spark, output_dir).path("raw_listings")

@@ -1,25 +1,26 @@
 """From stored search pages to one typed row per home."""
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.markup import Selector
 from tallyhouse.functions.text import joined_digits, split_at_spaces
 from tallyhouse.operators.joins import first_per_key
-from tallyhouse.operators.records import Field, extract_records
+from tallyhouse.operators.records import extract_records
 
 # The site's markup: the element of a rental card, and of each field in it.
-CARD = Selector("section", "listing-search-item--for-rent")
+CARD = "section.listing-search-item--for-rent"
 CARD_FIELDS = {
-    "title": Field(Selector("a", "listing-search-item__link--title")),
-    "zipcode": Field(Selector("div", "listing-search-item__sub-title")),
-    "price": Field(Selector("div", "listing-search-item__price")),
-    "area": Field(Selector("li", "illustrated-features__item--surface-area")),
-    "room": Field(Selector("li", "illustrated-features__item--number-of-rooms")),
-    "interior": Field(Selector("li", "illustrated-features__item--interior"), "Not Mentioned"),
+    "title": "a.listing-search-item__link--title",
+    "zipcode": "div.listing-search-item__sub-title",
+    "price": "div.listing-search-item__price",
+    "area": "li.illustrated-features__item--surface-area",
+    "room": "li.illustrated-features__item--number-of-rooms",
+    "interior": "li.illustrated-features__item--interior",
 }
+UNKNOWN_INTERIOR = "Not Mentioned"
 
 CARD_KEY = ["page_id", "card_no"]
 HOME_KEY = ["zipcode", "address"]
@@ -48,10 +49,14 @@ _SEARCH_URL = re.compile(r"/apartments/([^/]+)/page-([0-9]{1,9})\Z")
 
 
 def extract_cards(
-    pages: DataFrame, card: Selector = CARD, fields: dict[str, Field] = CARD_FIELDS
+    pages: DataFrame, card: str = CARD, fields: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Give the raw field texts of every card, beside the other columns of its page."""
-    return extract_records(pages, card, fields, number="card_no")
+    """Give the raw field texts of every card, beside the other columns of its page.
+
+    ``fields`` holds the selectors that differ from those in ``CARD_FIELDS``.
+    """
+    cards = extract_records(pages, card, {**CARD_FIELDS, **(fields or {})}, number="card_no")
+    return cards.fillna({"interior": UNKNOWN_INTERIOR})
 
 
 def parse_cards(cards: DataFrame, *passed: str) -> DataFrame:

@@ -38,13 +38,15 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with declared types, or with every column as text if there is no schema.
 
-    With ``line_breaks`` fields may span lines, at the price of one task per file. Without
-    ``keep_empty_text`` a quoted empty field is null like a bare one.
+    A header that differs from the schema is an error. With ``line_breaks`` fields may span lines,
+    at the price of one task per file. Without ``keep_empty_text`` a quoted empty field is null like
+    a bare one.
     """
     return spark.read.options(**_DIALECT).csv(
         path,
         schema=schema,
         header=header,
+        enforceSchema=schema is None,
         multiLine=line_breaks,
         # The line ending is guessed from the first one in a file. Without a header that may lie
         # inside a field, so such files must use the ending that ``write_csv`` gives them.

@@ -5,15 +5,14 @@ from html.parser import HTMLParser
 
 import pytest
 
-from tallyhouse.functions.markup import Selector
-from tallyhouse.operators.records import Field, extract_records, extract_records_leniently
+from tallyhouse.operators.records import extract_records, extract_records_leniently
 from tallyhouse.plans.ingest.jobs import extract_records_any_markup
 from tallyhouse.plans.rentals import listings
 from tallyhouse.sources.tables import read_table, small_table
 from tests.support import assert_same_rows, rows_of, run_sql
 
-ITEM = Selector("div", "item")
-FIELDS = {"name": Field(Selector("span", "name")), "note": Field(Selector("p"), default="none")}
+ITEM = "div.item"
+FIELDS = {"name": "span.name", "note": "p"}
 
 BOTH_EXTRACTORS = pytest.mark.parametrize("extract", [extract_records, extract_records_leniently])
 
@@ -36,14 +35,14 @@ def check(spark, extract, cases, container=ITEM, fields=FIELDS):
 
 @BOTH_EXTRACTORS
 def test_closed_markup(spark, extract):
-    one = [("a", "none")]
+    one = [("a", None)]
     check(
         spark,
         extract,
         {
             None: [],
             "": [],
-            item(name("a") + name("b") + "<p>c</p>") + item(""): [("a", "c"), (None, "none")],
+            item(name("a") + name("b") + "<p>c</p>") + item(""): [("a", "c"), (None, None)],
             "<DIV Class = 'x\nitem'><SPAN id=1 class=name>a</SPAN ></DIV>": one,
             '<div class="items"></div><div class="Item"></div><divx class="item"></divx>': [],
             '<div data-class="item" title=" class=item "></div><div class=x class=item></div>': [],
@@ -51,11 +50,11 @@ def test_closed_markup(spark, extract):
             item(f"<img alt='{name('no')} <!--'>" + name("a")): one,
             f"<!-- {item('')} --><script>'{item('')}<!--'</script>{item(name('a'))}<!--": one,
             item(name("<!-- x -->a<script>1 < 2</SCRIPT><style>b {}</style>")): one,
-            item("<div><div>x</div></div>" + name("<span><b>a</b></span> b")): [("a b", "none")],
+            item("<div><div>x</div></div>" + name("<span><b>a</b></span> b")): [("a b", None)],
             item(name("&nbsp; 1 < 2 &amp;lt; &#x20AC;&apos;&copy &bogus; \n")): [
-                ("1 < 2 &lt; €'© &bogus;", "none")
+                ("1 < 2 &lt; €'© &bogus;", None)
             ],
-            item(name(" \xa0") + "<pre>no</pre><p> </p>"): [(None, "none")],
+            item(name(" \xa0") + "<pre>no</pre><p> </p>"): [(None, None)],
         },
     )
 
@@ -78,9 +77,15 @@ def test_random_tag_soup_never_fails(spark, extract):
     assert rows_of(extract(small_table(spark, soups, "html string"), ITEM, FIELDS))
 
 
+@pytest.mark.parametrize("selector", ["", ".item", "div.a.b", "ul > li", "#id"])
+def test_unsupported_selectors_are_refused(spark, selector):
+    with pytest.raises(ValueError, match="selector"):
+        extract_records(small_table(spark, [], "html string"), selector, FIELDS)
+
+
 def test_an_unclosed_record_ends_at_the_next(spark):
     page = '<div class="item">' + name("a") + item("<p>b</p>")
-    check(spark, extract_records, {page: [("a", "none"), (None, "b")]})
+    check(spark, extract_records, {page: [("a", None), (None, "b")]})
 
 
 def test_lenient_extraction_of_broken_markup(spark):
@@ -89,22 +94,21 @@ def test_lenient_extraction_of_broken_markup(spark):
         extract_records_leniently,
         {
             item("<p><b>one<br><p>two"): [(None, "one")],
-            item('<span class="name">a') + "outside": [("a", "none")],
-            item("</b></p>" + name("a</i>b")): [("ab", "none")],
-            item(item(name("a")) + "<p>b"): [("a", "b"), ("a", "none")],
+            item('<span class="name">a') + "outside": [("a", None)],
+            item("</b></p>" + name("a</i>b")): [("ab", None)],
+            item(item(name("a")) + "<p>b"): [("a", "b"), ("a", None)],
             '<div class="item"><p>cut off': [(None, "cut off")],
         },
     )
 
 
 def test_lenient_extraction_ends_items_and_cells_like_a_browser(spark):
-    fields = {"first": Field(Selector("td")), "price": Field(Selector("td", "price"))}
+    fields = {"first": "td", "price": "td.price"}
     table = "<table><tr><td>a<td class=price>1<tr><td>b</table>after"
     rows = [("a", "1"), ("b", None)]
-    check(spark, extract_records_leniently, {table: rows}, Selector("tr"), fields)
+    check(spark, extract_records_leniently, {table: rows}, "tr", fields)
     lists = "<nav><ul><li>a<ul><li>b</ul>c<li>d</ul></nav>"
-    first = {"first": Field(Selector("li"))}
-    check(spark, extract_records_leniently, {lists: [("abc",)]}, Selector("nav"), first)
+    check(spark, extract_records_leniently, {lists: [("abc",)]}, "nav", {"first": "li"})
 
 
 class CardParser(HTMLParser):
@@ -116,18 +120,18 @@ class CardParser(HTMLParser):
         self.feed(page)
 
     def handle_starttag(self, tag, attrs):
-        selectors = [Selector(tag, word) for word in dict(attrs).get("class", "").split()]
+        selectors = [f"{tag}.{word}" for word in dict(attrs).get("class", "").split()]
         if listings.CARD in selectors:
             self.card = {}
             self.cards.append(self.card)
         for field in listings.CARD_FIELDS.values():
-            if self.card is not None and field not in self.card and field.selector in selectors:
+            if self.card is not None and field not in self.card and field in selectors:
                 self.card[field], self.field = "", field
 
     def handle_endtag(self, tag):
-        if self.field and tag == self.field.selector.tag:
+        if self.field and self.field.startswith(f"{tag}."):
             self.field = None
-        if tag == listings.CARD.tag:
+        if listings.CARD.startswith(f"{tag}."):
             self.card = None
 
     def handle_data(self, data):
@@ -140,7 +144,7 @@ def test_stored_listing_pages_read_as_an_html_parser_reads_them(spark, small_dir
     pages = read_table(spark, small_dir, "listing_pages").select("page_id", "html")
     fields = listings.CARD_FIELDS.values()
     expected = [
-        (page_id, number, *(card.get(field, "").strip() or field.default for field in fields))
+        (page_id, number, *(card.get(field, "").strip() or None for field in fields))
         for page_id, page in rows_of(pages)
         for number, card in enumerate(CardParser(page or "").cards, 1)
     ]

@@ -2,8 +2,6 @@
 
 import pytest
 
-from tallyhouse.functions.markup import Selector
-from tallyhouse.operators.records import Field
 from tallyhouse.plans.rentals import daily_merge, jobs, listings, rents
 from tests.awkward_tables import AWKWARD_TABLES
 from tests.support import assert_same_rows, defined_result, rows_of, write_tables
@@ -24,13 +22,9 @@ def test_extractions_accumulate_and_refining_removes_the_repeats(spark, awkward_
 
 def test_the_markup_is_a_parameter(spark, tmp_path):
     pages = [{"page_id": 1, "html": "<article class='ad'><h2>Loft</h2></article>"}]
-    cards = jobs.listings_extract(
-        spark,
-        write_tables(tmp_path, listing_pages=pages),
-        card=Selector("article", "ad"),
-        fields={"title": Field(Selector("h2"))},
-    )
-    assert rows_of(cards) == [(1, 1, "Loft")]
+    data_dir = write_tables(tmp_path, listing_pages=pages)
+    cards = jobs.listings_extract(spark, data_dir, card="article.ad", fields={"title": "h2"})
+    assert rows_of(cards) == [(1, 1, "Loft", None, None, None, None, "Not Mentioned")]
 
 
 def test_days_can_be_merged_in_any_order_and_again_with_late_pages(spark, tmp_path):

@@ -49,6 +49,17 @@ def test_every_table_can_come_as_csv(spark, tiny_dir, tmp_path, table):
     assert_same_rows(read_table(spark, str(tmp_path), table), original)
 
 
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_foreign_csv_may_have_windows_endings_but_not_other_columns(spark, tmp_path, line_breaks):
+    path = tmp_path / "export.csv"
+    path.write_bytes('\ufeffcode,price\r\n"0,1",2\r\n007,NA\r\n'.encode())
+    fitting = read_csv(spark, str(path), "code string, price int", line_breaks=line_breaks)
+    assert rows_of(fitting) == [("0,1", 2), ("007", None)]
+    assert (fitting.count(), rows_of(fitting.select("price"))) == (2, [(2,), (None,)])
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(path), "price int, code string", line_breaks=line_breaks).collect()
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="houses.parquet"):
         read_table(spark, str(tmp_path), "houses")
