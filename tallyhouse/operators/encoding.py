@@ -94,8 +94,14 @@ class Vocabulary:
         """Add the ascending slots whose flag is 1. A null or unseen level sets no flag."""
         return look_up_levels(rows, self.columns, self.table, "slot", name)
 
+    def flag_text(self, hot_slots: Column | str) -> Column:
+        """Write ascending hot slots as text with a '0' or '1' for every slot."""
+        up_to_last = F.aggregate(
+            hot_slots, F.lit(""), lambda text, slot: F.concat(F.rpad(text, slot, "0"), F.lit("1"))
+        )
+        return F.rpad(up_to_last, self.width, "0")
+
     def with_flags(self, rows: DataFrame, name: str = "flags") -> DataFrame:
         """Add an array with a 0 or 1 for every slot."""
-        is_hot = f"(zero, slot) -> int(array_contains({quoted(name)}, slot))"
-        flags = F.expr(f"transform(array_repeat(0, {self.width}), {is_hot})")
-        return self.with_hot_slots(rows, name).withColumn(name, flags)
+        digits = F.slice(F.split(self.flag_text(name), ""), 1, self.width)
+        return self.with_hot_slots(rows, name).withColumn(name, digits.cast("array<int>"))

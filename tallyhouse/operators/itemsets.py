@@ -44,18 +44,9 @@ def basket_flags(rows: DataFrame, keys: Sequence[str], vocabulary: Vocabulary) -
     """Give each basket's sorted ``items``, and ``flags`` with a '0' or '1' per known item."""
     (item,) = vocabulary.columns
     slots = vocabulary.table.select(F.col("level").alias(item), "slot")
-    baskets = (
-        rows.join(slots, item)
-        .groupBy(*keys)
-        .agg(
-            F.sort_array(F.collect_set(item)).alias("items"),
-            F.sort_array(F.collect_set("slot")).alias("ones"),
-        )
-    )
-    # Each 1 is padded with the 0s since the previous one, so the work follows the basket's size.
-    runs = "transform(ones, (one, n) -> lpad('1', one - coalesce(get(ones, n - 1), -1), '0'))"
-    flags = F.rpad(F.array_join(F.expr(runs), ""), vocabulary.width, "0")
-    return baskets.select(*keys, "items", flags.alias("flags"))
+    items = F.sort_array(F.collect_set(item)).alias("items")
+    flags = vocabulary.flag_text(F.sort_array(F.collect_set("slot"))).alias("flags")
+    return rows.join(slots, item).groupBy(*keys).agg(items, flags)
 
 
 def _next_candidates(frequent: Sequence[Itemset]) -> Iterator[Itemset]:

@@ -69,18 +69,22 @@ def nearest_event(
     event_date: str,
     anchor_date: str,
     side: Literal["before", "after"],
-    ties: Sequence[Column | str],
+    value: str,
 ) -> DataFrame:
-    """As-of join: give each key's event nearest to its one anchor date, strictly on one side.
+    """As-of join: give each key's event date nearest to its one anchor date, strictly on one side.
 
-    The lowest ``ties`` values decide among the events of a day. That choice is made ahead of the
-    join, which so sees at most one row per key and day.
+    With it comes the lowest non-null ``value`` of that day. That choice is made ahead of the join,
+    which so sees at most one row per key and day.
     """
-    daily = first_per_key(events, [key, event_date], ties)
+    daily = events.groupBy(key, event_date).agg(F.min(value).alias(value))
     later, earlier = {"after": (event_date, anchor_date), "before": (anchor_date, event_date)}[side]
     days_apart = F.datediff(later, earlier)
-    candidates = daily.join(anchors.select(key, anchor_date), key).where(days_apart > 0)
-    return first_per_key(candidates, [key], [days_apart]).select(*events.columns)
+    return (
+        daily.join(anchors.select(key, anchor_date), key)
+        .where(days_apart > 0)
+        .groupBy(key)
+        .agg(*(F.min_by(name, days_apart).alias(name) for name in (event_date, value)))
+    )
 
 
 def join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:

@@ -108,9 +108,9 @@ def with_baseline(houses: DataFrame) -> DataFrame:
 
 def model_input(houses: DataFrame, grades: Mapping[str, Mapping[str, int]] = GRADES) -> DataFrame:
     """Give the key, capped price and ``features`` of each house that has all its numbers."""
-    prepared = encode_grades(capped(filled(houses)), grades)
-    numbers = [name for name in cleaning.numeric_columns(prepared) if name not in (KEY, PRICE)]
+    prepared = capped(filled(houses))
     vocabulary = Vocabulary.learn(prepared, CATEGORIES)
-    complete = vocabulary.with_flags(prepared.where(cleaning.all_finite(numbers)))
-    features = F.concat("flags", F.array(*numbers)).cast("array<double>")
-    return complete.select(KEY, PRICE, array_to_vector(features).alias("features"))
+    numbers = cleaning.numeric_columns(prepared.drop(KEY, PRICE))
+    encoded = vocabulary.with_flags(encode_grades(prepared.dropna(subset=numbers), grades))
+    features = F.concat("flags", F.array(*grades, *numbers)).cast("array<double>")
+    return encoded.select(KEY, PRICE, array_to_vector(features).alias("features"))

@@ -8,7 +8,7 @@ reduced to a row per customer and day before they meet the register or a window.
 """
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import week_number
 from tallyhouse.functions.numbers import sum_or_zero
-from tallyhouse.operators.joins import first_per_key, join_lookup, nearest_event
+from tallyhouse.operators.encoding import Vocabulary
+from tallyhouse.operators.joins import join_lookup, nearest_event
 from tallyhouse.operators.numbering import number_rows
 
 # The scheme's rules: points per dollar, and the product that always earns the bonus rate.
@@ -47,8 +48,18 @@ def _yes_or_no(condition: Column) -> Column:
     return F.when(condition, "Y").otherwise("N")
 
 
-def _lowest_name_first() -> list[Column | str]:
-    return [F.isnull("product_name"), "product_name"]
+def _pick_by_name(
+    purchases: DataFrame, menu: DataFrame, pick: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Let ``pick`` choose among purchases by ``slot``, their name's place in the alphabet.
+
+    Spark finds the lowest integer of a group by hashing, but the lowest text only by sorting, which
+    takes twice as long.
+    """
+    alphabet = Vocabulary.learn(menu, ["product_name"]).table
+    names = alphabet.selectExpr("level AS product_name", "slot")
+    picked = pick(with_menu(purchases, menu).join(names, "product_name", "left"))
+    return picked.join(names, "slot", "left").select("customer_id", "order_date", "product_name")
 
 
 def daily_totals(sales: DataFrame, bonus_product: str = BONUS_PRODUCT) -> DataFrame:
@@ -126,20 +137,24 @@ def promotion_points(
     return days.groupBy("customer_id").agg(F.sum(points).alias("total_score"))
 
 
-def first_purchases(sales: DataFrame) -> DataFrame:
+def first_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Give each customer's earliest dated purchase; within a day, the lowest product name."""
-    dated = sales.select("customer_id", "order_date", "product_name").dropna(subset="order_date")
-    return first_per_key(dated, ["customer_id"], ["order_date", *_lowest_name_first()])
+    # One number that orders by date, then by name, with the products that have none last.
+    order = F.unix_date("order_date") * 2**32 + F.coalesce("slot", F.lit(2**31))
+    first = [F.min_by(name, order).alias(name) for name in ("order_date", "slot")]
+    dated = purchases.where("order_date IS NOT NULL")
+    return _pick_by_name(dated, menu, lambda rows: rows.groupBy("customer_id").agg(*first))
 
 
 def purchases_next_to_joining(
-    sales: DataFrame, members: DataFrame, side: Literal["before", "after"]
+    purchases: DataFrame, menu: DataFrame, members: DataFrame, side: Literal["before", "after"]
 ) -> DataFrame:
     """Give each member's last purchase before, or first after, the day on which they joined."""
-    bought = sales.select("customer_id", "order_date", "product_name")
-    return nearest_event(
-        bought, members, "customer_id", "order_date", "join_date", side, _lowest_name_first()
-    )
+
+    def nearest(rows: DataFrame) -> DataFrame:
+        return nearest_event(rows, members, "customer_id", "order_date", "join_date", side, "slot")
+
+    return _pick_by_name(purchases, menu, nearest)
 
 
 def best_sellers(purchases: DataFrame, menu: DataFrame) -> DataFrame:

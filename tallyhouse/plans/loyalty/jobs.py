@@ -33,6 +33,10 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.with_menu(_purchases(spark, data_dir), read_menu(spark, data_dir))
 
 
+def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return _purchases(spark, data_dir), read_menu(spark, data_dir), _members(spark, data_dir)
+
+
 def loyalty_report(
     spark: SparkSession,
     data_dir: str,
@@ -74,7 +78,7 @@ def loyalty_points(
 
 def first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the first product that each customer bought."""
-    return analyses.first_purchases(_sales(spark, data_dir))
+    return analyses.first_purchases(_purchases(spark, data_dir), read_menu(spark, data_dir))
 
 
 def best_seller(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,14 +98,12 @@ def favourite_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_after_joining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the first product that each member bought after the day they joined."""
-    sales, members = _sales(spark, data_dir), _members(spark, data_dir)
-    return analyses.purchases_next_to_joining(sales, members, "after")
+    return analyses.purchases_next_to_joining(*_tables(spark, data_dir), "after")
 
 
 def last_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the last product that each member bought before the day they joined."""
-    sales, members = _sales(spark, data_dir), _members(spark, data_dir)
-    return analyses.purchases_next_to_joining(sales, members, "before")
+    return analyses.purchases_next_to_joining(*_tables(spark, data_dir), "before")
 
 
 def spend_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,16 +127,12 @@ def promo_points(
 
 def membership_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all purchases in date order and mark those made as a member."""
-    return analyses.numbered_purchases(
-        _purchases(spark, data_dir), read_menu(spark, data_dir), _members(spark, data_dir)
-    )
+    return analyses.numbered_purchases(*_tables(spark, data_dir))
 
 
 def member_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each customer's purchases as a member by date, leaving the others unranked."""
-    return analyses.ranked_member_purchases(
-        _purchases(spark, data_dir), read_menu(spark, data_dir), _members(spark, data_dir)
-    )
+    return analyses.ranked_member_purchases(*_tables(spark, data_dir))
 
 
 def signups_by_week(spark: SparkSession, data_dir: str, *, first_day: int = FRIDAY) -> DataFrame:
