@@ -1,4 +1,4 @@
-"""Finding the batch jobs by name."""
+"""Finding the jobs by name."""
 
 import importlib
 import inspect
@@ -7,13 +7,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallyhouse import plans
+from tallyhouse import plans, streaming
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Give the public functions of every domain's ``jobs`` module."""
-    domains = [found.name for found in pkgutil.iter_modules(plans.__path__) if found.ispkg]
-    modules = [importlib.import_module(f"{plans.__name__}.{domain}.jobs") for domain in domains]
+    """Give the public functions of every ``jobs`` module."""
+    found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    packages = [*(domain.name for domain in found if domain.ispkg), streaming.__name__]
+    modules = [importlib.import_module(f"{package}.jobs") for package in packages]
     return {
         name: job
         for module in modules

@@ -1,4 +1,4 @@
-"""List the batch jobs, run one, or bring a streamed table up to date."""
+"""List the jobs, or run one."""
 
 import argparse
 import inspect
@@ -6,26 +6,8 @@ import json
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
-
-from tallyhouse.plans.catalog import all_jobs
+from tallyhouse.catalog import all_jobs
 from tallyhouse.session import build_session
-from tallyhouse.sources.code_lists import read_menu
-from tallyhouse.sources.storage import OutputFolder
-from tallyhouse.streaming import jobs as streams
-from tallyhouse.streaming.files import arriving_rows
-
-# The table that each stream keeps current, and the input table whose files it reads.
-_STREAM_INPUTS = {
-    "listings": "listing_pages",
-    "rent_answers": "rent_requests",
-    "loyalty_balances": "purchases",
-    "hourly_volume": "customer_orders",
-}
-
-
-class _UsageError(Exception):
-    """The arguments do not fit the chosen job."""
 
 
 def _parameter(text: str) -> tuple[str, Any]:
@@ -39,53 +21,17 @@ def _parameter(text: str) -> tuple[str, Any]:
         return name, value
 
 
-def _run(args: argparse.Namespace) -> DataFrame:
-    job, options = all_jobs()[args.job], dict(args.set)
-    accepted = inspect.signature(job).parameters
-    if unknown := options.keys() - accepted.keys():
-        raise _UsageError(f"{args.job} has no parameter {', '.join(sorted(unknown))}")
-
-    spark = build_session(args.master)
-    if "output_dir" in accepted:
-        return job(spark, args.data_dir, args.output, **options)
-    result = job(spark, args.data_dir, **options)
-    return OutputFolder(spark, args.output).replace(args.job, result) if args.output else result
-
-
-def _stream(args: argparse.Namespace) -> DataFrame:
-    if args.table == "rent_answers" and not args.model:
-        raise _UsageError("rent_answers needs --model")
-    if args.table == "loyalty_balances" and not args.data_dir:
-        raise _UsageError("loyalty_balances needs --data-dir")
-
-    spark = build_session(args.master)
-    rows = arriving_rows(spark, args.inbox, _STREAM_INPUTS[args.table], args.files_per_batch)
-    match args.table:
-        case "listings":
-            return streams.append_new_listings(rows, args.output)
-        case "rent_answers":
-            return streams.answer_rent_requests(rows, args.model, args.output)
-        case "loyalty_balances":
-            menu = read_menu(spark, args.data_dir)
-            return streams.update_loyalty_balances(rows, menu, args.output)
-        case _:
-            return streams.update_hourly_volume(rows, args.output)
-
-
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--master", help="Spark master URL, if not set by spark-submit")
-    common.add_argument("--show", type=int, default=20, help="result rows to print (default 20)")
-
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name every batch job and say what it does")
-
-    run = commands.add_parser("run", parents=[common], help="run a batch job")
-    run.set_defaults(action=_run)
+    commands.add_parser("list", help="name every job and say what it does")
+    run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name from the list")
     run.add_argument("data_dir", help="folder with the input tables")
-    run.add_argument("--output", help="folder in which to keep what the job delivers")
+    run.add_argument("--output", help="folder for the tables that the job stores")
+    run.add_argument("--save", help="new folder in which to save the job's result as Parquet")
+    run.add_argument("--master", help="Spark master URL, if not set by spark-submit")
+    run.add_argument("--show", type=int, default=20, help="result rows to print (default 20)")
     run.add_argument(
         "--set",
         type=_parameter,
@@ -94,27 +40,30 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="a parameter of the job, such as seed=7; may be repeated",
     )
-
-    stream = commands.add_parser("stream", parents=[common], help="process newly arrived files")
-    stream.set_defaults(action=_stream)
-    stream.add_argument("table", choices=_STREAM_INPUTS, help="the table to keep current")
-    stream.add_argument("inbox", help="folder in which Parquet files arrive")
-    stream.add_argument("--output", required=True, help="folder for the table and its progress")
-    stream.add_argument("--model", help="the saved rent model")
-    stream.add_argument("--data-dir", help="folder with code_lists")
-    stream.add_argument("--files-per-batch", type=int, default=1_000)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command line."""
-    parser = _parser()
+    parser, jobs = _parser(), all_jobs()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, job in all_jobs().items():
+        for name, job in jobs.items():
             print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
         return
-    try:
-        args.action(args).show(args.show, truncate=60)
-    except _UsageError as error:
-        parser.error(str(error))
+
+    job, options = jobs[args.job], dict(args.set)
+    accepted = inspect.signature(job).parameters
+    if args.output:
+        if "output_dir" not in accepted:
+            parser.error(f"{args.job} stores no tables; use --save to keep its result")
+        options["output_dir"] = args.output
+    if unknown := options.keys() - accepted.keys():
+        parser.error(f"{args.job} has no parameter {', '.join(sorted(unknown))}")
+
+    spark = build_session(args.master)
+    result = job(spark, args.data_dir, **options)
+    if args.save:
+        result.write.parquet(args.save)
+        result = spark.read.parquet(args.save)
+    result.show(args.show, truncate=60)

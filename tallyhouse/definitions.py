@@ -12,7 +12,7 @@ _USES = re.compile(r"-- uses: (.+)")
 
 
 def _files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
 def defined_names() -> list[str]:

@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Tell whether a folder, and not a file or nothing, lies at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Tell whether a Spark write to this folder ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")

@@ -1,25 +1,51 @@
 """What the streaming jobs share: a file source, de-duplication and two exactly-once sinks."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.schemas import SCHEMAS
-from tallyhouse.sources.storage import OutputFolder
+from tallyhouse.sources.storage import OutputFolder, is_finished, is_folder
+from tallyhouse.sources.tables import read_table
+
+# A backlog is worked off in several bounded batches, so that a stop loses only part of the work.
+MIN_BATCHES = 3
+MAX_BATCH_FILES = 1_000
 
 # The number of tasks among which the copies of one key are shared.
 _SALTS = 64
 
 
-def arriving_rows(
-    spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1_000
-) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, with the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+def _cut_into_files(rows: DataFrame, path: str) -> None:
+    """Copy a table to a folder of enough files for several batches, unless that was done before."""
+    if not is_finished(rows.sparkSession, path):
+        files = MIN_BATCHES * max(rows.rdd.getNumPartitions(), 1)
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files))
+        writer.parquet(path, mode="overwrite")
+
+
+def stream_table(data_dir: str, name: str, output: OutputFolder) -> DataFrame:
+    """Stream the files in the folder ``<name>.parquet``, with the table's declared schema.
+
+    Spark streams only whole files from a folder. A table that is a single file, or CSV, is
+    therefore first copied to ``<name>_inbox`` in the output folder; later files can land there.
+    """
+    spark, inbox = output.spark, f"{data_dir}/{name}.parquet"
+    if not is_folder(spark, inbox):
+        inbox = output.path(f"{name}_inbox")
+        _cut_into_files(read_table(spark, data_dir, name), inbox)
+    files = len(spark.read.schema(SCHEMAS[name]).parquet(inbox).inputFiles())
+    return (
+        spark.readStream.schema(SCHEMAS[name])
+        .option("maxFilesPerTrigger", min(math.ceil(files / MIN_BATCHES), MAX_BATCH_FILES) or 1)
+        # By default Spark skips a file that was written a week before the newest one it has seen.
+        .option("maxFileAge", "36500d")
+        .parquet(inbox)
+    )
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,52 +1,64 @@
-"""Jobs that keep a stored table current from a stream, such as one from ``arriving_rows``.
+"""Entry points that read an input table as a stream of arriving files.
 
-A run works through everything that has arrived and returns the table. Its progress and state lie
-beside the table, so the next run with the same ``output_dir`` carries on where this one ended or
-was stopped. No job sets a watermark: no row is too late to count.
+A run works through the files that have landed in the table's folder since the last run with the
+same ``output_dir``, and returns the table that it keeps current.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models.regression import WeightTable
-from tallyhouse.plans.delivery import orders
-from tallyhouse.plans.loyalty import analyses as loyalty
-from tallyhouse.plans.rentals import listings, rents
-from tallyhouse.sources.storage import OutputFolder
-from tallyhouse.streaming.files import append_arrivals, first_arrivals, upsert_totals
-
-
-def append_new_listings(pages: DataFrame, output_dir: str) -> DataFrame:
-    """Extract and parse the cards of arriving pages, and append each home once."""
-    cards = listings.parse_cards(listings.extract_cards(pages)).select(*listings.HOME_COLUMNS)
-    homes = first_arrivals(cards, listings.HOME_KEY)
-    return append_arrivals(homes, OutputFolder(pages.sparkSession, output_dir), "listings")
-
-
-def answer_rent_requests(requests: DataFrame, model_path: str, output_dir: str) -> DataFrame:
-    """Answer each arriving request once, with the model as saved when the run starts."""
-    spark = requests.sparkSession
-    scored = rents.with_predicted_rent(requests, WeightTable.load(spark, model_path))
-    answers = first_arrivals(
-        scored.select("request_id", "requested_at", "predicted_rent"), ["request_id"]
-    )
-    return append_arrivals(answers, OutputFolder(spark, output_dir), "rent_answers")
-
-
-def update_loyalty_balances(
-    purchases: DataFrame,
-    menu: DataFrame,
-    output_dir: str,
+from tallyhouse.plans.loyalty.analyses import BONUS_PRODUCT
+from tallyhouse.plans.rentals import jobs as rentals
+from tallyhouse.sources.code_lists import read_menu
+from tallyhouse.sources.storage import OutputFolder, is_finished
+from tallyhouse.streaming import live_tables
+from tallyhouse.streaming.files import stream_table
+
+
+def listings_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Extract and refine listings as pages arrive, appending each home to ``listings`` once."""
+    output = OutputFolder(spark, output_dir)
+    return live_tables.append_new_listings(stream_table(data_dir, "listing_pages", output), output)
+
+
+def rent_scoring_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Answer rent requests as they arrive, appending each to ``streamed_rent_answers`` once.
+
+    Without a ``model_path`` the first run saves the model of ``rent_lasso_fit`` beside the answers,
+    and later runs keep using that one.
+    """
+    output = OutputFolder(spark, output_dir)
+    if model_path is None:
+        model_path = output.path(rentals.MODEL_TABLE)
+        if not is_finished(spark, model_path):
+            rentals.rent_lasso_fit(spark, data_dir, output.root)
+    requests = stream_table(data_dir, "rent_requests", output)
+    return live_tables.answer_rent_requests(requests, WeightTable.load(spark, model_path), output)
+
+
+def loyalty_points_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
     *,
-    bonus_product: str = loyalty.BONUS_PRODUCT,
+    bonus_product: str = BONUS_PRODUCT,
 ) -> DataFrame:
-    """Keep every customer's purchase count and points current."""
-    balances = loyalty.balances(loyalty.with_menu(purchases, menu), bonus_product)
-    output = OutputFolder(purchases.sparkSession, output_dir)
-    return upsert_totals(balances, ["customer_id"], output, "loyalty_balances")
+    """Keep every customer's points current in ``loyalty_balances`` as purchases arrive."""
+    output = OutputFolder(spark, output_dir)
+    purchases, menu = stream_table(data_dir, "purchases", output), read_menu(spark, data_dir)
+    return live_tables.update_loyalty_balances(purchases, menu, output, bonus_product)
 
 
-def update_hourly_volume(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Keep the number of pizzas ordered in each clock hour current; late lines correct it."""
-    volume = orders.volume_by_clock_hour(lines)
-    output = OutputFolder(lines.sparkSession, output_dir)
-    return upsert_totals(volume, ["hour_start"], output, "hourly_volume")
+def order_volume_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the pizzas ordered in each clock hour current in ``hourly_volume`` as lines arrive."""
+    output = OutputFolder(spark, output_dir)
+    lines = stream_table(data_dir, "customer_orders", output)
+    return live_tables.update_hourly_volume(lines, output)

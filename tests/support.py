@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.plans.definitions import sql_definition
+from tallyhouse.definitions import sql_definition
 from tallyhouse.sources.schemas import SCHEMAS
 
 

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from tallyhouse import cli
-from tallyhouse.plans.catalog import all_jobs
+from tallyhouse.catalog import all_jobs
 from tallyhouse.plans.delivery.kitchen import SUPREME, with_pizza
 from tallyhouse.plans.delivery.revenue import PriceList
 from tallyhouse.plans.trade import analyses as trade
@@ -151,9 +151,12 @@ def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, caps
     assert len(capsys.readouterr().out.splitlines()) == len(JOBS)
 
     options = ["--set", "customers=[1]", "--set", "cutoff=2021-01-09"]
-    cli.main(["run", "promo_points", awkward_dir, "--output", str(tmp_path), *options])
+    cli.main(["run", "promo_points", awkward_dir, "--save", str(tmp_path / "points"), *options])
     assert "total_score" in capsys.readouterr().out
-    assert rows_of(spark.read.parquet(str(tmp_path / "promo_points"))) == [(1, 240)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "points"))) == [(1, 240)]
+
+    cli.main(["run", "order_ratings", awkward_dir, "--output", str(tmp_path)])
+    assert (tmp_path / "order_ratings" / "_SUCCESS").exists()
 
     with pytest.raises(SystemExit):
         cli.main(["run", "promo_points", awkward_dir, "--set", "colour=red"])

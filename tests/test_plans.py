@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tallyhouse.plans.catalog import all_jobs
+from tallyhouse.catalog import all_jobs
 from tallyhouse.plans.rentals import listings, locations
 from tallyhouse.sources.tables import read_table
 from tests.support import physical_plan, session_settings

@@ -2,8 +2,8 @@
 
 import pytest
 
-from tallyhouse.plans.catalog import all_jobs
-from tallyhouse.plans.definitions import defined_names
+from tallyhouse.catalog import all_jobs
+from tallyhouse.definitions import defined_names
 from tests.support import assert_same_rows, defined_result
 
 JOBS = all_jobs()

@@ -1,50 +1,54 @@
 """Streams give the batch result, across restarts and after a crash in mid-batch."""
 
+import os
 from pathlib import Path
 
 import pytest
 
-from tallyhouse import cli
 from tallyhouse.plans.rentals import jobs as rentals
 from tallyhouse.plans.rentals.listings import HOME_COLUMNS, HOME_KEY
-from tallyhouse.sources.code_lists import read_menu
 from tallyhouse.streaming import jobs
-from tallyhouse.streaming.files import arriving_rows
 from tests.support import assert_same_rows, defined_result, rows_of, run_sql, write_rows
 
+LONG_AGO = 1_000_000_000
+
 
 @pytest.fixture(params=["tiny_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+def commits(output: Path) -> list[Path]:
+    return sorted(output.glob("*_progress/commits/[0-9]*"), key=lambda commit: int(commit.name))
+
+
 def forget_last_commit(output: Path) -> None:
     """Leave things as after a crash between storing a batch and recording it as done."""
-    (commits,) = output.glob("*_progress/commits")
-    last = max(commits.glob("[0-9]*"), key=lambda commit: int(commit.name))
+    last = commits(output)[-1]
     last.unlink()
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
 def run_with_restart(spark, data_dir, table, folder, job):
-    """Stream two files, crash, and then resume with a third, which holds the oldest rows."""
+    """Stream two files, crash, and then resume with a third that was written years earlier."""
+    for other in Path(data_dir).glob("*.parquet"):
+        if other.stem != table:
+            (folder / other.name).symlink_to(other)
     rows = run_sql(data_dir, f"FROM {table}").to_pylist()
-    inbox, output, third = folder / "inbox", folder / "output", len(rows) // 3
-
-    def run():
-        return job(arriving_rows(spark, str(inbox), table, files_per_batch=1), str(output))
+    inbox, output, third = folder / f"{table}.parquet", folder / "output", len(rows) // 3
 
     write_rows(inbox / "a.parquet", table, rows[third::2])
     write_rows(inbox / "b.parquet", table, rows[third + 1 :: 2])
-    before_crash = rows_of(run())
+    before_crash = rows_of(job(spark, str(folder), str(output)))
     forget_last_commit(output)
     write_rows(inbox / "late.parquet", table, rows[:third])
-    return before_crash, run()
+    os.utime(inbox / "late.parquet", (LONG_AGO, LONG_AGO))
+    return before_crash, job(spark, str(folder), str(output))
 
 
 def test_each_home_is_appended_once(spark, data_dir, tmp_path):
     early, homes = run_with_restart(
-        spark, data_dir, "listing_pages", tmp_path, jobs.append_new_listings
+        spark, data_dir, "listing_pages", tmp_path, jobs.listings_stream
     )
     refined = defined_result(data_dir, "listings_refine")
     assert_same_rows(homes.select(HOME_KEY), refined.select(HOME_KEY))
@@ -52,37 +56,34 @@ def test_each_home_is_appended_once(spark, data_dir, tmp_path):
     assert set(early) < set(rows_of(homes)) <= set(cards)
 
 
-def test_streamed_answers_equal_bulk_answers(spark, data_dir, tmp_path):
-    rentals.rent_lasso_fit(spark, data_dir, str(tmp_path))
-    model_path = str(tmp_path / rentals.MODEL_TABLE)
+def test_streamed_answers_equal_bulk_answers_and_the_model_is_kept(spark, data_dir, tmp_path):
+    model_files = []
 
-    def answer(requests, output):
-        return jobs.answer_rent_requests(requests, model_path, output)
+    def answer(*arguments):
+        answers = jobs.rent_scoring_stream(*arguments)
+        model_files.append(sorted(tmp_path.glob("output/rent_model/*")))
+        return answers
 
     _, answers = run_with_restart(spark, data_dir, "rent_requests", tmp_path, answer)
-    in_bulk = rentals.rent_request_scoring(spark, data_dir, model_path=model_path)
+    in_bulk = rentals.rent_request_scoring(spark, data_dir)
     assert_same_rows(answers.drop("requested_at"), in_bulk.drop("prediction_text"))
+    assert model_files[0] == model_files[1] != []
 
 
 def test_balances_count_every_purchase_once(spark, data_dir, tmp_path):
-    def update(purchases, output):
-        return jobs.update_loyalty_balances(purchases, read_menu(spark, data_dir), output)
-
-    _, balances = run_with_restart(spark, data_dir, "purchases", tmp_path, update)
-    assert_same_rows(balances, defined_result(data_dir, "loyalty_points"))
+    _, found = run_with_restart(spark, data_dir, "purchases", tmp_path, jobs.loyalty_points_stream)
+    assert_same_rows(found, defined_result(data_dir, "loyalty_points_stream"))
 
 
 def test_late_lines_correct_their_hour(spark, data_dir, tmp_path):
     _, volume = run_with_restart(
-        spark, data_dir, "customer_orders", tmp_path, jobs.update_hourly_volume
+        spark, data_dir, "customer_orders", tmp_path, jobs.order_volume_stream
     )
-    assert_same_rows(volume, defined_result(data_dir, "volume_by_clock_hour"))
+    assert_same_rows(volume, defined_result(data_dir, "order_volume_stream"))
 
 
-def test_the_command_line_runs_a_stream(spark, awkward_dir, tmp_path, capsys):
-    write_rows(tmp_path / "inbox" / "a.parquet", "purchases", [(77, None, "P1")])
-    command = ["stream", "loyalty_balances", str(tmp_path / "inbox"), "--output", str(tmp_path)]
-    with pytest.raises(SystemExit):
-        cli.main(command)
-    cli.main([*command, "--data-dir", awkward_dir])
-    assert "|77|1|200|" in capsys.readouterr().out.replace(" ", "")
+def test_a_single_file_is_streamed_in_batches_and_only_once(spark, tiny_dir, tmp_path):
+    for _ in range(2):
+        volume = jobs.order_volume_stream(spark, tiny_dir, str(tmp_path))
+        assert len(commits(tmp_path)) == 3
+        assert_same_rows(volume, defined_result(tiny_dir, "order_volume_stream"))
