@@ -4,8 +4,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.literals import literal_array, literal_map, quoted
 from tallyhouse.operators.numbering import number_rows
@@ -105,3 +107,22 @@ class Vocabulary:
         """Add an array with a 0 or 1 for every slot."""
         digits = F.slice(F.split(self.flag_text(name), ""), 1, self.width)
         return self.with_hot_slots(rows, name).withColumn(name, digits.cast("array<int>"))
+
+    def with_vector(
+        self, rows: DataFrame, numbers: Sequence[str], name: str = "features"
+    ) -> DataFrame:
+        """Add a model's input: a sparse vector of the flags, then the non-null ``numbers``.
+
+        Its cost does not grow with the number of levels. Spark has no function that builds a sparse
+        vector, but it does read one from JSON.
+        """
+        slots = ", ".join(str(self.width + place) for place in range(len(numbers)))
+        values = ", ".join(f"double({quoted(number)})" for number in numbers)
+        parts = f"""struct(
+            0 AS type,
+            {self.width + len(numbers)} AS size,
+            concat({quoted(name)}, array({slots})) AS indices,
+            concat(array_repeat(1D, size({quoted(name)})), array({values})) AS values
+        )"""
+        vector = F.from_json(F.to_json(F.array(F.expr(parts))), ArrayType(VectorUDT()))[0]
+        return self.with_hot_slots(rows, name).withColumn(name, vector)

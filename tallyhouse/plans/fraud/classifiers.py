@@ -1,4 +1,4 @@
-"""Telling fraud from honest payments. ``is_fraud`` is 1, 0, or null if nobody reviewed it."""
+"""Telling fraud from honest payments. ``is_fraud`` is 1, 0, or null if nobody checked it."""
 
 from functools import partial
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,6 +110,5 @@ def model_input(houses: DataFrame, grades: Mapping[str, Mapping[str, int]] = GRA
     prepared = capped(filled(houses))
     vocabulary = Vocabulary.learn(prepared, CATEGORIES)
     numbers = cleaning.numeric_columns(prepared.drop(KEY, PRICE))
-    encoded = vocabulary.with_flags(encode_grades(prepared.dropna(subset=numbers), grades))
-    features = F.concat("flags", F.array(*grades, *numbers)).cast("array<double>")
-    return encoded.select(KEY, PRICE, array_to_vector(features).alias("features"))
+    complete = encode_grades(prepared.dropna(subset=numbers), grades)
+    return vocabulary.with_vector(complete, [*grades, *numbers]).select(KEY, PRICE, "features")

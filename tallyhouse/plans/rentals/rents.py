@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,12 +111,8 @@ def train(
     table: FeatureTable, rivals: Sequence[str] = (), test_share: float = 0.2, seed: int = 0
 ) -> Training:
     """Fit the lasso, and any of its rivals ``LINEAR`` and ``BOOSTED``, to the training rows."""
-    rows = table.rows.withColumns(
-        {
-            "split": split_label(CARD_KEY, test_share, seed),
-            "features": array_to_vector(table.rows["features"].cast("array<double>")),
-            "label": table.rows[RENT].cast("double"),
-        }
+    rows = table.vocabulary.with_vector(table.rows.drop("features"), NUMBERS).withColumns(
+        {"split": split_label(CARD_KEY, test_share, seed), "label": F.col(RENT).cast("double")}
     )
     fitters = {
         LINEAR: fit_least_squares,

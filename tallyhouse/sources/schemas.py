@@ -9,31 +9,43 @@ def _doubles(columns: tuple[str, ...]) -> str:
 
 
 SCHEMAS = {
+    # Five small lookup lists in one table: menu, pizza, topping, sector and neighborhood.
     "code_lists": """
         list_name string, code string, entry_name string, price int, toppings string,
         group_code string, group_name string""",
+    # One row per unit of a product bought in the shop. Equal rows are separate units.
     "purchases": "customer_id bigint, order_date date, product_id string",
+    # One row per member, with their yearly wholesale spend in six product groups.
     "loyalty_members": """
         customer_id bigint, join_date date, channel_code int, region_code int, fresh int,
         milk int, grocery int, frozen int, detergents_paper int, delicassen int""",
+    # One row per pizza ordered. Exclusions and extras list topping codes, as in '4, 1'.
     "customer_orders": """
         order_id bigint, customer_id bigint, pizza_id int, exclusions string, extras string,
         order_time timestamp_ntz""",
+    # One row per order handed to a courier, typed in by hand, with the customer's rating.
     "runner_orders": """
         order_id bigint, runner_id bigint, pickup_time string, distance string, duration string,
         cancellation string, score int""",
+    # One row per driver and race. Grid is the starting place and podium the finishing place.
     "race_results": """
         series_id bigint, season int, race_round int, circuit_id string, driver string,
         grid int, podium int""",
+    # What a sector of a country supplies to each sector of the economy ``home``.
     "supply_rows": f"""
         home string, sector_code string, sector_name string, country string,
         {_doubles(SECTOR_COLUMNS)}""",
+    # Stored search pages of a rental site, numbered in the order of storing.
     "listing_pages": "page_id bigint, url string, fetched_at timestamp_ntz, html string",
+    # Stored web pages of any kind.
     "pages": "page_id bigint, url string, html string",
+    # A geocoder's answers per postcode: a JSON array of candidates, best first.
     "geocoder_replies": "reply_id bigint, zipcode string, reply string",
+    # Posted forms that ask for a rent estimate. Rows with the same id are equal copies.
     "rent_requests": """
         request_id bigint, requested_at timestamp_ntz, property_type string, interior string,
         neighborhood string, room int, area_square_meter int""",
+    # One row per house sale. Null mostly means that the house lacks the thing.
     "houses": """
         house_id bigint, neighborhood string, bldg_type string, lot_frontage double,
         lot_area int, alley string, overall_qual int, year_built int, mas_vnr_type string,
@@ -43,6 +55,7 @@ SCHEMAS = {
         kitchen_qual string, fireplace_qu string, garage_type string, garage_yr_blt double,
         garage_finish string, garage_cars int, garage_qual string, garage_cond string,
         pool_qc string, fence string, misc_feature string, year_sold int, sale_price double""",
+    # One row per card payment, with anonymous scores and, if it was checked, its label.
     "card_transactions": f"""
         transaction_id bigint, elapsed_s double, {_doubles(CARD_SCORE_COLUMNS)}, amount double,
         is_fraud int""",

@@ -162,3 +162,5 @@ def test_a_stored_vocabulary_encodes_other_rows(spark, tmp_path, level_count):
     assert_same_rows(encoded, [(*row, hot) for row, hot in zip(others, slots)])
     flags = vocabulary.with_flags(small_table(spark, others[:1], schema)).first().flags
     assert flags == [1] + [0] * (level_count - 1) + [1]
+    sized = small_table(spark, others[:1], schema).withColumn("size", F.lit(1 / 3))
+    assert list(vocabulary.with_vector(sized, ["size"]).first().features) == [*flags, 1 / 3]

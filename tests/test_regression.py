@@ -98,6 +98,21 @@ def test_the_served_lasso_is_the_optimum(spark, request, folder):
     assert rows.fitted_rent.to_numpy() == pytest.approx(features @ weights + intercept, rel=1e-6)
 
 
+@pytest.mark.parametrize("level_count", [1_100, 4_200])
+def test_the_lasso_copes_with_thousands_of_levels(spark, tmp_path, level_count):
+    types = [f"rare {number}" for number in range(level_count)] + ["Palace"] * 500
+    cells = [
+        (number, 1, kind, "Bare", None, number % 5, 50, 900 + 1000 * (kind == "Palace"))
+        for number, kind in enumerate(types)
+    ]
+    schema = """page_id long, card_no int, property_type string, interior string,
+        neighborhood string, room long, area_square_meter long, monthly_price_euro long"""
+    table = rents.feature_table(small_table(spark, cells, schema))
+    rents.train(table, test_share=0).lasso.save(str(tmp_path / "model"))
+    scored = WeightTable.load(spark, str(tmp_path / "model")).predict(table.rows)
+    assert scored.where("abs(prediction - monthly_price_euro) < 15").count() == len(cells)
+
+
 def test_a_request_gets_the_fitted_rent_of_a_listing_like_it(spark, small_dir):
     rows, _, _ = with_rent_features(rentals.rent_lasso_fit(spark, small_dir), small_dir)
     requests = read_table(spark, small_dir, "rent_requests").distinct()
