@@ -25,7 +25,11 @@ MAX_SAME_TAG_NESTING = 5
 
 _SELECTOR = re.compile(r"[a-zA-Z][\w:-]*(\.[^\s.]+)?")
 _QUOTED = r"""(?:"[^"]*"|'[^']*')"""
+
+# The rest of a tag, in which a '>' within a quoted value does not count.
 _TAG_END = rf"(?>[^>=]*(?:=\s*{_QUOTED}?[^>=]*)*+>?)"
+
+# The attributes of a tag that come before its class attribute.
 _UP_TO_CLASS = rf"(?:[\s/]+|(?!(?i:class)\s*=)[^\s/>=]+(?:\s*=\s*(?:{_QUOTED}|[^\s>]*))?)*+"
 
 # Browsers drop this character from a page, so it is free to separate the parts of a result.

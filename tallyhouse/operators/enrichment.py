@@ -39,4 +39,4 @@ def enrich(
     tasks = rows.sparkSession.sparkContext.defaultParallelism
     distinct_keys = rows.select(key).dropna().distinct().repartition(tasks, key)
     answered = materialize(distinct_keys.mapInArrow(answer_batches, answer_schema))
-    return join_lookup(rows, answered, [key])
+    return join_lookup(rows, answered, [key]).select(*rows.columns, *answer_schema.names[1:])

@@ -2,9 +2,10 @@
 
 Containers and fields are chosen by selectors such as ``li`` or ``div.price``.
 
-``extract_records`` is the fast way, for pages from a template that closes its records and fields.
-``extract_records_leniently`` tracks the open elements as a browser does, and so also copes with
-nested records and missing or stray end tags.
+``extract_records`` is the fast way, for pages from a template that closes its records and fields
+and nests no more than five elements of the same tag name in them. ``extract_records_leniently``
+tracks the open elements as a browser does, and so copes with any nesting and with missing or stray
+end tags.
 """
 
 import re

@@ -1,10 +1,11 @@
 """Entry points for rentals.
 
-They read listing_pages, geocoder_replies, rent_requests and code_lists. Each starts from the stored
-pages; ``rentals_end_to_end`` runs the whole chain on a single extraction.
+They read listing_pages, geocoder_replies, rent_requests and code_lists. Parsing the pages is by far
+the costliest step. A job that works on listings skips it when ``refined_path`` names the folder
+that ``listings_refine`` stored.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,22 +31,25 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_pages(spark, data_dir, "listing_pages").select("page_id", "html")
 
 
-def _refined(spark: SparkSession, data_dir: str) -> DataFrame:
+def _refined(spark: SparkSession, data_dir: str, refined_path: str | None) -> DataFrame:
+    if refined_path is not None:
+        return read_csv(spark, refined_path, listings.REFINED_SCHEMA)
     return listings.refine(listings.extract_cards(_pages(spark, data_dir)))
 
 
-def _located(spark: SparkSession, data_dir: str) -> DataFrame:
+def _located(spark: SparkSession, data_dir: str, refined_path: str | None) -> DataFrame:
     replies = read_table(spark, data_dir, "geocoder_replies")
-    return locations.locate(materialize(_refined(spark, data_dir)), replies)
+    return locations.locate(materialize(_refined(spark, data_dir, refined_path)), replies)
 
 
-def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rents.priced_listings(_refined(spark, data_dir), read_neighborhoods(spark, data_dir))
+def _priced(spark: SparkSession, data_dir: str, refined_path: str | None) -> DataFrame:
+    refined = _refined(spark, data_dir, refined_path)
+    return rents.priced_listings(refined, read_neighborhoods(spark, data_dir))
 
 
-def _save_served_model(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+def _save_served_model(priced: DataFrame, path: str) -> DataFrame:
     """Fit the lasso to all usable listings, save it and return those listings."""
-    table = rents.feature_table(_priced(spark, data_dir))
+    table = rents.feature_table(priced)
     rents.train(table, test_share=0).lasso.save(path)
     return table.rows
 
@@ -97,11 +101,19 @@ def listings_incremental_merge(
     return daily_merge.merge_new_days(read_pages(spark, data_dir, "listing_pages"), path)
 
 
-def search_page_towns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every stored page the town and page number in its url, looking each url up once."""
+def enrich_by_key(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    look_up: Callable[[str], Sequence] = listings.parse_search_url,
+    result_schema: str = listings.SEARCH_SCHEMA,
+) -> DataFrame:
+    """Attach to every stored page what a function says about its url, asking once per url.
+
+    By default that is the town and page number of the search. Where the function fails, it is null.
+    """
     pages = read_table(spark, data_dir, "listing_pages").select("page_id", "url")
-    enriched = enrich(pages, "url", listings.parse_search_url, listings.SEARCH_SCHEMA)
-    return enriched.select("page_id", "url", "town", "page_number")
+    return enrich(pages, "url", look_up, result_schema)
 
 
 def geocoder_reply_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,60 +122,89 @@ def geocoder_reply_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listings_geocode(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    refined_path: str | None = None,
 ) -> DataFrame:
     """Give every listing the coordinates of its postcode; stores the CSV ``located_listings``."""
     path = OutputFolder(spark, output_dir).path("located_listings")
-    return replace_csv(_located(spark, data_dir), path).select(*CARD_KEY, *HOME_KEY, "lat", "lng")
+    located = replace_csv(_located(spark, data_dir, refined_path), path)
+    return located.select(*CARD_KEY, *HOME_KEY, "lat", "lng")
 
 
 def listings_map_points(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    refined_path: str | None = None,
 ) -> DataFrame:
     """Produce one labelled marker per listing that has coordinates; stores ``map_markers``."""
-    markers = locations.markers(_located(spark, data_dir))
+    markers = locations.markers(_located(spark, data_dir, refined_path))
     return OutputFolder(spark, output_dir).replace("map_markers", markers)
 
 
 def listings_map_clusters(
-    spark: SparkSession, data_dir: str, *, min_zoom: int = 5, max_zoom: int = 18
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_zoom: int = 5,
+    max_zoom: int = 18,
+    refined_path: str | None = None,
 ) -> DataFrame:
     """Group nearby markers into map tiles at every zoom level, with a count and a centre."""
-    return locations.marker_clusters(_located(spark, data_dir), min_zoom, max_zoom)
+    return locations.marker_clusters(_located(spark, data_dir, refined_path), min_zoom, max_zoom)
 
 
-def listings_column_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def listings_column_overview(
+    spark: SparkSession, data_dir: str, *, refined_path: str | None = None
+) -> DataFrame:
     """Count how many listings lack each field, which shows when the site changes its markup."""
     neighborhoods = read_neighborhoods(spark, data_dir)
-    refined = _refined(spark, data_dir)
+    refined = _refined(spark, data_dir, refined_path)
     placed = rents.with_neighborhood(refined, neighborhoods)
     return profiling.column_overview(placed.select(*refined.columns, "neighborhood"))
 
 
-def listings_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+def listings_describe(
+    spark: SparkSession, data_dir: str, *, refined_path: str | None = None
+) -> DataFrame:
     """Summarise area, rooms and rent by count, mean, deviation, extremes and exact quartiles."""
-    numbers = materialize(_refined(spark, data_dir).select(*_NUMBERS))
+    numbers = materialize(_refined(spark, data_dir, refined_path).select(*_NUMBERS))
     return profiling.describe(numbers, _NUMBERS)
 
 
-def rent_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_by_feature(
+    spark: SparkSession, data_dir: str, *, refined_path: str | None = None
+) -> DataFrame:
     """Show how often each level of a listing feature occurs and how rent varies with it."""
-    return rents.rent_by_level(_priced(spark, data_dir))
+    return rents.rent_by_level(_priced(spark, data_dir, refined_path))
 
 
-def rent_letter_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_letter_values(
+    spark: SparkSession, data_dir: str, *, refined_path: str | None = None
+) -> DataFrame:
     """Describe the tails of area, rent and rooms by pairs of ever more extreme quantiles."""
-    modelled = materialize(rents.without_outliers(_priced(spark, data_dir)).select(*_NUMBERS))
-    return profiling.letter_values(modelled, _NUMBERS)
+    modelled = rents.without_outliers(_priced(spark, data_dir, refined_path))
+    return profiling.letter_values(materialize(modelled.select(*_NUMBERS)), _NUMBERS)
 
 
-def rent_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_feature_table(
+    spark: SparkSession, data_dir: str, *, refined_path: str | None = None
+) -> DataFrame:
     """Build the rent model's input: neighbourhoods, merged interiors, flags and no outliers."""
-    return rents.feature_table(_priced(spark, data_dir)).rows
+    return rents.feature_table(_priced(spark, data_dir, refined_path)).rows
 
 
 def rent_model_training(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = 0,
+    refined_path: str | None = None,
 ) -> DataFrame:
     """Compare least squares, the lasso and boosted trees on held-out listings.
 
@@ -171,7 +212,7 @@ def rent_model_training(
     model's errors and line of predicted on actual rent over the test rows.
     """
     output = OutputFolder(spark, output_dir)
-    table = rents.feature_table(_priced(spark, data_dir))
+    table = rents.feature_table(_priced(spark, data_dir, refined_path))
     training = rents.train(table, rivals=(LINEAR, BOOSTED), seed=seed)
     training.lasso.save(output.path(MODEL_TABLE))
     predictions = output.replace("rent_predictions", training.predictions)
@@ -181,10 +222,16 @@ def rent_model_training(
     return predictions
 
 
-def rent_lasso_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rent_lasso_fit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    refined_path: str | None = None,
+) -> DataFrame:
     """Fit the served lasso to all usable listings, save it as ``rent_model`` and give its fit."""
     path = OutputFolder(spark, output_dir).path(MODEL_TABLE)
-    modelled = _save_served_model(spark, data_dir, path)
+    modelled = _save_served_model(_priced(spark, data_dir, refined_path), path)
     fitted = WeightTable.load(spark, path).predict(modelled, "fitted_rent")
     return fitted.select(*CARD_KEY, RENT, "fitted_rent")
 
@@ -215,7 +262,7 @@ def rent_request_scoring(
     """
     if model_path is None:
         model_path = OutputFolder(spark).path(MODEL_TABLE)
-        _save_served_model(spark, data_dir, model_path)
+        _save_served_model(_priced(spark, data_dir, refined_path=None), model_path)
     requests = read_table(spark, data_dir, "rent_requests")
     answers = rents.answers(requests, WeightTable.load(spark, model_path))
     return OutputFolder(spark, output_dir).replace("rent_answers", answers)

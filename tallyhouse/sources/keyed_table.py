@@ -74,14 +74,11 @@ class KeyedTable:
         matching = stored.join(others.select(key), "_key", "left_semi").drop("_key")
         return self._newest(matching).drop("_version")
 
-    def upsert(self, changes: DataFrame, label: str) -> bool:
-        """Insert or replace rows, one per key. A batch whose label is already in gives false."""
+    def upsert(self, changes: DataFrame, label: str) -> None:
+        """Insert or replace rows, one per key, as a new version with the given label."""
         versions = self._versions()
-        if any(version.label == label for version in versions):
-            return False
         number = int(versions[-1].number) + 1 if versions else 0
         rows, kind = changes.withColumn("_version", F.lit(number)), _CHANGES
         if len(self._from_last_snapshot(versions)) >= self.snapshot_interval:
             rows, kind = self._newest(self._stored_rows(versions).unionByName(rows)), _SNAPSHOT
         rows.write.parquet(self._folder(_Version(f"{number:09d}", kind, label)), "overwrite")
-        return True

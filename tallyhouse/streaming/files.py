@@ -77,13 +77,14 @@ def append_arrivals(stream: DataFrame, output: OutputFolder, name: str) -> DataF
 def upsert_totals(
     totals: DataFrame, keys: Sequence[str], output: OutputFolder, name: str
 ) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregate into a stored table and return the table."""
+    """Upsert the changed rows of a streaming aggregate into a stored table and return the table.
+
+    The rows are totals, not increments, so a batch that is replayed after a crash does no harm.
+    """
     table = KeyedTable(output.spark, output.path(name), totals.schema.toDDL(), keys)
 
     def store(changes: DataFrame, batch_id: int) -> None:
-        if not table.upsert(changes, f"batch-{batch_id}"):
-            # A batch that is replayed after a crash must still run, for Spark to save its state.
-            changes.write.format("noop").mode("overwrite").save()
+        table.upsert(changes, f"batch-{batch_id}")
 
     _catch_up(totals.writeStream.outputMode("update").foreachBatch(store), output, name)
     return table.read()

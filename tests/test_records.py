@@ -77,6 +77,31 @@ def test_random_tag_soup_never_fails(spark, extract):
     assert rows_of(extract(small_table(spark, soups, "html string"), ITEM, FIELDS))
 
 
+def random_closed_markup(draws, depth):
+    leaves = ["a", " b\n", "&amp;", "1 < 2", "$1\\", "<br>"]
+    leaves += ["<!--</div>-->", "<style></span></style>"]
+    attributes = ["", " class=name", " CLASS='x name'", ' class="name-x"', ' a="</span>" class="y"']
+    parts = []
+    for _ in range(draws.randrange(4)):
+        tag = draws.choice(["span", "SPAN", "div", "b", None]) if depth else None
+        inner = random_closed_markup(draws, depth - 1) if tag else draws.choice(leaves)
+        parts.append(f"<{tag}{draws.choice(attributes)}>{inner}</{tag}>" if tag else inner)
+    return "".join(parts)
+
+
+def test_the_extractors_agree_on_random_closed_markup(spark):
+    draws = random.Random(0)
+    htmls = [
+        "".join(wrap(random_closed_markup(draws, 5)) for wrap in (str, item, item, str))
+        for _ in range(500)
+    ]
+    pages = small_table(spark, enumerate(htmls), "page int, html string")
+    fields = {"name": "span.name", "same": "span.x", "block": "div.y", "bold": "b"}
+    lenient = extract_records_leniently(pages, ITEM, fields)
+    assert lenient.dropna().count() > 20
+    assert_same_rows(extract_records(pages, ITEM, fields), lenient)
+
+
 @pytest.mark.parametrize("selector", ["", ".item", "div.a.b", "ul > li", "#id"])
 def test_unsupported_selectors_are_refused(spark, selector):
     with pytest.raises(ValueError, match="selector"):

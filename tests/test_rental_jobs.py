@@ -20,6 +20,15 @@ def test_extractions_accumulate_and_refining_removes_the_repeats(spark, awkward_
     assert_same_rows(refined, defined_result(awkward_dir, "listings_refine"))
 
 
+@pytest.mark.parametrize("job", [jobs.listings_geocode, jobs.rent_feature_table])
+def test_later_jobs_need_no_pages_once_the_listings_are_stored(spark, awkward_dir, tmp_path, job):
+    jobs.listings_refine(spark, awkward_dir, str(tmp_path))
+    others = {name: AWKWARD_TABLES[name] for name in ("code_lists", "geocoder_replies")}
+    stored = str(tmp_path / "refined_listings")
+    result = job(spark, write_tables(tmp_path, **others), refined_path=stored)
+    assert_same_rows(result, defined_result(awkward_dir, job.__name__))
+
+
 def test_the_markup_is_a_parameter(spark, tmp_path):
     pages = [{"page_id": 1, "html": "<article class='ad'><h2>Loft</h2></article>"}]
     data_dir = write_tables(tmp_path, listing_pages=pages)
