@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_lookup
+from tallyhouse.sources.layout import sort_in_ranges
 from tallyhouse.sources.storage import materialize
 from tallyhouse.sources.tables import small_table
 
@@ -17,21 +18,17 @@ MAX_WINDOW_ROWS = 1_000_000
 _PLACE_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, range_count: int | None = None
+) -> DataFrame:
     """Number all rows from 1 in the given order; rows that tie take consecutive numbers.
 
     Ranges of the order are sorted and numbered in parallel, then shifted by the sizes of the ranges
-    before them. A row's input partition breaks ties, so even a flood of equal rows is spread over
-    many ranges. Spark draws range bounds from a sample, so the numbered ranges are stored: sizes
-    and rows then agree whatever is recomputed later.
+    before them. Spark draws range bounds from a sample, so the numbered ranges are stored: sizes
+    and rows then agree whatever is recomputed later. ``range_count`` is as for ``sort_in_ranges``.
     """
-    ranges = materialize(
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*order, "_source")
-        .sortWithinPartitions(*order)
-        .drop("_source")
-        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
+    places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    ranges = materialize(sort_in_ranges(rows, order, range_count).withColumns(places))
     sizes = sorted(ranges.groupBy("_range").count().collect())
     first_numbers = itertools.accumulate((size for _, size in sizes), initial=1)
     shifts = small_table(

@@ -19,6 +19,7 @@ from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.operators.encoding import Vocabulary
 from tallyhouse.operators.joins import join_lookup, nearest_event
 from tallyhouse.operators.numbering import number_rows
+from tallyhouse.sources.layout import task_count
 
 # The scheme's rules: points per dollar, and the product that always earns the bonus rate.
 POINTS_RATE = 10
@@ -199,7 +200,8 @@ def favourite_products(sales: DataFrame) -> DataFrame:
 
 def numbered_purchases(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Number all purchases in date order and mark those made on or after the join date."""
-    numbered = number_rows(purchases, ["order_date", "customer_id", "product_id"], "transaction_id")
+    order = ["order_date", "customer_id", "product_id"]
+    numbered = number_rows(purchases, order, "transaction_id", task_count(purchases))
     member = _yes_or_no(F.expr("order_date >= join_date")).alias("member")
     return with_menu(join_lookup(numbered, members, ["customer_id"]), menu).select(
         "transaction_id", "customer_id", "order_date", "product_name", "price", member

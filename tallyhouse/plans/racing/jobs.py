@@ -12,7 +12,7 @@ def race_results_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every result a race key, and offer the rows to SQL as ``race_results_keyed``."""
     keyed = analyses.with_race_id(read_table(spark, data_dir, "race_results"))
     keyed.createOrReplaceTempView(RESULTS_VIEW)
-    return spark.table(RESULTS_VIEW)
+    return keyed
 
 
 def race_poles_by_circuit(spark: SparkSession, data_dir: str) -> DataFrame:

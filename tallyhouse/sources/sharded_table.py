@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.layout import sort_in_ranges
 from tallyhouse.sources.storage import replace_table
 
 # The count is part of the folder names, so a reader needs no other record of the layout.
@@ -39,11 +40,11 @@ def replace_sharded(
         counted = table.withColumn("shard_count", F.lit(count))
         return counted.withColumn("shard", _shard_of(F.col(key)))
 
-    order = (*_FOLDER_COLUMNS, key)
-    arranged = with_shard(rows).hint("rebalance", "shard").sortWithinPartitions(*order)
-    if expand:
-        arranged = with_shard(expand(arranged.drop(*_FOLDER_COLUMNS))).sortWithinPartitions(*order)
-    return replace_table(arranged, path, _FOLDER_COLUMNS).drop(*_FOLDER_COLUMNS)
+    arranged = sort_in_ranges(with_shard(rows), ["shard", key]).drop(*_FOLDER_COLUMNS)
+    finished = with_shard(expand(arranged) if expand else arranged)
+    return replace_table(
+        finished.sortWithinPartitions(*_FOLDER_COLUMNS, key), path, _FOLDER_COLUMNS
+    ).drop(*_FOLDER_COLUMNS)
 
 
 def read_key(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:

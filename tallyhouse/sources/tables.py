@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.csv_files import read_csv
+from tallyhouse.sources.layout import spread_over_cores
 from tallyhouse.sources.schemas import FREE_TEXT_TABLES, SCHEMAS
 from tallyhouse.sources.storage import exists
 
@@ -23,13 +24,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of stored web pages so that every core gets some of them.
-
-    HTML is small on disk and slow to parse. A table with fewer file splits than there are cores is
-    therefore shuffled first; a large one is read as it lies.
-    """
-    pages, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return pages if pages.rdd.getNumPartitions() >= cores else pages.repartition(cores, "page_id")
+    """Read stored web pages onto every core, as HTML is small on disk but slow to parse."""
+    return spread_over_cores(read_table(spark, data_dir, name), "page_id")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

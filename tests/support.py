@@ -62,10 +62,12 @@ def _same_cell(actual, expected) -> bool:
     return type(actual) is type(expected) and actual == expected
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[tuple]
+) -> None:
     """Compare results as bags of rows, allowing floats their rounding errors."""
     if isinstance(expected, DataFrame | pa.Table):
-        assert actual.columns == expected.schema.names
+        assert actual.schema.names == expected.schema.names
         expected = rows_of(expected)
     found, wanted = sorted(rows_of(actual), key=_sort_key), sorted(expected, key=_sort_key)
     for found_row, wanted_row in zip(found, wanted):

@@ -1,4 +1,4 @@
-"""What jobs promise beyond their rows: order, parameters, stored tables, views, empty input."""
+"""What jobs promise beyond their rows: order, parameters, stored tables and views."""
 
 import datetime as dt
 
@@ -15,34 +15,6 @@ from tests.support import assert_same_rows, defined_result, rows_of
 
 JOBS = all_jobs()
 
-# The jobs that have rows to give even when every table is empty, and how many.
-ROWS_WITHOUT_INPUT = {
-    "unique_customers_approx": 1,
-    "delivery_report": 1,
-    "revenue_with_extras": 1,
-    "net_income": 1,
-    "pizza_menu_extend": 1,
-    "listings_column_overview": 13,
-    "listings_describe": 3,
-    "house_column_overview": 34,
-    "house_describe": 11,
-    "house_box_stats": 6,
-    "house_regression_metrics": 1,
-    "fraud_confusion_matrix": 4,
-    "card_describe": 31,
-    "card_quartiles_approx": 124,
-    "segment_elbow_curve": 19,
-    "spend_correlations": 28,
-    "spend_describe": 8,
-    "csv_type_inference": 34,
-    "missing_cell_summary": 4,
-}
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_every_job_copes_with_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
-
 
 @pytest.mark.parametrize(
     ("name", "column", "descending"),

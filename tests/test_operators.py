@@ -70,8 +70,7 @@ def test_types_are_inferred_from_every_value(spark):
 
 def test_number_rows_spreads_equal_rows_and_leaves_no_gaps(spark):
     rows = spark.range(0, 9000, 1, 12).selectExpr("if(id % 10 < 9, 5, nullif(id, 9)) AS value")
-    with session_settings(spark, MANY_PARTITIONS):
-        numbered = numbering.number_rows(rows, [F.desc("value")], "n")
+    numbered = numbering.number_rows(rows, [F.desc("value")], "n", range_count=8)
     assert len(numbered.inputFiles()) > 5
     in_order = rows_of(rows.orderBy(F.desc("value")))
     assert sorted(rows_of(numbered)) == [(n, value) for n, (value,) in enumerate(in_order, 1)]

@@ -14,7 +14,7 @@ from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.sharded_table import read_key, replace_sharded
 from tallyhouse.sources.tables import read_table, small_table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, session_settings
 
 
 @pytest.mark.parametrize("header", [True, False])
@@ -105,6 +105,14 @@ def test_one_key_is_read_from_one_shard(spark, tmp_path):
     assert_same_rows(one, rows.where("home = '007'"))
 
 
+def test_a_hot_key_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(0, 8000, 1, 16).selectExpr("if(id % 2 = 0, 'hot', string(id)) AS home")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored = replace_sharded(rows, str(tmp_path / "sharded"), "home")
+    per_file = stored.groupBy(F.input_file_name()).count()
+    assert max(count for _, count in per_file.collect()) <= 8000 / 4
+
+
 def _keyed_table(spark, tmp_path, **options):
     return KeyedTable(spark, str(tmp_path / "table"), "name string, total int", ["name"], **options)
 
