@@ -6,11 +6,14 @@ import pytest
 
 from tallyhouse import cli
 from tallyhouse.catalog import all_jobs
+from tallyhouse.operators.encoding import Vocabulary
+from tallyhouse.operators.scaling import Scaler
 from tallyhouse.plans.delivery.kitchen import SUPREME, with_pizza
 from tallyhouse.plans.delivery.revenue import PriceList
+from tallyhouse.plans.houses.features import filled
 from tallyhouse.plans.trade import analyses as trade
 from tallyhouse.sources.sharded_table import read_key
-from tallyhouse.sources.tables import small_table
+from tallyhouse.sources.tables import read_table, small_table
 from tests.support import assert_same_rows, defined_result, rows_of
 
 JOBS = all_jobs()
@@ -118,6 +121,43 @@ def test_side_tables_of_the_basket_and_profile_jobs(spark, awkward_dir, tmp_path
     assert [row[0] for row in rows_of(stored("card_preview"))] == [0, 1, 2, 3, 4]
 
 
+def test_each_kind_of_topping_change_comes_most_frequent_first(spark, tiny_dir):
+    changes = rows_of(JOBS["topping_change_counts"](spark, tiny_dir))
+    assert changes == sorted(changes, key=lambda change: (change[0], -change[2]))
+
+
+def test_accepted_and_rejected_requests_are_stored_apart(spark, awkward_dir, tmp_path):
+    JOBS["rent_request_validation"](spark, awkward_dir, str(tmp_path))
+    accepted, rejected = (
+        spark.read.parquet(str(tmp_path / "checked_requests" / f"is_valid={outcome}"))
+        for outcome in ("true", "false")
+    )
+    assert rows_of(accepted.select("request_id")) == [(1,)]
+    reasons = rows_of(rejected.select("area_square_meter", "violations"))
+    assert len(reasons) == 4
+    assert (19, ["area_square_meter"]) in reasons
+
+
+def test_the_stored_scaler_and_vocabulary_reproduce_their_jobs(spark, awkward_dir, tmp_path):
+    scaled = JOBS["spend_standardize"](spark, awkward_dir, str(tmp_path))
+    scaler = Scaler.from_table(spark.read.parquet(str(tmp_path / "spend_scaler")))
+    members = read_table(spark, awkward_dir, "loyalty_members").drop("join_date")
+    assert_same_rows(scaler.apply(members), scaled)
+
+    encoded = JOBS["house_one_hot"](spark, awkward_dir, str(tmp_path)).drop("width")
+    vocabulary = Vocabulary.from_table(spark.read.parquet(str(tmp_path / "house_vocabulary")))
+    houses = filled(read_table(spark, awkward_dir, "houses"))
+    assert_same_rows(vocabulary.with_hot_slots(houses).select(encoded.columns), encoded)
+
+
+def test_sectors_can_be_chosen_and_excluded(spark, awkward_dir):
+    origins = JOBS["import_origins"](spark, awkward_dir)
+    chosen = JOBS["import_origins"](spark, awkward_dir, sectors=["s02"])
+    assert_same_rows(chosen, origins.where("using_sector = 's02'"))
+    everything = JOBS["sector_hierarchy"](spark, awkward_dir, excluded_sectors=[])
+    assert ("Treaties",) in rows_of(everything.select("sector_name"))
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(JOBS)

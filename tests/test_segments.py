@@ -63,4 +63,6 @@ def test_the_elbow_curve_is_close_to_the_lowest_cost(spark, tiny_dir):
 def test_the_elbow_curve_reaches_zero_at_the_number_of_distinct_points(spark, tmp_path):
     curve = jobs.segment_elbow_curve(spark, members_spending(tmp_path, [0, 0, 1, 1, 10, 10]))
     variance = np.var([0, 1, 10])
-    assert [cost for _, _, cost in rows_of(curve)] == pytest.approx([6, 1 / variance] + [0] * 17)
+    costs = [cost for _, _, cost in rows_of(curve)]
+    assert costs[:2] == pytest.approx([6, 1 / variance])
+    assert costs[2:] == [0] * 17
