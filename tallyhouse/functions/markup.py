@@ -6,22 +6,21 @@ A selector is a tag name, as in ``li``, or a tag name and one of the element's c
 The patterns step through a page tag by tag, so markup inside a comment, a script or an attribute
 value is never taken for an element. The steps are possessive: matching never goes back over a page
 and does not deepen the stack, however long the page is.
+
+A regular expression can follow nesting only so far. Beyond that a match takes all the rest of its
+input, which ``ran_to_end`` detects, so that the caller can read the page another way.
 """
 
 import html
 import re
 from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
-from tallyhouse.functions.text import strip
 
-# How deep elements can nest inside a selected element of the same tag name.
-MAX_SAME_TAG_NESTING = 5
+# How many levels of its own tag name the patterns follow inside a selected element.
+_SCANNED_DEPTH = 5
+_END_MARK = "\x01"
 
 _SELECTOR = re.compile(r"[a-zA-Z][\w:-]*(\.[^\s.]+)?")
 _QUOTED = r"""(?:"[^"]*"|'[^']*')"""
@@ -79,8 +78,8 @@ def _content(tag: str, stop: str | None = None) -> str:
     """Pattern for an element's content: up to its end tag, or to a tag that matches ``stop``."""
     name = _name(tag)
     goes_on = f"(?!</{name})" + (f"(?!{stop})" if stop else "")
-    content = _steps(goes_on)
-    for _ in range(MAX_SAME_TAG_NESTING):
+    content = _steps(goes_on, f"<{name}(?s:.*)|{TAG}")
+    for _ in range(_SCANNED_DEPTH):
         content = _steps(goes_on, f"<{name}{_TAG_END}{content}(?:</{name}{_TAG_END})?|{TAG}")
     return content
 
@@ -89,7 +88,7 @@ def all_elements(markup: Column, selector: str) -> Column:
     """Give the inner markup of every selected element. An unclosed one ends at the next."""
     start = start_tag(selector)
     pattern = rf"\G{_steps(f'(?!{start})')}{start}{_TAG_END}({_content(_tag_of(selector), start)})"
-    return F.regexp_extract_all(markup, F.lit(pattern), 1)
+    return F.regexp_extract_all(F.concat(markup, F.lit(_END_MARK)), F.lit(pattern), 1)
 
 
 def first_elements(markup: Column, selectors: Sequence[str]) -> Column:
@@ -106,8 +105,18 @@ def first_elements(markup: Column, selectors: Sequence[str]) -> Column:
     names = "|".join(sorted({_name(_tag_of(selector)) for selector in selectors}))
     scan = r"\A" + _steps(f"(?>(?=<(?:{names})){''.join(captures)}|)")
     contents = _SEPARATOR.join(f"${{content{number}}}" for number in range(len(selectors)))
-    joined = F.regexp_replace(F.replace(markup, F.lit(_SEPARATOR)), scan, contents)
-    return F.split(joined, _SEPARATOR)
+    marked = F.concat(F.replace(markup, F.lit(_SEPARATOR)), F.lit(_END_MARK))
+    return F.split(F.regexp_replace(marked, scan, contents), _SEPARATOR)
+
+
+def ran_to_end(contents: Column) -> Column:
+    """Tell whether any of the contents found is unreliable: never closed, or nested too deep."""
+    return F.exists(contents, lambda content: content.endswith(_END_MARK))
+
+
+def without_tags(markup: Column) -> Column:
+    """Drop the tags, comments, scripts and style sheets."""
+    return F.regexp_replace(markup, TAG, "")
 
 
 def decode_entities(text: str) -> str:
@@ -117,19 +126,3 @@ def decode_entities(text: str) -> str:
     except ValueError:
         # Python refuses a number of thousands of digits; eight already name no character.
         return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
-
-
-def _decode_batch(texts: pa.Array) -> pa.Array:
-    has_entity = pc.match_substring(texts, "&").fill_null(False)
-    decoded = map(decode_entities, texts.filter(has_entity).to_pylist())
-    return pc.replace_with_mask(texts, has_entity, pa.array(decoded, texts.type))
-
-
-def shown_text(markup: Column) -> Column:
-    """Drop the tags, decode entities and remove outer white space.
-
-    Spark has no function for entities, so that step alone runs in Python, on Arrow batches of the
-    remaining text.
-    """
-    decode = F.arrow_udf(_decode_batch, StringType())
-    return strip(decode(F.regexp_replace(markup, TAG, "")))

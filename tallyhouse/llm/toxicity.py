@@ -34,10 +34,15 @@ WINDOW_WORDS, STRIDE_WORDS = 32, 24
 TOXIC_SCORE = 0.7
 
 _HASH_BITS, _EMBEDDING, _HIDDEN = 16, 6, 12
+_WORD_INPUTS = [*range(_EMBEDDING), 2 * _EMBEDDING]
 _EVIDENCE_ORDERS = (4, 5, 6, 8)
 _EVIDENCE_DEVIATIONS, _EVIDENCE_SCALE = 3.0, 4.0
 _WINDOWS_PER_PASS, _WINDOWS_PER_LABEL = 512, 32
-_RATE, _EMBEDDING_RATE = 0.01, 0.5
+_RATE, _EMBEDDING_RATE = 0.01, 1.0
+# In training this share of the words is known by its characters alone, as new spellings will be.
+_WORD_DROPOUT = 0.3
+# The loss expects this share of wrong labels, so the network need not learn them by heart.
+_LABEL_NOISE = 0.1
 
 
 @dataclass(frozen=True)
@@ -165,7 +170,11 @@ class _Windows:
 
 
 def _train_step(
-    model: ToxicityModel, optimizer: Adam, batch: list[tuple[_Windows, np.ndarray]], pace: float
+    model: ToxicityModel,
+    optimizer: Adam,
+    batch: list[tuple[_Windows, np.ndarray]],
+    pace: float,
+    random: np.random.Generator,
 ) -> None:
     """Take one step on some windows of clean texts and as many of toxic texts."""
     encoded, inputs = [], []
@@ -173,16 +182,22 @@ def _train_step(
         ids = windows.ids[:, chosen]
         used = np.unique(ids[ids != windows.blank])
         places = np.searchsorted(used, ids)
-        encoded.append((windows, used, places.ravel()))
-        inputs.append(windows.embed(model, used)[:, places].swapaxes(0, 1))
+        table = windows.embed(model, used)
+        shown = np.ones_like(table)
+        shown[_WORD_INPUTS] = random.random(len(used) + 1) >= _WORD_DROPOUT
+        encoded.append((windows, used, places.ravel(), shown[:, :-1]))
+        inputs.append((table * shown)[:, places].swapaxes(0, 1))
 
     run = Pass(model.network, np.concatenate(inputs, axis=2), training=True)
     targets = np.repeat(np.float32([0, 1]), len(run.logits) // 2)
-    gradients, by_inputs = run.gradients((sigmoid(run.logits) - targets) / len(targets))
+    errors = sigmoid(run.logits) - targets
+    explained = (1 - 2 * _LABEL_NOISE) * (1 - np.abs(errors))
+    trust = explained / (explained + _LABEL_NOISE)
+    gradients, by_inputs = run.gradients(trust * errors / len(targets))
     optimizer.step(gradients, pace * _RATE)
-    for (windows, used, places), part in zip(encoded, np.split(by_inputs, 2, axis=2)):
+    for (windows, used, places, shown), part in zip(encoded, np.split(by_inputs, 2, axis=2)):
         sums = [np.bincount(places, row.ravel())[: len(used)] for row in part.swapaxes(0, 1)]
-        windows.move_embeddings(model, used, -pace * _EMBEDDING_RATE * np.array(sums))
+        windows.move_embeddings(model, used, -pace * _EMBEDDING_RATE * shown * sums)
 
 
 def train_toxicity_model(
@@ -219,7 +234,8 @@ def train_toxicity_model(
         worst = [windows.worst(value) for windows, value in zip(classes, values)]
         for step in range(search * steps, (search + 1) * steps):
             chosen = (random.choice(found, _WINDOWS_PER_LABEL) for found in worst)
-            _train_step(model, optimizer, list(zip(classes, chosen)), 1 - step / (searches * steps))
+            pace = 1 - step / (searches * steps)
+            _train_step(model, optimizer, list(zip(classes, chosen)), pace, random)
     return model
 
 

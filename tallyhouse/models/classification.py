@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.models.training import TrainingSet, cached
+from tallyhouse.models.training import TrainingSet, cached, converged
 from tallyhouse.operators.sampling import sample_exactly
 from tallyhouse.sources.storage import checkpoint
 
@@ -29,13 +29,10 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 def fit_logistic(train: TrainingSet, c: float = 1.0) -> LogisticRegressionModel:
     """Minimise ``c`` times the summed log loss plus half the squared weights."""
-    return LogisticRegression(
-        family="binomial",
-        regParam=1 / (c * train.size),
-        standardization=False,
-        maxIter=1_000,
-        tol=1e-8,
-    ).fit(train.rows)
+    solver = LogisticRegression(
+        family="binomial", regParam=1 / (c * train.size), standardization=False, tol=1e-8
+    )
+    return converged(solver, train.rows)
 
 
 def _in_pure_leaf() -> Column:
@@ -63,6 +60,7 @@ def fit_tree(train: TrainingSet, seed: int = 0, tier_depth: int = _MAX_TREE_DEPT
 
     MLlib stops at 30 levels, which leaves mixed leaves on large or noisy data. The rows in those
     leaves are split further by another tier, until none are left or none can be told apart.
+    The tree is held in one process and grows with the training rows, so the caller bounds those.
     """
     grower = DecisionTreeClassifier(maxDepth=tier_depth, seed=seed)
     rows, size, tiers = train.rows, train.size, []
@@ -124,9 +122,9 @@ def fit_kernel_svm(
     whitening = directions[:, distinct] / np.sqrt(strengths[distinct])
 
     mapped = array_to_vector(_kernel_times(landmarks, gamma, whitening))
-    solver = LinearSVC(regParam=1 / (c * train.size), standardization=False, maxIter=40)
+    solver = LinearSVC(regParam=1 / (c * train.size), standardization=False)
     label = train.rows["label"].alias("label", metadata=_TWO_CLASSES)
     with cached(train.rows.select(label, mapped.alias("features"))) as linear_rows:
-        linear = solver.fit(linear_rows)
+        linear = converged(solver, linear_rows)
     weights = whitening @ linear.coefficients.toArray()
     return KernelClassifier(landmarks, gamma, weights, linear.intercept)

@@ -1,27 +1,28 @@
 """Seeded k-means for several numbers of clusters at once.
 
 One k-means run often ends far from the optimum, and restarting MLlib for every k of an elbow curve
-would read the data a thousand times. Instead MLlib condenses the rows once into a few hundred
+would read the data a thousand times. Instead the rows are condensed once into a few hundred
 weighted points, on which restarts cost nothing. The best start for each k is then refined on all
-the rows, every k in the same passes.
+the rows, every k in the same passes. All draws are hashes of keys, so the layout plays no part.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import double_sql, quoted
-from tallyhouse.models.training import TrainingSet
+from tallyhouse.models.training import MAX_ITERATIONS, NotConverged, TrainingSet
+from tallyhouse.operators.sampling import uniform_draw
 
-_CONDENSED_POINTS_PER_CLUSTER = 12
+TOLERANCE = 1e-5
+
+_DRAWS, _POINTS_PER_DRAW_AND_CLUSTER = 4, 3
 _RESTARTS = 20
-_MAX_PASSES = 300
 
 # What a task reports per cluster. ``sums`` holds its rows' count, squared distances and offsets;
 # ``farthest`` holds the largest squared distance under that k, followed by its point.
@@ -47,6 +48,13 @@ class Clustering(NamedTuple):
         """The sum of squared distances from the rows to the mean of their own cluster."""
         return max(self.cost_to_centres - self.gain, 0.0)
 
+    def in_order(self) -> Self:
+        """Number the clusters by their means, so that equal clusterings are numbered alike."""
+        order = np.lexsort(self.means.round(9).T[::-1])
+        return self._replace(
+            centres=self.centres[order], means=self.means[order], sizes=self.sizes[order]
+        )
+
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Give the number of each point's nearest centre, and the point's offset from it."""
@@ -83,7 +91,8 @@ def _assign(points: DataFrame, centres_by_k: Mapping[int, np.ndarray]) -> dict[i
     width = 2 + next(iter(centres_by_k.values())).shape[1]
     added = ", ".join(f"sum(sums[{place}])" for place in range(width))
     clusters = sorted(
-        points.mapInArrow(sum_up, _PARTIAL_SUMS)
+        points.select("point")
+        .mapInArrow(sum_up, _PARTIAL_SUMS)
         .groupBy("k", "cluster")
         .agg(F.expr(f"array({added}) AS sums"), F.expr("max(farthest) AS farthest"))
         .collect()
@@ -99,6 +108,29 @@ def _assign(points: DataFrame, centres_by_k: Mapping[int, np.ndarray]) -> dict[i
     return {k: clustering(k) for k in centres_by_k}
 
 
+def _condense(points: DataFrame, keys: Sequence[str], per_draw: int, seed: int) -> Clustering:
+    """Group the rows around points drawn the likelier, the farther they are from those so far.
+
+    This is k-means|| (Bahmani et al., 2012), with a weighted sample of a fixed size in each draw.
+    """
+    drawn: set[tuple[float, ...]] = set()
+    for draw in range(_DRAWS):
+        cost = _cost_to(np.array(sorted(drawn))) if drawn else F.lit(1.0)
+        priority = cost / (F.lit(1e-300) - F.log1p(-uniform_draw(keys, seed, f"centres {draw}")))
+        ranked = points.withColumn("priority", priority).orderBy(F.desc("priority"), *keys)
+        drawn.update(tuple(row.point) for row in ranked.head(per_draw))
+    return _assign(points, {0: np.array(sorted(drawn))})[0]
+
+
+def _cost_to(centres: np.ndarray) -> Column:
+    @F.arrow_udf("double")
+    def cost(points: pa.Array) -> pa.Array:
+        block = points.flatten().to_numpy().reshape(-1, centres.shape[1])
+        return pa.array((_nearest(block, centres)[1] ** 2).sum(axis=1))
+
+    return cost("point")
+
+
 def _best_start(condensed: Clustering, k: int, seed: int) -> np.ndarray:
     """Cluster the condensed points from several k-means++ seedings and give the best centres."""
     points, weights = condensed.means, condensed.sizes
@@ -124,7 +156,7 @@ def _best_start(condensed: Clustering, k: int, seed: int) -> np.ndarray:
 
 
 def fit_kmeans(
-    train: TrainingSet, ks: Sequence[int], seed: int = 0, tolerance: float = 1e-5
+    train: TrainingSet, ks: Sequence[int], seed: int = 0, tolerance: float = TOLERANCE
 ) -> dict[int, Clustering]:
     """Group the rows into each number of clusters, or into as many as they have distinct points.
 
@@ -133,14 +165,11 @@ def fit_kmeans(
     if not train.size:
         nothing = np.empty((0, 0))
         return dict.fromkeys(ks, Clustering(nothing, nothing, np.empty(0, int), 0.0, np.empty(0)))
-    points = train.rows.select(vector_to_array("features").alias("point"))
-    many = _CONDENSED_POINTS_PER_CLUSTER * max(ks)
-    # MLlib's block solver fails when the rows have fewer distinct points than it is asked for.
-    rough = KMeans(k=many, maxIter=2, seed=seed, solver="row").fit(train.rows).clusterCenters()
-    condensed = _assign(points, {many: np.array(rough)})[many]
+    points = train.rows.select(*train.keys, vector_to_array("features").alias("point"))
+    condensed = _condense(points, train.keys, _POINTS_PER_DRAW_AND_CLUSTER * max(ks), seed)
 
     unfinished, found = {k: _best_start(condensed, k, seed) for k in ks}, {}
-    for _ in range(_MAX_PASSES):
+    for _ in range(MAX_ITERATIONS):
         latest, unfinished = _assign(points, unfinished), {}
         for k, clustering in latest.items():
             if clustering.gain > tolerance * clustering.cost_to_centres:
@@ -149,8 +178,8 @@ def fit_kmeans(
                 unfinished[k] = np.vstack([clustering.means, clustering.farthest_point])
         found |= latest
         if not unfinished:
-            break
-    return found
+            return {k: clustering.in_order() for k, clustering in found.items()}
+    raise NotConverged(f"k-means needs over {MAX_ITERATIONS} passes for k in {list(unfinished)}.")
 
 
 def squared_distances(columns: Sequence[str], centres: np.ndarray) -> Column:

@@ -14,20 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import double_sql, literal_array, quoted
-from tallyhouse.models.training import TrainingSet
+from tallyhouse.models.training import TrainingSet, converged
 from tallyhouse.operators.encoding import Vocabulary, look_up_levels
 from tallyhouse.sources.storage import checkpoint, replace_table
 from tallyhouse.sources.tables import small_table
 
-# With up to this many features MLlib reads the rows once and iterates on their moments alone.
-_MAX_FEATURES_FOR_ONE_PASS = 4096
-
 
 def _fit_linear(train: TrainingSet, **penalty: float) -> LinearRegressionModel:
-    """Solve as tightly as floating point allows, unless every iteration costs a pass."""
-    is_narrow = len(train.rows.first().features) <= _MAX_FEATURES_FOR_ONE_PASS
-    effort = {"maxIter": 10_000, "tol": 1e-15} if is_narrow else {"maxIter": 300, "tol": 1e-9}
-    return LinearRegression(**penalty, **effort).fit(train.rows)
+    """Solve as tightly as floating point allows, at any number of features."""
+    return converged(LinearRegression(tol=1e-15, **penalty), train.rows)
 
 
 def fit_least_squares(train: TrainingSet) -> LinearRegressionModel:

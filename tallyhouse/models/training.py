@@ -1,16 +1,36 @@
-"""Laying out the rows that an iterative fit reads over and over."""
+"""Laying out the rows that an iterative fit reads over and over, and running it to its end."""
 
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Estimator, Model
+from pyspark.sql import DataFrame
 
 # Below the first size a task costs more to schedule than to run; above the second it grows slow.
 MIN_TASK_ROWS = 8_000
 MAX_TASK_ROWS = 500_000
 
+# Between those sizes the rows are shared among this many tasks, whatever the size of the cluster.
+USUAL_TASKS = 64
+
+# A guard against a fit that never ends. Reaching it is an error, not a result.
+MAX_ITERATIONS = 10_000
+
+
+class NotConverged(RuntimeError):
+    """A fit used up its iterations before it met its tolerance."""
+
+
+def converged(estimator: Estimator, rows: DataFrame) -> Model:
+    """Fit an iterative MLlib model to its tolerance, or raise."""
+    model = estimator.setMaxIter(MAX_ITERATIONS).fit(rows)
+    summary = model.summary() if callable(model.summary) else model.summary
+    if summary.totalIterations >= MAX_ITERATIONS:
+        raise NotConverged(f"{type(estimator).__name__} needs over {MAX_ITERATIONS} iterations.")
+    return model
+
 
 class TrainingSet(NamedTuple):
     """Cached rows with unique ``keys``, a ``features`` vector and, if needed, a ``label``."""
@@ -20,10 +40,10 @@ class TrainingSet(NamedTuple):
     size: int
 
 
-def _task_count(spark: SparkSession, size: int) -> int:
+def _task_count(size: int) -> int:
     """Choose how many tasks share each pass over this many rows."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(1, min(math.ceil(size / MIN_TASK_ROWS), cores), math.ceil(size / MAX_TASK_ROWS))
+    worthwhile = min(math.ceil(size / MIN_TASK_ROWS), USUAL_TASKS)
+    return max(1, worthwhile, math.ceil(size / MAX_TASK_ROWS))
 
 
 @contextmanager
@@ -40,10 +60,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def training_set(rows: DataFrame, keys: Sequence[str]) -> Iterator[TrainingSet]:
     """Spread rows evenly by their unique keys, and cache them for the block.
 
-    The layout follows from the keys alone, so a seeded fit gives the same model however the input
-    files were ordered or split, and again after a task is retried.
+    The layout follows from the keys alone, so a seeded fit gives the same model on any cluster,
+    however the input files were ordered or split, and again after a task is retried.
     """
     size = rows.count()
-    tasks = _task_count(rows.sparkSession, size)
+    tasks = _task_count(size)
     with cached(rows.repartition(tasks, *keys).sortWithinPartitions(*keys)) as spread:
         yield TrainingSet(spread, keys, size)

@@ -7,10 +7,11 @@ from typing import Self
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.functions.literals import literal_array, literal_map, quoted
 from tallyhouse.operators.numbering import number_rows
+from tallyhouse.sources.storage import scratch_folder
 from tallyhouse.sources.tables import small_table
 
 UNKNOWN_GRADE = -1
@@ -114,15 +115,19 @@ class Vocabulary:
         """Add a model's input: a sparse vector of the flags, then the non-null ``numbers``.
 
         Its cost does not grow with the number of levels. Spark has no function that builds a sparse
-        vector, but it does read one from JSON.
+        vector, but it reads one from the stored struct of its parts. So the rows are stored, which
+        also saves computing them once for training and again for scoring.
         """
         slots = ", ".join(str(self.width + place) for place in range(len(numbers)))
         values = ", ".join(f"double({quoted(number)})" for number in numbers)
         parts = f"""struct(
-            0 AS type,
+            0Y AS type,
             {self.width + len(numbers)} AS size,
             concat({quoted(name)}, array({slots})) AS indices,
             concat(array_repeat(1D, size({quoted(name)})), array({values})) AS values
         )"""
-        vector = F.from_json(F.to_json(F.array(F.expr(parts))), ArrayType(VectorUDT()))[0]
-        return self.with_hot_slots(rows, name).withColumn(name, vector)
+        encoded = self.with_hot_slots(rows, name).withColumn(name, F.expr(parts))
+        path = f"{scratch_folder(rows.sparkSession)}/vectors"
+        encoded.write.parquet(path)
+        fields = [StructField(name, VectorUDT()) if f.name == name else f for f in encoded.schema]
+        return rows.sparkSession.read.schema(StructType(fields)).parquet(path)

@@ -1,9 +1,9 @@
-"""Frequent itemsets and association rules.
+"""Frequent itemsets, association rules, and the suggestions that rules make.
 
 Itemsets are found level by level with count distribution (Agrawal and Shafer, 1996): every task
-counts the same candidates in its own baskets, and only the counts are shuffled. MLlib's FP-growth
-instead gathers all baskets that hold an item into one in-memory tree, so a popular item overloads
-its task. It serves as the way out when there are too many candidates to send to every task.
+counts the same candidates in its own baskets, and only the counts are shuffled, so a popular item
+overloads no task. Candidates, itemsets and rules stay in tables. They meet the baskets one chunk of
+bounded size at a time, however many there are.
 """
 
 import itertools
@@ -14,21 +14,19 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.encoding import Vocabulary
-from tallyhouse.sources.storage import materialize
-from tallyhouse.sources.tables import small_table
+from tallyhouse.operators.joins import first_per_key
+from tallyhouse.sources.storage import materialize, scratch_folder
 
-Itemset = tuple[str, ...]
+# About this many candidates or rules are sent to the tasks for one pass over the baskets.
+CHUNK_ROWS = 200_000
 
-# The most itemsets, found and candidate together, that are held outside a DataFrame.
-MAX_ITEMSETS = 500_000
-
-_CANDIDATES_PER_STEP = 1024
+_SETS_PER_STEP = 1024
 _WORD_BITS = 64
+_RULE_ORDER = ("doubt", "fine_doubt", "antecedents")
 
 
 def build_baskets(rows: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
@@ -49,69 +47,54 @@ def basket_flags(rows: DataFrame, keys: Sequence[str], vocabulary: Vocabulary) -
     return rows.join(slots, item).groupBy(*keys).agg(items, flags)
 
 
-def _next_candidates(frequent: Sequence[Itemset]) -> Iterator[Itemset]:
-    """Yield the sets one item larger than ``frequent`` of which every subset is frequent."""
-    known = set(frequent)
-    for prefix, siblings in itertools.groupby(sorted(frequent), key=lambda itemset: itemset[:-1]):
-        for ending in itertools.combinations([itemset[-1] for itemset in siblings], 2):
-            candidate = prefix + ending
-            if known.issuperset(itertools.combinations(candidate, len(candidate) - 1)):
-                yield candidate
+def _chunks(stored: DataFrame, key: str) -> Iterator[pa.Table]:
+    """Yield a table in parts of bounded size, cut by a hash of a column with few repeats."""
+    count = math.ceil(stored.count() / CHUNK_ROWS)
+    for number in range(count):
+        if chunk := stored.where(F.pmod(F.xxhash64(key), F.lit(count)) == number).toArrow():
+            yield chunk.combine_chunks()
+
 
+def _numbered(sets: pa.ListArray, items: pa.Array) -> np.ndarray:
+    """Give a row of places in ``items`` for each set; a shorter set repeats its last item."""
+    places, edges = pc.index_in(sets.values, items).to_numpy(), sets.offsets.to_numpy()
+    return places[np.minimum(edges[:-1, None] + np.arange(np.diff(edges).max()), edges[1:, None] - 1)]
 
-def _count_in_batch(baskets: pa.ListArray, items: pa.Array, candidates: np.ndarray) -> np.ndarray:
-    """Count the baskets that hold each candidate by intersecting one bitmap per item."""
+
+def _bitmaps(baskets: pa.ListArray, items: pa.Array) -> np.ndarray:
+    """Give each item a row with one bit per basket."""
     item_numbers = pc.index_in(baskets.flatten(), items).fill_null(len(items)).to_numpy()
     basket_numbers = pc.list_parent_indices(baskets).to_numpy().astype(np.uint64)
     words, bits = np.divmod(basket_numbers, np.uint64(_WORD_BITS))
     bitmaps = np.zeros((len(items) + 1, len(baskets) // _WORD_BITS + 1), np.uint64)
     np.bitwise_or.at(bitmaps, (item_numbers, words), np.uint64(1) << bits)
-
-    counts = np.empty(len(candidates), np.int64)
-    for start in range(0, len(candidates), _CANDIDATES_PER_STEP):
-        step = slice(start, start + _CANDIDATES_PER_STEP)
-        shared = np.bitwise_and.reduce(bitmaps[candidates[step].T])
-        counts[step] = np.bitwise_count(shared).sum(axis=1)
-    return counts
+    return bitmaps
 
 
-def _frequent_among(
-    baskets: DataFrame, candidates: Sequence[Itemset], min_count: int
-) -> dict[Itemset, int]:
-    """Count equally large candidates in one pass and keep those that occur often enough."""
-    names = sorted({item for candidate in candidates for item in candidate})
-    numbers = {item: number for number, item in enumerate(names)}
-    numbered = np.array([[numbers[item] for item in each] for each in candidates], np.int32)
+def _count(baskets: DataFrame, candidates: pa.ListArray) -> DataFrame:
+    """Count, in one pass, the baskets that hold each candidate, by intersecting item bitmaps."""
+    items = candidates.values.unique()
+    numbered = _numbered(candidates, items)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, totals = pa.array(names), np.zeros(len(numbered), np.int64)
+        totals = np.zeros(len(numbered), np.int64)
         for batch in batches:
-            totals += _count_in_batch(batch["items"], items, numbered)
-        (seen,) = totals.nonzero()
-        yield pa.record_batch({"candidate": seen, "baskets": totals[seen]})
-
-    frequent = (
-        baskets.mapInArrow(count, "candidate long, baskets long")
-        .groupBy("candidate")
-        .agg(F.sum("baskets").alias("baskets"))
-        .where(f"baskets >= {min_count}")
-    )
-    return {candidates[number]: total for number, total in frequent.collect()}
+            bitmaps = _bitmaps(batch["items"], items)
+            for start in range(0, len(numbered), _SETS_PER_STEP):
+                step = slice(start, start + _SETS_PER_STEP)
+                shared = np.bitwise_and.reduce(bitmaps[numbered[step].T])
+                totals[step] += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
+        yield pa.record_batch({"items": candidates, "baskets": totals}).filter(totals > 0)
 
+    partial = baskets.mapInArrow(count, "items array<string>, baskets long")
+    return partial.groupBy("items").agg(F.sum("baskets").alias("basket_count"))
 
-def _count_levels(baskets: DataFrame, min_count: int) -> dict[Itemset, int] | None:
-    """Find all frequent itemsets with one pass per size, or ``None`` if they are too many."""
-    singles = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
-    popular = singles.where(f"count >= {min_count}").head(MAX_ITEMSETS + 1)
-    level = {(item,): total for item, total in popular}
-    found = {}
-    while level:
-        found.update(level)
-        candidates = list(itertools.islice(_next_candidates(list(level)), MAX_ITEMSETS))
-        if len(found) + len(candidates) > MAX_ITEMSETS:
-            return None
-        level = _frequent_among(baskets, candidates, min_count) if candidates else {}
-    return found
+
+def _next_candidates(level: DataFrame) -> DataFrame:
+    """Unite every two frequent sets that differ only in their last item."""
+    ends = level.selectExpr("slice(items, 1, size(items) - 1)", "element_at(items, -1)")
+    pairs = ends.toDF("prefix", "first").join(ends.toDF("prefix", "second"), "prefix")
+    return pairs.where("first < second").selectExpr("concat(prefix, array(first, second)) AS items")
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
@@ -122,26 +105,26 @@ def frequent_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be above 0 and at most 1, not {min_support}")
-    baskets = materialize(baskets.select("items"))
+    spark, baskets = baskets.sparkSession, materialize(baskets.select("items"))
     total = baskets.count()
-    min_count = math.ceil(Fraction(str(min_support)) * total)
-
-    counted = _count_levels(baskets, min_count)
-    if counted is not None:
-        schema = "items array<string>, basket_count long"
-        itemsets = small_table(baskets.sparkSession, counted.items(), schema)
-    else:
-        # Half a basket less keeps MLlib's floating-point threshold from landing one too high.
-        grown = FPGrowth(minSupport=(min_count - 0.5) / total).fit(baskets).freqItemsets
-        itemsets = materialize(grown.selectExpr("sort_array(items) items", "freq basket_count"))
-    return itemsets.withColumn("support", F.col("basket_count") / total)
+    is_frequent = f"basket_count >= {math.ceil(Fraction(str(min_support)) * total)}"
 
-
-def association_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
-    """Split the sets of ``frequent_itemsets`` in every way and keep the confident rules.
-
-    Both sides may hold several items, whereas MLlib's rules have a single consequent.
-    """
+    singles = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
+    singles = singles.selectExpr("array(item) AS items", "count AS basket_count")
+    found = level = materialize(singles.where(is_frequent))
+    while True:
+        folder = None
+        for chunk in _chunks(materialize(_next_candidates(level)), "items"):
+            folder = folder or scratch_folder(spark)
+            counted = _count(baskets, chunk["items"].chunk(0))
+            counted.where(is_frequent).write.parquet(folder, mode="append")
+        if folder is None:
+            return found.withColumn("support", F.col("basket_count") / total)
+        level = spark.read.schema(found.schema).parquet(folder)
+        found = found.union(level)
+
+
+def _confident_splits(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     splits = itemsets.selectExpr(
         "*", "explode(sequence(1L, shiftleft(1L, size(items)) - 1)) AS left_side"
     ).selectExpr(
@@ -161,15 +144,84 @@ def association_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
         .where(f"basket_count * {least.denominator}BD >= antecedent_count * {least.numerator}BD")
         .join(consequents, "consequents")
         .withColumn("confidence", F.expr("basket_count / antecedent_count"))
-        .selectExpr(
-            "antecedents",
-            "consequents",
-            "antecedent_support",
-            "consequent_support",
-            "support",
+        .withColumn("lift", F.expr("confidence / consequent_support"))
+    )
+
+
+def association_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
+    """Split the sets of ``frequent_itemsets`` in every way and keep the confident rules.
+
+    Both sides may hold several items, whereas MLlib's rules have a single consequent.
+    """
+    return _confident_splits(itemsets, min_confidence).selectExpr(
+        "antecedents",
+        "consequents",
+        "antecedent_support",
+        "consequent_support",
+        "support",
+        "confidence",
+        "lift",
+        "support - antecedent_support * consequent_support AS leverage",
+        "nvl(try_divide(1 - consequent_support, 1 - confidence), double('inf')) AS conviction",
+    )
+
+
+def _best_matches(baskets: DataFrame, rules: pa.Table, schema: str) -> DataFrame:
+    """Give each basket, for each item that it lacks, the best of the rules that it fulfils."""
+    (rules,) = rules.sort_by([(name, "ascending") for name in ("item", *_RULE_ORDER)]).to_batches()
+    items = pa.concat_arrays([rules["needed"].values, rules["item"]]).unique()
+    needed, offered = _numbered(rules["needed"], items), pc.index_in(rules["item"], items).to_numpy()
+    rules = rules.drop_columns("needed")
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        changes = np.flatnonzero(np.diff(offered)) + 1
+        edges = sorted({*changes, *range(0, len(rules), _SETS_PER_STEP), len(rules)})
+        for batch in batches:
+            bitmaps, keys = _bitmaps(batch["items"], items), batch.drop_columns("items")
+            served = bitmaps.copy()
+            for start, stop in itertools.pairwise(edges):
+                fulfilled = np.bitwise_and.reduce(bitmaps[needed[start:stop].T])
+                so_far = np.bitwise_or.accumulate(np.vstack([served[offered[start]], fulfilled]))
+                served[offered[start]], first = so_far[-1], fulfilled & ~so_far[:-1]
+                rule, basket = np.unpackbits(first.view(np.uint8), 1, bitorder="little").nonzero()
+                columns = [*keys.take(basket).columns, *rules.take(start + rule).columns]
+                yield pa.record_batch(columns, [*keys.column_names, *rules.column_names])
+
+    return baskets.mapInArrow(match, schema)
+
+
+def suggestions(
+    baskets: DataFrame, itemsets: DataFrame, min_confidence: float, separator: str = "|"
+) -> DataFrame:
+    """Suggest to each stored basket the items that it lacks and that a rule it fulfils leads to.
+
+    A row has the basket's key columns, the ``item``, its ``suggestion_rank`` by confidence and then
+    name, and the ``antecedents`` (joined by ``separator``), ``confidence`` and ``lift`` of its most
+    confident rule. Of equally confident rules the one with the lowest antecedents counts.
+    """
+    keys = baskets.drop("items").columns
+    # Two steps of long division give 36 digits, which tell any two fractions of counts apart.
+    scaled = f"basket_count * {10**18}BD"
+    rules = materialize(
+        _confident_splits(itemsets, min_confidence)
+        .where("size(consequents) = 1")
+        .select(
+            F.expr("antecedents AS needed"),
+            F.expr("consequents[0] AS item"),
+            F.array_join("antecedents", separator).alias("antecedents"),
             "confidence",
-            "confidence / consequent_support AS lift",
-            "support - antecedent_support * consequent_support AS leverage",
-            "nvl(try_divide(1 - consequent_support, 1 - confidence), double('inf')) AS conviction",
+            "lift",
+            F.expr(f"-({scaled} div antecedent_count) AS doubt"),
+            F.expr(f"-({scaled} % antecedent_count * {10**18}BD div antecedent_count) AS fine_doubt"),
         )
     )
+    folder = scratch_folder(baskets.sparkSession)
+    schema = f"{baskets.select(keys).schema.toDDL()}, {rules.drop('needed').schema.toDDL()}"
+    for chunk in _chunks(rules, "needed"):
+        _best_matches(baskets, chunk, schema).write.parquet(folder, mode="append")
+
+    matches = baskets.sparkSession.read.schema(schema).parquet(folder).repartition(*keys)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("doubt", "fine_doubt", "item"))
+    return first_per_key(matches, [*keys, "item"], _RULE_ORDER).select(
+        *keys, "item", rank.alias("suggestion_rank"), "antecedents", "confidence", "lift"
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import double_sql, literal_array, quoted
 from tallyhouse.functions.numbers import finite_sql
-from tallyhouse.operators.cleaning import floating_columns, text_columns
+from tallyhouse.operators.cleaning import floating_columns, numeric_columns, text_columns
 from tallyhouse.operators.quantiles import ColumnSummary, exact_quantiles, finite_values, summarize
 from tallyhouse.sources.tables import small_table
 
@@ -21,6 +21,7 @@ QUARTILES = (0.25, 0.5, 0.75)
 # A box plot's fences lie this many interquartile ranges beyond the box.
 FENCE_DISTANCE = 1.5
 
+_NUMBER_TYPES = {1: "bigint", 2: "double"}
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
@@ -74,16 +75,32 @@ def _with_column_names(measures: DataFrame, columns: Sequence[str]) -> DataFrame
     return names.join(measures, "column", "left")
 
 
-def infer_kinds(texts: DataFrame) -> DataFrame:
-    """Judge from all its values whether each text column is 'integer', 'floating' or 'text'."""
+def _judge_fields(texts: DataFrame) -> DataFrame:
+    """Give each ``column`` with values their count, their generality and whether all fit a type."""
     cells = ", ".join(map(quoted, texts.columns))
     fields = texts.selectExpr(f"posexplode(array({cells})) AS (column, field)").where("field != ''")
     field = fields["field"]
     generality = F.when(field.rlike(_WHOLE_NUMBER), 1).when(field.rlike(_NUMBER), 2).otherwise(3)
-    judged = fields.groupBy("column").agg(
-        F.max(generality).alias("generality"), F.count("*").alias("fields")
+    fits = """decode(
+        generality,
+        1, try_cast(field AS bigint) IS NOT NULL,
+        2, abs(try_cast(field AS double)) < double('inf'),
+        false
+    )"""
+    return (
+        fields.withColumn("generality", generality)
+        .groupBy("column")
+        .agg(
+            F.max("generality").alias("generality"),
+            F.count("*").alias("fields"),
+            F.bool_and(F.expr(fits)).alias("all_fit"),
+        )
     )
-    return _with_column_names(judged, texts.columns).selectExpr(
+
+
+def infer_kinds(texts: DataFrame) -> DataFrame:
+    """Judge from all its values whether each text column is 'integer', 'floating' or 'text'."""
+    return _with_column_names(_judge_fields(texts), texts.columns).selectExpr(
         "column_name",
         "column + 1 AS column_position",
         "decode(generality, 1, 'integer', 2, 'floating', 'text') AS inferred_kind",
@@ -91,19 +108,23 @@ def infer_kinds(texts: DataFrame) -> DataFrame:
     )
 
 
-def with_inferred_types(texts: DataFrame) -> DataFrame:
-    """Cast the text columns that ``infer_kinds`` finds to hold numbers.
+def with_inferred_types(texts: DataFrame, types: Mapping[str, str] | None = None) -> DataFrame:
+    """Cast the text columns that ``infer_kinds`` finds to hold numbers, or as ``types`` demands.
 
-    A whole number too large for a bigint fails the cast rather than being lost.
+    No value is lost to a type: a column stays text if a number in it is too large, and a value that
+    does not fit a demanded type is an error.
     """
-    types = {"integer": "bigint", "floating": "double"}
-    return texts.withColumns(
-        {
-            name: F.expr(f"CAST(nullif({quoted(name)}, '') AS {types[kind]})")
-            for name, _, kind, _ in infer_kinds(texts).collect()
-            if kind in types
-        }
-    )
+    if unknown := (types or {}).keys() - set(texts.columns):
+        raise ValueError(f"There is no column {', '.join(sorted(unknown))}.")
+    judged = _judge_fields(texts).where("all_fit").collect()
+    chosen = {texts.columns[row.column]: _NUMBER_TYPES[row.generality] for row in judged}
+
+    def typed(name: str, data_type: str) -> Column:
+        field = F.nullif(texts[quoted(name)], F.lit(""))
+        complaint = F.concat(F.lit(f"{name} is no {data_type}: "), field)
+        return F.when(field.isNotNull(), F.coalesce(field.try_cast(data_type), F.raise_error(complaint)))
+
+    return texts.withColumns({name: typed(name, to) for name, to in {**chosen, **(types or {})}.items()})
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -121,6 +142,20 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def first_look(rows: DataFrame) -> DataFrame:
+    """Give each column of any table its type and missing cells, and a numeric one its summary."""
+    types = literal_array([data_type for _, data_type in rows.dtypes], "string")
+    overview = column_overview(rows).select(
+        "column_name",
+        "column_position",
+        F.element_at(types, F.col("column_position")).alias("column_type"),
+        "row_count",
+        F.lit(len(rows.columns)).alias("column_count"),
+        "null_count",
+    )
+    return overview.join(describe(rows, numeric_columns(rows)), "column_name", "left")
+
+
 def approximate_percentiles(
     rows: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float = 0.0002
 ) -> DataFrame:

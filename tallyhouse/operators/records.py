@@ -2,20 +2,21 @@
 
 Containers and fields are chosen by selectors such as ``li`` or ``div.price``.
 
-``extract_records`` is the fast way, for pages from a template that closes its records and fields
-and nests no more than five elements of the same tag name in them. ``extract_records_leniently``
-tracks the open elements as a browser does, and so copes with any nesting and with missing or stray
-end tags.
+``extract_records`` is the fast way, for pages from a template that closes its records and fields.
+``extract_records_leniently`` tracks the open elements as a browser does, and so copes with missing
+or stray end tags. Both follow nesting to any depth.
 """
 
+import itertools
 import re
 from bisect import bisect_right
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence, Set
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence, Set
+from dataclasses import dataclass, replace
 from operator import attrgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,42 +51,27 @@ _ENDS_PARAGRAPH = frozenset(
     h5 h6 header hr li main menu nav ol p pre section table ul""".split()
 )
 
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+# HTML elements that can come before the body. Any other, or any text outside them, begins it.
+_BEFORE_BODY = frozenset("head html noscript template title".split())
+
+_RECORDS = pa.list_(pa.list_(pa.string()))
+
 
 def _record_rows(
-    pages: DataFrame,
-    records: Column,
-    fields: Mapping[str, str],
-    number: str,
-    text_of: Callable[[Column], Column],
+    pages: DataFrame, passed: Sequence[str], records: Column, fields: Sequence[str], number: str
 ) -> DataFrame:
-    """Unpack ``records``, each page's array of arrays of field contents, into rows and columns."""
-    passed = [name for name in pages.columns if name != "html"]
-    rows = pages.select(*passed, F.posexplode(records).alias("_place", "_contents"))
+    """Unpack ``records``, each page's array of arrays of field texts, into rows and columns."""
+    rows = pages.select(*passed, F.posexplode(records).alias("_place", "_fields"))
     texts = rows.select(
         *passed,
         F.expr("_place + 1").alias(number),
-        *(text_of(F.get("_contents", place)).alias(name) for place, name in enumerate(fields)),
+        *(strip(F.get("_fields", place)).alias(name) for place, name in enumerate(fields)),
     )
     return texts.replace("", None, subset=list(fields))
 
 
-def extract_records(
-    pages: DataFrame, container: str, fields: Mapping[str, str], number: str = "record_no"
-) -> DataFrame:
-    """Give one row per container in the ``html`` column, numbered from 1 within its page.
-
-    Each field is the text of the container's first element that fits its selector, or null if that
-    is missing or empty. The other columns of ``pages`` pass through. Comments and scripts are
-    ignored.
-    """
-    selectors = list(fields.values())
-    found = F.transform(
-        markup.all_elements(pages["html"], container),
-        lambda record: markup.first_elements(record, selectors),
-    )
-    return _record_rows(pages, found, fields, number, markup.shown_text)
-
-
 @dataclass
 class _Element:
     """An element's start tag, and the places in the page's pieces of its first and last text."""
@@ -117,8 +103,10 @@ def _elements(pieces: Sequence[str]) -> list[_Element]:
     for place in range(1, len(pieces), 2):
         slash, name = _TAG_NAME.match(pieces[place].lower()).groups()
         if slash:
-            end(place, {name})
+            end(place, _HEADINGS if name in _HEADINGS else {name})
             continue
+        if name in _HEADINGS and still_open and still_open[-1].name in _HEADINGS:
+            end(place, _HEADINGS)
         if name in _ENDS_PARAGRAPH:
             end(place, {"p"})
         if name in _ENDED_BY:
@@ -127,26 +115,97 @@ def _elements(pieces: Sequence[str]) -> list[_Element]:
             elements.append(_Element(name, pieces[place], place + 1, len(pieces) - 1))
             still_open.append(elements[-1])
             open_names[name] += 1
+    return _with_body(elements, pieces)
+
+
+def _with_body(elements: list[_Element], pieces: Sequence[str]) -> list[_Element]:
+    """Add the body to a page that has content but leaves out the optional start tag."""
+    if any(element.name == "body" for element in elements):
+        return elements
+    leading = list(itertools.takewhile(lambda element: element.name in _BEFORE_BODY, elements))
+    following = elements[len(leading) :]
+    latest = following[0].first - 2 if following else len(pieces)
+    in_head = [element.last + 2 for element in leading if element.name not in ("html", "head")]
+    first = min(max(in_head, default=0), latest)
+    if not following and not "".join(pieces[first::2]).strip():
+        return elements
+    return [*leading, _Element("body", "<body>", first, len(pieces) - 1), *following]
+
+
+def _paired_elements(pieces: Sequence[str]) -> list[_Element]:
+    """List the elements of a page, each ended only by the end tag that matches it."""
+    elements, still_open = [], defaultdict(list)
+    for place in range(1, len(pieces), 2):
+        slash, name = _TAG_NAME.match(pieces[place].lower()).groups()
+        if not slash:
+            elements.append(_Element(name, pieces[place], place + 1, len(pieces) - 1))
+            still_open[name].append(elements[-1])
+        elif still_open[name]:
+            still_open[name].pop().last = place - 1
     return elements
 
 
-def _read_records(page: str, container: re.Pattern, fields: list[re.Pattern]) -> list[list[str]]:
-    """Give the field texts of each container in a page."""
-    pieces = _TAGS.split(page)
-    elements = _elements(pieces)
-    selected = [[element for element in elements if field.match(element.tag)] for field in fields]
+def _read_records(page: str, selectors: Sequence[re.Pattern], lenient: bool) -> list[list[str]]:
+    """Give the field texts of each container in a page; the container's selector comes first."""
+    pieces = _TAGS.split(page.replace("\x00", ""))
+    elements = _elements(pieces) if lenient else _paired_elements(pieces)
+    records, *selected = ([e for e in elements if wanted.match(e.tag)] for wanted in selectors)
+    if not lenient:
+        ends = [*(record.first - 2 for record in records[1:]), len(pieces)]
+        records = [replace(record, last=min(record.last, end)) for record, end in zip(records, ends)]
 
     def first_text(record: _Element, candidates: Sequence[_Element]) -> str:
         after = bisect_right(candidates, record.first, key=attrgetter("first"))
         if after == len(candidates) or candidates[after].first > record.last:
             return ""
-        texts = pieces[candidates[after].first : candidates[after].last + 1 : 2]
+        texts = pieces[candidates[after].first : min(candidates[after].last, record.last) + 1 : 2]
         return decode_entities("".join(texts))
 
-    records = (element for element in elements if container.match(element.tag))
     return [[first_text(record, candidates) for candidates in selected] for record in records]
 
 
+def _compiled(container: str, fields: Mapping[str, str]) -> list[re.Pattern]:
+    return [re.compile(markup.start_tag(each), re.ASCII) for each in (container, *fields.values())]
+
+
+def extract_records(
+    pages: DataFrame, container: str, fields: Mapping[str, str], number: str = "record_no"
+) -> DataFrame:
+    """Give one row per container in the ``html`` column, numbered from 1 within its page.
+
+    Each field is the text of the container's first element that fits its selector, or null if that
+    is missing or empty. The other columns of ``pages`` pass through. Comments and scripts are
+    ignored. Pages are scanned in the JVM. Python sees only the texts that hold a character
+    reference, for which Spark has no function, and the pages that the scan could not follow.
+    """
+    selectors = _compiled(container, fields)
+
+    @F.arrow_udf("array<array<string>>")
+    def finish(encoded: pa.Array, unread: pa.Array) -> pa.Array:
+        texts = encoded.values.values
+        decoded = pa.array(map(decode_entities, texts.drop_null().to_pylist()), texts.type)
+        texts = pc.replace_with_mask(texts, texts.is_valid(), decoded)
+        scanned = pa.ListArray.from_arrays(
+            encoded.offsets, pa.ListArray.from_arrays(encoded.values.offsets, texts)
+        )
+        read = [page and _read_records(page, selectors, lenient=False) for page in unread.tolist()]
+        return pc.coalesce(pa.array(read, _RECORDS), scanned.cast(_RECORDS))
+
+    passed = [name for name in pages.columns if name != "html"]
+    contents = F.transform("_found", lambda own: markup.first_elements(own, list(fields.values())))
+    lost = markup.ran_to_end(F.col("_found")) | F.exists("_contents", markup.ran_to_end)
+    texts = F.transform("_contents", lambda own: F.transform(own, markup.without_tags))
+    encoded = "transform(_texts, own -> transform(own, text -> if(contains(text, '&'), text, null)))"
+    finished = (
+        pages.withColumn("_found", markup.all_elements(pages["html"], container))
+        .withColumn("_contents", contents)
+        .withColumn("_texts", F.when(~lost, texts))
+        .withColumn("_rest", finish(F.expr(encoded), F.expr("if(_texts IS NULL, html, null)")))
+    )
+    records = F.zip_with("_rest", "_texts", lambda a, b: F.zip_with(a, b, F.nvl))
+    return _record_rows(finished, passed, F.coalesce(records, "_rest"), list(fields), number)
+
+
 def extract_records_leniently(
     pages: DataFrame, container: str, fields: Mapping[str, str], number: str = "record_no"
 ) -> DataFrame:
@@ -155,12 +214,12 @@ def extract_records_leniently(
     An unclosed element ends with its parent, or where the next paragraph, item or cell begins.
     A record inside another gets a row of its own and also counts as part of the outer one.
     """
-    selectors = [container, *fields.values()]
-    outer, *inner = [re.compile(markup.start_tag(selector), re.ASCII) for selector in selectors]
+    selectors = _compiled(container, fields)
 
     @F.arrow_udf("array<array<string>>")
     def read_records(htmls: pa.Array) -> pa.Array:
-        records = [_read_records(page.as_py() or "", outer, inner) for page in htmls]
-        return pa.array(records, pa.list_(pa.list_(pa.string())))
+        records = [_read_records(page.as_py() or "", selectors, lenient=True) for page in htmls]
+        return pa.array(records, _RECORDS)
 
-    return _record_rows(pages, read_records("html"), fields, number, strip)
+    passed = [name for name in pages.columns if name != "html"]
+    return _record_rows(pages, passed, read_records("html"), list(fields), number)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import itemsets, profiling
 from tallyhouse.operators.encoding import Vocabulary
 from tallyhouse.sources.code_lists import read_menu
-from tallyhouse.sources.storage import OutputFolder
+from tallyhouse.sources.storage import OutputFolder, materialize
 from tallyhouse.sources.tables import read_table
 
 BASKET_KEY = ("customer_id",)
@@ -99,6 +99,21 @@ def association_rules(
     return _rule_report(_frequent(spark, data_dir, basket_key, min_support), min_confidence)
 
 
+def basket_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
+    """Rank, for every customer, the products not yet bought that the association rules suggest."""
+    purchases = _named_purchases(spark, data_dir)
+    baskets = materialize(itemsets.build_baskets(purchases, BASKET_KEY, "product_name"))
+    frequent = itemsets.frequent_itemsets(baskets, min_support)
+    suggested = itemsets.suggestions(baskets, frequent, min_confidence, NAME_SEPARATOR)
+    return suggested.withColumnRenamed("item", "product_name")
+
+
 def basket_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build each customer's basket and its row of the customer-by-product table of 0s and 1s.
 

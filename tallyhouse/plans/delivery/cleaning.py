@@ -15,8 +15,11 @@ CANCELLATIONS = ("Restaurant Cancellation", "Customer Cancellation")
 TOPPING_LISTS = ("exclusions", "extras")
 
 
-def clean_runs(raw: DataFrame) -> DataFrame:
-    """Parse the couriers' hand-typed times, distances, durations and cancellations."""
+def clean_runs(raw: DataFrame, *passed: str) -> DataFrame:
+    """Parse the couriers' hand-typed times, distances, durations and cancellations.
+
+    The columns named in ``passed`` stay as they are.
+    """
     return raw.select(
         "order_id",
         "runner_id",
@@ -24,6 +27,7 @@ def clean_runs(raw: DataFrame) -> DataFrame:
         text.measure(raw["distance"], "km").alias("distance_km"),
         text.joined_digits(raw["duration"], "int").alias("duration_min"),
         text.keep_allowed(raw["cancellation"], CANCELLATIONS).alias("cancellation"),
+        *passed,
     )
 
 

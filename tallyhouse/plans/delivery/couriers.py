@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import minute_number
 from tallyhouse.functions.numbers import truncated_mean, truncated_quotient
-from tallyhouse.operators.joins import join_children
 from tallyhouse.plans.delivery.cleaning import delivered
 
 
@@ -68,7 +67,7 @@ def distance_by_customer(runs: DataFrame, lines: DataFrame) -> DataFrame:
     """
     line_counts = lines.groupBy("order_id", "customer_id").count()
     return (
-        join_children(runs.select("order_id", "distance_km"), line_counts, "order_id")
+        runs.join(line_counts, "order_id", "left")
         .withColumn("weight", F.expr("if(distance_km IS NULL, null, coalesce(count, 1))"))
         .groupBy("customer_id")
         .agg(F.expr("sum(distance_km * weight) / sum(weight) AS avg_distance_km"))

@@ -99,8 +99,9 @@ def delivered_pizza_detail(
 
     Stores ``order_ratings`` on the way.
     """
-    ratings = order_ratings(spark, data_dir, output_dir)
-    return orders.delivered_pizzas(_runs(spark, data_dir), _lines(spark, data_dir), ratings)
+    order_ratings(spark, data_dir, output_dir)
+    rated_runs = cleaning.clean_runs(read_table(spark, data_dir, "runner_orders"), "score")
+    return orders.delivered_pizzas(rated_runs, _lines(spark, data_dir))
 
 
 def deliveries_by_runner(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import minutes_between, start_of_hour, weekday_name
 from tallyhouse.functions.numbers import sum_or_zero
-from tallyhouse.operators.joins import join_children, join_lookup
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.plans.delivery.cleaning import delivered
 from tallyhouse.plans.delivery.couriers import speed_km_per_hour
 from tallyhouse.plans.delivery.kitchen import with_pizza_name
@@ -67,7 +67,7 @@ def ordered_by_customer(runs: DataFrame, lines: DataFrame, pizzas: DataFrame) ->
     """Count each customer's pizzas per name, over all orders that were handed to a courier."""
     counts = _named_pizzas(lines, pizzas, "customer_id")
     return (
-        join_children(runs.select("order_id"), counts, "order_id")
+        runs.join(counts, "order_id", "left")
         .groupBy("customer_id", "pizza_name")
         .agg(sum_or_zero("named").alias("ordered_pizza"))
     )
@@ -108,10 +108,10 @@ def volume_by_hour_and_weekday(lines: DataFrame) -> DataFrame:
     )
 
 
-def delivered_pizzas(runs: DataFrame, lines: DataFrame, ratings: DataFrame) -> DataFrame:
+def delivered_pizzas(rated_runs: DataFrame, lines: DataFrame) -> DataFrame:
     """Give every delivered pizza with its order's courier, rating, times, size and speed."""
     sizes = lines.groupBy("order_id").agg(F.count("*").alias("total_number_pizza"))
-    orders = delivered(runs).join(ratings, "order_id", "left").join(sizes, "order_id", "left")
+    orders = delivered(rated_runs).join(sizes, "order_id", "left")
     empty_orders = orders.where("total_number_pizza IS NULL").fillna({"total_number_pizza": 0})
     pizzas = join_lookup(lines, orders, ["order_id"], "inner")
     wait = minutes_between(F.col("order_time"), F.col("pickup_time"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.models.classification import fit_kernel_svm, fit_logistic, fit_tree
 from tallyhouse.models.comparison import fit_models, with_predictions
 from tallyhouse.operators.cleaning import all_finite
-from tallyhouse.operators.sampling import TRAIN, balance_classes, split_label
+from tallyhouse.operators.sampling import TRAIN, balance_classes, sample_exactly, split_label
 from tallyhouse.operators.scaling import Scaler
 from tallyhouse.sources.schemas import CARD_SCORE_COLUMNS
 from tallyhouse.sources.storage import materialize
@@ -19,6 +19,10 @@ LABEL = "is_fraud"
 FEATURES = ("elapsed_s", *CARD_SCORE_COLUMNS, "amount")
 MODELS = LOGISTIC, TREE, SVM = ("logistic_class", "tree_class", "svm_class")
 
+# An unpruned tree has up to two nodes per training row, and every task needs all of them.
+MAX_TRAIN_ROWS = 500_000
+UNUSED = "unused"
+
 
 def _model_input(payments: DataFrame, scaler: Scaler) -> DataFrame:
     return payments.withColumns(
@@ -26,14 +30,22 @@ def _model_input(payments: DataFrame, scaler: Scaler) -> DataFrame:
     ).drop(*FEATURES)
 
 
-def compare_on_balanced_classes(payments: DataFrame, seed: int = 0) -> DataFrame:
+def compare_on_balanced_classes(
+    payments: DataFrame, seed: int = 0, max_train_rows: int = MAX_TRAIN_ROWS
+) -> DataFrame:
     """Balance and split the complete payments, and give the class that each model predicts.
 
-    The scaling, like the models, is learned from the training rows only.
+    The scaling, like the models, is learned from the training rows only. Those are at most
+    ``max_train_rows``, drawn at random; the rest of their share has the split 'unused'.
     """
     balanced = balance_classes(payments.where(all_finite(FEATURES)), [KEY], LABEL, seed)
     rows = materialize(balanced.withColumn("split", split_label([KEY], seed=seed)))
     is_training = F.col("split") == TRAIN
+    if rows.where(is_training).count() > max_train_rows:
+        keys = rows.where(is_training).select(KEY, F.lit(True).alias("drawn"))
+        marked = rows.join(sample_exactly(keys, [KEY], max_train_rows, f"fit {seed}"), KEY, "left")
+        split = F.when(is_training & F.isnull("drawn"), UNUSED).otherwise(F.col("split"))
+        rows = materialize(marked.withColumn("split", split).drop("drawn"))
     rows = _model_input(rows, Scaler.learn(rows.where(is_training), FEATURES))
     fitters = {
         LOGISTIC: fit_logistic,

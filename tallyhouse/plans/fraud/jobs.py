@@ -25,18 +25,26 @@ def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_model_comparison(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = 0,
+    max_train_rows: int = classifiers.MAX_TRAIN_ROWS,
 ) -> DataFrame:
     """Compare logistic regression, a decision tree and a kernel SVM on balanced classes.
 
     Stores ``fraud_predictions``, ``fraud_missing_cells``, ``fraud_class_counts`` and
     ``fraud_confusion_matrices``. The test rows are balanced too, and the matrices say so: their
     error rates do not carry over to real traffic, in which fraud is rare.
+
+    The models learn from at most ``max_train_rows`` payments, which bounds the size of the tree.
+    Further ones that are not held out have the split 'unused', and are predicted like the rest.
     """
     payments = _payments(spark, data_dir)
     output = OutputFolder(spark, output_dir)
     predictions = output.replace(
-        "fraud_predictions", classifiers.compare_on_balanced_classes(payments, seed)
+        "fraud_predictions", classifiers.compare_on_balanced_classes(payments, seed, max_train_rows)
     )
     held_out = predictions.where(predictions["split"] == TEST)
     matrices = confusion_matrices(held_out, LABEL, classifiers.MODELS)

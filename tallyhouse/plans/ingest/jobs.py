@@ -1,17 +1,22 @@
 """Entry points for exchanging and auditing tables."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.literals import quoted
 from tallyhouse.operators import profiling
 from tallyhouse.operators.cleaning import nullify_non_finite
 from tallyhouse.operators.records import extract_records_leniently
+from tallyhouse.session import concurrently
 from tallyhouse.sources.csv_files import read_csv, write_csv
-from tallyhouse.sources.storage import OutputFolder
-from tallyhouse.sources.tables import read_pages, read_table
+from tallyhouse.sources.storage import OutputFolder, materialize
+from tallyhouse.sources.tables import read_pages, read_table, table_path
 
 MODELLING_INPUTS = ("purchases", "loyalty_members", "houses", "card_transactions")
+PREVIEW_ROWS = 5
 
 # What is taken from a page unless the caller chooses otherwise: its outline.
 PAGE_BODY = "body"
@@ -50,6 +55,12 @@ def csv_typed_round_trip(
     return read_csv(spark, path, replies.schema, keep_empty_text=False)
 
 
+def _export_houses(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
+    path = OutputFolder(spark, output_dir).path("house_export")
+    write_csv(nullify_non_finite(read_table(spark, data_dir, "houses")), path)
+    return path
+
+
 def csv_type_inference(
     spark: SparkSession,
     data_dir: str,
@@ -61,12 +72,65 @@ def csv_type_inference(
 
     Without a ``csv_path`` it judges the house sales, exported as the CSV folder ``house_export``.
     """
-    if csv_path is None:
-        csv_path = OutputFolder(spark, output_dir).path("house_export")
-        write_csv(nullify_non_finite(read_table(spark, data_dir, "houses")), csv_path)
+    csv_path = csv_path or _export_houses(spark, data_dir, output_dir)
     return profiling.infer_kinds(read_csv(spark, csv_path))
 
 
+def _load_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None) -> DataFrame:
+    return profiling.with_inferred_types(read_csv(spark, path, keep_empty_text=False), types)
+
+
+def csv_inferred_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    csv_path: str | None = None,
+    types: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Load CSV files that come without a schema, with each column typed from all its values.
+
+    An empty field is null. ``types`` forces the type of some columns, as ``{"zipcode": "string"}``
+    does to keep leading zeros. Without a ``csv_path`` it loads the house sales, exported as the CSV
+    folder ``house_export``.
+    """
+    return _load_csv(spark, csv_path or _export_houses(spark, data_dir, output_dir), types)
+
+
+def table_first_look(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    tables: Sequence[str] = MODELLING_INPUTS,
+    preview_order: Mapping[str, Sequence[str]] | None = None,
+    types: Mapping[str, Mapping[str, str]] | None = None,
+) -> DataFrame:
+    """Give the shape, column types, missing values and numeric summary of any tables.
+
+    A table is ``<name>.parquet``, or ``<name>.csv`` typed as by ``csv_inferred_load`` with
+    ``types[name]``. Its first five rows are stored as ``<name>_preview``, sorted by the columns in
+    ``preview_order[name]`` (descending after a '-'), or else by all its plain columns.
+    """
+    output = OutputFolder(spark, output_dir)
+
+    def look_at(name: str) -> DataFrame:
+        path = table_path(spark, data_dir, name)
+        if path.endswith(".csv"):
+            rows = materialize(_load_csv(spark, path, (types or {}).get(name)))
+        else:
+            rows = spark.read.parquet(path)
+        plain = [column for column, data_type in rows.dtypes if "<" not in data_type]
+        order = [
+            F.asc_nulls_last(quoted(key)) if key in plain else F.desc(quoted(key.removeprefix("-")))
+            for key in (preview_order or {}).get(name, plain)
+        ]
+        output.replace(f"{name}_preview", (rows.orderBy(order) if order else rows).limit(PREVIEW_ROWS))
+        return profiling.first_look(rows).select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.union, concurrently(spark, [partial(look_at, name) for name in tables]))
+
+
 def missing_cell_summary(
     spark: SparkSession, data_dir: str, *, tables: Sequence[str] = MODELLING_INPUTS
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.plans.loyalty import analyses
 from tallyhouse.plans.loyalty.analyses import BONUS_PRODUCT
 from tallyhouse.sources.code_lists import read_menu
@@ -50,7 +51,7 @@ def loyalty_report(
     SQL as the view ``loyalty_purchases``.
     """
     sales, members = _sales(spark, data_dir), _members(spark, data_dir)
-    analyses.with_join_date(sales, members).createOrReplaceTempView(PURCHASES_VIEW)
+    join_lookup(sales, members, ["customer_id"]).createOrReplaceTempView(PURCHASES_VIEW)
     report = analyses.customer_report(sales, members, bonus_product)
     return OutputFolder(spark, output_dir).replace("loyalty_report", report)
 

@@ -2,6 +2,7 @@
 
 Each stage stores one table, and later stages read only stored tables. A stage whose table is
 finished is skipped; one that was interrupted is written afresh, so nothing is ever duplicated.
+The folder remembers its seed and input files, so a stage is never reused for others.
 """
 
 from collections.abc import Callable
@@ -15,9 +16,10 @@ from tallyhouse.plans.rentals import listings, locations, rents
 from tallyhouse.session import concurrently
 from tallyhouse.sources.code_lists import read_neighborhoods
 from tallyhouse.sources.schemas import SCHEMAS
-from tallyhouse.sources.storage import OutputFolder, is_finished
-from tallyhouse.sources.tables import read_pages, read_table
+from tallyhouse.sources.storage import OutputFolder, files_signature, is_finished
+from tallyhouse.sources.tables import read_pages, read_table, table_path
 
+_INPUTS = ("listing_pages", "geocoder_replies", "rent_requests", "code_lists")
 _CHECKED_SCHEMA = f"{SCHEMAS['rent_requests']}, violations array<string>, is_valid boolean"
 _ANSWER_SCHEMA = "request_id bigint, neighborhood string, predicted_rent bigint"
 
@@ -93,6 +95,9 @@ def _summary(
 
 def run(spark: SparkSession, data_dir: str, output: OutputFolder, seed: int) -> DataFrame:
     """Run the stages that are not finished yet, and sum the results up per neighbourhood."""
+    inputs = files_signature(spark, [table_path(spark, data_dir, name) for name in _INPUTS])
+    output.pin("inputs", inputs)
+    output.pin("seed", str(seed))
     pages = read_pages(spark, data_dir, "listing_pages").select("page_id", "html")
     replies = read_table(spark, data_dir, "geocoder_replies")
     requests = read_table(spark, data_dir, "rent_requests")

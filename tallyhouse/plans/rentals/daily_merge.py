@@ -4,9 +4,9 @@ A home keeps its earliest card and its earliest date. Both are minimums, so merg
 the days in another order, gives the same table.
 """
 
-import datetime
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.rentals import listings
@@ -34,34 +34,47 @@ def _earliest(cards: DataFrame, *within: str) -> DataFrame:
 
 
 def merge_batch(table: KeyedTable, homes: DataFrame, label: str) -> None:
-    """Merge one row per home into the table. Only the homes of the batch are written."""
-    table.upsert(_earliest(table.rows_matching(homes).unionByName(homes)), label)
+    """Merge one row per home into the table. Only the homes of the batch are read or written."""
+    table.upsert(homes, label)
 
 
-def _pending_days(pages: DataFrame, table: KeyedTable) -> dict[datetime.date, str]:
-    """Give the label of each day that is still to be merged, oldest first.
+def _pending_days(pages: DataFrame, table: KeyedTable) -> dict[str, Row]:
+    """Give, by label and oldest first, each ``day`` still to be merged with its range of page ids.
 
     The label holds the day's number of pages, so a day is merged again when late pages turn up.
     """
     merged = table.labels()
-    days = sorted(pages.groupBy("day").count().collect())
-    labels = {day: f"{day}-{count}-pages" for day, count in days}
-    return {day: label for day, label in labels.items() if label not in merged}
+    days = pages.groupBy("day").agg(
+        F.count("*").alias("pages"), F.min("page_id").alias("low"), F.max("page_id").alias("high")
+    )
+    labelled = {f"{row.day}-{row.pages}-pages": row for row in sorted(days.collect())}
+    return {label: row for label, row in labelled.items() if label not in merged}
+
+
+def _fetched_on(days: Iterable[Row]) -> str:
+    """SQL text that selects days by ranges of stored columns, which lets a scan skip the rest."""
+    return " OR ".join(
+        f"""fetched_at >= TIMESTAMP_NTZ '{row.day}'
+        AND fetched_at < TIMESTAMP_NTZ '{row.day}' + INTERVAL 1 DAY
+        AND page_id BETWEEN {row.low} AND {row.high}"""
+        for row in days
+    )
 
 
 def merge_new_days(pages: DataFrame, path: str) -> DataFrame:
     """Merge the days of ``fetched_at`` that the table at ``path`` lacks, and return the table.
 
-    The pending days are extracted in one pass over the pages and then merged one by one.
+    The pending days are extracted in one pass over their pages and then merged one by one.
     """
     spark = pages.sparkSession
-    table = KeyedTable(spark, path, SCHEMA, HOME_KEY)
-    pages = pages.selectExpr("page_id", "html", "date(fetched_at) AS day")
+    table = KeyedTable(spark, path, SCHEMA, HOME_KEY, combine=_earliest)
+    pages = pages.withColumn("day", F.to_date("fetched_at"))
     pending = _pending_days(pages, table)
     if pending:
-        cards = listings.extract_cards(pages.where(pages["day"].isin(list(pending))))
+        new_pages = pages.where(_fetched_on(pending.values())).select("page_id", "html", "day")
+        cards = listings.extract_cards(new_pages)
         seen = listings.parse_cards(cards, "day").selectExpr("*", "day AS first_seen")
         batches = replace_table(_earliest(seen, "day"), f"{scratch_folder(spark)}/days", ["day"])
-        for day, label in pending.items():
-            merge_batch(table, batches.where(batches["day"] == day).drop("day"), label)
+        for label, row in pending.items():
+            merge_batch(table, batches.where(batches["day"] == row.day).drop("day"), label)
     return table.read()

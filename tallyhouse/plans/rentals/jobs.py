@@ -19,7 +19,7 @@ from tallyhouse.plans.rentals.listings import CARD_KEY, HOME_KEY
 from tallyhouse.plans.rentals.rents import BOOSTED, LASSO, LINEAR, RENT
 from tallyhouse.sources.code_lists import read_neighborhoods
 from tallyhouse.sources.csv_files import read_csv, replace_csv, write_csv
-from tallyhouse.sources.storage import OutputFolder, materialize
+from tallyhouse.sources.storage import OutputFolder, matching_paths, materialize
 from tallyhouse.sources.tables import read_pages, read_table
 
 MODEL_TABLE = "rent_model"
@@ -64,13 +64,15 @@ def listings_extract(
 ) -> DataFrame:
     """Turn stored search pages into raw listing records.
 
-    Appends them to the headerless CSV folder ``raw_listings`` and returns all that it holds. When
+    Appends them to the headerless CSV folder ``raw_listings`` and returns what this run added. When
     the site changes its markup, ``card`` and ``fields`` take the new selectors.
     """
     cards = listings.extract_cards(_pages(spark, data_dir), card, fields)
     path = OutputFolder(spark, output_dir).path("raw_listings")
+    earlier = set(matching_paths(spark, f"{path}/part-*"))
     write_csv(cards, path, header=False, append=True)
-    return read_csv(spark, path, cards.schema, header=False)
+    added = [file for file in matching_paths(spark, f"{path}/part-*") if file not in earlier]
+    return read_csv(spark, added, cards.schema, header=False)
 
 
 def listings_refine(
@@ -255,6 +257,7 @@ def rent_request_scoring(
     output_dir: str | None = None,
     *,
     model_path: str | None = None,
+    refined_path: str | None = None,
 ) -> DataFrame:
     """Answer every rent request in whole euros with a saved model; stores ``rent_answers``.
 
@@ -262,7 +265,7 @@ def rent_request_scoring(
     """
     if model_path is None:
         model_path = OutputFolder(spark).path(MODEL_TABLE)
-        _save_served_model(_priced(spark, data_dir, refined_path=None), model_path)
+        _save_served_model(_priced(spark, data_dir, refined_path), model_path)
     requests = read_table(spark, data_dir, "rent_requests")
     answers = rents.answers(requests, WeightTable.load(spark, model_path))
     return OutputFolder(spark, output_dir).replace("rent_answers", answers)
@@ -273,6 +276,7 @@ def rentals_end_to_end(
 ) -> DataFrame:
     """Run extract, refine, geocode, map, train and score, and sum it up per neighbourhood.
 
-    ``output_dir`` belongs to one run. Naming it again resumes that run from its finished stages.
+    ``output_dir`` belongs to one run. Naming it again resumes that run from its finished stages,
+    and is an error if the seed or the input files are not the same.
     """
     return chain.run(spark, data_dir, OutputFolder(spark, output_dir), seed)

@@ -14,9 +14,7 @@ from tallyhouse.operators.scaling import Scaler
 from tallyhouse.sources.tables import small_table
 
 KEY = "customer_id"
-
-# The curve is read by eye, so its runs can stop while the centres still move a little.
-_ELBOW_TOLERANCE = 1e-3
+PROFILE_SCHEMA = "segment int, feature string, mean_z double, member_count bigint, share double"
 
 
 class Segmentation(NamedTuple):
@@ -40,10 +38,12 @@ def _cluster(
         return fit_kmeans(train, ks, **options)
 
 
-def segment(members: DataFrame, features: Sequence[str], k: int, seed: int) -> Segmentation:
+def segment(
+    members: DataFrame, features: Sequence[str], k: int, seed: int, tolerance: float
+) -> Segmentation:
     """Group the members who have every feature into ``k`` segments."""
     scaled = scaled_members(members, features)
-    found = _cluster(scaled, features, [k], seed=seed)[k]
+    found = _cluster(scaled, features, [k], seed=seed, tolerance=tolerance)[k]
     assigned = scaled.withColumn("segment", nearest_centre(features, found.centres))
     distance = F.get(squared_distances(features, found.means), "segment").alias("squared_distance")
     profiles = small_table(
@@ -53,15 +53,17 @@ def segment(members: DataFrame, features: Sequence[str], k: int, seed: int) -> S
             for number, size in enumerate(found.sizes)
             for feature, mean in zip(features, found.means[number])
         ],
-        "segment int, feature string, mean_z double, member_count bigint, share double",
+        PROFILE_SCHEMA,
     )
     return Segmentation(assigned.select(KEY, "segment", distance), profiles)
 
 
-def elbow_curve(members: DataFrame, features: Sequence[str], max_k: int, seed: int) -> DataFrame:
+def elbow_curve(
+    members: DataFrame, features: Sequence[str], max_k: int, seed: int, tolerance: float
+) -> DataFrame:
     """Give the within-cluster sum of squares for 1 to ``max_k`` clusters."""
     scaled = scaled_members(members, features)
-    curve = _cluster(scaled, features, range(1, max_k + 1), seed=seed, tolerance=_ELBOW_TOLERANCE)
+    curve = _cluster(scaled, features, range(1, max_k + 1), seed=seed, tolerance=tolerance)
     return small_table(
         members.sparkSession,
         [(k, found.sizes.sum(), found.cost) for k, found in curve.items()],

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.models.clustering import TOLERANCE
 from tallyhouse.operators import profiling
 from tallyhouse.operators.scaling import Scaler
 from tallyhouse.plans.segments import analyses
@@ -36,13 +37,15 @@ def customer_segments(
     k: int = SEGMENT_COUNT,
     features: Sequence[str] = FEATURES,
     seed: int = 0,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Group the customers into k-means segments by their scaled spending.
 
+    The fit ends when a pass gains less than ``tolerance`` of the sum of squares.
     Stores ``customer_segments``, ``segment_profiles`` and ``segment_missing_cells``.
     """
     members = _members(spark, data_dir)
-    segmentation = analyses.segment(members, features, k, seed)
+    segmentation = analyses.segment(members, features, k, seed, tolerance)
     segments, *_ = OutputFolder(spark, output_dir).replace_all(
         {
             "customer_segments": segmentation.members,
@@ -60,9 +63,17 @@ def segment_profiles(
     k: int = SEGMENT_COUNT,
     features: Sequence[str] = FEATURES,
     seed: int = 0,
+    tolerance: float = TOLERANCE,
+    segments_dir: str | None = None,
 ) -> DataFrame:
-    """Describe each segment by its size, its share and its mean z-score of every feature."""
-    return analyses.segment(_members(spark, data_dir), features, k, seed).profiles
+    """Describe each segment by its size, its share and its mean z-score of every feature.
+
+    With the ``output_dir`` of ``customer_segments`` as ``segments_dir``, that fit is used again.
+    """
+    if segments_dir is not None:
+        stored = OutputFolder(spark, segments_dir).path("segment_profiles")
+        return spark.read.schema(analyses.PROFILE_SCHEMA).parquet(stored)
+    return analyses.segment(_members(spark, data_dir), features, k, seed, tolerance).profiles
 
 
 def segment_elbow_curve(
@@ -72,9 +83,10 @@ def segment_elbow_curve(
     max_k: int = 19,
     features: Sequence[str] = FEATURES,
     seed: int = 0,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Give the within-cluster sum of squares for each k, to choose the number of segments."""
-    return analyses.elbow_curve(_members(spark, data_dir), features, max_k, seed)
+    return analyses.elbow_curve(_members(spark, data_dir), features, max_k, seed, tolerance)
 
 
 def spend_standardize(

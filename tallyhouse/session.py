@@ -11,6 +11,8 @@ T = TypeVar("T")
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Remove the checkpoint files of a model's training rows once the fit has let go of them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a hot join key even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The streaming jobs remember every key they have seen, which must not be held on the heap.

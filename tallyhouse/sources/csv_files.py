@@ -1,7 +1,8 @@
 """CSV files that survive a round trip: UTF-8, inner quotes doubled, spaces and line breaks kept."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 _DIALECT = {
     "encoding": "UTF-8",
@@ -27,9 +28,25 @@ def write_csv(rows: DataFrame, path: str, *, header: bool = True, append: bool =
     writer.csv(path, mode="append" if append else "overwrite", header=header, lineSep="\n")
 
 
+def reader_options(
+    *, header: bool = True, line_breaks: bool = True, keep_empty_text: bool = True
+) -> dict[str, str | bool]:
+    """Give the options with which a batch or a stream reads this dialect, as in ``read_csv``."""
+    return {
+        **_DIALECT,
+        "header": header,
+        "enforceSchema": False,
+        "multiLine": line_breaks,
+        # The line ending is guessed from the first one in a file. Without a header that may lie
+        # inside a field, so such files must use the ending that ``write_csv`` gives them.
+        **({} if header else {"lineSep": "\n"}),
+        "nullValue": _UNUSED_NULL_MARKER if keep_empty_text else "",
+    }
+
+
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType | str | None = None,
     *,
     header: bool = True,
@@ -38,21 +55,21 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with declared types, or with every column as text if there is no schema.
 
-    A header that differs from the schema is an error. With ``line_breaks`` fields may span lines,
-    at the price of one task per file. Without ``keep_empty_text`` a quoted empty field is null like
+    A header that differs from the schema is an error. Text fields may span lines, at the price of
+    one task per file. Without ``line_breaks`` a file is split between tasks, after a check that
+    fails if a field does span lines. Without ``keep_empty_text`` a quoted empty field is null like
     a bare one.
     """
-    return spark.read.options(**_DIALECT).csv(
-        path,
-        schema=schema,
-        header=header,
-        enforceSchema=schema is None,
-        multiLine=line_breaks,
-        # The line ending is guessed from the first one in a file. Without a header that may lie
-        # inside a field, so such files must use the ending that ``write_csv`` gives them.
-        lineSep=None if header else "\n",
-        nullValue=_UNUSED_NULL_MARKER if keep_empty_text else "",
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    has_text = fields is None or any(field.dataType == StringType() for field in fields)
+    if has_text and not line_breaks:
+        unpaired_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
+        if not spark.read.text(path).where(unpaired_quote).isEmpty():
+            raise ValueError(f"A field of {path} spans lines, so its files cannot be split.")
+    options = reader_options(
+        header=header, line_breaks=line_breaks and has_text, keep_empty_text=keep_empty_text
     )
+    return spark.read.options(**options).csv(path, schema=fields, enforceSchema=fields is None)
 
 
 def replace_csv(rows: DataFrame, path: str) -> DataFrame:

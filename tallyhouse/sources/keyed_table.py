@@ -1,6 +1,7 @@
 """Upserts on plain Parquet folders, for jobs that keep a table current batch by batch."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,9 @@ class KeyedTable:
     table is written instead, which bounds what a reader has to combine. A version counts once its
     write has finished and is never touched again: a job that stops halfway leaves the previous
     table readable.
+
+    A key's newest row wins, unless ``combine`` reduces the rows of each key in its own way. Either
+    happens when the table is read or snapshot, so writing changes never scans the table.
     """
 
     def __init__(
@@ -34,9 +38,10 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         snapshot_interval: int = 20,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         self.spark, self.path, self.schema, self.keys = spark, path, schema, keys
-        self.snapshot_interval = snapshot_interval
+        self.snapshot_interval, self.combine = snapshot_interval, combine
 
     def _versions(self) -> list[_Version]:
         names = finished_subfolders(self.spark, self.path)
@@ -45,19 +50,23 @@ class KeyedTable:
     def _folder(self, version: _Version) -> str:
         return f"{self.path}/{'-'.join(version)}"
 
-    @staticmethod
-    def _from_last_snapshot(versions: list[_Version]) -> list[_Version]:
+    @cached_property
+    def _live(self) -> list[_Version]:
+        """The versions from the last snapshot on. They are listed once and then kept up to date."""
+        versions = self._versions()
         snapshots = [place for place, version in enumerate(versions) if version.kind == _SNAPSHOT]
         return versions[max(snapshots, default=0) :]
 
-    def _stored_rows(self, versions: list[_Version]) -> DataFrame:
-        folders = map(self._folder, self._from_last_snapshot(versions))
+    def _stored_rows(self) -> DataFrame:
+        folders = map(self._folder, self._live)
         return self.spark.read.schema(f"{self.schema}, _version int").parquet(*folders)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        others = [name for name in rows.columns if name not in self.keys]
-        newest = [F.max_by(name, "_version").alias(name) for name in others]
-        return rows.groupBy(*self.keys).agg(*newest).select(*rows.columns)
+    def _current(self, rows: DataFrame) -> DataFrame:
+        columns = [name for name in rows.columns if name != "_version"]
+        if self.combine is not None:
+            return self.combine(rows).select(*columns)
+        newest = [F.max_by(name, "_version").alias(name) for name in columns if name not in self.keys]
+        return rows.groupBy(*self.keys).agg(F.max("_version"), *newest).select(*columns)
 
     def labels(self) -> set[str]:
         """Give the labels of the batches that have been applied."""
@@ -65,20 +74,21 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """Give the table as of its last finished version; it is empty before the first."""
-        return self._newest(self._stored_rows(self._versions())).drop("_version")
+        return self._current(self._stored_rows())
 
     def rows_matching(self, others: DataFrame) -> DataFrame:
         """Give the current rows whose key occurs in ``others``."""
         key = F.struct(*self.keys).alias("_key")
-        stored = self._stored_rows(self._versions()).select("*", key)
-        matching = stored.join(others.select(key), "_key", "left_semi").drop("_key")
-        return self._newest(matching).drop("_version")
+        stored = self._stored_rows().select("*", key)
+        return self._current(stored.join(others.select(key), "_key", "left_semi").drop("_key"))
 
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Insert or replace rows, one per key, as a new version with the given label."""
-        versions = self._versions()
-        number = int(versions[-1].number) + 1 if versions else 0
-        rows, kind = changes.withColumn("_version", F.lit(number)), _CHANGES
-        if len(self._from_last_snapshot(versions)) >= self.snapshot_interval:
-            rows, kind = self._newest(self._stored_rows(versions).unionByName(rows)), _SNAPSHOT
-        rows.write.parquet(self._folder(_Version(f"{number:09d}", kind, label)), "overwrite")
+        number = int(self._live[-1].number) + 1 if self._live else 0
+        stamp, kind, kept = {"_version": F.lit(number)}, _CHANGES, self._live
+        if len(self._live) >= self.snapshot_interval:
+            changes = self._current(self._stored_rows().unionByName(changes.withColumns(stamp)))
+            kind, kept = _SNAPSHOT, []
+        version = _Version(f"{number:09d}", kind, label)
+        changes.withColumns(stamp).write.parquet(self._folder(version), "overwrite")
+        self._live = [*kept, version]

@@ -60,16 +60,3 @@ SCHEMAS = {
         transaction_id bigint, elapsed_s double, {_doubles(CARD_SCORE_COLUMNS)}, amount double,
         is_fraud int""",
 }
-
-# Tables whose fields can hold line breaks. CSV files of the others can be split between tasks.
-FREE_TEXT_TABLES = frozenset(
-    {
-        "code_lists",
-        "customer_orders",
-        "runner_orders",
-        "listing_pages",
-        "pages",
-        "geocoder_replies",
-        "rent_requests",
-    }
-)

@@ -4,6 +4,7 @@ Intermediate results go to the shared folder named by ``spark.checkpoint.dir``,
 disks, so they outlive the executors that wrote them.
 """
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
@@ -36,17 +37,28 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Give, in sorted order, the files and folders that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
+
+
+def files_signature(spark: SparkSession, paths: Sequence[str]) -> str:
+    """Sum up the names, sizes and times of the data files at these paths, without reading them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    hashes = "xxhash64(substring_index(path, '/', -1), length, modificationTime)"
+    return str(files.selectExpr(f"sum(CAST({hashes} AS decimal(20, 0)))").first()[0])
+
+
 def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
     """Name, in sorted order, the folders directly under ``path`` whose write ran to its end."""
-    file_system, markers = _locate(spark, f"{path}/*/_SUCCESS")
-    found = file_system.globStatus(markers) or []
-    return sorted(marker.getPath().getParent().getName() for marker in found)
+    return sorted(marker.split("/")[-2] for marker in matching_paths(spark, f"{path}/*/_SUCCESS"))
 
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach.
 
-    A local session without one gets a temporary folder. A cluster has to name its own.
+    A local session without one gets a temporary folder until it exits. A cluster must name its own.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -54,7 +66,10 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    made = tempfile.mkdtemp(prefix="tallyhouse-")
+    file_system, location = _locate(spark, made)
+    file_system.deleteOnExit(location)
+    context.setCheckpointDir(made)
     return context.getCheckpointDir()
 
 
@@ -82,7 +97,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of rows in shared storage, keeping their partitions and order as they are."""
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark))
     return rows.checkpoint()
 
 
@@ -101,6 +116,14 @@ class OutputFolder:
         """Return where the table of this name lies."""
         return f"{self.root}/{name}"
 
+    def pin(self, name: str, value: str) -> None:
+        """Record what the stored tables are made from, and raise if an earlier run had otherwise."""
+        prefix, digest = self.path(f"_pinned_{name}"), hashlib.sha256(value.encode()).hexdigest()
+        if any(not path.endswith(digest) for path in matching_paths(self.spark, f"{prefix}-*")):
+            raise ValueError(f"{self.root} was begun with different {name}; use a new folder.")
+        file_system, location = _locate(self.spark, f"{prefix}-{digest}")
+        file_system.createNewFile(location)
+
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store one table in place of its earlier version and return what was written."""
         return replace_table(rows, self.path(name), partition_by)

@@ -9,20 +9,29 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.layout import spread_over_cores
-from tallyhouse.sources.schemas import FREE_TEXT_TABLES, SCHEMAS
+from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.storage import exists
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet``, or else ``<name>.csv`` with header, with the declared schema."""
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Find the file or folder ``<name>.parquet``, or else ``<name>.csv``."""
     stem = f"{data_dir}/{name}"
-    if exists(spark, f"{stem}.parquet"):
-        return spark.read.schema(SCHEMAS[name]).parquet(f"{stem}.parquet")
-    if exists(spark, f"{stem}.csv"):
-        return read_csv(spark, f"{stem}.csv", SCHEMAS[name], line_breaks=name in FREE_TEXT_TABLES)
+    for path in (f"{stem}.parquet", f"{stem}.csv"):
+        if exists(spark, path):
+            return path
     raise FileNotFoundError(f"Found neither {stem}.parquet nor {stem}.csv")
 
 
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, *, line_breaks: bool = True
+) -> DataFrame:
+    """Read a table with its declared schema. For CSV, ``line_breaks`` is as in ``read_csv``."""
+    path = table_path(spark, data_dir, name)
+    if path.endswith(".csv"):
+        return read_csv(spark, path, SCHEMAS[name], line_breaks=line_breaks)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read stored web pages onto every core, as HTML is small on disk but slow to parse."""
     return spread_over_cores(read_table(spark, data_dir, name), "page_id")

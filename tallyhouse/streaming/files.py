@@ -1,24 +1,23 @@
 """What the streaming jobs share: a file source, de-duplication and two exactly-once sinks."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.sources.csv_files import reader_options
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.schemas import SCHEMAS
-from tallyhouse.sources.storage import OutputFolder, is_finished, is_folder
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.storage import OutputFolder, files_signature, is_finished, is_folder
+from tallyhouse.sources.tables import read_table, table_path
 
 # A backlog is worked off in several bounded batches, so that a stop loses only part of the work.
 MIN_BATCHES = 3
 MAX_BATCH_FILES = 1_000
 
-# The number of tasks among which the copies of one key are shared.
-_SALTS = 64
-
 
 def _cut_into_files(rows: DataFrame, path: str) -> None:
     """Copy a table to a folder of enough files for several batches, unless that was done before."""
@@ -29,22 +28,27 @@ def _cut_into_files(rows: DataFrame, path: str) -> None:
 
 
 def stream_table(data_dir: str, name: str, output: OutputFolder) -> DataFrame:
-    """Stream the files in the folder ``<name>.parquet``, with the table's declared schema.
+    """Stream the Parquet or CSV files in a table's folder, with its declared schema.
 
-    Spark streams only whole files from a folder. A table that is a single file, or CSV, is
-    therefore first copied to ``<name>_inbox`` in the output folder; later files can land there.
+    Spark streams only whole files from a folder. A table that is a single file is therefore first
+    copied to ``<name>_inbox`` in the output folder, where later files can land. It is an error if
+    that single file has changed since the copy.
     """
-    spark, inbox = output.spark, f"{data_dir}/{name}.parquet"
+    spark = output.spark
+    inbox = table_path(spark, data_dir, name)
     if not is_folder(spark, inbox):
+        output.pin(name, files_signature(spark, [inbox]))
         inbox = output.path(f"{name}_inbox")
         _cut_into_files(read_table(spark, data_dir, name), inbox)
-    files = len(spark.read.schema(SCHEMAS[name]).parquet(inbox).inputFiles())
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", min(math.ceil(files / MIN_BATCHES), MAX_BATCH_FILES) or 1)
+    source = {"format": "csv", **reader_options()} if inbox.endswith(".csv") else {}
+    source = {"format": "parquet", "schema": SCHEMAS[name], **source}
+    files = len(spark.read.load(inbox, **source).inputFiles())
+    return spark.readStream.load(
+        inbox,
+        maxFilesPerTrigger=min(math.ceil(files / MIN_BATCHES), MAX_BATCH_FILES) or 1,
         # By default Spark skips a file that was written a week before the newest one it has seen.
-        .option("maxFileAge", "36500d")
-        .parquet(inbox)
+        maxFileAge="36500d",
+        **source,
     )
 
 
@@ -52,10 +56,17 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass on the first row of each key and drop its copies, however late they come.
 
     Streaming de-duplication does not combine rows before its shuffle, so all copies of a key would
-    go to one task. A first step on salted keys leaves only a few of them for the second.
+    go to one task. Every task therefore first thins out its own rows, which needs no state. The
+    state holds each key once.
     """
-    salted = stream.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            firsts = places.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
 
 
 def _catch_up(writer: DataStreamWriter, output: OutputFolder, name: str) -> None:

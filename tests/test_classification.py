@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 
+from tallyhouse.models import training
 from tallyhouse.models.classification import fit_kernel_svm, fit_logistic, fit_tree
 from tallyhouse.models.comparison import fit_models, with_predictions
 from tallyhouse.plans.fraud import jobs
@@ -104,3 +105,22 @@ def test_fraud_model_comparison(spark, small_dir, tmp_path):
         in_cell = ~train & (rows.is_fraud == cell.actual) & (rows[cell.model] == cell.predicted)
         assert (cell.row_count, cell.test_rows) == (in_cell.sum(), "balanced")
     assert_same_rows(jobs.fraud_model_comparison(spark, small_dir), predictions)
+
+
+def test_the_training_rows_are_bounded_and_the_split_names_them(spark, small_dir):
+    predictions = jobs.fraud_model_comparison(spark, small_dir, max_train_rows=100)
+    rows, features = with_features(predictions, small_dir)
+    train, labels = (rows.split == "train").to_numpy(), rows.is_fraud.to_numpy()
+    assert (train.sum(), set(rows.split), labels.mean()) == (100, {"train", "test", "unused"}, 0.5)
+    assert (rows.tree_class == labels)[train].all()
+    scaled = exact_solvers.z_scores(features, features[train])
+    chances = exact_solvers.logistic_probabilities(scaled[train], labels[train], scaled)
+    assert (rows.logistic_class == (chances > 0.5))[abs(chances - 0.5) > 0.01].all()
+
+
+@pytest.mark.parametrize("name", ["logistic", "svm"])
+def test_a_fit_that_runs_out_of_iterations_is_an_error(spark, monkeypatch, name):
+    monkeypatch.setattr(training, "MAX_ITERATIONS", 2)
+    points = np.random.default_rng(0).normal(size=(200, 2))
+    with pytest.raises(training.NotConverged):
+        fit_models(labelled_points(spark, points, points[:, 0] > 0), ["id"], {name: FITTERS[name]})

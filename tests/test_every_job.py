@@ -31,6 +31,7 @@ ROWS_WITHOUT_INPUT = {
     "spend_describe": 8,
     "csv_type_inference": 34,
     "missing_cell_summary": 4,
+    "table_first_look": 79,
 }
 
 

@@ -17,9 +17,9 @@ def basket_table(spark, baskets):
     return small_table(spark, [(sorted(basket),) for basket in baskets], "items array<string>")
 
 
-@pytest.mark.parametrize("limit", [itemsets.MAX_ITEMSETS, 20, 2])
+@pytest.mark.parametrize("limit", [itemsets.CHUNK_ROWS, 20, 2])
 def test_itemsets_match_counting_every_subset(spark, monkeypatch, limit):
-    monkeypatch.setattr(itemsets, "MAX_ITEMSETS", limit)
+    monkeypatch.setattr(itemsets, "CHUNK_ROWS", limit)
     draws = random.Random(0)
     baskets = [set(draws.choices("aAbcdefgé", range(9, 0, -1), k=5)) for _ in range(900)]
     counts = Counter(
@@ -63,3 +63,21 @@ def test_a_basket_can_be_one_visit(spark, awkward_dir):
     by_visit = jobs.frequent_itemsets(spark, awkward_dir, basket_key=["customer_id", "order_date"])
     pairs = by_visit.where("item_count = 2").select("itemset", "basket_count")
     assert_same_rows(pairs, [("ramen|sushi", 1), ("\uff21 tea|😀 cake", 1)])
+
+
+@pytest.mark.parametrize("limit", [itemsets.CHUNK_ROWS, 3])
+def test_a_basket_is_suggested_what_it_lacks_by_its_best_rule(spark, monkeypatch, limit):
+    monkeypatch.setattr(itemsets, "CHUNK_ROWS", limit)
+    contents = ["abc", "abc", "ab", "a", "b", "z"]
+    baskets = small_table(spark, enumerate(map(list, contents)), "id int, items array<string>")
+    found = itemsets.suggestions(baskets, itemsets.frequent_itemsets(baskets, 0.3), 0.5)
+    assert_same_rows(
+        found,
+        [
+            (2, "c", 1, "a|b", 2 / 3, 2.0),
+            (3, "b", 1, "a", 0.75, 1.125),
+            (3, "c", 2, "a", 0.5, 1.5),
+            (4, "a", 1, "b", 0.75, 1.125),
+            (4, "c", 2, "b", 0.5, 1.5),
+        ],
+    )

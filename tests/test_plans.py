@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallyhouse.catalog import all_jobs
+from tallyhouse.operators import joins
 from tallyhouse.plans.rentals import listings, locations
 from tallyhouse.sources.tables import read_table
 from tests.support import physical_plan, session_settings
@@ -80,3 +81,11 @@ def test_pages_are_parsed_once_and_homes_reduced_before_the_only_shuffle(spark,
 def test_a_reply_and_its_best_candidate_are_each_parsed_once(spark, tiny_dir):
     postcodes = locations.postcode_locations(read_table(spark, tiny_dir, "geocoder_replies"))
     assert physical_plan(postcodes).count("from_json") == 2
+
+
+def test_the_purchases_view_salts_a_hot_customer(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3_000)
+    JOBS["loyalty_report"](spark, small_dir)
+    view = spark.table("loyalty_purchases")
+    assert "_salt" in physical_plan(view)
+    assert view.count() == read_table(spark, small_dir, "purchases").count()

@@ -66,6 +66,29 @@ def test_long_pages_are_read_whole(spark, extract):
     check(spark, extract, {page: [("a", " ".join(["word"] * 50_000))]})
 
 
+@pytest.mark.parametrize("depth", [5, 6, 50, 500])
+def test_fields_and_cards_are_read_whole_at_any_depth(spark, depth):
+    def wrapped(selector, text):
+        tag = selector.partition(".")[0]
+        return f"<{tag}>" * depth + text + f"</{tag}>" * depth
+
+    def element(selector, inner):
+        tag, word = selector.split(".")
+        return f'<{tag} class="{word}">{inner}</{tag}>'
+
+    texts = {"title": ("Flat", " A&amp;B 1"), "price": ("1,", "750 per month"), "room": ("1", "2")}
+    fields = [(listings.CARD_FIELDS[field], *parts) for field, parts in texts.items()]
+    plain = "".join(element(field, start + end) for field, start, end in fields)
+    deep = "".join(element(field, wrapped(field, start) + end) for field, start, end in fields)
+    htmls = [
+        "".join(element(listings.CARD, card) for card in (plain, odd, plain))
+        for odd in (deep, wrapped(listings.CARD, "") + plain, plain)
+    ]
+    cards = listings.extract_cards(small_table(spark, enumerate(htmls), "page_id long, html string"))
+    found = listings.parse_cards(cards).select("card_no", "title", "monthly_price_euro", "room")
+    assert_same_rows(found, [(number, "Flat A&B 1", 1750, 12) for number in (1, 2, 3)] * 3)
+
+
 @BOTH_EXTRACTORS
 def test_random_tag_soup_never_fails(spark, extract):
     draws = random.Random(0)
@@ -92,7 +115,7 @@ def random_closed_markup(draws, depth):
 def test_the_extractors_agree_on_random_closed_markup(spark):
     draws = random.Random(0)
     htmls = [
-        "".join(wrap(random_closed_markup(draws, 5)) for wrap in (str, item, item, str))
+        "".join(wrap(random_closed_markup(draws, 9)) for wrap in (str, item, item, str))
         for _ in range(500)
     ]
     pages = small_table(spark, enumerate(htmls), "page int, html string")
@@ -136,6 +159,18 @@ def test_lenient_extraction_ends_items_and_cells_like_a_browser(spark):
     check(spark, extract_records_leniently, {lists: [("abc",)]}, "nav", {"first": "li"})
 
 
+def test_lenient_extraction_implies_the_body_and_ends_any_heading(spark):
+    cases = {
+        "<html><h1>Hi</h1><p>text": [("Hi", "text")],
+        "<body><h1>Hi</h2><p>text": [("Hi", "text")],
+        "<head><title>No</title><h1>Hi<h2>there</h2>": [("Hi", None)],
+        "only text": [(None, None)],
+        "<html><head><title>No</title></head>\n</html>": [],
+        "": [],
+    }
+    check(spark, extract_records_leniently, cases, "body", {"heading": "h1", "lead": "p"})
+
+
 class CardParser(HTMLParser):
     """Reads rental cards with Python's own HTML parser."""
 

@@ -112,6 +112,15 @@ def test_the_lasso_copes_with_thousands_of_levels(spark, tmp_path, level_count):
     scored = WeightTable.load(spark, str(tmp_path / "model")).predict(table.rows)
     assert scored.where("abs(prediction - monthly_price_euro) < 15").count() == len(cells)
 
+    # At the optimum no weight's slope exceeds the penalty, and a weight in use meets it exactly.
+    slope = F.sum(F.expr(f"(monthly_price_euro - prediction) / {len(cells)}"))
+    slopes = dict(rows_of(scored.groupBy("property_type").agg(slope)))
+    assert sum(slopes.values()) == pytest.approx(0, abs=1e-4)
+    assert slopes.pop("Palace") == pytest.approx(1, abs=1e-4)
+    assert max(map(abs, slopes.values())) < 1
+    used = WeightTable.load(spark, str(tmp_path / "model")).terms.where("abs(weight) > 1e-6")
+    assert {level for _, level, _ in rows_of(used)} == {None, "Palace"}
+
 
 def test_a_request_gets_the_fitted_rent_of_a_listing_like_it(spark, small_dir):
     rows, _, _ = with_rent_features(rentals.rent_lasso_fit(spark, small_dir), small_dir)

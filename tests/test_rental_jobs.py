@@ -1,10 +1,13 @@
 """The rental jobs that build on earlier runs: appending, merging and resuming."""
 
+import re
+
 import pytest
 
 from tallyhouse.plans.rentals import daily_merge, jobs, listings, rents
+from tallyhouse.sources.csv_files import read_csv
 from tests.awkward_tables import AWKWARD_TABLES
-from tests.support import assert_same_rows, defined_result, rows_of, write_tables
+from tests.support import assert_same_rows, defined_result, physical_plan, rows_of, write_tables
 
 PAGES = AWKWARD_TABLES["listing_pages"]
 
@@ -15,7 +18,10 @@ def stop(*_):
 
 def test_extractions_accumulate_and_refining_removes_the_repeats(spark, awkward_dir, tmp_path):
     cards = jobs.listings_extract(spark, awkward_dir, str(tmp_path)).count()
-    assert jobs.listings_extract(spark, awkward_dir, str(tmp_path)).count() == 2 * cards
+    again = jobs.listings_extract(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(again, defined_result(awkward_dir, "listings_extract"))
+    stored = read_csv(spark, str(tmp_path / "raw_listings"), listings.RAW_SCHEMA, header=False)
+    assert stored.count() == 2 * cards
     refined = jobs.listings_refine(spark, "unused", raw_path=str(tmp_path / "raw_listings"))
     assert_same_rows(refined, defined_result(awkward_dir, "listings_refine"))
 
@@ -64,6 +70,24 @@ def test_a_stopped_merge_continues_with_the_unfinished_day(
     assert_same_rows(merged, defined_result(awkward_dir, "listings_incremental_merge"))
 
 
+def test_the_pending_days_reach_the_scan_of_the_pages(spark, awkward_dir, monkeypatch):
+    scans = []
+    monkeypatch.setattr(listings, "extract_cards", lambda pages: stop(scans.append(pages)))
+    with pytest.raises(InterruptedError):
+        jobs.listings_incremental_merge(spark, awkward_dir)
+    assert re.search(r"PushedFilters: \[Or\(Or\(.*\(fetched_at,2022-07-18", physical_plan(scans[0]))
+
+
+def test_a_chain_is_not_resumed_with_another_seed_or_other_pages(spark, tmp_path):
+    data_dir, output = write_tables(tmp_path / "data", **AWKWARD_TABLES), str(tmp_path / "output")
+    jobs.rentals_end_to_end(spark, data_dir, output)
+    with pytest.raises(ValueError, match="different seed"):
+        jobs.rentals_end_to_end(spark, data_dir, output, seed=1)
+    write_tables(tmp_path / "data", listing_pages=PAGES[:1])
+    with pytest.raises(ValueError, match="different inputs"):
+        jobs.rentals_end_to_end(spark, data_dir, output)
+
+
 def test_the_chain_sums_up_its_stages(spark, small_dir):
     summary = jobs.rentals_end_to_end(spark, small_dir)
     counts = defined_result(small_dir, "neighborhood_counts")

@@ -1,8 +1,11 @@
 """Customer segments against the best of many single-machine k-means runs."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
+from tallyhouse.models import clustering, training
 from tallyhouse.plans.segments import jobs
 from tallyhouse.sources.tables import read_table
 from tests import exact_solvers
@@ -37,6 +40,7 @@ def test_segments_and_their_profiles(spark, small_dir, tmp_path):
         for feature, mean in zip(jobs.FEATURES, means[number].tolist())
     ]
     assert_same_rows(spark.read.parquet(str(tmp_path / "segment_profiles")), profiles)
+    assert_same_rows(jobs.segment_profiles(spark, "unused", segments_dir=str(tmp_path)), profiles)
     members = read_table(spark, small_dir, "loyalty_members")
     members.repartition(5).write.parquet(str(tmp_path / "loyalty_members.parquet"))
     assert_same_rows(jobs.segment_profiles(spark, str(tmp_path)), profiles)
@@ -66,3 +70,22 @@ def test_the_elbow_curve_reaches_zero_at_the_number_of_distinct_points(spark, tm
     costs = [cost for _, _, cost in rows_of(curve)]
     assert costs[:2] == pytest.approx([6, 1 / variance])
     assert costs[2:] == [0] * 17
+
+
+@pytest.mark.slow
+def test_members_numbers_and_curve_do_not_depend_on_the_number_of_tasks(
+    spark, small_dir, monkeypatch
+):
+    data_dir, results = str(Path(small_dir).with_name("sf0.1")), []
+    for tasks in (2, 8):
+        monkeypatch.setattr(training, "_task_count", lambda _, tasks=tasks: tasks)
+        found = [job(spark, data_dir) for job in (jobs.customer_segments, jobs.segment_profiles)]
+        results.append([*found, jobs.segment_elbow_curve(spark, data_dir, max_k=6)])
+    for with_two, with_eight in zip(*results):
+        assert_same_rows(with_two, with_eight)
+
+
+def test_an_unfinished_clustering_is_an_error(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_ITERATIONS", 1)
+    with pytest.raises(training.NotConverged):
+        jobs.customer_segments(spark, small_dir)

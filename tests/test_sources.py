@@ -49,6 +49,18 @@ def test_every_table_can_come_as_csv(spark, tiny_dir, tmp_path, table):
     assert_same_rows(read_table(spark, str(tmp_path), table), original)
 
 
+@pytest.mark.parametrize("table", SCHEMAS)
+def test_any_text_column_may_hold_line_breaks_commas_and_quotes(spark, awkward_dir, tmp_path, table):
+    plain = read_table(spark, awkward_dir, table)
+    texts = [name for name, kind in plain.dtypes if kind == "string"]
+    awkward = plain.withColumns({name: F.concat(name, F.lit(',\n"a"\r\nb')) for name in texts})
+    write_csv(awkward, str(tmp_path / f"{table}.csv"))
+    assert_same_rows(read_table(spark, str(tmp_path), table), awkward)
+    if texts:
+        with pytest.raises(ValueError, match="spans lines"):
+            read_table(spark, str(tmp_path), table, line_breaks=False)
+
+
 @pytest.mark.parametrize("line_breaks", [True, False])
 def test_foreign_csv_may_have_windows_endings_but_not_other_columns(spark, tmp_path, line_breaks):
     path = tmp_path / "export.csv"

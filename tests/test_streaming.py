@@ -7,7 +7,10 @@ import pytest
 
 from tallyhouse.plans.rentals import jobs as rentals
 from tallyhouse.plans.rentals.listings import HOME_COLUMNS, HOME_KEY
+from tallyhouse.sources.csv_files import write_csv
+from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming import jobs
+from tests.awkward_tables import AWKWARD_TABLES
 from tests.support import assert_same_rows, defined_result, rows_of, run_sql, write_rows
 
 LONG_AGO = 1_000_000_000
@@ -87,3 +90,39 @@ def test_a_single_file_is_streamed_in_batches_and_only_once(spark, tiny_dir, tmp
         volume = jobs.order_volume_stream(spark, tiny_dir, str(tmp_path))
         assert len(commits(tmp_path)) == 3
         assert_same_rows(volume, defined_result(tiny_dir, "order_volume_stream"))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "compared"),
+    [
+        (jobs.listings_stream, "listing_pages", HOME_KEY),
+        (jobs.rent_scoring_stream, "rent_requests", "*"),
+        (jobs.loyalty_points_stream, "purchases", "*"),
+        (jobs.order_volume_stream, "customer_orders", "*"),
+    ],
+)
+def test_a_csv_file_that_lands_later_counts_once_and_state_holds_each_key_once(
+    spark, tiny_dir, tmp_path, job, table, compared
+):
+    for other in Path(tiny_dir).glob("*.parquet"):
+        if other.stem != table:
+            (tmp_path / other.name).symlink_to(other)
+    rows = read_table(spark, tiny_dir, table)
+    for part in (0, 1):
+        arrivals = rows.where(f"pmod(hash(*), 2) = {part}")
+        write_csv(arrivals, str(tmp_path / f"{table}.csv"), append=True)
+        found = job(spark, str(tmp_path), str(tmp_path / "output"))
+    assert_same_rows(found.select(compared), job(spark, tiny_dir).select(compared))
+
+    (progress,) = (tmp_path / "output").glob("*_progress")
+    assert [operator.name for operator in (progress / "state").iterdir()] == ["0"]
+    assert spark.read.format("statestore").load(str(progress)).count() == found.count()
+
+
+def test_a_single_file_may_not_change_after_it_was_copied(spark, tmp_path):
+    lines, path = AWKWARD_TABLES["customer_orders"], tmp_path / "customer_orders.parquet"
+    write_rows(path, "customer_orders", lines[:1])
+    jobs.order_volume_stream(spark, str(tmp_path), str(tmp_path / "output"))
+    write_rows(path, "customer_orders", lines)
+    with pytest.raises(ValueError, match="different customer_orders"):
+        jobs.order_volume_stream(spark, str(tmp_path), str(tmp_path / "output"))
