@@ -1,91 +1,146 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import json
+import re
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from tallyhouse.llm.texts import bounds_of, chunks, ranges, split_words, text_or_empty
+from tallyhouse.llm.texts import Words, bounds_of, chunks, ranges, split_words, text_or_empty
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED_WORDS = 600_000
+_CHUNK_BYTES = 8 << 20
+_MAX_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 2_000
 
-# Tokenizer steps that never look across white space, and those that also cut there and drop it.
+# The steps of a tokenizer that lower-cases, drops white space and never looks across it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_LOCAL_STEPS = [
+_WORD_NORMALIZERS = [
     {"type": "NFC"},
-    {"type": "NFD"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
 ]
-_CUTTING_STEPS = [
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
+_WORD_PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+# Letters that those steps only lower-case, and marks that they cut off after a letter.
+_PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿА-я"
+_PLAIN_MARKS = ".,"
 
 
-def _encodes_word_by_word(definition: dict) -> bool:
-    """Tell whether a text's ids are certain to be those of its words, one after the other."""
+def _cut_ids(ids: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """Cut a row of ids into binary values."""
+    offsets = (edges * ID_TYPE.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
 
-    def steps(stage: str, members: str) -> list[dict]:
-        step = definition.get(stage)
-        return step.get(members, [step]) if step else []
 
-    cut, *later = steps("pre_tokenizer", "pretokenizers") or [None]
-    return (
-        all(step in _LOCAL_STEPS for step in steps("normalizer", "normalizers"))
-        and cut in _CUTTING_STEPS
-        and all(step["type"] == "ByteLevel" for step in later)
-        and not any(map(str.isspace, "".join(t["content"] for t in definition["added_tokens"])))
-    )
+def _join_ids(words: Words, spelled: pa.Array) -> pa.Array:
+    """Give the ids of each text from those of its vocabulary."""
+    return pc.binary_join(pa.ListArray.from_arrays(words.bounds, spelled.take(words.ids)), b"")
 
 
-class _Encoder:
-    """A tokenizer that, where this gives the same ids, encodes each distinct word only once."""
+class _TextEncoder:
+    """Any tokenizer, loaded once in each worker."""
 
     def __init__(self, definition: str) -> None:
         self.definition = definition
-        self.word_by_word = _encodes_word_by_word(json.loads(definition))
-        self.tokenizer: Tokenizer | None = None
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Give the ids of all texts in a row, and the edges between the texts."""
-        if self.tokenizer is None:
-            self.tokenizer = Tokenizer.from_str(self.definition)
-            self.tokenizer.no_truncation()
-            self.tokenizer.no_padding()
-        if not self.word_by_word:
-            encoded = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            ids = [np.array(text.ids, ID_TYPE) for text in encoded]
-            return np.concatenate(ids), bounds_of([len(text) for text in ids])
-
-        words = split_words(texts)
-        spelled = self._look_up(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, spelled), np.int64, len(spelled)) // ID_TYPE.itemsize
-        places = ranges(bounds_of(sizes)[words.ids], sizes[words.ids])
-        ids = np.frombuffer(b"".join(spelled), ID_TYPE)[places]
-        return ids, bounds_of(sizes[words.ids])[words.bounds]
-
-    def _look_up(self, vocabulary: list[str]) -> list[bytes]:
-        if len(self.known) > _MAX_REMEMBERED_WORDS:
-            self.known.clear()
-        new = [word for word in vocabulary if word not in self.known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            words = new[start : start + _WORDS_PER_CALL]
-            encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, ID_TYPE).tobytes()
-            edges = np.searchsorted(encoded.word_ids, range(len(words) + 1)) * ID_TYPE.itemsize
-            spans = map(slice, edges[:-1].tolist(), edges[1:].tolist())
-            self.known.update(zip(words, (ids[span] for span in spans)))
-        return [self.known[word] for word in vocabulary]
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Give the ids of each text as bytes."""
+        encoded = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([np.array(text.ids, ID_TYPE).tobytes() for text in encoded], pa.binary())
+
+
+class _WordEncoder(_TextEncoder):
+    """A tokenizer for which a text's ids are those of its words, so that they can be remembered.
+
+    Most of a tokenizer's time goes into normalizing and cutting. For plain words that is done here
+    on whole arrays, and they go straight to its model.
+    """
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        self.known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+
+    @staticmethod
+    def suits(definition: dict) -> bool:
+        """Tell whether this gives the same ids as encoding whole texts."""
+        added = [token["content"] for token in definition["added_tokens"]]
+        return (
+            (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
+            and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_PRE_TOKENIZERS
+            and definition["model"].get("end_of_word_suffix") == "</w>"
+            and all(re.fullmatch(r"<\S+>", token) for token in added)
+        )
+
+    @cached_property
+    def _bare_model(self) -> Tokenizer:
+        bare = Tokenizer(self.tokenizer.model)
+        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        bare.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), to_bytes])
+        return bare
+
+    @cached_property
+    def _word_ends(self) -> np.ndarray:
+        vocabulary = self.tokenizer.get_vocab()
+        ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
+        return ends
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        words = split_words(texts.cast(pa.string()))
+        plain = pc.match_substring_regex(words.vocabulary, f"^[{_PLAIN_LETTERS}]+[{_PLAIN_MARKS}]?$")
+        normal = pc.utf8_lower(words.vocabulary)
+        for mark in _PLAIN_MARKS:
+            normal = pc.replace_substring(normal, mark, f" {mark}")
+        parts = split_words(pc.if_else(plain, normal, words.vocabulary))
+        return _join_ids(words, _join_ids(parts, self._look_up(parts.vocabulary)))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """Give the ids of distinct words. Those unused for longest are forgotten first."""
+        used = pc.is_in(self.known["word"], words)
+        found = [self.known.filter(used)]
+        new = words.filter(pc.invert(pc.is_in(words, found[0]["word"])))
+        plain = pc.match_substring_regex(new, f"^[{_PLAIN_LETTERS}]+$")
+        for chosen, encode in ((plain, self._encode_plain), (pc.invert(plain), self._encode_any)):
+            pending = new.filter(chosen)
+            for start in range(0, len(pending), _WORDS_PER_CALL):
+                some = pending[start : start + _WORDS_PER_CALL]
+                ids = encode(some.to_numpy(zero_copy_only=False).tolist())
+                found.append(pa.table({"word": some, "ids": ids}))
+
+        idle = self.known.filter(pc.invert(used))[: max(_MAX_REMEMBERED_WORDS - len(words), 0)]
+        self.known = pa.concat_tables([*found, idle]).combine_chunks()
+        places = pc.index_in(words, self.known["word"][: len(words)])
+        return self.known["ids"].take(places).combine_chunks()
+
+    def _encode_plain(self, words: list[str]) -> pa.Array:
+        (encoded,) = self._bare_model.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoded.ids, ID_TYPE)
+        edges = np.append(0, np.flatnonzero(self._word_ends[ids]) + 1)
+        # A vocabulary that lacks a word's last letter leaves its end unmarked.
+        return _cut_ids(ids, edges) if len(edges) > len(words) else self._encode_any(words)
+
+    def _encode_any(self, words: list[str]) -> pa.Array:
+        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        edges = np.searchsorted(encoded.word_ids, range(len(words) + 1))
+        return _cut_ids(np.array(encoded.ids, ID_TYPE), edges)
 
 
 def token_pieces(
@@ -99,25 +154,26 @@ def token_pieces(
     Every row is encoded, also one that repeats or has a null id. Other columns are ignored.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = documents.sparkSession.sparkContext.broadcast(_Encoder(definition))
+    kind = _WordEncoder if _WordEncoder.suits(json.loads(definition)) else _TextEncoder
+    encoder = documents.sparkSession.sparkContext.broadcast(kind(definition))
 
     def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in chunks(batch["text"])):
-            ids, edges = encoder.value.encode(rows["text"])
-            ids, sizes = np.insert(ids, edges[1:], end_id), np.diff(edges) + 1
+        end = np.array(end_id, ID_TYPE).tobytes()
+        for rows in (own[part] for own in batches for part in chunks(own["text"], _CHUNK_BYTES)):
+            encoded = encoder.value.encode(rows["text"])
+            ids = np.frombuffer(end.join([*encoded.to_pylist(), b""]), ID_TYPE)
+            sizes = pc.binary_length(encoded).to_numpy().astype(np.int64) // ID_TYPE.itemsize + 1
             counts = -(-sizes // max_length)
             owners = np.repeat(np.arange(len(rows)), counts)
             pieces = ranges(np.zeros_like(counts), counts)
             lengths = np.minimum(sizes[owners] - pieces * max_length, max_length)
-            offsets = (bounds_of(lengths) * ID_TYPE.itemsize).astype(np.int32)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"].take(owners),
                     "piece": pieces.astype(np.int32),
                     "start": pieces * max_length,
                     "length": lengths,
-                    "ids": pa.Array.from_buffers(pa.binary(), len(owners), buffers),
+                    "ids": _cut_ids(ids, bounds_of(lengths)),
                 }
             )
 

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tallyhouse.llm import tokens
 from tallyhouse.llm.packing import assemble_sequences, pack_best_fit, plan_slots
 from tallyhouse.llm.tokens import token_pieces
 from tallyhouse.sources.tables import small_table
@@ -73,6 +74,18 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     assert_same_rows(token_pieces(with_clashes(documents(spark, rows)), path, 64), expected)
 
 
+def test_remembered_and_forgotten_words_get_the_ids_of_the_tokenizer(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "_MAX_REMEMBERED_WORDS", 500)
+    monkeypatch.setattr(tokens, "_CHUNK_BYTES", 2_000)
+    rng, tokenizer = random.Random(4), Tokenizer.from_file(TOKENIZER)
+    parts = [*"abAB.,  'sÉßЯİ1\n", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>"]
+    texts = [f"{c} x{c} {c}x. {c}{c}," for c in map(chr, range(0x500))] + [""] * 100
+    texts += ["".join(rng.choices(parts, k=60)) for _ in range(500)]
+    found = token_pieces(documents(spark, enumerate(texts)), TOKENIZER).select("doc_id", "ids")
+    encoded = enumerate(tokenizer.encode_batch(texts, add_special_tokens=False))
+    assert_same_rows(found, [(n, np.array([*text.ids, 0], "<u4").tobytes()) for n, text in encoded])
+
+
 def test_pieces_take_the_planned_slots_whatever_the_layout(spark):
     rng = random.Random(2)
     rows = [(n, 0, 7 if n % 3 == 0 else rng.randint(1, 32)) for n in range(1500)]
