@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import store, unwrap, wrap
+from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.sampling import uniform_draw
 
 # Cells that take up to this many bytes are raked without shuffles and then broadcast.
@@ -64,21 +65,54 @@ def _level_weight(margin: Margin, level: Column, tokens: Column) -> Column:
     return F.try_element_at(F.create_map(*pairs), level).cast("double")
 
 
-def _with_target(cells: DataFrame, index: int, margin: Margin, budget: float) -> DataFrame:
-    """Add the tokens wanted from each cell's level of one margin.
+def _with_level_sum(
+    cells: DataFrame, margin: Margin, value: Column, name: str, local: bool
+) -> DataFrame:
+    """Add the sum of a value over each cell's level. Many cells are summed before they meet."""
+    level = F.col("cell")[margin.name]
+    if local:
+        return cells.withColumn(name, F.sum(value).over(Window.partitionBy(level)))
+    keyed = store(cells.drop(name).withColumn("level", F.struct(level.alias("value"))))
+    sums = keyed.groupBy("level").agg(F.sum(value).alias(name))
+    return join_lookup(keyed, sums, ["level"], "inner").drop("level")
+
+
+def _cut_lineage(cells: DataFrame, local: bool) -> DataFrame:
+    return store(cells).coalesce(1) if local else store(cells)
+
 
-    A level cannot give more than it has, so what it lacks is shared among the others by weight.
+def _with_targets(
+    cells: DataFrame, margins: Sequence[Margin], local: bool, budget: float
+) -> DataFrame:
+    """Keep the wanted cells, and add the tokens wanted from each of their levels.
+
+    A level cannot give more than it has, so what it lacks is shared among the others by weight,
+    until no further level runs out.
     """
-    level, weight = F.col("cell")[margin.name], F.col(f"weight_{index}")
-    available = F.sum("tokens").over(Window.partitionBy(level))
-    cells = cells.withColumns({"available": available, "part": weight * F.col("tokens") / available})
-    whole = Window.partitionBy("whole")
-    scarce_first = whole.orderBy(F.col("available") / weight, "cell")
-    ample_first = whole.orderBy((F.col("available") / weight).desc(), F.desc("cell"))
-    exhausted = F.sum("tokens").over(scarce_first) - F.col("tokens")
-    cells = cells.withColumn("scale", (budget - exhausted) / F.sum("part").over(ample_first))
-    target = F.least("available", weight * F.max("scale").over(whole))
-    return cells.withColumn(f"target_{index}", target).drop("available", "part", "scale")
+    tokens, indexes = F.col("tokens"), range(len(margins))
+    for index, margin in enumerate(margins):
+        cells = _with_level_sum(cells, margin, tokens, "natural", local)
+        weight = _level_weight(margin, F.col("cell")[margin.name], F.col("natural"))
+        cells = cells.withColumn(f"weight_{index}", weight)
+    cells = cells.where(" AND ".join(f"weight_{index} > 0" for index in indexes))
+    for index, margin in enumerate(margins):
+        cells = _with_level_sum(cells, margin, tokens, f"available_{index}", local)
+    cells = _cut_lineage(cells, local)
+
+    def next_scale(index: int, scale: float) -> Column:
+        weight, available = F.col(f"weight_{index}"), F.col(f"available_{index}")
+        ample = weight * scale < available
+        left = budget - F.sum(F.when(ample, 0).otherwise(tokens))
+        return F.greatest(left / F.sum(F.when(ample, weight * tokens / available)), F.lit(scale))
+
+    scales, earlier = [0.0] * len(margins), None
+    while scales != earlier:
+        earlier, scales = scales, list(cells.agg(*map(next_scale, indexes, scales)).first())
+    targets = (
+        F.least(f"available_{index}", F.col(f"weight_{index}") * scale).alias(f"target_{index}")
+        for index, scale in enumerate(scales)
+    )
+    return cells.select("cell", "tokens", *targets)
 
 
 def _rake(
@@ -86,27 +120,24 @@ def _rake(
 ) -> DataFrame:
     """Scale the rates margin by margin until all targets are met or the rates stand still."""
     expected = F.col("tokens") * F.least("rate", F.lit(1.0))
-    ratios = [
-        F.try_divide(
-            F.col(f"target_{index}"),
-            F.sum(expected).over(Window.partitionBy(F.col("cell")[margin.name])),
-        )
-        for index, margin in enumerate(margins)
-    ]
-    misses = [expected * F.abs(ratio - 1) for ratio in ratios]
     cells, last_miss = cells.withColumn("rate", F.lit(1.0)), float("inf")
     while True:
-        for ratio in ratios * _SWEEPS_PER_JOB:
-            rate = F.col("rate") * F.coalesce(ratio, F.lit(1.0))
-            cells = cells.withColumn("rate", F.least(rate, F.lit(_MAX_RATE)))
-        cells = store(cells.withColumn("miss", sum(misses)))
+        for index, margin in [*enumerate(margins)] * _SWEEPS_PER_JOB:
+            ratio = F.coalesce(F.try_divide(f"target_{index}", "reached"), F.lit(1.0))
+            cells = _with_level_sum(cells, margin, expected, "reached", local).withColumns(
+                {
+                    "rate": F.least(F.col("rate") * ratio, F.lit(_MAX_RATE)),
+                    "miss": expected * F.abs(ratio - 1) + (F.col("miss") if index else 0),
+                }
+            )
+        cells = _cut_lineage(cells, local)
         miss = cells.agg(F.sum("miss")).first()[0] or 0.0
         if miss <= tolerance * budget:
             return cells
         if last_miss - miss <= tolerance * budget / 10:
             warnings.warn(f"The margins conflict; the mixture misses them by {miss / budget:.1%}.")
             return cells
-        cells, last_miss = cells.coalesce(1) if local else cells, miss
+        last_miss = miss
 
 
 def _draw(
@@ -127,14 +158,7 @@ def _draw(
     total, size = (value or 0 for value in cells.agg(F.sum("tokens"), F.sum(cell_bytes)).first())
     local, budget = size <= MAX_LOCAL_CELL_BYTES, token_share * total
 
-    cells = (cells.coalesce(1) if local else cells).withColumn("whole", F.col("tokens") > 0)
-    for index, margin in enumerate(margins):
-        level = F.col("cell")[margin.name]
-        weight = _level_weight(margin, level, F.sum("tokens").over(Window.partitionBy(level)))
-        cells = cells.withColumn(f"weight_{index}", weight)
-    cells = cells.where(" AND ".join(f"weight_{index} > 0" for index in range(len(margins))))
-    for index, margin in enumerate(margins):
-        cells = _with_target(cells, index, margin, budget)
+    cells = _with_targets(cells.coalesce(1) if local else cells, margins, local, budget)
     rates = _rake(cells, margins, local, budget, tolerance).select("cell", "rate")
 
     rated = wrap(documents, cell=cell, draw=uniform_draw(["doc_id"], seed, "mixture")).join(
