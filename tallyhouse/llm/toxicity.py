@@ -39,10 +39,17 @@ _EVIDENCE_ORDERS = (4, 5, 6, 8)
 _EVIDENCE_DEVIATIONS, _EVIDENCE_SCALE = 3.0, 4.0
 _WINDOWS_PER_PASS, _WINDOWS_PER_LABEL = 512, 32
 _RATE, _EMBEDDING_RATE = 0.01, 1.0
+# Words in fewer texts of a label share one embedding; their own would only memorise those texts.
+_MIN_TEXTS = 5
+# Training blurs the inputs, so the network learns to ignore the faint ones of innocent words.
+_INPUT_NOISE = 0.1
 # In training this share of the words is known by its characters alone, as new spellings will be.
 _WORD_DROPOUT = 0.3
-# The loss expects this share of wrong labels, so the network need not learn them by heart.
-_LABEL_NOISE = 0.1
+# The loss expects these shares of the clean and of the toxic labels to be wrong, so the network
+# need not learn those by heart. Toxic texts are rare, so few of them hide among the clean ones.
+_LABEL_NOISE = (0.005, 0.1)
+# A clean text is drawn in proportion to its score plus this, so false alarms come up most.
+_EASY_TEXT_WEIGHT = 0.03
 
 
 @dataclass(frozen=True)
@@ -61,18 +68,24 @@ class Evidence:
         return np.maximum(low - self.toxic_share, 0) / (1 - self.toxic_share)
 
 
-def _gather_evidence(clean: Words, toxic: Words) -> Evidence:
-    def texts_with_word(words: Words) -> np.ndarray:
-        size = len(words.vocabulary)
-        pairs = np.sort(words.owners * size + words.ids)
-        return np.bincount(pairs[run_starts(pairs)] % max(size, 1), minlength=size)
+def _texts_with_word(words: Words) -> np.ndarray:
+    size = len(words.vocabulary)
+    pairs = np.sort(words.owners * size + words.ids)
+    return np.bincount(pairs[run_starts(pairs)] % max(size, 1), minlength=size)
+
+
+def _common_words(*samples: Words) -> pa.Array:
+    common = (words.vocabulary.filter(_texts_with_word(words) >= _MIN_TEXTS) for words in samples)
+    return pa.concat_arrays(list(common)).unique()
 
+
+def _gather_evidence(clean: Words, toxic: Words) -> Evidence:
     def features(words: Words, uses: np.ndarray):
         spellings = Spellings(words.vocabulary)
         yield spellings.word_hashes(), uses
         yield from ((hashes, uses[own]) for own, hashes in spellings.grams(_EVIDENCE_ORDERS))
 
-    uses = [texts_with_word(words) for words in (clean, toxic)]
+    uses = [_texts_with_word(words) for words in (clean, toxic)]
     share = (uses[1].sum() + 1) / (uses[0].sum() + uses[1].sum() + 2)
     found = Evidence(np.empty(0, np.uint64), np.empty((2, 0)), float(share))
     for both in zip(features(clean, uses[0]), features(toxic, uses[1])):
@@ -93,6 +106,7 @@ class ToxicityModel:
     """The evidence, the word and trigram embeddings, and the network. The sample bounds its size."""
 
     evidence: Evidence
+    common_words: pa.Array
     word_embeddings: np.ndarray
     trigram_embeddings: np.ndarray
     network: Parameters
@@ -105,10 +119,10 @@ class _Windows:
     out, so that the network sees it as weak as it will be on new texts.
     """
 
-    def __init__(self, words: Words, evidence: Evidence, own_label: int | None = None) -> None:
+    def __init__(self, words: Words, model: ToxicityModel, own_label: int | None = None) -> None:
         spellings, self.blank = Spellings(words.vocabulary), len(words.vocabulary)
-        word_hashes = spellings.word_hashes()
-        self.word_buckets = buckets(word_hashes, _HASH_BITS)
+        evidence, common = model.evidence, model.common_words.cast(words.vocabulary.type)
+        self.word_numbers = pc.index_in(words.vocabulary, common).fill_null(-1).to_numpy()
         ((_, trigrams),) = spellings.grams([3])
         self.trigram_buckets = buckets(trigrams, _HASH_BITS)
         self.trigram_bounds = bounds_of(spellings.sizes - 2)
@@ -121,7 +135,7 @@ class _Windows:
             places = pc.index_in(pa.array(hashes), known).fill_null(-1).to_numpy()
             np.maximum.at(self.evidence[row], owners[places >= 0], strengths[places[places >= 0]])
 
-        note(0, np.arange(self.blank), word_hashes)
+        note(0, np.arange(self.blank), spellings.word_hashes())
         for owners, hashes in spellings.grams(_EVIDENCE_ORDERS):
             note(1, owners, hashes)
 
@@ -144,7 +158,7 @@ class _Windows:
         """Give a column of inputs for each of some words, and one of zeros for the blank."""
         owners, at, weights = self._trigrams(used)
         spelled = [np.bincount(owners, row[at], len(used)) for row in model.trigram_embeddings]
-        worded = model.word_embeddings[:, self.word_buckets[used]]
+        worded = model.word_embeddings[:, self.word_numbers[used]]
         inputs = np.vstack([worded, spelled * weights, self.evidence[:, used]], dtype=np.float32)
         return np.pad(inputs, [(0, 0), (0, 1)])
 
@@ -152,7 +166,7 @@ class _Windows:
         """Add a step for each input of some words to the embeddings that it came from."""
         owners, at, weights = self._trigrams(used)
         for row, step in zip(model.word_embeddings, steps):
-            np.add.at(row, self.word_buckets[used], step.astype(np.float32))
+            np.add.at(row, self.word_numbers[used], step.astype(np.float32))
         for row, step in zip(model.trigram_embeddings, steps[_EMBEDDING:]):
             np.add.at(row, at, (step * weights).astype(np.float32)[owners])
 
@@ -188,11 +202,14 @@ def _train_step(
         encoded.append((windows, used, places.ravel(), shown[:, :-1]))
         inputs.append((table * shown)[:, places].swapaxes(0, 1))
 
-    run = Pass(model.network, np.concatenate(inputs, axis=2), training=True)
+    exact = np.concatenate(inputs, axis=2)
+    blurred = exact + _INPUT_NOISE * random.standard_normal(exact.shape, np.float32)
+    run = Pass(model.network, blurred, training=True)
     targets = np.repeat(np.float32([0, 1]), len(run.logits) // 2)
     errors = sigmoid(run.logits) - targets
-    explained = (1 - 2 * _LABEL_NOISE) * (1 - np.abs(errors))
-    trust = explained / (explained + _LABEL_NOISE)
+    noise = np.repeat(np.float32(_LABEL_NOISE), len(run.logits) // 2)
+    explained = (1 - 2 * noise) * (1 - np.abs(errors))
+    trust = explained / (explained + noise)
     gradients, by_inputs = run.gradients(trust * errors / len(targets))
     optimizer.step(gradients, pace * _RATE)
     for (windows, used, places, shown), part in zip(encoded, np.split(by_inputs, 2, axis=2)):
@@ -218,13 +235,15 @@ def train_toxicity_model(
     if not all(map(len, sample.texts)):
         return None
     words = [split_words(texts).folded() for texts in sample.texts]
-    random = np.random.default_rng(seed)
+    common, random = _common_words(*words), np.random.default_rng(seed)
     model = ToxicityModel(
         _gather_evidence(*words),
-        *np.zeros((2, _EMBEDDING, 1 << _HASH_BITS), np.float32),
+        common,
+        random.normal(0, 2 * _INPUT_NOISE, (_EMBEDDING, len(common) + 1)).astype(np.float32),
+        np.zeros((_EMBEDDING, 1 << _HASH_BITS), np.float32),
         initial_parameters(2 * _EMBEDDING + 2, _HIDDEN, random),
     )
-    classes = [_Windows(own, model.evidence, label) for label, own in enumerate(words)]
+    classes = [_Windows(own, model, label) for label, own in enumerate(words)]
     optimizer = Adam(model.network)
     for search in range(searches):
         if search:
@@ -232,8 +251,10 @@ def train_toxicity_model(
         else:
             values = [np.append(w.evidence.sum(axis=0), 0)[w.ids].max(axis=0) for w in classes]
         worst = [windows.worst(value) for windows, value in zip(classes, values)]
+        alarms = sigmoid(values[0][worst[0]].astype(np.float64)) * bool(search) + _EASY_TEXT_WEIGHT
+        chances = alarms / alarms.sum(), None
         for step in range(search * steps, (search + 1) * steps):
-            chosen = (random.choice(found, _WINDOWS_PER_LABEL) for found in worst)
+            chosen = (random.choice(own, _WINDOWS_PER_LABEL, p=p) for own, p in zip(worst, chances))
             pace = 1 - step / (searches * steps)
             _train_step(model, optimizer, list(zip(classes, chosen)), pace, random)
     return model
@@ -255,7 +276,7 @@ def score_toxicity(
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:
-        windows = _Windows(split_words(texts).folded(), shared.value.evidence)
+        windows = _Windows(split_words(texts).folded(), shared.value)
         logits = windows.logits(shared.value)
         worst = windows.worst(logits)
         scores = sigmoid(logits[worst].astype(np.float64))
