@@ -4,20 +4,27 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tallyhouse import plans, streaming
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Give the public functions of every ``jobs`` module."""
-    found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
-    packages = [*(domain.name for domain in found if domain.ispkg), streaming.__name__]
-    modules = [importlib.import_module(f"{package}.jobs") for package in packages]
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """Give the public functions that some modules define."""
     return {
         name: job
         for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def all_jobs() -> Jobs:
+    """Give the jobs of every domain, and the streams."""
+    found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    packages = [*(domain.name for domain in found if domain.ispkg), streaming.__name__]
+    return jobs_of(*(importlib.import_module(f"{package}.jobs") for package in packages))

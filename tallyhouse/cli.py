@@ -6,7 +6,7 @@ import json
 from collections.abc import Sequence
 from typing import Any
 
-from tallyhouse.catalog import all_jobs
+from tallyhouse.catalog import Jobs, all_jobs
 from tallyhouse.session import build_session
 
 
@@ -21,12 +21,12 @@ def _parameter(text: str) -> tuple[str, Any]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it does")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=all_jobs(), metavar="job", help="a name from the list")
+    run.add_argument("job", choices=jobs, metavar="job", help="a name from the list")
     run.add_argument("data_dir", help="folder with the input tables")
     run.add_argument("--output", help="folder for the tables that the job stores")
     run.add_argument("--save", help="new folder in which to save the job's result as Parquet")
@@ -43,9 +43,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command line."""
-    parser, jobs = _parser(), all_jobs()
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run the command line, over the analytics jobs unless others are given."""
+    jobs = jobs or all_jobs()
+    parser = _parser(jobs)
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, job in jobs.items():
