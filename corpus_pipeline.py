@@ -7,24 +7,26 @@ the last return the columns that they were given, and an empty table passes thro
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import jobs, mixing, packing, quality, repeats, simhash, tokens
-from tallyhouse.sources.layout import spread_over_cores
+from tallyhouse.cli import main
+from tallyhouse.llm import mixing, packing, quality, repeats, simhash, tokens
+from tallyhouse.llm.tables import read_corpus_table, spread_texts
 from tallyhouse.sources.storage import OutputFolder
 
+SEQUENCE_TOKENS = 2048
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what fails the base rules, as null and empty texts do, or the classifier of ``labels``.
 
     Repeated rows are judged alike. Without usable labels only the base rules apply.
     """
-    model = quality.train_quality_model(docs, jobs.read_corpus_table(spark, sf_dir, "labels"))
-    return quality.drop_low_quality(spread_over_cores(docs, "doc_id"), model)
+    model = quality.train_quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
+    return quality.drop_low_quality(spread_texts(docs), model)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each SimHash group, once; texts without words are one group."""
-    spread = spread_over_cores(docs, "doc_id")
-    return simhash.drop_near_duplicates(spread, shingle_words=4, max_distance=4)
+    return simhash.drop_near_duplicates(spread_texts(docs), shingle_words=4, max_distance=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +34,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document with nothing left goes. Untouched ones, null and empty texts too, stay as they are.
     """
-    return repeats.strip_repeats(spread_over_cores(docs, "doc_id"), min_length=400)
+    return repeats.strip_repeats(spread_texts(docs), min_length=400)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null source, language or topic is a level of its own, and rows that share an id share a draw.
     """
     text = F.col("text")
-    margins = jobs.corpus_margins(mixing.vocabulary_topic(text))
+    margins = mixing.corpus_margins(mixing.vocabulary_topic(text))
     return mixing.sample_mixture(docs, margins, mixing.word_count(text), token_share=0.5)
 
 
@@ -50,10 +52,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null text is packed as an empty one. ``packing.assemble_sequences`` joins the pieces.
     """
-    spread = spread_over_cores(docs, "doc_id")
-    pieces = tokens.token_pieces(spread, jobs.default_tokenizer(), jobs.SEQUENCE_TOKENS)
+    pieces = tokens.token_pieces(spread_texts(docs), tokens.default_tokenizer(), SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.pack_best_fit(pieces, jobs.SEQUENCE_TOKENS).select(
+    return packing.pack_best_fit(pieces, SEQUENCE_TOKENS).select(
         "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"
     )
 
@@ -68,9 +69,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result under its name for the next to read."""
+    """Apply the stages to the documents, storing each result by its name for the next to read."""
     output = OutputFolder(spark, output_dir)
-    docs = jobs.read_corpus_table(spark, sf_dir, "documents")
+    docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = output.replace(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"pipeline": run})

@@ -1,12 +1,9 @@
 """The corpus operators applied to the tables of a data folder, with digests of their output.
 
-The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
-``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). The SQL constants state, in
-DuckDB's dialect and with no regard for scale, the results that SQL can express.
+The SQL constants state, in DuckDB's dialect and with no regard for scale, the results that SQL can
+express.
 """
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,27 +13,14 @@ from tallyhouse.llm.main_text import extract_main_text
 from tallyhouse.llm.packing import pack_best_fit
 from tallyhouse.llm.repeats import remove_repeats
 from tallyhouse.llm.simhash import near_duplicate_groups
+from tallyhouse.llm.tables import read_corpus_table, spread_texts
 from tallyhouse.llm.texts import text_bytes
-from tallyhouse.llm.tokens import token_pieces
+from tallyhouse.llm.tokens import default_tokenizer, token_pieces
 from tallyhouse.llm.vector_search import quantize, top_k_inner_products
-from tallyhouse.sources.layout import spread_over_cores
-
-TOKENIZER_FILE = "word_bpe_49k.json"
-SEQUENCE_TOKENS = 2048
-
-
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_over_cores(read_corpus_table(spark, data_dir, "documents"), "doc_id")
-
-
-def default_tokenizer() -> str:
-    """Give the path of the vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return spread_texts(read_corpus_table(spark, data_dir, "documents"))
 
 
 def _held_out(folds: int, fold: int) -> Column:
@@ -45,17 +29,17 @@ def _held_out(folds: int, fold: int) -> Column:
 
 
 def best_fit_packing(
-    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, capacity: int = 2048
 ) -> DataFrame:
     """Place every piece of every document in a sequence of at most 2,048 tokens."""
     documents = _documents(spark, data_dir)
-    pieces = token_pieces(documents, tokenizer_path or default_tokenizer(), SEQUENCE_TOKENS)
-    return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = token_pieces(documents, tokenizer_path or default_tokenizer(), capacity)
+    return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the main text of every page."""
-    pages = spread_over_cores(read_corpus_table(spark, data_dir, "pages"), "page_id")
+    pages = spread_texts(read_corpus_table(spark, data_dir, "pages"), "page_id")
     return extract_main_text(pages.select("page_id", "url", "html")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )
@@ -145,12 +129,6 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.assess_quality(documents, model).drop("text")
 
 
-def corpus_margins(topic: Column) -> list[mixing.Margin]:
-    """Weigh sources, languages and topics by the square root of their tokens."""
-    levels = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic}
-    return [mixing.Margin(name, level, exponent=0.5) for name, level in levels.items()]
-
-
 def source_mixing(spark: SparkSession, data_dir: str, token_share: float = 0.5) -> DataFrame:
     """Give every document its chance of entering a balanced half of the corpus, and its draw."""
     profiles = store(
@@ -162,7 +140,7 @@ def source_mixing(spark: SparkSession, data_dir: str, token_share: float = 0.5)
             mixing.word_count(F.col("text")).alias("n_tokens"),
         )
     )
-    margins = corpus_margins(F.col("topic"))
+    margins = mixing.corpus_margins(F.col("topic"))
     return mixing.calibrate_mixture(profiles, margins, F.col("n_tokens"), token_share)
 
 

@@ -56,6 +56,12 @@ def vocabulary_topic(text: Column, topics: int = 8) -> Column:
     return F.pmod(lowest, F.lit(topics)).cast("int")
 
 
+def corpus_margins(topic: Column) -> list[Margin]:
+    """Weigh ``source``, ``lang`` and a topic, each level by the square root of its tokens."""
+    levels = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic}
+    return [Margin(name, level, exponent=0.5) for name, level in levels.items()]
+
+
 def _level_weight(margin: Margin, level: Column, tokens: Column) -> Column:
     if margin.weights is None:
         return F.pow(tokens, margin.exponent)

@@ -1,6 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import json
+import os
 import re
 from collections.abc import Iterator
 from functools import cached_property
@@ -36,6 +37,11 @@ _PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿА-я"
 _PLAIN_MARKS = ".,"
 
 
+def default_tokenizer() -> str:
+    """Give the path of the usual vocabulary, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def _cut_ids(ids: np.ndarray, edges: np.ndarray) -> pa.Array:
     """Cut a row of ids into binary values."""
     offsets = (edges * ID_TYPE.itemsize).astype(np.int32)

@@ -8,14 +8,11 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyhouse.llm import jobs
+from tallyhouse.llm.tables import read_corpus_table as table
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
 from tests.support import assert_same_rows, rows_of, run_sql
 
 
-def table(spark, data_dir, name):
-    return jobs.read_corpus_table(spark, data_dir, name)
-
-
 def test_the_search_matches_its_sql(spark, small_dir):
     expected = run_sql(small_dir, jobs.TOP_INNER_PRODUCTS_SQL)
     assert_same_rows(jobs.exact_top_k_search(spark, small_dir), expected)
