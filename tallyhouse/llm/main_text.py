@@ -6,7 +6,6 @@ article and an advert do, the names of their elements help to tell them apart. A
 too few pages for a template is its own evidence: it has no fixed text, and every role is a slot.
 """
 
-import math
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import unwrap, wrap
-from tallyhouse.llm.page_templates import deduce_templates, host_of, join_by_host
+from tallyhouse.llm.page_templates import MIN_PAGE_SHARE, deduce_templates, host_of, join_by_host
 from tallyhouse.llm.page_tokens import BOXES, FURNITURE, FURNITURE_NAME, PROSE, ROOT, Page
 from tallyhouse.llm.texts import text_or_empty
 
@@ -25,6 +24,8 @@ _ROTATING_VARIETY = 0.3
 # A box that holds the headline or calls itself the article weighs this many times its text.
 _MARKED_WEIGHT = 4
 _FIXED_WEIGHT = 1e-3
+# A slot weighs mostly what it holds across the host, and to this power what it holds on the page.
+_OWN_SAY = 0.25
 _MARKS = frozenset(("article", "h1", "main"))
 
 
@@ -32,11 +33,16 @@ class _Template:
     """One host's template, arranged for lookups."""
 
     def __init__(self, classes: list[dict] | None, slots: list[dict] | None) -> None:
+        pages = {found["id"]: found["pages"] for found in classes or ()}
         self.fixed = {token for found in classes or () for token in found["fixed"]}
-        self.records = {
+        lists = [found for found in classes or () if found["repeats"] and found["parent"] in pages]
+        self.records = {found["id"] for found in lists if found["fixed"]}
+        # An article's paragraphs are never missing, and its figures share their gap with them.
+        in_gap = Counter((found["parent"], found["gap"]) for found in lists)
+        self.optional_lists = {
             found["id"]
-            for found in classes or ()
-            if found["repeats"] and found["fixed"] and found["parent"] is not None
+            for found in lists
+            if found["pages"] < pages[found["parent"]] and in_gap[found["parent"], found["gap"]] < 2
         }
         self.slots = {slot["role"]: slot for slot in slots or ()}
         richest = max(self.slots.values(), key=lambda slot: slot["fresh"], default=None)
@@ -75,6 +81,10 @@ class _Layout:
                 found.add(role)
         return found
 
+    def _is_record(self, role: int) -> bool:
+        holds_blocks = self.roles[role].tag in ("div", "article") and bool(self.children[role])
+        return role in self.template.records or holds_blocks and role in self.template.optional_lists
+
     def _furniture(self) -> set[int]:
         """Find the records and the parts named as furniture, but no wrapper around the article."""
         totals, tops, headers = self._with_descendants(self.filled), set(), set()
@@ -82,20 +92,62 @@ class _Layout:
             named = {*FURNITURE_NAME.findall(name), *FURNITURE & {tag}}
             inside = self.tags[role]
             wraps = "main" in inside or {"h1", "p"} <= inside and 2 * totals[role] > totals[ROOT]
-            if (named or role in self.template.records) and not wraps:
+            if (named or self._is_record(role)) and not wraps:
                 (headers if named == {"header"} else tops).add(role)
         articles = self._under({r for r, d in self.roles.items() if d.tag in ("article", "main")})
         headlines = {role for role in articles if self.roles[role].tag == "h1"}
         return self._under(tops) | self._under(headers) - headlines
 
-    def _is_menu_or_notice(self, role: int) -> bool:
-        described = self.roles[role]
-        own = {"chars": self.chars[role], "linked": self.linked[role], "fresh": self.chars[role]}
-        slot = self.template.slots.get(role, own)
-        if described.tag not in PROSE and slot["linked"] > _MENU_LINK_SHARE * slot["chars"]:
-            return True
-        rotating = slot["fresh"] < _ROTATING_VARIETY * self.template.variety * slot["chars"]
-        return rotating and (described.tag == "div" or described.tag == "p" and bool(described.name))
+    def _usual(self, measure: str, own: Counter) -> Counter:
+        """Give a measure of each slot across the host, or on this page if the template lacks it."""
+        slots = self.template.slots
+        return Counter({r: slots[r][measure] if r in slots else own[r] for r in self.chars})
+
+    def _menus_and_notices(self) -> set[int]:
+        chars, linked = self._usual("chars", self.chars), self._usual("linked", self.linked)
+        menus = {role for role in chars if linked[role] > _MENU_LINK_SHARE * chars[role]}
+        chars, fresh = map(self._with_descendants, (chars, self._usual("fresh", self.chars)))
+        notices = {
+            role
+            for role, (_, tag, name, _) in self.roles.items()
+            if tag == "div" or tag == "p" and name
+            if fresh[role] < _ROTATING_VARIETY * self.template.variety * chars[role]
+            if fresh[role] < _ROTATING_VARIETY * self.template.most_fresh
+            if not _MARKS & self.tags[role]
+        }
+        return {role for role in menus if self.roles[role].tag not in PROSE} | self._under(notices)
+
+    def _weights(self) -> dict[int, float]:
+        """Weigh each slot by its fresh text, less if it is often missing under this headline."""
+        slots, usual = self.template.slots, self._usual("fresh", self.filled)
+        headlines = [slots[r]["pages"] for r in usual if r in slots and self.roles[r].tag == "h1"]
+        for role in usual if headlines else ():
+            share = slots[role]["pages"] / min(headlines) if role in slots else MIN_PAGE_SHARE
+            usual[role] *= min(share, 1)
+        return {r: own**_OWN_SAY * usual[r] ** (1 - _OWN_SAY) for r, own in self.filled.items()}
+
+    def _shape(self, role: int, totals: Counter) -> list[str]:
+        """Give the tags on the way from a box to its weightiest text."""
+        tags = [self.roles[role].tag]
+        while filled := [child for child in self.children[role] if totals[child]]:
+            if 2 * sum(map(totals.get, filled)) < totals[role]:
+                break
+            role = max(filled, key=totals.get)
+            tags.append(self.roles[role].tag)
+        return tags
+
+    def _is_one_part(self, box: int, siblings: list[int], totals: Counter) -> bool:
+        """Tell whether the article goes on beside a box, in paragraphs or in boxes built like it."""
+        beside = {self.roles[role].tag for role in siblings if self.filled[role] >= 1}
+        if "p" in beside or not self.roles[box].numbered:
+            return "p" in beside
+        if "p" in self.tags[box] and not beside & PROSE:
+            return False
+        shape = self._shape(box, totals)
+        return any(
+            self.roles[role].tag not in BOXES | {"h1"} or self._shape(role, totals) == shape
+            for role in siblings
+        )
 
     def _main_slot(self, totals: Counter) -> int:
         """Descend while one box outweighs all else, but not out of an article's own paragraphs."""
@@ -110,25 +162,16 @@ class _Layout:
             best = max(boxes, key=weight, default=None)
             if best is None or weight(best) <= totals[main] - totals[best]:
                 break
-            if not _MARKS & self.tags[best]:
-                beside = {self.roles[child].tag for child in filled if self.filled[child] >= 1}
-                one_part = self.roles[best].numbered and (beside & PROSE or "p" not in self.tags[best])
-                if "p" in beside or one_part:
-                    break
+            filled.remove(best)
+            if not _MARKS & self.tags[best] and self._is_one_part(best, filled, totals):
+                break
             main = best
         return main
 
     def article(self) -> list[str]:
         """Give the texts of the main slot, after the headline if that stands before it."""
-        fixed, slots = self.template.fixed, self.template.slots
-        dropped = self._furniture() | set(filter(self._is_menu_or_notice, self.chars))
-        weights = Counter(
-            {
-                role: math.sqrt(own * slots[role]["fresh"]) if role in slots else own
-                for role, own in self.filled.items()
-                if role not in dropped
-            }
-        )
+        fixed, dropped = self.template.fixed, self._furniture() | self._menus_and_notices()
+        weights = Counter({role: w for role, w in self._weights().items() if role not in dropped})
         main = self._main_slot(self._with_descendants(weights))
         inside = self._under({main}) - dropped
         texts = [text for text in self.page.texts if text.role in inside]

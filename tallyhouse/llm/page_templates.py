@@ -25,6 +25,9 @@ from tallyhouse.operators.joins import join_lookup
 # Per-host tables up to this size are broadcast. Larger ones are joined with the hot hosts salted.
 MAX_BROADCAST_BYTES = 32 << 20
 
+# What occurs on a smaller share of a host's pages is no part of its template.
+MIN_PAGE_SHARE = 0.2
+
 # A class may be out of order or out of place on this share of its pages, as some are cut off.
 _MAX_BROKEN_SHARE = 0.1
 
@@ -126,12 +129,15 @@ def _nest(tokenized: DataFrame, classes: DataFrame) -> DataFrame:
     return classes.join(valid, ["host", "id"])
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.2) -> DataFrame:
+def deduce_templates(
+    pages: DataFrame, min_pages: int = 3, min_share: float = MIN_PAGE_SHARE
+) -> DataFrame:
     """Give each host's template, from all its pages (``url``, ``html``): ``classes`` and ``slots``.
 
-    A class has its tokens in order, the ``fixed`` texts among them, its ``parent`` and ``gap``, and
-    whether it ``repeats`` within pages. A slot is a role with its mean characters per page: all of
-    them, those in links, and the ``fresh`` ones, for which each distinct text counts once.
+    A class has its tokens in order, the ``fixed`` texts among them, its ``parent`` and ``gap``, its
+    number of ``pages``, and whether it ``repeats`` within them. A slot is a role with its ``pages``
+    and its mean characters on them: all, those in links, and the ``fresh`` ones, for which each
+    distinct text counts once.
 
     A class needs a tag, ``min_pages`` pages and ``min_share`` of its host's pages, which bounds a
     template by the size of 1 / ``min_share`` average pages. Pages without a host or markup take no
@@ -163,21 +169,22 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
             "members[0].token AS id",
             "members.token AS tokens",
             "filter(members, member -> member.chars > 0).token AS fixed",
+            "support AS pages",
             "count > support AS repeats",
         )
     )
-    described = F.struct("id", "parent", "gap", "repeats", "tokens", "fixed")
+    described = F.struct("id", "parent", "gap", "pages", "repeats", "tokens", "fixed")
     nested = _nest(tokenized, classes).groupBy("host").agg(
         F.sort_array(F.collect_list(described)).alias("classes")
     )
 
     sums = {"chars": "chars * count", "linked": "linked * count", "fresh": "chars"}
-    means = F.struct("role", *((F.col(name) / F.col("support")).alias(name) for name in sums))
+    means = F.struct("role", "pages", *(F.expr(f"{name} / pages").alias(name) for name in sums))
     slots = (
         tokens.where("chars > 0")
         .groupBy("host", "role")
         .agg(*(F.sum(F.expr(term)).alias(name) for name, term in sums.items()))
-        .join(frequent.selectExpr("host", "token AS role", "support"), ["host", "role"])
+        .join(frequent.selectExpr("host", "token AS role", "support AS pages"), ["host", "role"])
         .groupBy("host")
         .agg(F.sort_array(F.collect_list(means)).alias("slots"))
     )

@@ -11,6 +11,7 @@ from tallyhouse.llm.page_templates import deduce_templates, place_classes
 from tallyhouse.llm.page_tokens import ROOT
 from tallyhouse.sources.tables import small_table
 from tests.llm.corpus import prose, with_clashes
+from tests.llm.sites import build_pages, random_design
 from tests.support import assert_same_rows, rows_of
 
 PAGES = "page_id long, url string, html string"
@@ -66,6 +67,18 @@ def test_sites_of_three_layouts(spark, monkeypatch, broadcast_bytes):
     assert_extracted(spark, (page for site in sites for page in build_site(*site)))
 
 
+def test_sites_of_random_designs(spark):
+    rng = random.Random(1)
+    designs = {f"site{n}.test": random_design(rng) for n in range(80)}
+    rows = [(d.naming, *page) for host, d in designs.items() for page in build_pages(host, d)]
+    pages = small_table(spark, rows, "naming string, url string, html string, article string")
+    found = extract_main_text(pages).selectExpr("naming", "int(text = article) AS exact")
+    exact = dict(rows_of(found.groupBy("naming").avg("exact")))
+    assert exact["elements"] == exact["words"] == 1
+    assert exact["codes"] > 0.97
+    assert exact["none"] > 0.85
+
+
 def test_a_host_that_serves_one_article_many_times_keeps_it(spark):
     assert_extracted(spark, list(build_site("copies.test", NAMED, 1)) * 5)
 
