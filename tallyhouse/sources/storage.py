@@ -7,13 +7,17 @@ disks, so they outlive the executors that wrote them.
 import hashlib
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import concurrently
 
+_SCRATCH_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -79,9 +83,19 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    if scope := _SCRATCH_SCOPE.get():
+        scope.callback(file_system.delete, location, True)
     return folder
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in the block as soon as the block ends."""
+    with ExitStack() as scope:
+        scope.callback(_SCRATCH_SCOPE.reset, _SCRATCH_SCOPE.set(scope))
+        yield
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store rows as Parquet in place of an earlier table and return what was written."""
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))

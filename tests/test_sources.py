@@ -125,6 +125,18 @@ def test_a_hot_key_is_written_by_several_tasks(spark, tmp_path):
     assert max(count for _, count in per_file.collect()) <= 8000 / 4
 
 
+def test_short_lived_scratch_removes_only_what_was_made_in_its_block(spark):
+    lasting = storage.scratch_folder(spark)
+    with pytest.raises(InterruptedError), storage.short_lived_scratch():
+        outer = storage.scratch_folder(spark)
+        with storage.short_lived_scratch():
+            inner = storage.scratch_folder(spark)
+        assert storage.exists(spark, outer) and not storage.exists(spark, inner)
+        raise InterruptedError
+    folders = lasting, outer, storage.scratch_folder(spark)
+    assert [storage.exists(spark, folder) for folder in folders] == [True, False, True]
+
+
 def _keyed_table(spark, tmp_path, **options):
     return KeyedTable(spark, str(tmp_path / "table"), "name string, total int", ["name"], **options)
 
