@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.sources.layout import sort_in_ranges
-from tallyhouse.sources.storage import materialize
+from tallyhouse.sources.storage import checkpoint, materialize
 from tallyhouse.sources.tables import small_table
 
 # The largest group that one task is left to sort.
@@ -19,16 +19,22 @@ _PLACE_BITS = 33
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, range_count: int | None = None
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    range_count: int | None = None,
+    keep_order: bool = False,
 ) -> DataFrame:
     """Number all rows from 1 in the given order; rows that tie take consecutive numbers.
 
     Ranges of the order are sorted and numbered in parallel, then shifted by the sizes of the ranges
     before them. Spark draws range bounds from a sample, so the numbered ranges are stored: sizes
     and rows then agree whatever is recomputed later. ``range_count`` is as for ``sort_in_ranges``.
+    With ``keep_order`` the rows are also delivered by their numbers, without a second sort.
     """
     places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    ranges = materialize(sort_in_ranges(rows, order, range_count).withColumns(places))
+    store = checkpoint if keep_order else materialize
+    ranges = store(sort_in_ranges(rows, order, range_count).withColumns(places))
     sizes = sorted(ranges.groupBy("_range").count().collect())
     first_numbers = itertools.accumulate((size for _, size in sizes), initial=1)
     shifts = small_table(
@@ -36,7 +42,8 @@ def number_rows(
         [(part, first - (part << _PLACE_BITS)) for (part, _), first in zip(sizes, first_numbers)],
         "_range int, _shift long",
     )
-    return ranges.join(shifts, "_range").select(F.expr("_id + _shift").alias(name), *rows.columns)
+    shifted = ranges.join(F.broadcast(shifts), "_range")
+    return shifted.select(F.expr("_id + _shift").alias(name), *rows.columns)
 
 
 def number_within_groups(

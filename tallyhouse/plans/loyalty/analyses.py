@@ -88,9 +88,10 @@ def customer_report(
 
 
 def ranked_spend(sales: DataFrame) -> DataFrame:
-    """Number the customers by descending total spend."""
+    """Number and order the customers by descending total spend."""
     spend = sales.groupBy("customer_id").agg(F.sum("price").alias("total_sales"))
-    return number_rows(spend, [F.desc("total_sales"), "customer_id"], "list_position")
+    order = [F.desc("total_sales"), "customer_id"]
+    return number_rows(spend, order, "list_position", keep_order=True)
 
 
 def visit_days(purchases: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def loyalty_report(
 
 def customer_spend_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all customers in order of total spend, highest first."""
-    return analyses.ranked_spend(_sales(spark, data_dir)).orderBy("list_position")
+    return analyses.ranked_spend(_sales(spark, data_dir))
 
 
 def visit_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyhouse.operators.joins import first_per_key, join_children, join_lookup
 from tallyhouse.operators.scaling import Scaler
 from tallyhouse.sources.storage import replace_table
 from tallyhouse.sources.tables import small_table
-from tests.support import assert_same_rows, rows_of, session_settings
+from tests.support import assert_same_rows, physical_plan, rows_of, session_settings
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -76,6 +76,14 @@ def test_number_rows_spreads_equal_rows_and_leaves_no_gaps(spark):
     assert sorted(rows_of(numbered)) == [(n, value) for n, (value,) in enumerate(in_order, 1)]
 
 
+def test_numbered_rows_can_keep_their_order_without_another_sort(spark):
+    with session_settings(spark, MANY_PARTITIONS):
+        numbered = numbering.number_rows(spark.range(9000), [F.desc("id")], "n", keep_order=True)
+        assert numbered.rdd.getNumPartitions() > 5
+    assert rows_of(numbered) == [(n, 9000 - n) for n in range(1, 9001)]
+    assert "Sort" not in physical_plan(numbered)
+
+
 def test_huge_groups_are_numbered_like_small_ones(spark):
     rows = spark.range(3000).selectExpr("nullif(if(id % 3 = 0, 0, id % 7), 1) AS key", "id")
     with session_settings(spark, MANY_PARTITIONS):
