@@ -171,5 +171,7 @@ def drop_near_duplicates(
     *_, leaders = _group_documents(documents, shingle_words, max_distance, max_bucket)
     other_columns = F.to_json(F.col("row").dropFields("text"))
     copy = F.row_number().over(Window.partitionBy("leader").orderBy(other_columns))
-    once = wrap(documents, leader=document_key()).withColumn("copy", copy).where("copy = 1")
+    # With keys of the very same type, the window and the join share one shuffle of the texts.
+    key = document_key().cast(leaders.schema["leader"].dataType)
+    once = wrap(documents, leader=key).withColumn("copy", copy).where("copy = 1")
     return unwrap(once.join(leaders, "leader", "left_semi"))

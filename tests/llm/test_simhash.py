@@ -13,7 +13,7 @@ from tallyhouse.llm.gray_index import gray_rank, near_pairs
 from tallyhouse.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
 from tallyhouse.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of, session_settings
 
 
 def signed(code):
@@ -110,5 +110,11 @@ def test_groups_of_texts_and_odd_rows(spark):
     assert_same_rows(kept.select("doc_id"), [(first,) for first in firsts.values()])
 
 
+def test_dropping_copies_shuffles_each_side_once(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(documents(spark, [(1, "a b"), (2, "a b"), (3, "c")]))
+        assert physical_plan(kept).count("Exchange") == 2
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
