@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.layout import spread_over_cores
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder."""
@@ -15,5 +17,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def spread_texts(stored: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Lay out stored texts for work in Python on every core."""
+    """Lay out stored texts for work in Python: on every core, and a few megabytes at a time.
+
+    Each task and its worker hold several copies of a batch outside the heap. A session that names
+    no batch size of its own is therefore set to one far below Spark's 64 MB.
+    """
+    settings = stored.sparkSession.conf
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, "4m"))
     return spread_over_cores(stored, key)

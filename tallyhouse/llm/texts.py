@@ -31,11 +31,16 @@ def text_bytes(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit("")).cast("binary")
 
 
-def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
-    """Cut a batch between texts into slices that bound a task's working memory."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_OVERHEAD_BYTES
-    cuts = run_starts((np.cumsum(sizes) - sizes) // chunk_bytes).tolist()
-    return [slice(start, stop) for start, stop in itertools.pairwise([*cuts, len(texts)])]
+def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut a batch between texts into even slices that bound a task's working memory.
+
+    After the last one that memory is handed back, as workers outlive their tasks.
+    """
+    edges = bounds_of(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_OVERHEAD_BYTES)
+    count = max(round(edges[-1] / chunk_bytes), 1)
+    cuts = run_starts(edges[:-1] * count // max(edges[-1], 1)).tolist()
+    yield from itertools.starmap(slice, itertools.pairwise([*cuts, len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(
