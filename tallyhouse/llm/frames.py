@@ -1,12 +1,13 @@
 """DataFrame patterns that the corpus operators share."""
 
+import functools
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.storage import materialize
+from tallyhouse.sources.storage import replace_table, scratch_folder, short_lived_scratch
 from tallyhouse.sources.tables import small_table
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -16,7 +17,7 @@ _CELLS = 4096
 _CELL_ROWS = (64, 1_000_000)
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write rows to shared storage, and free the shuffle files behind them at once.
 
     Spark would otherwise hold the shuffles of every step of a long job until it collects garbage.
@@ -25,11 +26,23 @@ def store(rows: DataFrame) -> DataFrame:
     before = settings.get(_FREE_SHUFFLE_FILES)
     settings.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        return materialize(rows)
+        return replace_table(rows, f"{folder or scratch_folder(rows.sparkSession)}/rows")
     finally:
         settings.set(_FREE_SHUFFLE_FILES, before)
 
 
+def stores_only_its_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store what a function of a table returns, then remove what it stored on the way."""
+
+    @functools.wraps(step)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession)
+        with short_lived_scratch():
+            return store(step(rows, *arguments, **options), folder)
+
+    return run
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Append the fields of a struct, computed once, in place of any columns of the same names."""
     spread = F.inline(F.array(fields))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.frames import store, with_fields
+from tallyhouse.llm.frames import store, stores_only_its_result, with_fields
 from tallyhouse.llm.page_tokens import ROOT, Page
 from tallyhouse.llm.texts import per_text, text_or_empty
 from tallyhouse.operators.joins import join_lookup
@@ -129,6 +129,7 @@ def _nest(tokenized: DataFrame, classes: DataFrame) -> DataFrame:
     return classes.join(valid, ["host", "id"])
 
 
+@stores_only_its_result
 def deduce_templates(
     pages: DataFrame, min_pages: int = 3, min_share: float = MIN_PAGE_SHARE
 ) -> DataFrame:
@@ -188,4 +189,4 @@ def deduce_templates(
         .groupBy("host")
         .agg(F.sort_array(F.collect_list(means)).alias("slots"))
     )
-    return store(nested.join(slots, "host"))
+    return nested.join(slots, "host")

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_hexdigest
 
-from tallyhouse.llm.frames import document_key, store, unwrap, wrap
+from tallyhouse.llm.frames import document_key, store, stores_only_its_result, unwrap, wrap
 from tallyhouse.llm.segments import candidate_segments
 from tallyhouse.llm.suffix_intervals import Segment, maximal_repeats, suffix_array
 from tallyhouse.llm.texts import text_bytes
@@ -110,6 +110,7 @@ def repeat_groups(
     )
 
 
+@stores_only_its_result
 def _removed_spans(documents: DataFrame, min_length: int, max_bucket: int) -> DataFrame:
     """Merge the repeats of each document that has any into its maximal runs, in order."""
     found = _scan_buckets(documents, min_length, max_bucket, _covered, "length long")
@@ -142,7 +143,7 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 def _with_cuts(documents: DataFrame, min_length: int, max_bucket: int) -> DataFrame:
     """Wrap the documents; those with repeats, which alone cross to Python, get their ``cut``."""
-    spans = store(_removed_spans(documents, min_length, max_bucket))
+    spans = _removed_spans(documents, min_length, max_bucket)
     marked = wrap(documents, key=document_key()).join(spans, "key", "left")
     touched = F.when(F.col("removed_spans").isNotNull(), text_bytes("row.text"))
     cut_out = F.arrow_udf(_cut_out, "exact binary, readable string")

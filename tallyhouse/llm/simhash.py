@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.components import connected_components, merge_roots
-from tallyhouse.llm.frames import document_key, store, unwrap, wrap
+from tallyhouse.llm.frames import document_key, store, stores_only_its_result, unwrap, wrap
 from tallyhouse.llm.gray_index import near_pairs
 from tallyhouse.llm.texts import per_text, run_starts, text_bytes
 from tallyhouse.operators.joins import join_lookup
@@ -113,6 +113,13 @@ def near_links(distinct: DataFrame, max_distance: int, max_bucket: int) -> DataF
     return in_order.mapInArrow(link_buckets, "a long, b long")
 
 
+@stores_only_its_result
+def _label_components(distinct: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
+    labels = connected_components(near_links(distinct, max_distance, max_bucket))
+    labelled = distinct.join(labels.toDF("fingerprint", "label"), "fingerprint", "left")
+    return labelled.withColumn("label", F.coalesce("label", "fingerprint"))
+
+
 def _group_documents(
     documents: DataFrame, shingle_words: int, max_distance: int, max_bucket: int
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -126,12 +133,7 @@ def _group_documents(
     )
     null_ids_last = F.struct(F.isnull("key.doc_id").alias("no_id"), "key")
     distinct = store(prints.groupBy("fingerprint").agg(F.min(null_ids_last).alias("first")))
-    labels = connected_components(near_links(distinct, max_distance, max_bucket))
-    labelled = store(
-        distinct.join(labels.toDF("fingerprint", "label"), "fingerprint", "left").withColumn(
-            "label", F.coalesce("label", "fingerprint")
-        )
-    )
+    labelled = _label_components(distinct, max_distance, max_bucket)
     leaders = store(labelled.groupBy("label").agg(F.min("first")["key"].alias("leader")))
     return prints, labelled.drop("first"), leaders
 
