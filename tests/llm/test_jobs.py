@@ -1,25 +1,89 @@
 """The jobs and the pipeline on the sample tables."""
 
+import hashlib
 import html
 import re
+import zlib
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tallyhouse.catalog import jobs_of
+from tallyhouse.cli import main
 from tallyhouse.llm import jobs
 from tallyhouse.llm.tables import read_corpus_table as table
-from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
+from tests.llm import plain
+from tests.llm.corpus import ODD_TEXTS, TOKENIZER, documents, with_clashes
 from tests.support import assert_same_rows, rows_of, run_sql
 
 
+@pytest.fixture(scope="module")
+def texts(spark, tiny_dir):
+    return rows_of(table(spark, tiny_dir, "documents").select("doc_id", "text"))
+
+
+def test_packing_is_best_fit_over_the_pieces_of_the_tokenizer(spark, tiny_dir, texts):
+    found = rows_of(jobs.best_fit_packing(spark, tiny_dir))
+    pieces = plain.token_pieces(texts, TOKENIZER, 2048)
+    assert sorted(row[:5] for row in found) == sorted((*at, zlib.crc32(ids)) for *at, ids in pieces)
+    rooms = plain.rooms_left([(*row[5:], row[3]) for row in found], 2048)
+    assert rooms == plain.best_fit_rooms([row[3] for row in found], 2048)
+
+
+def test_repeats_are_those_of_counting_every_window(spark, tiny_dir, texts):
+    expected = []
+    for doc_id, spans, kept in plain.without_repeats(texts, 400):
+        removed = sum(span["end"] - span["start"] for span in spans)
+        digest = hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, removed + len(kept), removed, len(spans), digest))
+    assert_same_rows(jobs.suffix_array_dedup(spark, tiny_dir), expected)
+
+
+def test_near_copies_are_those_of_comparing_all_pairs(spark, tiny_dir, texts):
+    expected = [
+        (doc_id, f"{code % 2**64:016x}", first)
+        for group in plain.near_duplicate_groups(texts)
+        for doc_id, code, first in group
+    ]
+    assert_same_rows(jobs.simhash_near_dedup(spark, tiny_dir), expected)
+
+
+def test_the_mixture_gives_each_level_the_square_root_of_its_share(spark, small_dir):
+    found = jobs.source_mixing(spark, small_dir, token_share=0.2).toPandas()
+    found["expected"] = found.n_tokens * found.probability
+    for margin in ("source", "lang"):
+        sums = found.groupby(margin)[["n_tokens", "expected"]].sum()
+        targets = 0.2 * found.n_tokens.sum() * sums.n_tokens**0.5 / sum(sums.n_tokens**0.5)
+        assert sums.expected.tolist() == pytest.approx(targets.tolist(), rel=0.01)
+
+
+def test_the_command_line_saves_even_shards(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.cli.build_session", lambda master: spark)
+    main(["run", "virtual_slot_sharding", small_dir, "--save", f"{tmp_path}/out"], jobs_of(jobs))
+    shards = spark.read.parquet(f"{tmp_path}/out").toPandas().groupby("shard")
+    assert all(sorted(rows.slot) == list(range(len(rows))) for _, rows in shards)
+    loads = shards["size"].sum()
+    assert loads.tolist() == pytest.approx([loads.mean()] * 8, rel=0.005)
+
+
+@pytest.mark.parametrize("job", jobs_of(jobs).values())
+def test_every_job_takes_empty_tables(spark, tiny_dir, tmp_path, job):
+    for name in ("documents", "labels", "pages", "embeddings"):
+        schema = pq.read_schema(f"{tiny_dir}/{name}.parquet")
+        pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
+    assert rows_of(job(spark, str(tmp_path))) == []
+
+
 def test_the_search_matches_its_sql(spark, small_dir):
     expected = run_sql(small_dir, jobs.TOP_INNER_PRODUCTS_SQL)
     assert_same_rows(jobs.exact_top_k_search(spark, small_dir), expected)
 
 
 def test_quality_measures_match_their_sql_and_verdicts_the_labels(spark, small_dir):
-    found, expected = jobs.quality_rules(spark, small_dir), run_sql(small_dir, jobs.QUALITY_MEASURES_SQL)
+    found = jobs.quality_rules(spark, small_dir)
+    expected = run_sql(small_dir, jobs.QUALITY_MEASURES_SQL)
     assert_same_rows(found.select(expected.column_names), expected)
     judged = found.where("NOT base_failed").join(table(spark, small_dir, "labels"), "doc_id")
     assert judged.agg(F.avg(F.expr("int(kept = (quality = 1))"))).first()[0] > 0.95

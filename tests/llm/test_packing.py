@@ -2,7 +2,7 @@
 
 import os
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -14,29 +14,12 @@ from tallyhouse.llm import tokens
 from tallyhouse.llm.packing import assemble_sequences, pack_best_fit, plan_slots
 from tallyhouse.llm.tokens import token_pieces
 from tallyhouse.sources.tables import small_table
+from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, TOKENIZER, documents, prose, with_clashes
+from tests.llm.plain import best_fit_rooms, rooms_left
 from tests.support import assert_same_rows, rows_of
 
 
-def best_fit_rooms(lengths, capacity):
-    rooms = []
-    for length in sorted(lengths, reverse=True):
-        fitting = [room for room in rooms if room >= length]
-        if fitting:
-            rooms.remove(min(fitting))
-        rooms.append(min(fitting, default=capacity) - length)
-    return sorted(rooms)
-
-
-def rooms_left(placements, capacity):
-    """Check that (sequence, offset, length) leave no gap and no overlap, and give the room left."""
-    filled = defaultdict(int)
-    for sequence, offset, length in sorted(placements):
-        assert offset == filled[sequence]
-        filled[sequence] += length
-    return sorted(capacity - used for used in filled.values())
-
-
 @settings(max_examples=300)
 @given(st.lists(st.integers(1, 20), max_size=80))
 def test_the_plan_on_counts_is_best_fit_decreasing(lengths):
@@ -62,15 +45,10 @@ def test_the_plan_does_not_grow_with_the_corpus():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    rng, tokenizer = random.Random(1), Tokenizer.from_file(path)
+    rng = random.Random(1)
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, *(prose(rng, n, "cc") for n in (5, 90, 20_000))]
     rows = [*enumerate(texts), (3, "one"), (None, "no id")]
-    expected = []
-    for doc_id, text in rows:
-        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
-        for piece, start in enumerate(range(0, len(ids), 64)):
-            part = ids[start : start + 64]
-            expected.append((doc_id, piece, start, len(part), part.tobytes()))
+    expected = plain.token_pieces(rows, path, 64)
     assert_same_rows(token_pieces(with_clashes(documents(spark, rows)), path, 64), expected)
 
 

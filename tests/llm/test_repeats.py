@@ -1,7 +1,7 @@
 """Suffix-array deduplication agrees with counting every window."""
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -11,27 +11,15 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.repeats import remove_repeats, repeat_groups, strip_repeats
 from tallyhouse.llm.segments import candidate_segments
 from tallyhouse.llm.suffix_intervals import DIVERSE, Suffix, maximal_repeats
+from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_same_rows, rows_of
 
 
-def brute_force(rows, size):
-    texts = [(text or "").encode() for _, text in rows]
-    seen = Counter(text[at : at + size] for text in texts for at in range(len(text) - size + 1))
-    for (doc_id, _), text in zip(rows, texts):
-        spans = []
-        for at in range(len(text) - size + 1):
-            if seen[text[at : at + size]] > 1:
-                start = spans.pop()[0] if spans and spans[-1][1] >= at else at
-                spans.append((start, at + size))
-        edges = [0, *(edge for span in spans for edge in span), len(text)]
-        kept = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-        yield doc_id, [{"start": start, "end": end} for start, end in spans], kept
-
-
 def assert_exact(spark, rows, size, **options):
     found = remove_repeats(with_clashes(documents(spark, rows)), size, **options)
-    assert_same_rows(found.select("doc_id", "removed_spans", "kept_bytes"), brute_force(rows, size))
+    expected = plain.without_repeats(rows, size)
+    assert_same_rows(found.select("doc_id", "removed_spans", "kept_bytes"), expected)
 
 
 @settings(max_examples=300)
@@ -71,8 +59,8 @@ def test_copies_passages_and_odd_rows_at_the_production_length(spark):
         *(edge[450:650], edge[650:850] + "!", "?" + edge[450:850]),
     ]
     twice = (900, prose(rng, 100))
-    rows = [*enumerate(texts), twice, twice, (9, prose(rng, 100)), (None, passage), (None, edge[1:])]
-    assert_exact(spark, rows, 400)
+    rows = [*enumerate(texts), twice, twice, (9, prose(rng, 100))]
+    assert_exact(spark, [*rows, (None, passage), (None, edge[1:])], 400)
 
 
 @pytest.mark.parametrize(("size", "max_bucket"), [(1, 1024), (12, 1024), (12, 2), (60, 1)])
@@ -113,7 +101,7 @@ def test_groups_list_all_occurrences_of_their_repeat(spark):
 
 def test_stripped_documents_keep_their_columns_and_whole_characters(spark):
     shared = "0123456789abcdef"
-    rows = [(1, f"xé{shared}è"), (2, f"y©{shared}ê!"), (3, shared), (4, None), (5, ""), (6, "clean")]
+    rows = enumerate([f"xé{shared}è", f"y©{shared}ê!", shared, None, "", "clean"], 1)
     docs = with_clashes(documents(spark, rows))
     stripped = strip_repeats(docs, 16)
     assert stripped.columns == docs.columns

@@ -2,45 +2,20 @@
 
 import itertools
 import random
-import re
 
 import numpy as np
 import pytest
-import xxhash
 
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.gray_index import gray_rank, near_pairs
 from tallyhouse.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
 from tallyhouse.sources.tables import small_table
+from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.plain import distance, partition, signed
 from tests.support import assert_same_rows, physical_plan, rows_of, session_settings
 
 
-def signed(code):
-    return code - (code >> 63 << 64)
-
-
-def distance(a, b):
-    return ((a ^ b) % 2**64).bit_count()
-
-
-def plain_fingerprint(text):
-    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
-    words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
-    shingles = [" ".join(words[at : at + 4]) for at in range(max(len(words) - 3, bool(words)))]
-    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
-    votes = [sum(value >> bit & 1 for value in hashes) for bit in range(64)]
-    return signed(sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes)))
-
-
-def partition(nodes, links):
-    sets = {node: frozenset([node]) for node in nodes}
-    for a, b in links:
-        if sets[a] is not sets[b]:
-            sets.update(dict.fromkeys(joined := sets[a] | sets[b], joined))
-    return set(sets.values())
-
-
 def clustered_codes(rng, count):
     codes = [rng.getrandbits(64) for _ in range(count // 10)] + [0, 2**64 - 1]
     while len(codes) < count:
@@ -96,18 +71,14 @@ def test_groups_of_texts_and_odd_rows(spark):
     edited = [f"{text} {prose(rng, n)}" for text in originals for n in (1, 3, 9, 30)]
     texts = [*ODD_TEXTS, "ONE", *originals, *edited, *[originals[0]] * 20, prose(rng, 20_000)]
     rows = [*enumerate(texts), (3, "one"), (None, originals[1]), (None, "alone"), (4, "other")]
-    prints = [plain_fingerprint(text) for _, text in rows]
-    pairs = itertools.combinations(range(len(rows)), 2)
-    groups = partition(range(len(rows)), (p for p in pairs if distance(*(prints[n] for n in p)) < 5))
-    firsts = {g: min((rows[n][0] for n in g if rows[n][0] is not None), default=None) for g in groups}
-    assert any(len({prints[n] for n in group}) > 1 for group in groups)
+    groups = list(plain.near_duplicate_groups(rows))
+    assert any(len({code for _, code, _ in group}) > 1 for group in groups)
 
     docs = with_clashes(documents(spark, rows))
-    expected = [(rows[n][0], prints[n], firsts[group]) for group in groups for n in group]
-    assert_same_rows(near_duplicate_groups(docs), expected)
+    assert_same_rows(near_duplicate_groups(docs), itertools.chain(*groups))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id"), [(first,) for first in firsts.values()])
+    assert_same_rows(kept.select("doc_id"), [group[0][2:] for group in groups])
 
 
 def test_dropping_copies_shuffles_each_side_once(spark):
