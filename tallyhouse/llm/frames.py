@@ -50,7 +50,7 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 
 
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
-    """Put the caller's columns into a struct ``row``, where no working column can clash with them."""
+    """Put the caller's columns into a struct ``row``, out of the way of the working columns."""
     named = (column.alias(name) for name, column in working.items())
     return rows.select(F.struct("*").alias("row"), *named)
 

@@ -82,8 +82,8 @@ class _Layout:
         return found
 
     def _is_record(self, role: int) -> bool:
-        holds_blocks = self.roles[role].tag in ("div", "article") and bool(self.children[role])
-        return role in self.template.records or holds_blocks and role in self.template.optional_lists
+        is_box = self.roles[role].tag in ("div", "article") and bool(self.children[role])
+        return role in self.template.records or (is_box and role in self.template.optional_lists)
 
     def _furniture(self) -> set[int]:
         """Find the records and the parts named as furniture, but no wrapper around the article."""
@@ -137,7 +137,7 @@ class _Layout:
         return tags
 
     def _is_one_part(self, box: int, siblings: list[int], totals: Counter) -> bool:
-        """Tell whether the article goes on beside a box, in paragraphs or in boxes built like it."""
+        """Tell whether the article goes on beside a box, in paragraphs or in boxes like it."""
         beside = {self.roles[role].tag for role in siblings if self.filled[role] >= 1}
         if "p" in beside or not self.roles[box].numbered:
             return "p" in beside
@@ -176,13 +176,13 @@ class _Layout:
         inside = self._under({main}) - dropped
         texts = [text for text in self.page.texts if text.role in inside]
 
-        # Where a host only serves copies of one article, its text looks fixed and yet is no template.
+        # Where a host only serves copies of one article, its text looks fixed but is no template.
         fixed_chars = sum(len(text.content) for text in texts if text.token in fixed)
         if not _MARKS & self.tags[main] or fixed_chars <= self.template.most_fresh:
             texts = [text for text in texts if text.token not in fixed]
         if texts and "h1" not in self.tags[main]:
             earlier = self.page.texts[: self.page.texts.index(texts[0])]
-            free = (text for text in earlier if text.role not in dropped and text.token not in fixed)
+            free = (one for one in earlier if one.role not in dropped and one.token not in fixed)
             texts[:0] = [text for text in free if self.roles[text.role].tag == "h1"][-1:]
         return [text.content for text in texts]
 

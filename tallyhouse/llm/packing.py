@@ -84,13 +84,14 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     The offsets let a trainer keep attention from crossing documents.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return (
         packed.groupBy("sequence_id")
         .agg(F.sum("length").alias("length"), parts.alias("parts"))
         .select(
             "sequence_id",
             "length",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -1,8 +1,8 @@
 """Quality filtering: two base rules, then a calibrated classifier on hashed n-grams.
 
 The classifier is a logistic regression on the relative frequencies of words, word pairs, pairs of
-word shapes and character n-grams. It is fitted on a bounded sample of labelled rows and scores whole
-texts in Arrow batches, in the task that reads them.
+word shapes and character n-grams. It is fitted on a bounded sample of labelled rows and scores
+whole texts in Arrow batches, in the task that reads them.
 """
 
 from dataclasses import dataclass

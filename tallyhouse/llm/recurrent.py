@@ -1,5 +1,6 @@
-"""A bidirectional gated recurrent network with attention pooling (Cho et al., 2014; Yang et al., 2016).
+"""A bidirectional gated recurrent network with attention pooling.
 
+The gates follow Cho et al. (2014) and the pooling Yang et al. (2016).
 Arrays are laid out as (step, feature, window), with the two directions stacked, so that one step of
 both directions over all windows is two matrix products.
 """

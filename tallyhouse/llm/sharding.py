@@ -45,7 +45,8 @@ def _virtual_slot(slot_count: int, split_groups: list[int]) -> Column:
 
 def _slot_bytes(records: DataFrame, slot_count: int, split_groups: list[int]) -> np.ndarray:
     sizes = np.zeros(slot_count, np.int64)
-    for slot, size in records.groupBy(_virtual_slot(slot_count, split_groups)).sum("size").collect():
+    by_slot = records.groupBy(_virtual_slot(slot_count, split_groups)).sum("size")
+    for slot, size in by_slot.collect():
         sizes[slot] = size
     return sizes
 

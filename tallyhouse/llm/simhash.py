@@ -123,7 +123,7 @@ def _label_components(distinct: DataFrame, max_distance: int, max_bucket: int) -
 def _group_documents(
     documents: DataFrame, shingle_words: int, max_distance: int, max_bucket: int
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Give each document's fingerprint, each fingerprint's label, and each label's first document."""
+    """Give each document's fingerprint, each fingerprint's label, and each label's leader."""
     if not 0 <= max_distance < 64 or shingle_words < 1:
         raise ValueError("The distance must be from 0 to 63 bits, and a shingle at least one word.")
     prints = store(

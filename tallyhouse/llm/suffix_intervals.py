@@ -15,7 +15,7 @@ DIVERSE = -1
 
 
 class Segment(NamedTuple):
-    """Distinct bytes that occur ``copies`` times, with their bucket's anchor after ``lead`` bytes."""
+    """Distinct bytes that occur ``copies`` times, with their anchor after ``lead`` bytes."""
 
     content: bytes
     lead: int

@@ -33,7 +33,7 @@ _WORD_PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 # Letters that those steps only lower-case, and marks that they cut off after a letter.
-_PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿА-я"
+_PLAIN_WORD = "[A-Za-zÀ-ÖØ-öø-ÿА-я]+"
 _PLAIN_MARKS = ".,"
 
 
@@ -111,7 +111,7 @@ class _WordEncoder(_TextEncoder):
 
     def encode(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts.cast(pa.string()))
-        plain = pc.match_substring_regex(words.vocabulary, f"^[{_PLAIN_LETTERS}]+[{_PLAIN_MARKS}]?$")
+        plain = pc.match_substring_regex(words.vocabulary, f"^{_PLAIN_WORD}[{_PLAIN_MARKS}]?$")
         normal = pc.utf8_lower(words.vocabulary)
         for mark in _PLAIN_MARKS:
             normal = pc.replace_substring(normal, mark, f" {mark}")
@@ -123,7 +123,7 @@ class _WordEncoder(_TextEncoder):
         used = pc.is_in(self.known["word"], words)
         found = [self.known.filter(used)]
         new = words.filter(pc.invert(pc.is_in(words, found[0]["word"])))
-        plain = pc.match_substring_regex(new, f"^[{_PLAIN_LETTERS}]+$")
+        plain = pc.match_substring_regex(new, f"^{_PLAIN_WORD}$")
         for chosen, encode in ((plain, self._encode_plain), (pc.invert(plain), self._encode_any)):
             pending = new.filter(chosen)
             for start in range(0, len(pending), _WORDS_PER_CALL):

@@ -103,7 +103,7 @@ def _gather_evidence(clean: Words, toxic: Words) -> Evidence:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The evidence, the word and trigram embeddings, and the network. The sample bounds its size."""
+    """The evidence, the embeddings and the network. The labelled sample bounds its size."""
 
     evidence: Evidence
     common_words: pa.Array

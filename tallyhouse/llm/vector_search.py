@@ -1,7 +1,7 @@
 """Exact top-k inner-product search by norm buckets (LEMP; Teflioudi et al., 2015).
 
-A product is two lengths times a cosine. Once a query has k answers, the worst of them and a bucket's
-greatest length give the cosine that a vector of that bucket must reach. Above 1 the bucket is
+A product is two lengths times a cosine. Once a query has k answers, the worst of them and a
+bucket's greatest length give the cosine that a vector there must reach. Above 1 the bucket is
 skipped. Otherwise vectors are pruned by length or by one coordinate, and the rest are multiplied.
 
 Spark deals the vectors into shards, longest first, and the queries into blocks. The first shard
@@ -182,7 +182,8 @@ def _usable(rows: DataFrame) -> DataFrame:
         F.col("vec_id").cast("long").alias("id"), F.col("vector").cast("array<long>")
     ).where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     norm = F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x))")
-    return store(vectors.groupBy("id").agg(F.min("vector").alias("vector")).withColumn("norm", norm))
+    distinct = vectors.groupBy("id").agg(F.min("vector").alias("vector"))
+    return store(distinct.withColumn("norm", norm))
 
 
 def _band(norm: Column) -> Column:

@@ -40,7 +40,8 @@ CLASHING_NAMES = (
 
 def prose(rng: random.Random, words: int, lang: str = "aa") -> str:
     """Make up a text of so many words."""
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    syllables = (rng.choices(SYLLABLES[lang], k=rng.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, syllables))
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -46,8 +46,8 @@ def _article(rng: random.Random, style: str) -> Iterator[tuple[str, list[str]]]:
     """Yield the markup and the texts of each block."""
     for _ in range(rng.randint(2, 7)):
         start, link, end = prose(rng, rng.randint(1, 50), "cc"), prose(rng, 2), prose(rng, 9)
-        inner, text = f"{start} &amp;\n <a href=/x>{link}</a> <i>{end}</i>", f"{start} & {link} {end}"
-        tag = "p" if style == "rich" else style
+        inner = f"{start} &amp;\n <a href=/x>{link}</a> <i>{end}</i>"
+        tag, text = "p" if style == "rich" else style, f"{start} & {link} {end}"
         yield f"{inner}<br><br>" if tag == "br" else f"<{tag}>{inner}</{tag}>", [text]
         if style == "rich":
             a, b = prose(rng, 3), prose(rng, 6)

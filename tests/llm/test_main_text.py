@@ -32,6 +32,8 @@ UNNAMED = """<div class="k1"><ul>{links}</ul></div><div class="k2">We value your
 TABLES = """<table><tr><td>{links}<td><h1>{title}</h1>{body}<td><p>{other}</table>
 <div>Made with care.</div>"""
 
+COMMENT = "<div class=k7><p>{}</p><div class=k9>Answer</div></div>"
+
 
 def build_site(host, layout, count):
     rng = random.Random(host)
@@ -46,7 +48,7 @@ def build_site(host, layout, count):
             title=title,
             body="".join(f"<p>{html.escape(block)}</p>" for block in blocks),
             links="".join(f"<li><a href='/{k}'>{prose(rng, 2)}</a>" for k in range(5)),
-            comments="".join(f"<div class=k7><p>{c}</p><div class=k9>Answer</div></div>" for c in comments),
+            comments="".join(map(COMMENT.format, comments)),
             other=prose(rng, 10),
             rotating=rng.choice(notices),
         )
@@ -63,7 +65,8 @@ def assert_extracted(spark, cases):
 @pytest.mark.parametrize("broadcast_bytes", [page_templates.MAX_BROADCAST_BYTES, 0])
 def test_sites_of_three_layouts(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(page_templates, "MAX_BROADCAST_BYTES", broadcast_bytes)
-    sites = [("a.test", NAMED, 12), ("b.test", UNNAMED, 30), ("c.test", TABLES, 8), ("d.test", NAMED, 1)]
+    sites = [("a.test", NAMED, 12), ("b.test", UNNAMED, 30), ("c.test", TABLES, 8)]
+    sites.append(("d.test", NAMED, 1))
     assert_extracted(spark, (page for site in sites for page in build_site(*site)))
 
 
@@ -113,9 +116,13 @@ def test_odd_and_broken_pages(spark):
         "<p>a &amp;lt; b&#33; &eacute;\n\t<b>bo</b>ld<br>on<p>1 < 2": "a &lt; b! é bold on\n1 < 2",
         "<article>one<br> <br>two<ul><li>x<li>y</ul>three": "one\ntwo\nx\ny\nthree",
         "<h1>Hi</h2><P TITLE='a>b'>text<!-- <p>no</p> --><script>'<p>no'": "Hi\ntext",
-        "<p>seen<span hidden>not</span><svg><text>not</text></svg> too<button>not</button>": "seen too",
+        "<p>seen<span hidden>not</span><svg><text>not</text></svg> too<button>not</button>": (
+            "seen too"
+        ),
         "<p style='display: none'>not</p><p><a href=/>all a link</a><p>text": "all a link\ntext",
-        "<form><div class='page sidebar-left'><h1>In</h1><p>a wrapper</div></form>": "In\na wrapper",
+        "<form><div class='page sidebar-left'><h1>In</h1><p>a wrapper</div></form>": (
+            "In\na wrapper"
+        ),
         "<div>" * 3000 + "deep" + "<b>" * 3000: "deep",
         f"<article><p>{long}</article>": long,
     }

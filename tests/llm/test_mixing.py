@@ -35,7 +35,8 @@ def rows():
     rng = random.Random(0)
     sources = rng.choices("abc", [6, 3, 1], k=20_000)
     langs = [rng.choice("xxxy" if source == "a" else "xy") for source in sources]
-    return [(n, s, g, rng.choice("ppq"), rng.randint(1, 99)) for n, (s, g) in enumerate(zip(sources, langs))]
+    origins = enumerate(zip(sources, langs))
+    return [(n, *origin, rng.choice("ppq"), rng.randint(1, 99)) for n, origin in origins]
 
 
 @pytest.mark.parametrize("local_bytes", [mixing.MAX_LOCAL_CELL_BYTES, 0])
@@ -93,9 +94,10 @@ def test_contradicting_margins_give_a_warning(spark):
 def test_a_sample_of_odd_documents_is_repeatable_and_needs_no_python(spark):
     rng, text = random.Random(1), F.col("text")
     texts = [*ODD_TEXTS, *(prose(rng, 30) for _ in range(300)), prose(rng, 2000)]
-    rows = [(n, t, rng.choice(["x", None]), rng.choice(["a", "a", None])) for n, t in enumerate(texts)]
+    langs, sources = ["x", None], ["a", "a", None]
+    rows = [(*row, rng.choice(langs), rng.choice(sources)) for row in enumerate(texts)]
     docs = with_clashes(documents(spark, [*rows, rows[20], (None, "no id here", "x", "a")]))
-    chosen = [*margins({"source": None, "lang": None}), Margin("t", mixing.vocabulary_topic(text, 2))]
+    chosen = mixing.corpus_margins(mixing.vocabulary_topic(text, 2))
     sample = sample_mixture(docs, chosen, mixing.word_count(text))
     assert sample.columns == docs.columns
     assert 100 < sample.count() < 220

@@ -23,7 +23,8 @@ def plain_measures(text):
     lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)})
+    starts = [at for at, window in enumerate(windows) if seen[window] > 1]
+    repeated = len({at + n for at in starts for n in range(5)})
     symbols = len(re.findall(r"[#*$%&|<>]", text))
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -32,7 +33,7 @@ def plain_measures(text):
 def labelled_corpus(seed, count):
     """Made-up prose, of which a fifth is turned into junk that the base rules let through."""
     rng = random.Random(seed)
-    spoilers = [lambda text: text.replace(" ", " | "), lambda text: text.upper().replace(" ", "!! ")]
+    spoilers = [lambda t: t.replace(" ", " | "), lambda t: t.upper().replace(" ", "!! ")]
     texts = [prose(rng, rng.randint(20, 120), rng.choice(["aa", "bb"])) for _ in range(count)]
     return [(n, text if n % 5 else rng.choice(spoilers)(text)) for n, text in enumerate(texts)]
 

@@ -82,7 +82,8 @@ def test_the_network_learns_from_word_order(spark):
     def corpus(seed):
         rng = random.Random(seed)
         phrases = ["bite you", "you bite", "you bite", "you bite"]
-        return [(n, f"{prose(rng, n % 9)} {phrases[n % 4]} {prose(rng, n % 7)}") for n in range(400)]
+        texts = (f"{prose(rng, n % 9)} {phrases[n % 4]} {prose(rng, n % 7)}" for n in range(400))
+        return list(enumerate(texts))
 
     found = scored(spark, train(spark, corpus(0)), corpus(1))
     assert sum(predicted != (n % 4 == 0) for n, (predicted, *_) in enumerate(found)) <= 20

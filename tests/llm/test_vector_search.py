@@ -35,7 +35,9 @@ def scattered(count, width, spread):
     return list(enumerate([round(rng.gauss(0, size)) for _ in range(width)] for size in lengths))
 
 
-@pytest.mark.parametrize(("width", "spread", "tile_rows"), [(2, 0.05, 4000), (3, 2, 90), (32, 0, 700)])
+@pytest.mark.parametrize(
+    ("width", "spread", "tile_rows"), [(2, 0.05, 4000), (3, 2, 90), (32, 0, 700)]
+)
 def test_the_search_is_exact_over_shards_and_blocks(spark, width, spread, tile_rows):
     vectors = scattered(3000, width, spread)
     tables = (small_table(spark, rows, VECTORS) for rows in (vectors[::25], vectors))
