@@ -58,7 +58,8 @@ def _chunks(stored: DataFrame, key: str) -> Iterator[pa.Table]:
 def _numbered(sets: pa.ListArray, items: pa.Array) -> np.ndarray:
     """Give a row of places in ``items`` for each set; a shorter set repeats its last item."""
     places, edges = pc.index_in(sets.values, items).to_numpy(), sets.offsets.to_numpy()
-    return places[np.minimum(edges[:-1, None] + np.arange(np.diff(edges).max()), edges[1:, None] - 1)]
+    steps = np.arange(np.diff(edges).max())
+    return places[np.minimum(edges[:-1, None] + steps, edges[1:, None] - 1)]
 
 
 def _bitmaps(baskets: pa.ListArray, items: pa.Array) -> np.ndarray:
@@ -170,8 +171,8 @@ def _best_matches(baskets: DataFrame, rules: pa.Table, schema: str) -> DataFrame
     """Give each basket, for each item that it lacks, the best of the rules that it fulfils."""
     (rules,) = rules.sort_by([(name, "ascending") for name in ("item", *_RULE_ORDER)]).to_batches()
     items = pa.concat_arrays([rules["needed"].values, rules["item"]]).unique()
-    needed, offered = _numbered(rules["needed"], items), pc.index_in(rules["item"], items).to_numpy()
-    rules = rules.drop_columns("needed")
+    offered = pc.index_in(rules["item"], items).to_numpy()
+    needed, rules = _numbered(rules["needed"], items), rules.drop_columns("needed")
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         changes = np.flatnonzero(np.diff(offered)) + 1
@@ -202,6 +203,7 @@ def suggestions(
     keys = baskets.drop("items").columns
     # Two steps of long division give 36 digits, which tell any two fractions of counts apart.
     scaled = f"basket_count * {10**18}BD"
+    rest = f"{scaled} % antecedent_count * {10**18}BD"
     rules = materialize(
         _confident_splits(itemsets, min_confidence)
         .where("size(consequents) = 1")
@@ -212,7 +214,7 @@ def suggestions(
             "confidence",
             "lift",
             F.expr(f"-({scaled} div antecedent_count) AS doubt"),
-            F.expr(f"-({scaled} % antecedent_count * {10**18}BD div antecedent_count) AS fine_doubt"),
+            F.expr(f"-({rest} div antecedent_count) AS fine_doubt"),
         )
     )
     folder = scratch_folder(baskets.sparkSession)

@@ -121,10 +121,11 @@ def with_inferred_types(texts: DataFrame, types: Mapping[str, str] | None = None
 
     def typed(name: str, data_type: str) -> Column:
         field = F.nullif(texts[quoted(name)], F.lit(""))
-        complaint = F.concat(F.lit(f"{name} is no {data_type}: "), field)
-        return F.when(field.isNotNull(), F.coalesce(field.try_cast(data_type), F.raise_error(complaint)))
+        refusal = F.raise_error(F.concat(F.lit(f"{name} is no {data_type}: "), field))
+        return F.when(field.isNotNull(), F.coalesce(field.try_cast(data_type), refusal))
 
-    return texts.withColumns({name: typed(name, to) for name, to in {**chosen, **(types or {})}.items()})
+    chosen.update(types or {})
+    return texts.withColumns({name: typed(name, to) for name, to in chosen.items()})
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -152,7 +152,7 @@ def _read_records(page: str, selectors: Sequence[re.Pattern], lenient: bool) ->
     records, *selected = ([e for e in elements if wanted.match(e.tag)] for wanted in selectors)
     if not lenient:
         ends = [*(record.first - 2 for record in records[1:]), len(pieces)]
-        records = [replace(record, last=min(record.last, end)) for record, end in zip(records, ends)]
+        records = [replace(each, last=min(each.last, end)) for each, end in zip(records, ends)]
 
     def first_text(record: _Element, candidates: Sequence[_Element]) -> str:
         after = bisect_right(candidates, record.first, key=attrgetter("first"))
@@ -195,7 +195,7 @@ def extract_records(
     contents = F.transform("_found", lambda own: markup.first_elements(own, list(fields.values())))
     lost = markup.ran_to_end(F.col("_found")) | F.exists("_contents", markup.ran_to_end)
     texts = F.transform("_contents", lambda own: F.transform(own, markup.without_tags))
-    encoded = "transform(_texts, own -> transform(own, text -> if(contains(text, '&'), text, null)))"
+    encoded = "transform(_texts, own -> transform(own, one -> if(contains(one, '&'), one, null)))"
     finished = (
         pages.withColumn("_found", markup.all_elements(pages["html"], container))
         .withColumn("_contents", contents)

@@ -125,7 +125,8 @@ def table_first_look(
             F.asc_nulls_last(quoted(key)) if key in plain else F.desc(quoted(key.removeprefix("-")))
             for key in (preview_order or {}).get(name, plain)
         ]
-        output.replace(f"{name}_preview", (rows.orderBy(order) if order else rows).limit(PREVIEW_ROWS))
+        in_order = rows.orderBy(order) if order else rows
+        output.replace(f"{name}_preview", in_order.limit(PREVIEW_ROWS))
         return profiling.first_look(rows).select(F.lit(name).alias("table_name"), "*")
 
     return reduce(DataFrame.union, concurrently(spark, [partial(look_at, name) for name in tables]))

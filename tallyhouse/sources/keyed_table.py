@@ -65,7 +65,8 @@ class KeyedTable:
         columns = [name for name in rows.columns if name != "_version"]
         if self.combine is not None:
             return self.combine(rows).select(*columns)
-        newest = [F.max_by(name, "_version").alias(name) for name in columns if name not in self.keys]
+        values = [name for name in columns if name not in self.keys]
+        newest = [F.max_by(name, "_version").alias(name) for name in values]
         return rows.groupBy(*self.keys).agg(F.max("_version"), *newest).select(*columns)
 
     def labels(self) -> set[str]:

@@ -131,7 +131,7 @@ class OutputFolder:
         return f"{self.root}/{name}"
 
     def pin(self, name: str, value: str) -> None:
-        """Record what the stored tables are made from, and raise if an earlier run had otherwise."""
+        """Record what the tables are made from, and raise if an earlier run had otherwise."""
         prefix, digest = self.path(f"_pinned_{name}"), hashlib.sha256(value.encode()).hexdigest()
         if any(not path.endswith(digest) for path in matching_paths(self.spark, f"{prefix}-*")):
             raise ValueError(f"{self.root} was begun with different {name}; use a new folder.")

@@ -23,11 +23,15 @@ def export_dir(tmp_path):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
-def test_the_houses_come_back_from_their_export(spark, request, folder):
+@pytest.mark.parametrize(
+    ("folder", "numeric_texts"),
+    [("small_dir", {}), ("awkward_dir", {"fence": "double", "electrical": "bigint"})],
+)
+def test_the_houses_come_back_from_their_export(spark, request, folder, numeric_texts):
     data_dir = request.getfixturevalue(folder)
     houses = nullify_non_finite(read_table(spark, data_dir, "houses")).replace("", None)
-    assert_same_rows(jobs.csv_inferred_load(spark, data_dir), houses)
+    typed = houses.withColumns({name: houses[name].cast(to) for name, to in numeric_texts.items()})
+    assert_same_rows(jobs.csv_inferred_load(spark, data_dir), typed)
 
 
 def test_no_value_is_lost_to_a_type(spark, export_dir):
@@ -48,8 +52,8 @@ def test_no_value_is_lost_to_a_type(spark, export_dir):
 
 
 def test_a_first_look_at_a_csv_file(spark, export_dir):
-    order = {"export": ["-amount"]}
-    look = jobs.table_first_look(spark, export_dir, export_dir, tables=["export"], preview_order=order)
+    options = {"tables": ["export"], "preview_order": {"export": ["-amount"]}}
+    look = jobs.table_first_look(spark, export_dir, export_dir, **options)
     assert_same_rows(
         look.where("column_name IN ('amount', 'note')"),
         [

@@ -84,7 +84,8 @@ def test_fields_and_cards_are_read_whole_at_any_depth(spark, depth):
         "".join(element(listings.CARD, card) for card in (plain, odd, plain))
         for odd in (deep, wrapped(listings.CARD, "") + plain, plain)
     ]
-    cards = listings.extract_cards(small_table(spark, enumerate(htmls), "page_id long, html string"))
+    pages = small_table(spark, enumerate(htmls), "page_id long, html string")
+    cards = listings.extract_cards(pages)
     found = listings.parse_cards(cards).select("card_no", "title", "monthly_price_euro", "room")
     assert_same_rows(found, [(number, "Flat A&B 1", 1750, 12) for number in (1, 2, 3)] * 3)
 

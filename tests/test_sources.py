@@ -50,7 +50,7 @@ def test_every_table_can_come_as_csv(spark, tiny_dir, tmp_path, table):
 
 
 @pytest.mark.parametrize("table", SCHEMAS)
-def test_any_text_column_may_hold_line_breaks_commas_and_quotes(spark, awkward_dir, tmp_path, table):
+def test_any_text_may_hold_line_breaks_commas_and_quotes(spark, awkward_dir, tmp_path, table):
     plain = read_table(spark, awkward_dir, table)
     texts = [name for name, kind in plain.dtypes if kind == "string"]
     awkward = plain.withColumns({name: F.concat(name, F.lit(',\n"a"\r\nb')) for name in texts})
