@@ -16,6 +16,8 @@ from tallyhouse.sources.storage import finished_subfolders, scratch_folder
 from tallyhouse.sources.tables import small_table
 
 _MAP_SCHEMA = "version int, shard_count int, shards array<int>, split_groups array<long>"
+# Groups of equal texts are kept together until they put a shard this far above its fair share.
+_MAX_EXCESS = 0.05
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,17 @@ def _slot_bytes(records: DataFrame, slot_count: int, split_groups: list[int]) ->
     return sizes
 
 
+def _heavy_groups(
+    records: DataFrame, sizes: np.ndarray, split_groups: list[int], limit: float
+) -> set[int]:
+    """Find the groups of several records with over ``limit`` bytes, in the slots that allow one."""
+    overfull = np.flatnonzero(sizes > limit).tolist()
+    suspects = records.where(_virtual_slot(len(sizes), split_groups).isin(overfull))
+    heavy = F.expr(f"sum(size) > {int(limit)} AND count(*) > 1").alias("heavy")
+    groups = suspects.groupBy("group_hash").agg(heavy)
+    return {group for group, _ in groups.where("heavy").collect()}
+
+
 def rebalance(
     shards: np.ndarray, sizes: np.ndarray, shard_count: int, tolerance: float
 ) -> np.ndarray:
@@ -101,27 +114,27 @@ def plan_shards(
     """Balance measured records over shards, and store the map as the next version in ``folder``.
 
     The latest map there is edited as little as the balance needs and keeps its number of slots; if
-    nothing changes, no version is added. Equal texts share a slot, unless together they outweigh a
-    shard's fair share: such a group is dealt out by ``doc_id``. Ties go to the lowest slot and
-    shard. Without records the slots are dealt round robin.
+    nothing changes, no version is added. Equal texts share a slot, unless that leaves a shard over
+    5% too heavy: the largest such groups are then dealt out by ``doc_id``. Ties go to the lowest
+    slot and shard. Without records the slots are dealt round robin.
     """
-    if shard_count < 1:
-        raise ValueError("There must be at least one shard.")
     spark = records.sparkSession
     folder = folder or scratch_folder(spark)
     old = load_slot_map(spark, folder) or SlotMap(0, 0, [-1] * slot_count, [])
     slot_count, split = len(old.shards), old.split_groups
+    if not 1 <= shard_count <= slot_count:
+        raise ValueError(f"There must be from 1 to {slot_count} shards.")
 
     sizes = _slot_bytes(records, slot_count, split)
     fair = int(sizes.sum()) / shard_count
-    if overfull := np.flatnonzero(sizes > fair).tolist():
-        suspects = records.where(_virtual_slot(slot_count, split).isin(overfull))
-        groups = suspects.groupBy("group_hash").agg(F.sum("size").alias("size"))
-        heavy = groups.where(F.col("size") > fair).collect()
-        split = sorted({*split, *(group for group, _ in heavy)})
-        sizes = _slot_bytes(records, slot_count, split)
-
-    shards = rebalance(np.array(old.shards), sizes, shard_count, tolerance).tolist()
+    for limit in (fair, _MAX_EXCESS * fair):
+        if heavy := _heavy_groups(records, sizes, split, limit):
+            split = sorted(heavy.union(split))
+            sizes = _slot_bytes(records, slot_count, split)
+        shards = rebalance(np.array(old.shards), sizes, shard_count, tolerance).tolist()
+        if np.bincount(shards, sizes).max() <= (1 + _MAX_EXCESS) * fair:
+            break
+
     if old == SlotMap(old.version, shard_count, shards, split):
         return old
     fields = (old.version + 1, shard_count, shards, split)
