@@ -57,15 +57,16 @@ def _scan_buckets(
         for rows in itertools.batched(findings(batches), _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, record))
 
-    segments = candidate_segments(documents, min_length, max_bucket)
-    distinct = segments.groupBy("bucket", "digest", "content", "lead").sum("repeats")
-    in_buckets = distinct.repartition("bucket").sortWithinPartitions("bucket")
-    found = store(in_buckets.mapInArrow(scan_intervals, schema))
-    places = segments.select("digest", "key", "start", "stride", "repeats")
     starts = "explode(sequence(start + offset, start + offset + (repeats - 1) * stride, stride))"
-    return join_lookup(places, found, ["digest"], "inner").select(
-        "key", F.expr(starts).alias("start"), *schema.names[2:]
-    )
+    placed = None
+    for places, distinct in reversed(candidate_segments(documents, min_length, max_bucket)):
+        in_buckets = distinct.repartition("bucket").sortWithinPartitions("bucket")
+        found = in_buckets.mapInArrow(scan_intervals, schema)
+        found = store(found if placed is None else found.union(placed))
+        placed = join_lookup(places, found, ["digest"], "inner").select(
+            "key", F.expr(starts).alias("start"), *schema.names[2:]
+        )
+    return placed
 
 
 def _occurrences(segments: Sequence[Segment], min_length: int) -> Iterator[tuple]:

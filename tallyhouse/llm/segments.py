@@ -6,8 +6,8 @@ same anchor travel as one segment, and the anchor's hash names their bucket. Has
 whether bytes repeat is decided by comparing them.
 """
 
-import functools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,18 @@ _SPLIT_WIDTHS = (32, 4, 1)
 _PLACE_FIELDS = ("bucket", "start", "windows", "lead", "repeats")
 
 
+class Level(NamedTuple):
+    """The segments of one width.
+
+    By ``places`` a ``digest`` occurs in ``key`` at ``start``, ``repeats`` times and ``stride``
+    bytes apart. A row of ``distinct`` has a ``bucket``, the digest, its ``content``, the ``lead``
+    bytes before its anchor, and its ``copies`` in the corpus.
+    """
+
+    places: DataFrame
+    distinct: DataFrame
+
+
 class _Anchors:
     """Finds the segments of one text after another."""
 
@@ -91,43 +103,12 @@ def _places(texts: DataFrame, min_length: int) -> DataFrame:
     return texts.mapInArrow(find_anchors, f"key {key_type}, bucket long, {numbers}")
 
 
-def _split(segments: DataFrame, width: int, min_length: int) -> DataFrame:
-    """Cut segments into cells of ``width`` windows, counted from the anchor, in finer buckets.
-
-    A cell's bucket is named by the bytes that all its windows share, so equal windows still meet.
-    """
-    nearest = f"(lead - length(content) + {min_length})"
-    cells = segments.withColumn(
-        "cell", F.expr(f"explode(sequence(int({nearest} div {width}), int(lead div {width})))")
-    ).withColumns(
-        {
-            "far": F.expr(f"least(lead, (cell + 1) * {width} - 1)"),
-            "near": F.expr(f"greatest({nearest}, cell * {width})"),
-        }
-    )
-    shared = f"substring(content, lead - cell * {width} + 1, {max(min_length - width + 1, 0)})"
-    return cells.selectExpr(
-        f"xxhash64(bucket, cell, {shared}) AS bucket",
-        "key",
-        "start + lead - far AS start",
-        "stride",
-        "repeats",
-        "far AS lead",
-        f"substring(content, lead - far + 1, far - near + {min_length}) AS content",
-    )
-
-
-def candidate_segments(documents: DataFrame, min_length: int, max_bucket: int) -> DataFrame:
-    """Give the segments that share their anchor with another, in buckets of few distinct ones.
-
-    A row holds ``content`` and its ``digest``, which occur in the document ``key`` at ``start``,
-    ``repeats`` times and ``stride`` bytes apart, with the anchor ``lead`` bytes in. Bytes are
-    fetched only for these segments, in one shuffle of the texts.
-    """
+def _store_segments(segments: DataFrame) -> DataFrame:
+    return store(segments.withColumn("digest", F.unhex(F.sha2("content", 224))))
 
-    def store_segments(segments: DataFrame) -> DataFrame:
-        return store(segments.withColumn("digest", F.unhex(F.sha2("content", 224))))
 
+def _shared_segments(documents: DataFrame, min_length: int) -> DataFrame:
+    """Fetch, in one shuffle of the texts, the segments that share their anchor with another."""
     texts = documents.select(document_key().alias("key"), text_bytes().alias("text"))
     texts = texts.where(F.length("text") >= min_length)
     places = store(_places(texts, min_length))
@@ -150,21 +131,61 @@ def candidate_segments(documents: DataFrame, min_length: int, max_bucket: int) -
                 ["bucket", "key", "start", "stride", "repeats", "lead", "content"],
             )
 
-    segments = store_segments(
-        texts.join(wanted.withColumn("places", F.sort_array("places")), "key").mapInArrow(
-            cut_segments,
-            f"bucket long, key {texts.schema['key'].dataType.simpleString()},"
-            " start int, stride int, repeats int, lead int, content binary",
+    segments = texts.join(wanted.withColumn("places", F.sort_array("places")), "key").mapInArrow(
+        cut_segments,
+        f"bucket long, key {texts.schema['key'].dataType.simpleString()},"
+        " start int, stride int, repeats int, lead int, content binary",
+    )
+    return _store_segments(segments.withColumn("copies", F.col("repeats")))
+
+
+def _distinct(segments: DataFrame) -> DataFrame:
+    copies = F.sum("copies").alias("copies")
+    return segments.groupBy("bucket", "digest", "content", "lead").agg(copies)
+
+
+def _split(distinct: DataFrame, width: int, min_length: int) -> DataFrame:
+    """Cut segments into cells of ``width`` windows, counted from the anchor, in finer buckets.
+
+    A cell's bucket is named by the bytes that all its windows share, so equal windows still meet.
+    """
+    nearest = f"(lead - length(content) + {min_length})"
+    cells = distinct.withColumn(
+        "cell", F.expr(f"explode(sequence(int({nearest} div {width}), int(lead div {width})))")
+    ).withColumns(
+        {
+            "far": F.expr(f"least(lead, (cell + 1) * {width} - 1)"),
+            "near": F.expr(f"greatest({nearest}, cell * {width})"),
+        }
+    )
+    shared = f"substring(content, lead - cell * {width} + 1, {max(min_length - width + 1, 0)})"
+    return _store_segments(
+        cells.selectExpr(
+            f"xxhash64(bucket, cell, {shared}) AS bucket",
+            "digest AS key",
+            "lead - far AS start",
+            "1 AS stride",
+            "1 AS repeats",
+            "copies",
+            "far AS lead",
+            f"substring(content, lead - far + 1, far - near + {min_length}) AS content",
         )
     )
 
-    settled = []
+
+def candidate_segments(documents: DataFrame, min_length: int, max_bucket: int) -> list[Level]:
+    """Deal the segments that may hold a repeat into buckets of few distinct ones.
+
+    The first level lies in the documents. Each further one holds the cells of the segments that
+    were too crowded in the level before, cut once however many copies they have.
+    """
+    segments, levels = _shared_segments(documents, min_length), []
     for width in _SPLIT_WIDTHS:
         sizes = segments.groupBy("bucket").agg(F.count_distinct("digest").alias("size"))
         crowded = store(sizes.where(F.col("size") > max_bucket).select("bucket"))
         if crowded.isEmpty():
             break
-        settled.append(segments.join(crowded, "bucket", "left_anti"))
-        hot = segments.join(crowded, "bucket", "left_semi")
-        segments = store_segments(_split(hot, width, min_length))
-    return functools.reduce(DataFrame.unionByName, settled, segments)
+        distinct = store(_distinct(segments))
+        levels.append(Level(segments, distinct.join(crowded, "bucket", "left_anti")))
+        segments = _split(distinct.join(crowded, "bucket", "left_semi"), width, min_length)
+    return [*levels, Level(segments, _distinct(segments))]

@@ -75,9 +75,11 @@ def test_a_passage_in_every_document_fills_no_bucket(spark):
     rng = random.Random(1)
     passage = prose(rng, 100)
     rows = [(n, f"{prose(rng, 70)} {passage} {prose(rng, 70)}") for n in range(300)]
-    segments = candidate_segments(documents(spark, rows), 400, 20)
-    sizes = segments.groupBy("bucket").agg(F.count_distinct("digest").alias("size"))
-    assert sizes.agg(F.max("size")).first()[0] <= 20
+    rows += [(n, rows[0][1]) for n in range(300, 1300)]
+    levels = candidate_segments(documents(spark, rows), 400, 20)
+    for level in levels:
+        assert level.distinct.groupBy("bucket").count().agg(F.max("count")).first()[0] <= 20
+    assert levels[1].places.groupBy("digest").count().agg(F.max("count")).first()[0] <= 300
     assert_exact(spark, rows, 400, max_bucket=20)
 
 
