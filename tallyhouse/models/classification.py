@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.models.training import TrainingSet, cached, converged
+from tallyhouse.models.training import TrainingSet, converged
 from tallyhouse.operators.sampling import sample_exactly
 from tallyhouse.sources.storage import checkpoint
 
@@ -124,7 +124,7 @@ def fit_kernel_svm(
     mapped = array_to_vector(_kernel_times(landmarks, gamma, whitening))
     solver = LinearSVC(regParam=1 / (c * train.size), standardization=False)
     label = train.rows["label"].alias("label", metadata=_TWO_CLASSES)
-    with cached(train.rows.select(label, mapped.alias("features"))) as linear_rows:
-        linear = converged(solver, linear_rows)
+    # Without a cut, each of the hundreds of passes would ship the kernel map with its lineage.
+    linear = converged(solver, checkpoint(train.rows.select(label, mapped.alias("features"))))
     weights = whitening @ linear.coefficients.toArray()
     return KernelClassifier(landmarks, gamma, weights, linear.intercept)
