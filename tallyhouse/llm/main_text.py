@@ -26,6 +26,7 @@ _MARKED_WEIGHT = 4
 _FIXED_WEIGHT = 1e-3
 # A slot weighs mostly what it holds across the host, and to this power what it holds on the page.
 _OWN_SAY = 0.25
+_SHAPE_TAGS = 6
 _MARKS = frozenset(("article", "h1", "main"))
 
 
@@ -127,20 +128,22 @@ class _Layout:
         return {r: own**_OWN_SAY * usual[r] ** (1 - _OWN_SAY) for r, own in self.filled.items()}
 
     def _shape(self, role: int, totals: Counter) -> list[str]:
-        """Give the tags on the way from a box to its weightiest text."""
+        """Give the first tags on the way from a box to its weightiest text."""
         tags = [self.roles[role].tag]
         while filled := [child for child in self.children[role] if totals[child]]:
-            if 2 * sum(map(totals.get, filled)) < totals[role]:
+            if len(tags) == _SHAPE_TAGS or 2 * sum(map(totals.get, filled)) < totals[role]:
                 break
             role = max(filled, key=totals.get)
             tags.append(self.roles[role].tag)
         return tags
 
     def _is_one_part(self, box: int, siblings: list[int], totals: Counter) -> bool:
-        """Tell whether the article goes on beside a box, in paragraphs or in boxes like it."""
+        """Tell whether the article goes on beside a box, as text or in boxes built like it."""
         beside = {self.roles[role].tag for role in siblings if self.filled[role] >= 1}
         if "p" in beside or not self.roles[box].numbered:
             return "p" in beside
+        if self.filled[self.roles[box].parent] >= 1:
+            return True
         if "p" in self.tags[box] and not beside & PROSE:
             return False
         shape = self._shape(box, totals)

@@ -4,13 +4,14 @@ A token carries its role, the path of tags and classes that leads to it, so the
 and in an article are different tokens. Markup may be as broken as it likes.
 """
 
-import html
 import re
 from collections import Counter, defaultdict
 from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
 
+from tallyhouse.functions.markup import decode_entities
+
 ROOT = 0
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -135,7 +136,7 @@ class Page:
 
     def _read(self, raw: str) -> None:
         if not self._stack[-1].unseen:
-            self._parts.append(text := html.unescape(raw))
+            self._parts.append(text := decode_entities(raw))
             self._linked += len(text.strip()) if self._stack[-1].linked else 0
             self._after_break &= text.isspace()
 

@@ -124,6 +124,8 @@ def test_odd_and_broken_pages(spark):
             "In\na wrapper"
         ),
         "<div>" * 3000 + "deep" + "<b>" * 3000: "deep",
+        "<div>x" * 20_000: "\n".join("x" * 20_000),
+        "<p>&#" + "9" * 6000 + ";": "\ufffd",
         f"<article><p>{long}</article>": long,
     }
     urls = [None, "not a url", *(f"http://host{n}.test/" for n in range(len(cases)))]
