@@ -1,9 +1,10 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
+import itertools
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -83,6 +84,7 @@ class _WordEncoder(_TextEncoder):
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
         self.known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+        self.ages = np.zeros(0, np.int64)
 
     @staticmethod
     def suits(definition: dict) -> bool:
@@ -120,21 +122,28 @@ class _WordEncoder(_TextEncoder):
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """Give the ids of distinct words. Those unused for longest are forgotten first."""
-        used = pc.is_in(self.known["word"], words)
-        found = [self.known.filter(used)]
-        new = words.filter(pc.invert(pc.is_in(words, found[0]["word"])))
-        plain = pc.match_substring_regex(new, f"^{_PLAIN_WORD}$")
-        for chosen, encode in ((plain, self._encode_plain), (pc.invert(plain), self._encode_any)):
-            pending = new.filter(chosen)
-            for start in range(0, len(pending), _WORDS_PER_CALL):
-                some = pending[start : start + _WORDS_PER_CALL]
-                ids = encode(some.to_numpy(zero_copy_only=False).tolist())
-                found.append(pa.table({"word": some, "ids": ids}))
-
-        idle = self.known.filter(pc.invert(used))[: max(_MAX_REMEMBERED_WORDS - len(words), 0)]
-        self.known = pa.concat_tables([*found, idle]).combine_chunks()
-        places = pc.index_in(words, self.known["word"][: len(words)])
-        return self.known["ids"].take(places).combine_chunks()
+        matches = pc.index_in(self.known["word"], words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = np.flatnonzero(places < 0)
+        plain = np.array(pc.match_substring_regex(words.take(new), f"^{_PLAIN_WORD}$"), bool)
+        for chosen, encode in ((new[plain], self._encode_plain), (new[~plain], self._encode_any)):
+            if len(chosen):
+                places[chosen] = len(self.known) + np.arange(len(chosen))
+                self._learn(words.take(chosen), encode)
+
+        ids = self.known["ids"].take(places).combine_chunks()
+        self.ages = np.pad(self.ages + 1, (0, len(self.known) - len(self.ages)))
+        self.ages[places] = 0
+        if len(self.known) > _MAX_REMEMBERED_WORDS:
+            youngest = np.argsort(self.ages, kind="stable")[: _MAX_REMEMBERED_WORDS * 3 // 4]
+            self.known, self.ages = self.known.take(youngest), self.ages[youngest]
+        return ids
+
+    def _learn(self, words: pa.Array, encode: Callable[[list[str]], pa.Array]) -> None:
+        calls = itertools.batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        ids = pa.chunked_array([encode(list(some)) for some in calls], pa.binary()).combine_chunks()
+        self.known = pa.concat_tables([self.known, pa.table({"word": words, "ids": ids})])
 
     def _encode_plain(self, words: list[str]) -> pa.Array:
         (encoded,) = self._bare_model.encode_batch_fast([" ".join(words)], add_special_tokens=False)
