@@ -30,11 +30,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice, also in a repeated row.
+    """Cut out every passage of 400 bytes or of 50 words that occurs twice, also in a repeated row.
 
     A document with nothing left goes. Untouched ones, null and empty texts too, stay as they are.
     """
-    return repeats.strip_repeats(spread_texts(docs), min_length=400)
+    return repeats.strip_repeats(spread_texts(docs), min_length=400, min_words=50)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,9 +4,13 @@
 are counted and entered once, so a passage in a third of the corpus costs a bucket no more than any
 other. ``suffix_intervals`` finds the maximal repeats of each bucket, and a join hands them back to
 every occurrence.
+
+Passages of so many words are found by the same scan, over texts in which every word is replaced by
+its 64-bit hash. So neither the length of the words nor the white space between them matters.
 """
 
 import itertools
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from operator import itemgetter
@@ -19,7 +23,7 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_128_hexdigest
 
 from tallyhouse.llm.frames import document_key, store, stores_only_its_result, unwrap, wrap
-from tallyhouse.llm.segments import candidate_segments
+from tallyhouse.llm.segments import BYTES, WORDS, Unit, candidate_segments
 from tallyhouse.llm.suffix_intervals import Segment, maximal_repeats, suffix_array
 from tallyhouse.llm.texts import text_bytes
 from tallyhouse.operators.joins import join_lookup
@@ -27,6 +31,8 @@ from tallyhouse.operators.joins import join_lookup
 MAX_BUCKET_SEGMENTS = 1024
 
 _ROWS_PER_BATCH = 10_000
+_RUNS = "array<struct<start: long, end: long>>"
+_WORD = re.compile(rb"(\S+)")
 
 
 def _scan_buckets(
@@ -35,6 +41,7 @@ def _scan_buckets(
     max_bucket: int,
     report: Callable[[Sequence[Segment], int], Iterable[tuple]],
     fields: str,
+    unit: Unit = BYTES,
 ) -> DataFrame:
     """Give what ``report`` finds in each bucket, at every place where its segment occurs.
 
@@ -59,7 +66,7 @@ def _scan_buckets(
 
     starts = "explode(sequence(start + offset, start + offset + (repeats - 1) * stride, stride))"
     placed = None
-    for places, distinct in reversed(candidate_segments(documents, min_length, max_bucket)):
+    for places, distinct in reversed(candidate_segments(documents, min_length, max_bucket, unit)):
         in_buckets = distinct.repartition("bucket").sortWithinPartitions("bucket")
         found = in_buckets.mapInArrow(scan_intervals, schema)
         found = store(found if placed is None else found.union(placed))
@@ -112,43 +119,67 @@ def repeat_groups(
 
 
 @stores_only_its_result
-def _removed_spans(documents: DataFrame, min_length: int, max_bucket: int) -> DataFrame:
-    """Merge the repeats of each document that has any into its maximal runs, in order."""
-    found = _scan_buckets(documents, min_length, max_bucket, _covered, "length long")
+def _repeated_runs(documents: DataFrame, min_units: int, max_bucket: int, unit: Unit) -> DataFrame:
+    """Merge the repeats of each document that has any into maximal runs of units, in order."""
+    width = unit.width
+    found = _scan_buckets(documents, min_units * width, max_bucket, _covered, "length long", unit)
+    whole = f"(start + {width - 1}) div {width} AS start", f"(start + length) div {width} AS end"
     in_order = Window.partitionBy("key").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        found.select("key", "start", F.expr("start + length").alias("end"))
+        found.selectExpr("key", *whole)
         .distinct()
         .withColumn("after_gap", F.col("start") > reached)
         .withColumn("run", F.count_if("after_gap").over(in_order))
         .groupBy("key", "run")
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list("span")).alias("removed_spans"))
+        .agg(F.sort_array(F.collect_list("span")).alias("runs"))
     )
 
 
-def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _parts_left(content: bytes, byte_runs: list[dict], word_runs: list[dict]) -> Iterator[bytes]:
+    """Yield what lies outside both kinds of runs, which may overlap."""
+    spans = [(run["start"], run["end"]) for run in byte_runs]
+    if word_runs:
+        edges = list(itertools.accumulate(map(len, _WORD.split(content))))
+        spans += [(edges[2 * run["start"]], edges[2 * run["end"] - 1]) for run in word_runs]
+    reached = 0
+    for start, end in sorted(spans):
+        yield content[reached:start]
+        reached = max(reached, end)
+    yield content[reached:]
+
+
+def _cut_out(texts: pa.Array, spans: pa.Array, word_spans: pa.Array) -> pa.Array:
     results = []
-    for text, removed in zip(texts, spans.to_pylist()):
-        if not removed:
+    for text, byte_runs, word_runs in zip(texts, spans.to_pylist(), word_spans.to_pylist()):
+        if not text.is_valid:
             results.append(None)
             continue
-        content = text.as_py()
-        edges = [0, *(span[side] for span in removed for side in ("start", "end")), len(content)]
-        parts = [content[start:end] for start, end in itertools.batched(edges, 2)]
+        parts = list(_parts_left(text.as_py(), byte_runs or [], word_runs or []))
         results.append((b"".join(parts), "".join(part.decode(errors="ignore") for part in parts)))
     return pa.array(results, pa.struct([("exact", pa.binary()), ("readable", pa.string())]))
 
 
-def _with_cuts(documents: DataFrame, min_length: int, max_bucket: int) -> DataFrame:
-    """Wrap the documents; those with repeats, which alone cross to Python, get their ``cut``."""
-    spans = _removed_spans(documents, min_length, max_bucket)
+def _with_runs(
+    documents: DataFrame, min_length: int, max_bucket: int, min_words: int | None
+) -> DataFrame:
+    """Wrap the documents and add their ``removed_spans`` and ``repeated_words``, null if none."""
+    spans = _repeated_runs(documents, min_length, max_bucket, BYTES).toDF("key", "removed_spans")
     marked = wrap(documents, key=document_key()).join(spans, "key", "left")
-    touched = F.when(F.col("removed_spans").isNotNull(), text_bytes("row.text"))
+    if min_words is None:
+        return marked.withColumn("repeated_words", F.lit(None).cast(_RUNS))
+    words = _repeated_runs(documents, min_words, max_bucket, WORDS).toDF("key", "repeated_words")
+    return marked.join(words, "key", "left")
+
+
+def _with_cuts(marked: DataFrame, cut_words: bool) -> DataFrame:
+    """Give the documents that lose something, which alone cross to Python, their ``cut``."""
+    words = F.col("repeated_words") if cut_words else F.lit(None).cast(_RUNS)
+    touched = F.when(F.coalesce("removed_spans", words).isNotNull(), text_bytes("row.text"))
     cut_out = F.arrow_udf(_cut_out, "exact binary, readable string")
-    return marked.withColumn("cut", cut_out(touched, "removed_spans"))
+    return marked.withColumn("cut", cut_out(touched, "removed_spans", words))
 
 
 def remove_repeats(
@@ -170,14 +201,21 @@ def remove_repeats(
         "kept_bytes": F.coalesce("cut.exact", text_bytes("row.text")),
         "kept_text": F.coalesce("cut.readable", "row.text"),
     }
-    return unwrap(_with_cuts(documents, min_length, max_bucket).withColumns(results), *results)
+    cut = _with_cuts(_with_runs(documents, min_length, max_bucket, None), cut_words=False)
+    return unwrap(cut.withColumns(results), *results)
 
 
 def strip_repeats(
-    documents: DataFrame, min_length: int = 400, max_bucket: int = MAX_BUCKET_SEGMENTS
+    documents: DataFrame,
+    min_length: int = 400,
+    max_bucket: int = MAX_BUCKET_SEGMENTS,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Give the documents, in their own columns, with the ``kept_text`` of ``remove_repeats``.
 
+    With ``min_words``, every passage of so many words that also starts anywhere else goes too,
+    however few bytes it has. Words end at ASCII white space, and both rules judge the input.
+
     A document that was cut has its ``n_chars``, if there is such a column, counted anew, and goes
     if only white space is left. All others stay as they are.
     """
@@ -187,5 +225,5 @@ def strip_repeats(
         count = F.length(kept).cast(documents.schema["n_chars"].dataType)
         changed = changed.withField("n_chars", count)
     outcome = F.when(kept.isNull(), F.array("row")).when(kept.rlike(r"\S"), F.array(changed))
-    cut = _with_cuts(documents, min_length, max_bucket)
+    cut = _with_cuts(_with_runs(documents, min_length, max_bucket, min_words), cut_words=True)
     return unwrap(cut.select(F.explode(outcome).alias("row")))

@@ -6,13 +6,14 @@ same anchor travel as one segment, and the anchor's hash names their bucket. Has
 whether bytes repeat is decided by comparing them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_digest
 
 from tallyhouse.llm.frames import document_key, store
 from tallyhouse.llm.texts import chunks, run_starts, text_bytes
@@ -27,6 +28,21 @@ _SPLIT_WIDTHS = (32, 4, 1)
 _PLACE_FIELDS = ("bucket", "start", "windows", "lead", "repeats")
 
 
+class Unit(NamedTuple):
+    """What texts are compared by: ``spell`` writes each unit of a text as ``width`` bytes."""
+
+    width: int
+    spell: Callable[[bytes], bytes]
+
+
+def _word_codes(text: bytes) -> bytes:
+    return b"".join(map(xxh3_64_digest, text.split()))
+
+
+BYTES = Unit(1, bytes)
+WORDS = Unit(8, _word_codes)
+
+
 class Level(NamedTuple):
     """The segments of one width.
 
@@ -51,12 +67,13 @@ class _Anchors:
         self.places = np.arange(size, dtype=np.uint64)
 
     def segments(self, text: bytes) -> np.ndarray:
-        """Give a column of ``_PLACE_FIELDS`` per segment of a text that has a window.
+        """Give a column of ``_PLACE_FIELDS`` per segment of a text; a short text has none.
 
         In periodic text the same segment follows itself; one column then stands for all repeats.
         """
         starts = range(0, len(text) - self.min_length + 1, _BLOCK_WINDOWS)
-        return np.hstack([self._block(text, start) for start in starts])
+        blocks = [self._block(text, start) for start in starts]
+        return np.hstack(blocks) if blocks else np.empty((len(_PLACE_FIELDS), 0), np.int64)
 
     def _block(self, text: bytes, offset: int) -> np.ndarray:
         block = text[offset : offset + _BLOCK_WINDOWS + self.min_length - 1]
@@ -86,13 +103,13 @@ class _Anchors:
         return np.array(found, np.int64).T
 
 
-def _places(texts: DataFrame, min_length: int) -> DataFrame:
+def _places(texts: DataFrame, min_length: int, unit: Unit) -> DataFrame:
     """Locate every segment, without its bytes."""
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchors = _Anchors(min_length)
         for rows in (batch[part] for batch in batches for part in chunks(batch["text"])):
-            found = [anchors.segments(text) for text in rows["text"].to_pylist()]
+            found = [anchors.segments(unit.spell(text)) for text in rows["text"].to_pylist()]
             owners = np.repeat(np.arange(len(found)), [each.shape[1] for each in found])
             bucket, *numbers = np.hstack(found)
             columns = [rows["key"].take(owners), bucket, *(n.astype(np.int32) for n in numbers)]
@@ -107,11 +124,11 @@ def _store_segments(segments: DataFrame) -> DataFrame:
     return store(segments.withColumn("digest", F.unhex(F.sha2("content", 224))))
 
 
-def _shared_segments(documents: DataFrame, min_length: int) -> DataFrame:
+def _shared_segments(documents: DataFrame, min_length: int, unit: Unit) -> DataFrame:
     """Fetch, in one shuffle of the texts, the segments that share their anchor with another."""
     texts = documents.select(document_key().alias("key"), text_bytes().alias("text"))
-    texts = texts.where(F.length("text") >= min_length)
-    places = store(_places(texts, min_length))
+    texts = texts.where(F.length("text") >= min_length // unit.width)
+    places = store(_places(texts, min_length, unit))
     counts = places.groupBy("bucket").agg(F.sum("repeats").alias("copies"))
     shared = store(counts.where("copies > 1").select("bucket"))
     wanted = store(
@@ -122,7 +139,8 @@ def _shared_segments(documents: DataFrame, min_length: int) -> DataFrame:
 
     def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in chunks(batch["text"])):
-            bodies, owners = rows["text"].to_pylist(), rows["places"].value_parent_indices()
+            bodies = list(map(unit.spell, rows["text"].to_pylist()))
+            owners = rows["places"].value_parent_indices()
             start, bucket, windows, lead, repeats = rows["places"].flatten().flatten()
             spans = zip(*(column.to_numpy().tolist() for column in (owners, start, windows)))
             content = [bodies[row][at : at + count + min_length - 1] for row, at, count in spans]
@@ -173,13 +191,16 @@ def _split(distinct: DataFrame, width: int, min_length: int) -> DataFrame:
     )
 
 
-def candidate_segments(documents: DataFrame, min_length: int, max_bucket: int) -> list[Level]:
+def candidate_segments(
+    documents: DataFrame, min_length: int, max_bucket: int, unit: Unit = BYTES
+) -> list[Level]:
     """Deal the segments that may hold a repeat into buckets of few distinct ones.
 
     The first level lies in the documents. Each further one holds the cells of the segments that
-    were too crowded in the level before, cut once however many copies they have.
+    were too crowded in the level before, cut once however many copies they have. Lengths and
+    places count the bytes that ``unit`` spells.
     """
-    segments, levels = _shared_segments(documents, min_length), []
+    segments, levels = _shared_segments(documents, min_length, unit), []
     for width in _SPLIT_WIDTHS:
         sizes = segments.groupBy("bucket").agg(F.count_distinct("digest").alias("size"))
         crowded = store(sizes.where(F.col("size") > max_bucket).select("bucket"))

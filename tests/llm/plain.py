@@ -54,6 +54,29 @@ def without_repeats(rows, size):
         yield doc_id, [{"start": start, "end": end} for start, end in spans], kept
 
 
+def repeated_words(rows, size):
+    """Yield the numbers of each text's words that lie in a window of words seen twice."""
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    seen = Counter(text[at : at + size] for text in texts for at in range(len(text) - size + 1))
+    for text in texts:
+        starts = (at for at in range(len(text) - size + 1) if seen[text[at : at + size]] > 1)
+        yield {number for at in starts for number in range(at, at + size)}
+
+
+def without_passages(rows, size, words):
+    """Yield doc_id and the text that neither repeated bytes nor repeated words cover."""
+    found = zip(rows, without_repeats(rows, size), repeated_words(rows, words))
+    for (doc_id, text), (_, spans, _), numbers in found:
+        content = (text or "").encode()
+        places = list(re.finditer(rb"\S+", content))
+        gone = {at for span in spans for at in range(span["start"], span["end"])}
+        for n in numbers:
+            gone.update(range(places[n].start(), places[n + (n + 1 in numbers)].end()))
+        kept = bytes(b for at, b in enumerate(content) if at not in gone).decode(errors="ignore")
+        if not gone or kept.strip():
+            yield doc_id, kept if gone else text
+
+
 def signed(code):
     """Read 64 unsigned bits as Spark's long."""
     return code - (code >> 63 << 64)

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyhouse.llm.repeats import remove_repeats, repeat_groups, strip_repeats
 from tallyhouse.llm.segments import candidate_segments
 from tallyhouse.llm.suffix_intervals import DIVERSE, Suffix, maximal_repeats
@@ -113,5 +114,23 @@ def test_stripped_documents_keep_their_columns_and_whole_characters(spark):
     )
 
 
+def test_the_pipeline_cuts_fifty_repeated_words_however_short_they_are(spark):
+    fifty, fewer = (" ".join(f"{mark}{n}" for n in range(k)) for mark, k in (("é", 50), ("b", 49)))
+    assert len(fifty.encode()) < 400
+    texts = [f"one {fifty} two", "three\n" + fifty.replace(" ", "\t"), f"x {fewer}", f"y {fewer}"]
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, enumerate(texts)), "")
+    assert_same_rows(cut.select("doc_id", "text"), enumerate(["one  two", "three\n", *texts[2:]]))
+
+
+@pytest.mark.parametrize("max_bucket", [1024, 2])
+def test_repeated_words_and_bytes_are_cut_together(spark, max_bucket):
+    rng = random.Random(3)
+    words, gaps = [*"abcdefg", "long" * 5], [" ", " ", " ", "\n", " \t"]
+    texts = ["".join(rng.choice(gaps) + rng.choice(words) for _ in range(n)) for n in range(70)]
+    rows = [*enumerate([*texts, *ODD_TEXTS, "z " * 6]), (None, texts[9]), (30, texts[30])]
+    stripped = strip_repeats(documents(spark, rows), 30, max_bucket, min_words=5)
+    assert_same_rows(stripped.select("doc_id", "text"), plain.without_passages(rows, 30, 5))
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
