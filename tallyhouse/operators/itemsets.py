@@ -19,14 +19,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.encoding import Vocabulary
 from tallyhouse.operators.joins import first_per_key
+from tallyhouse.sources.layout import task_count
 from tallyhouse.sources.storage import materialize, scratch_folder
 
 # About this many candidates or rules are sent to the tasks for one pass over the baskets.
 CHUNK_ROWS = 200_000
 
 _SETS_PER_STEP = 1024
+_MATCHES_PER_STEP = 1_000_000
 _WORD_BITS = 64
 _RULE_ORDER = ("doubt", "fine_doubt", "antecedents")
+_SUGGESTION_ORDER = ("doubt", "fine_doubt", "item")
 
 
 def build_baskets(rows: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
@@ -168,27 +171,53 @@ def association_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
 
 
 def _best_matches(baskets: DataFrame, rules: pa.Table, schema: str) -> DataFrame:
-    """Give each basket, for each item that it lacks, the best of the rules that it fulfils."""
+    """Give each basket, for each item that it lacks, the best of the rules that it fulfils.
+
+    The matches get their ``suggestion_rank`` where they are found, a bounded number at a time.
+    """
     (rules,) = rules.sort_by([(name, "ascending") for name in ("item", *_RULE_ORDER)]).to_batches()
     items = pa.concat_arrays([rules["needed"].values, rules["item"]]).unique()
     offered = pc.index_in(rules["item"], items).to_numpy()
     needed, rules = _numbered(rules["needed"], items), rules.drop_columns("needed")
+    by_strength = pc.sort_indices(rules, [(name, "ascending") for name in _SUGGESTION_ORDER])
+    standing = np.argsort(by_strength.to_numpy())
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         changes = np.flatnonzero(np.diff(offered)) + 1
         edges = sorted({*changes, *range(0, len(rules), _SETS_PER_STEP), len(rules)})
-        for batch in batches:
+        size = math.ceil(_MATCHES_PER_STEP / (len(changes) + 1))
+        for batch in (rows.slice(at, size) for rows in batches for at in range(0, len(rows), size)):
             bitmaps, keys = _bitmaps(batch["items"], items), batch.drop_columns("items")
-            served = bitmaps.copy()
+            served, found = bitmaps.copy(), []
             for start, stop in itertools.pairwise(edges):
                 fulfilled = np.bitwise_and.reduce(bitmaps[needed[start:stop].T])
                 so_far = np.bitwise_or.accumulate(np.vstack([served[offered[start]], fulfilled]))
                 served[offered[start]], first = so_far[-1], fulfilled & ~so_far[:-1]
                 rule, basket = np.unpackbits(first.view(np.uint8), 1, bitorder="little").nonzero()
-                columns = [*keys.take(basket).columns, *rules.take(start + rule).columns]
-                yield pa.record_batch(columns, [*keys.column_names, *rules.column_names])
+                found.append((start + rule, basket))
+            rule, basket = np.hstack(found)
+            order = np.argsort(basket * len(rules) + standing[rule])
+            rule, basket = rule[order], basket[order]
+            rank = (np.arange(len(basket)) - np.searchsorted(basket, basket) + 1).astype(np.int32)
+            yield pa.record_batch(
+                [*keys.take(basket).columns, *rules.take(rule).columns, rank],
+                [*keys.column_names, *rules.column_names, "suggestion_rank"],
+            )
+
+    return baskets.mapInArrow(match, f"{schema}, suggestion_rank int")
+
+
+def _best_of_chunks(baskets: DataFrame, rules: DataFrame, schema: str) -> DataFrame:
+    """Do as ``_best_matches`` for any number of rules, merging what each chunk of them gives."""
+    keys, folder = baskets.drop("items").columns, scratch_folder(baskets.sparkSession)
+    for chunk in _chunks(rules, "needed"):
+        found = _best_matches(baskets, chunk, schema).drop("suggestion_rank")
+        found.write.parquet(folder, mode="append")
 
-    return baskets.mapInArrow(match, schema)
+    matches = baskets.sparkSession.read.schema(schema).parquet(folder)
+    matches = matches.repartition(task_count(matches), *keys)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*_SUGGESTION_ORDER))
+    return first_per_key(matches, [*keys, "item"], _RULE_ORDER).withColumn("suggestion_rank", rank)
 
 
 def suggestions(
@@ -199,6 +228,9 @@ def suggestions(
     A row has the basket's key columns, the ``item``, its ``suggestion_rank`` by confidence and then
     name, and the ``antecedents`` (joined by ``separator``), ``confidence`` and ``lift`` of its most
     confident rule. Of equally confident rules the one with the lowest antecedents counts.
+
+    Each basket is one row, as from ``build_baskets``. While the rules fit one chunk, the
+    suggestions are neither stored nor shuffled.
     """
     keys = baskets.drop("items").columns
     # Two steps of long division give 36 digits, which tell any two fractions of counts apart.
@@ -217,13 +249,9 @@ def suggestions(
             F.expr(f"-({rest} div antecedent_count) AS fine_doubt"),
         )
     )
-    folder = scratch_folder(baskets.sparkSession)
     schema = f"{baskets.select(keys).schema.toDDL()}, {rules.drop('needed').schema.toDDL()}"
-    for chunk in _chunks(rules, "needed"):
-        _best_matches(baskets, chunk, schema).write.parquet(folder, mode="append")
-
-    matches = baskets.sparkSession.read.schema(schema).parquet(folder).repartition(*keys)
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("doubt", "fine_doubt", "item"))
-    return first_per_key(matches, [*keys, "item"], _RULE_ORDER).select(
-        *keys, "item", rank.alias("suggestion_rank"), "antecedents", "confidence", "lift"
-    )
+    if 0 < rules.count() <= CHUNK_ROWS:
+        ranked = _best_matches(baskets, rules.toArrow().combine_chunks(), schema)
+    else:
+        ranked = _best_of_chunks(baskets, rules, schema)
+    return ranked.select(*keys, "item", "suggestion_rank", "antecedents", "confidence", "lift")

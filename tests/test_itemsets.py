@@ -10,7 +10,7 @@ import pytest
 from tallyhouse.operators import itemsets
 from tallyhouse.plans.baskets import jobs
 from tallyhouse.sources.tables import small_table
-from tests.support import assert_same_rows, rows_of, session_settings
+from tests.support import assert_same_rows, physical_plan, rows_of, session_settings
 
 
 def basket_table(spark, baskets):
@@ -81,3 +81,18 @@ def test_a_basket_is_suggested_what_it_lacks_by_its_best_rule(spark, monkeypatch
             (4, "c", 2, "b", 0.5, 1.5),
         ],
     )
+
+
+def test_suggestions_are_ranked_in_small_steps_without_a_shuffle_or_sort(spark, monkeypatch):
+    draws = random.Random(1)
+    contents = [sorted(set(draws.choices("aAbé\uff21😀", k=n % 6))) for n in range(60)]
+    baskets = small_table(spark, enumerate(contents), "id int, items array<string>")
+    frequent = itemsets.frequent_itemsets(baskets, 0.05)
+    monkeypatch.setattr(itemsets, "_MATCHES_PER_STEP", 12)
+    found = itemsets.suggestions(baskets, frequent, 0.3)
+    assert not any(step in physical_plan(found) for step in ("Exchange", "Sort"))
+    assert found.count() > 100
+    monkeypatch.setattr(itemsets, "CHUNK_ROWS", 20)
+    merged = itemsets.suggestions(baskets, frequent, 0.3)
+    assert "Window" in physical_plan(merged)
+    assert_same_rows(found, merged)
