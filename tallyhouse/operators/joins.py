@@ -23,7 +23,11 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Literal["left", "inner"] = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: Literal["left", "inner"] = "left",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join rows to a lookup table that may be too large to broadcast, salting the hot keys.
 
@@ -31,10 +35,18 @@ def join_lookup(
     them. Adaptive execution cannot be left to do this: it does not split a join with an aggregate,
     and it overlooks a flood of equal rows because they compress so well. The keys of ``rows`` are
     read twice, so rows that are costly to compute should be stored first.
+
+    Unless the lookup is broadcast, the join runs in at least ``tasks`` tasks. By default Spark
+    sizes them by compressed bytes, which can put very many narrow rows into one.
     """
+
+    def dealt(side: DataFrame, *columns: str) -> DataFrame:
+        # Spark deals the other side alike, and only if the join needs a shuffle at all.
+        return side if tasks is None else side.repartition(tasks, *columns)
+
     hot_keys = _hot_keys(rows, keys)
     if not hot_keys:
-        return rows.join(lookup, list(keys), how)
+        return rows.join(dealt(lookup, *keys), list(keys), how)
 
     spark = rows.sparkSession
     salts = 4 * spark.sparkContext.defaultParallelism
@@ -47,7 +59,7 @@ def join_lookup(
 
     spread = salted(rows, f"if(_hot IS NULL, 0, spark_partition_id() % {salts})")
     copied = salted(lookup, f"explode(sequence(0, if(_hot IS NULL, 0, {salts - 1})))")
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return spread.join(dealt(copied, *keys, "_salt"), [*keys, "_salt"], how).drop("_salt")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -201,10 +201,10 @@ def favourite_products(sales: DataFrame) -> DataFrame:
 
 def numbered_purchases(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Number all purchases in date order and mark those made on or after the join date."""
-    order = ["order_date", "customer_id", "product_id"]
-    numbered = number_rows(purchases, order, "transaction_id", task_count(purchases))
+    order, tasks = ["order_date", "customer_id", "product_id"], task_count(purchases)
+    numbered = number_rows(purchases, order, "transaction_id", tasks)
     member = _yes_or_no(F.expr("order_date >= join_date")).alias("member")
-    return with_menu(join_lookup(numbered, members, ["customer_id"]), menu).select(
+    return with_menu(join_lookup(numbered, members, ["customer_id"], tasks=tasks), menu).select(
         "transaction_id", "customer_id", "order_date", "product_name", "price", member
     )
 
@@ -223,7 +223,7 @@ def ranked_member_purchases(purchases: DataFrame, menu: DataFrame, members: Data
         .select(*day, (running_count - F.col("count") + 1).alias("ranking"))
     )
     member = _yes_or_no(F.isnotnull("ranking")).alias("member")
-    return with_menu(join_lookup(purchases, ranks, day), menu).select(
+    return with_menu(join_lookup(purchases, ranks, day, tasks=task_count(purchases)), menu).select(
         *day, "product_name", "price", member, "ranking"
     )
 

@@ -1,14 +1,22 @@
 """Spreading rows evenly over tasks, after they are read or before they are written."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The rows that one task is given to sort: a few hundred megabytes of memory if they are narrow.
+ROWS_PER_TASK = 2_500_000
+
 
 def task_count(stored: DataFrame) -> int:
-    """Give a number of tasks that follows a stored table's size and keeps every core busy."""
-    return max(stored.rdd.getNumPartitions(), stored.sparkSession.sparkContext.defaultParallelism)
+    """Give a number of tasks that follows a stored table's size and keeps every core busy.
+
+    The rows are counted, as a row that takes three bytes in a file can take a hundred in a sort.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(stored.count() / ROWS_PER_TASK), stored.rdd.getNumPartitions(), cores)
 
 
 def spread_over_cores(stored: DataFrame, key: str) -> DataFrame:

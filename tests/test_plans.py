@@ -1,5 +1,6 @@
 """The shape of the physical plans, which decides whether a job holds up on large inputs."""
 
+import datetime
 import re
 
 import pytest
@@ -7,8 +8,15 @@ import pytest
 from tallyhouse.catalog import all_jobs
 from tallyhouse.operators import joins
 from tallyhouse.plans.rentals import listings, locations
+from tallyhouse.sources import layout
 from tallyhouse.sources.tables import read_table
-from tests.support import physical_plan, session_settings
+from tests.support import (
+    assert_same_rows,
+    defined_result,
+    physical_plan,
+    session_settings,
+    write_tables,
+)
 
 JOBS = all_jobs()
 
@@ -89,3 +97,30 @@ def test_the_purchases_view_salts_a_hot_customer(spark, small_dir, monkeypatch):
     view = spark.table("loyalty_purchases")
     assert "_salt" in physical_plan(view)
     assert view.count() == read_table(spark, small_dir, "purchases").count()
+
+
+@pytest.mark.parametrize("hot", [False, True])
+@pytest.mark.parametrize("name", ["membership_flag", "member_ranking"])
+def test_more_purchases_are_sorted_and_joined_by_more_tasks(
+    spark, tmp_path, monkeypatch, name, hot
+):
+    tasks = 3 * max(spark.sparkContext.defaultParallelism, 8)
+    days = [datetime.date(2021, 1, day) for day in range(1, 29)]
+    data_dir = write_tables(
+        tmp_path,
+        purchases=[
+            {"customer_id": n % 97, "order_date": days[n % 28], "product_id": "1"}
+            for n in range(50 * tasks)
+        ],
+        loyalty_members=[{"customer_id": n, "join_date": days[n % 28]} for n in range(60)],
+        code_lists=[{"list_name": "menu", "code": "1", "entry_name": "sushi", "price": 10}],
+    )
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(joins, "_hot_keys", lambda _, keys: [(0, days[0])[: len(keys)]] * hot)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = JOBS[name](spark, data_dir)
+        dealt = rf"hashpartitioning\(customer_id[^)]*, {tasks}\), ENSURE_REQUIREMENTS"
+        assert re.search(dealt, physical_plan(found))
+        assert_same_rows(found, defined_result(data_dir, name))
+    if name == "membership_flag":
+        assert len(found.inputFiles()) >= tasks
