@@ -28,6 +28,10 @@ def _held_out(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def _total_length(spans: str) -> Column:
+    return F.expr(f"aggregate({spans}, 0L, (sum, span) -> sum + span.end - span.start)")
+
+
 def best_fit_packing(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, capacity: int = 2048
 ) -> DataFrame:
@@ -45,16 +49,22 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def suffix_array_dedup(spark: SparkSession, data_dir: str, min_length: int = 400) -> DataFrame:
-    """Tell how much of every document repeats elsewhere, with a digest of what is left."""
+def suffix_array_dedup(
+    spark: SparkSession, data_dir: str, min_length: int = 400, min_words: int = 50
+) -> DataFrame:
+    """Tell how much of every document repeats elsewhere, with a digest of what is left.
+
+    Only repeats of ``min_length`` bytes are removed. A passage of ``min_words`` words can have
+    fewer bytes, so ``n_repeated_words`` counts the words in repeated ones, removed or not.
+    """
     documents = _documents(spark, data_dir).select("doc_id", "text")
-    removed = F.expr("aggregate(removed_spans, 0L, (sum, span) -> sum + span.end - span.start)")
-    return remove_repeats(documents, min_length).select(
+    return remove_repeats(documents, min_length, min_words=min_words).select(
         "doc_id",
         F.length(text_bytes()).cast("long").alias("n_bytes"),
-        removed.alias("n_removed"),
+        _total_length("removed_spans").alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        _total_length("repeated_words").alias("n_repeated_words"),
     )
 
 

@@ -183,7 +183,10 @@ def _with_cuts(marked: DataFrame, cut_words: bool) -> DataFrame:
 
 
 def remove_repeats(
-    documents: DataFrame, min_length: int = 400, max_bucket: int = MAX_BUCKET_SEGMENTS
+    documents: DataFrame,
+    min_length: int = 400,
+    max_bucket: int = MAX_BUCKET_SEGMENTS,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte under a string of ``min_length`` bytes that also starts anywhere else.
 
@@ -192,6 +195,10 @@ def remove_repeats(
     bytes), ``kept_bytes`` (exactly what is left) and ``kept_text`` (the same, less any character
     that a cut went through). Columns of those names are replaced.
 
+    With ``min_words``, every row likewise gains ``repeated_words``: start and end, in words from 0,
+    of each maximal run under passages of so many words that also start anywhere else. They are
+    listed however few bytes they have, and change nothing that is removed.
+
     A null text has no bytes and stays null. A repeated row is one more occurrence of its text, and
     rows with a null or shared id are handled like any other. An empty table gives no rows.
     ``max_bucket`` bounds the size of one suffix array and never changes the result.
@@ -201,7 +208,9 @@ def remove_repeats(
         "kept_bytes": F.coalesce("cut.exact", text_bytes("row.text")),
         "kept_text": F.coalesce("cut.readable", "row.text"),
     }
-    cut = _with_cuts(_with_runs(documents, min_length, max_bucket, None), cut_words=False)
+    if min_words is not None:
+        results["repeated_words"] = F.coalesce("repeated_words", F.array())
+    cut = _with_cuts(_with_runs(documents, min_length, max_bucket, min_words), cut_words=False)
     return unwrap(cut.withColumns(results), *results)
 
 

@@ -34,13 +34,37 @@ def test_packing_is_best_fit_over_the_pieces_of_the_tokenizer(spark, tiny_dir, t
 
 def test_repeats_are_those_of_counting_every_window(spark, tiny_dir, texts):
     expected = []
-    for doc_id, spans, kept in plain.without_repeats(texts, 400):
+    counted = zip(plain.without_repeats(texts, 400), plain.repeated_words(texts, 50))
+    for (doc_id, spans, kept), words in counted:
         removed = sum(span["end"] - span["start"] for span in spans)
         digest = hashlib.sha256(kept).hexdigest()
-        expected.append((doc_id, removed + len(kept), removed, len(spans), digest))
+        expected.append((doc_id, removed + len(kept), removed, len(spans), digest, len(words)))
     assert_same_rows(jobs.suffix_array_dedup(spark, tiny_dir), expected)
 
 
+def test_fifty_repeated_words_are_counted_but_only_long_repeats_removed(spark, tmp_path):
+    fifty, fewer = (" ".join(f"{mark}{n}" for n in range(k)) for mark, k in (("é", 50), ("b", 49)))
+    assert len(fifty.encode()) < 400
+    tabbed, long = fifty.replace(" ", "\t"), "".join(map(str, range(1000, 1100)))
+    cases = [
+        (f"one {fifty} two", 0, 50),
+        (f"{tabbed} three\n{fifty}", 0, 100),
+        (f"x {fewer}", 0, 0),
+        (f"y {fewer}", 0, 0),
+        (f"<{long}>", 400, 0),
+        (f"({long})", 400, 0),
+        ("", 0, 0),
+        (None, 0, 0),
+    ]
+    rows = enumerate(text for text, *_ in cases)
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.suffix_array_dedup(spark, str(tmp_path))
+    assert_same_rows(
+        found.select("doc_id", "n_removed", "n_repeated_words"),
+        [(doc_id, *counts) for doc_id, (_, *counts) in enumerate(cases)],
+    )
+
+
 def test_near_copies_are_those_of_comparing_all_pairs(spark, tiny_dir, texts):
     expected = [
         (doc_id, f"{code % 2**64:016x}", first)

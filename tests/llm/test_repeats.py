@@ -132,5 +132,19 @@ def test_repeated_words_and_bytes_are_cut_together(spark, max_bucket):
     assert_same_rows(stripped.select("doc_id", "text"), plain.without_passages(rows, 30, 5))
 
 
+def test_repeated_words_are_listed_without_changing_what_is_removed(spark):
+    rng = random.Random(4)
+    words, gaps = [*"abcdefg", "long" * 5], [" ", " ", " ", "\n", " \t"]
+    texts = ["".join(rng.choice(gaps) + rng.choice(words) for _ in range(n)) for n in range(70)]
+    rows = [*enumerate([*texts, *ODD_TEXTS, "z " * 6]), (None, texts[9]), (30, texts[30])]
+    found = remove_repeats(with_clashes(documents(spark, rows)), 30, min_words=5)
+    numbers = "flatten(transform(repeated_words, run -> sequence(run.start, run.end - 1)))"
+    expected = zip(plain.without_repeats(rows, 30), plain.repeated_words(rows, 5))
+    assert_same_rows(
+        found.selectExpr("doc_id", "removed_spans", "kept_bytes", numbers),
+        [(*removal, sorted(repeated)) for removal, repeated in expected],
+    )
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
